@@ -1,8 +1,5 @@
 """How long clicks take to follow their impressions."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +65,18 @@ def fit_delays(impressions: DataFrame, clicks: DataFrame, iterations: int = 10)
         F.sum(clicks_alike), *(F.sum(clicks_alike * count) for count in matches)
     ).first()
 
+    claims = F.zip_with("matches", "weights", lambda count, weight: count * weight)
+    all_claims = F.aggregate("claims", F.lit(0.0), lambda total, claim: total + claim)
+    credits = [F.sum(F.col("claims")[bucket] * F.col("credit_per_claim")) for bucket in _BUCKETS]
     weights = [1 / len(_BUCKETS) if matched_clicks else 0.0] * len(_BUCKETS)
     for _ in range(iterations if matched_clicks else 0):
-        claims = [count * weight for count, weight in zip(matches, weights, strict=True)]
-        credit_per_claim = clicks_alike / reduce(operator.add, claims)
-        credits = patterns.withColumn("credit_per_claim", credit_per_claim).agg(
-            *(F.sum(claim * F.col("credit_per_claim")) for claim in claims)
+        shared_out = (
+            patterns.withColumn("weights", F.lit(weights))
+            .withColumn("claims", claims)
+            .withColumn("credit_per_claim", clicks_alike / all_claims)
+            .agg(*credits)
         )
-        weights = [credit / matched_clicks for credit in credits.first()]
+        weights = [credit / matched_clicks for credit in shared_out.first()]
 
     rows = [(bucket, pairs[bucket] or 0, weights[bucket]) for bucket in _BUCKETS]
     schema = "delay_seconds int, pairs bigint, weight double"

@@ -14,7 +14,7 @@ from tideway.jobs.ads.feeds import (
     valid_impressions,
 )
 from tideway.operators.dedupe import drop_repeats
-from tideway.operators.interval_join import SALTS, Side, interval_join
+from tideway.operators.interval_join import SALTS, Salts, Side, interval_join
 from tideway.streaming import sinks
 from tideway.streaming.database import Database, to_database
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
@@ -34,7 +34,7 @@ def join_ads(
     clicks: DataFrame,
     how: str = "inner",
     watermark: timedelta = WATERMARK,
-    salts: int = SALTS,
+    salts: Salts = SALTS,
 ) -> DataFrame:
     """One row per impression and click of the same ad at most ``CLICK_LIMIT`` later.
 
@@ -67,7 +67,7 @@ def start_ad_join(
     *,
     trigger: Trigger = EVERY_25_SECONDS,
     watermark: timedelta = WATERMARK,
-    salts: int = SALTS,
+    salts: Salts = SALTS,
     database: Database | None = None,
 ) -> Job:
     """Start the join of two streams into one of the ``SINKS``.

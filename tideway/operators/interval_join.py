@@ -1,16 +1,15 @@
 """Joining rows with those of the same key that follow within a time limit."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND, interval, slot_number
 from tideway.operators.windows import with_watermark
 
-SALTS = 4
-
 _SPARK_JOIN_TYPES = {"inner": "inner", "outer": "left_outer", "semi": "left_semi"}
 
 
@@ -23,13 +22,37 @@ class Side:
     time: str
 
 
+@dataclass(frozen=True)
+class Salts:
+    """Into how many groups the join splits the rows that one key has in one slice of time.
+
+    Where the hot keys are known, naming them in ``by_key`` lets all other keys do with one salt.
+    """
+
+    default: int = 4
+    by_key: Mapping[int | str, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if min([self.default, *self.by_key.values()]) < 1:
+            raise ValueError("every key needs at least one salt")
+
+    def of(self, key: str) -> Column:
+        if not self.by_key:
+            return F.lit(self.default)
+        by_key = F.create_map(*(F.lit(item) for entry in self.by_key.items() for item in entry))
+        return F.coalesce(F.try_element_at(by_key, F.col(key)), F.lit(self.default))
+
+
+SALTS = Salts()
+
+
 def interval_join(
     left: Side,
     right: Side,
     within: timedelta,
     how: str = "inner",
     watermark: timedelta | None = None,
-    salts: int = SALTS,
+    salts: Salts = SALTS,
 ) -> DataFrame:
     """Pair each left row with the right rows of its key that come 0 to ``within`` later.
 
@@ -39,29 +62,29 @@ def interval_join(
     delay, after which their rows leave the state and unmatched left rows are emitted.
 
     A join on the key alone would send a hot key to one task and compare all of its rows with one
-    another. So the join key also holds a slice of time and one of ``salts`` salts. A left row has
-    one place; a right row goes to every place where it may find a partner, which makes
-    ``2 * salts`` copies. The smaller input therefore belongs on the right. A stream must keep its
-    ``within`` and ``salts`` for as long as it keeps its checkpoint.
+    another. So the join key also holds a slice of time and a salt. A left row has one place; a
+    right row goes to every place where it may find a partner, which makes two copies per salt. The
+    smaller input therefore belongs on the right. A stream must keep its ``within`` and ``salts``
+    for as long as it keeps its checkpoint.
     """
     if how not in _SPARK_JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; choose from {sorted(_SPARK_JOIN_TYPES)}")
-    if within < timedelta(0) or salts < 1:
-        raise ValueError("the time limit can't be negative, and at least one salt is needed")
+    if within < timedelta(0):
+        raise ValueError("the time limit can't be negative")
 
     width = max(within, SECOND)
     left_time, right_time = F.col(left.time), F.col(right.time)
     # The input split is part of the salt so that even exact copies of a row are spread out. A
     # retried task reads the same split and so draws the same salts.
-    salt = F.pmod(F.hash(left_time, F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.hash(left_time).cast("bigint") + F.spark_partition_id(), salts.of(left.key))
     placed_left = with_watermark(left.rows, left.time, watermark).withColumns(
-        {"_left_slice": slot_number(left_time, width), "_left_salt": salt}
+        {"_left_slice": slot_number(left_time, width), "_left_salt": salt.cast("int")}
     )
     right_slice = slot_number(right_time, width)
     placed_right = (
         with_watermark(right.rows, right.time, watermark)
         .withColumn("_right_slice", F.explode(F.array(right_slice - 1, right_slice)))
-        .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), salts.of(right.key) - 1)))
     )
     matches = (
         (F.col(left.key) == F.col(right.key))

@@ -47,7 +47,7 @@ def start_window_counts(
     if mode == "append":
         return sinks.to_parquet(counts, folder, trigger)
     if mode == "complete":
-        return sinks.to_snapshot(counts, folder, trigger, order_by=keys[0], print_rows=print_rows)
+        return sinks.to_snapshot(counts, folder, trigger, order_by=keys, print_rows=print_rows)
     if mode == "update":
         return sinks.to_change_log(counts, folder, trigger, keys, print_rows)
     return sinks.to_merged_table(

@@ -31,7 +31,11 @@ _SQL_TYPES_BY_DATABASE = {
     "mysql": {"timestamp": "DATETIME(6)"},
 }
 
+_LEDGER_COLUMNS = """
+    stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id)
+"""
 _LOAD_ATTEMPTS = 3
+_ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,14 +70,20 @@ class Database:
     def spark_options(self) -> dict[str, str]:
         return {"url": self.url, **self.properties}
 
+    def column_definitions(self, schema: StructType) -> str:
+        types = _SQL_TYPES | _SQL_TYPES_BY_DATABASE.get(self.url.split(":")[1], {})
+        if unknown := {column.dataType.simpleString() for column in schema} - types.keys():
+            raise ValueError(f"no database type for {sorted(unknown)}")
+        return ", ".join(f"{c.name} {types[c.dataType.simpleString()]}" for c in schema)
+
 
 class DatabaseTable:
     """A database table that takes each batch of a stream whole and once. It is created if absent.
 
     Spark's JDBC writer commits per task, so a task that is run again inserts its rows twice. Tasks
-    therefore load a ``<name>_staging`` table in parallel. One transaction inside the database then
-    copies it, checks the number of rows and notes the batch in ``<name>_batches``, by which a batch
-    that comes again is known. Columns are matched by position. A table has one writer at a time.
+    therefore load a new staging table in parallel. One transaction inside the database then copies
+    it, checks the number of rows and notes the batch in ``<name>_batches``, by which a batch that
+    comes again is known. Columns are matched by position.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
@@ -81,26 +91,25 @@ class DatabaseTable:
             if not (identifier.isascii() and identifier.isidentifier()):
                 raise ValueError(f"{identifier!r} is not a plain SQL name")
         self._spark, self._database, self._schema = spark, database, schema
-        self._name, self._staging, self._ledger = name, f"{name}_staging", f"{name}_batches"
-        self._create_tables()
+        self._name, self._ledger = name, f"{name}_batches"
+        self._columns = database.column_definitions(schema)
+        with self._connection() as connection:
+            for table, columns in (self._name, self._columns), (self._ledger, _LEDGER_COLUMNS):
+                if not _has_table(connection, table):
+                    _update(connection, f"CREATE TABLE {table} ({columns})")
+            connection.commit()
 
     def append(self, rows: DataFrame, batch_id: int, stream_id: str) -> None:
-        with cached(rows), self._connection() as connection:
+        with cached(rows):
             expected = rows.count()
-            if self._is_noted(connection, stream_id, batch_id):
+            if expected == 0 or self._is_noted(stream_id, batch_id):
                 return
             for _ in range(_LOAD_ATTEMPTS):
-                _update(connection, f"TRUNCATE TABLE {self._staging}")
-                connection.commit()
-                self._stage(rows)
-                copy = f"INSERT INTO {self._name} SELECT * FROM {self._staging}"
-                if _update(connection, copy) == expected:
-                    note = f"INSERT INTO {self._ledger} VALUES (?, ?)"
-                    _update(connection, note, stream_id, batch_id)
-                    connection.commit()
-                    return
-                connection.rollback()
-        raise RuntimeError(f"batch {batch_id} never reached {self._staging} exactly once")
+                with self._staging_table() as staging:
+                    self._load(rows, staging)
+                    if self._publish(staging, expected, stream_id, batch_id):
+                        return
+        raise RuntimeError(f"batch {batch_id} of {self._name} was never staged exactly once")
 
     def read(self, split_by: str | None = None) -> DataFrame:
         """The table, read in parallel over ranges of a number or time column if one is named."""
@@ -116,29 +125,41 @@ class DatabaseTable:
                     upperBound=upper,
                     numPartitions=self._database.connections,
                 )
-        return reader.options(dbtable=self._name, fetchsize=10_000).load().toDF(*self._schema.names)
+        table = reader.options(dbtable=self._name, fetchsize=_ROWS_PER_TRIP).load()
+        return table.toDF(*self._schema.names)
+
+    def _is_noted(self, stream_id: str, batch_id: int) -> bool:
+        query = f"SELECT COUNT(*) FROM {self._ledger} WHERE stream_id = ? AND batch_id = ?"
+        with self._connection() as connection:
+            return _first_row(connection, query, stream_id, batch_id) != ["0"]
 
-    def _stage(self, rows: DataFrame) -> None:
+    @contextmanager
+    def _staging_table(self) -> Iterator[str]:
+        staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
+        self._execute(f"CREATE TABLE {staging} ({self._columns})")
+        try:
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _load(self, rows: DataFrame, staging: str) -> None:
         writer = rows.write.format("jdbc").options(**self._database.spark_options)
         writer.options(
-            dbtable=self._staging, numPartitions=self._database.connections, batchsize=10_000
+            dbtable=staging, numPartitions=self._database.connections, batchsize=_ROWS_PER_TRIP
         ).save(mode="append")
 
-    def _is_noted(self, connection: JavaObject, stream_id: str, batch_id: int) -> bool:
-        query = f"SELECT COUNT(*) FROM {self._ledger} WHERE stream_id = ? AND batch_id = ?"
-        return _first_row(connection, query, stream_id, batch_id) != ["0"]
-
-    def _create_tables(self) -> None:
-        types = _SQL_TYPES | _SQL_TYPES_BY_DATABASE.get(self._database.url.split(":")[1], {})
-        data = ", ".join(f"{f.name} {types[f.dataType.simpleString()]}" for f in self._schema)
-        ledger = (
-            "stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL,"
-            " PRIMARY KEY (stream_id, batch_id)"
-        )
+    def _publish(self, staging: str, expected: int, stream_id: str, batch_id: int) -> bool:
+        """Copy the staged rows and note the batch, unless a repeated task has staged too many."""
+        with self._connection() as connection:
+            if _update(connection, f"INSERT INTO {self._name} SELECT * FROM {staging}") != expected:
+                return False
+            _update(connection, f"INSERT INTO {self._ledger} VALUES (?, ?)", stream_id, batch_id)
+            connection.commit()
+            return True
+
+    def _execute(self, sql: str) -> None:
         with self._connection() as connection:
-            for name, columns in (self._name, data), (self._staging, data), (self._ledger, ledger):
-                if not _has_table(connection, name):
-                    _update(connection, f"CREATE TABLE {name} ({columns})")
+            _update(connection, sql)
             connection.commit()
 
     @contextmanager

@@ -108,18 +108,21 @@ def to_snapshot(
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
     *,
-    order_by: str,
+    order_by: Sequence[str],
     print_rows: int = 0,
 ) -> Job:
-    """Replace a table with the whole of a streaming aggregate, sorted, in every batch."""
+    """Replace a table with the whole of a streaming aggregate, sorted, in every batch.
+
+    Rows that tie in ``order_by`` are sorted by one task, so name all of the aggregate's keys.
+    """
     table = SectionedTable(aggregate.sparkSession, f"{folder}/data", aggregate.schema)
 
     def read() -> DataFrame:
-        return table.read().orderBy(order_by)
+        return table.read().orderBy(*order_by)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            table.replace(batch.orderBy(order_by), batch_id)
+            table.replace(batch.orderBy(*order_by), batch_id)
         if print_rows:
             _print_batch(read(), batch_id, print_rows)
 

@@ -81,8 +81,11 @@ def _levels(
         with_watermark(rows, time, watermark)
         .withColumn("window", windows.of(time))
         .groupBy("window", key)
-        .agg(F.count_if(is_current).alias("count"), F.count_if(~is_current).alias("previous_count"))
+        .agg(F.sum(is_current.cast("int")).alias("count"), F.count("*").alias("in_window"))
         .select(
-            slot_time(last_period, rule.period).alias("period_start"), key, "count", "previous_count"
+            slot_time(last_period, rule.period).alias("period_start"),
+            key,
+            "count",
+            (F.col("in_window") - F.col("count")).alias("previous_count"),
         )
     )
