@@ -8,3 +8,14 @@ def spark(tmp_path_factory):
     from tests.support import start_test_session
 
     return start_test_session(tmp_path_factory.mktemp("warehouse"))
+
+
+@pytest.fixture(scope="session", params=["recorded", "odd"])
+def data_dir(request, tmp_path_factory):
+    """The smallest recorded tables, then tables full of odd rows."""
+    from tests.odd_tables import write_odd_tables
+    from tests.support import data_folder
+
+    if request.param == "recorded":
+        return data_folder("sf0.001")
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

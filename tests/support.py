@@ -1,10 +1,12 @@
 """Helpers for building small feeds and for comparing results."""
 
+import io
 import json
 import math
 import os
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,11 +25,14 @@ START = datetime(2025, 3, 31, 18, tzinfo=UTC)
 
 
 def start_test_session(warehouse: Path) -> SparkSession:
-    """A small session. Its time zone is far from UTC, to expose any dependence on it."""
+    """A small session that retries a failed task once.
+
+    Its time zone is far from UTC, to expose any dependence on it.
+    """
     spark = build_session(
         "tideway-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -50,7 +56,7 @@ def at(seconds: float | None) -> datetime | None:
 
 def ad_rows(*events: tuple) -> list[tuple]:
     """Rows of an ad feed from (ad id, seconds) or (ad id, seconds, seconds of arrival)."""
-    return [(ad, at(time), at(arrival[0] if arrival else time or 0)) for ad, time, *arrival in events]
+    return [(ad, at(time), at(late[0] if late else time or 0)) for ad, time, *late in events]
 
 
 def message(
@@ -111,6 +117,25 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*columns, strict=True))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

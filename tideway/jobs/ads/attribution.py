@@ -19,6 +19,7 @@ from tideway.jobs.ads.feeds import (
     ad_moments,
     valid_impressions,
 )
+from tideway.operators.interval_join import Salts
 from tideway.operators.sequences import Sequences
 from tideway.operators.timeline import NOW, Timeline
 
@@ -126,10 +127,7 @@ def lost_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 def peak_open_impressions(
     impressions: DataFrame, open_for: timedelta = CLICK_LIMIT + WATERMARK
 ) -> DataFrame:
-    """Per ad, the most impression rows that the join holds at one instant, and the first such.
-
-    High peaks mark the ads that call for more salts in the join.
-    """
+    """Per ad, the most impression rows that the join holds at one instant, and the first such."""
     moments = valid_impressions(impressions).groupBy(*IMPRESSION_COLUMNS).count()
     timeline = Timeline(*IMPRESSION_COLUMNS, back=open_for)
     peak_first = F.struct(-F.col("open"), "impression_time")
@@ -142,3 +140,17 @@ def peak_open_impressions(
             F.min_by("impression_time", peak_first).alias("peak_time"),
         )
     )
+
+
+def salts_from_history(
+    impressions: DataFrame, rows_per_group: int = 10_000, hot_ads: int = 100
+) -> Salts:
+    """Salts that would have kept the join's groups at about ``rows_per_group`` impressions.
+
+    Up to ``hot_ads`` ads get a number of their own; all others get what the next ad needs.
+    """
+    needed = F.ceil(F.col("peak_open") / rows_per_group).alias("salts")
+    peaks = peak_open_impressions(impressions).select("ad_id", needed)
+    busiest = peaks.orderBy(F.desc("salts"), "ad_id").take(hot_ads + 1)
+    default = busiest[hot_ads].salts if len(busiest) > hot_ads else 1
+    return Salts(default, {ad_id: salts for ad_id, salts in busiest if salts > default})

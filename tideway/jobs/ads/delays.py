@@ -12,7 +12,7 @@ from tideway.jobs.ads.feeds import (
     valid_clicks,
     valid_impressions,
 )
-from tideway.operators.interval_join import Side, interval_join
+from tideway.operators.interval_join import Salts, Side, interval_join
 from tideway.operators.quantiles import quantile, with_ranks
 from tideway.operators.timeline import Timeline
 from tideway.session import materialize
@@ -34,7 +34,7 @@ def delay_quantiles(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     shown = instants(valid_impressions(impressions), IMPRESSION_COLUMNS, "impressions")
     clicked = instants(valid_clicks(clicks), CLICK_COLUMNS, "clicks")
     histogram = (
-        interval_join(shown, clicked, CLICK_LIMIT, salts=1)
+        interval_join(shown, clicked, CLICK_LIMIT, salts=Salts(1))
         .groupBy(
             slot_start("click_time", HOUR).alias("hour_start"),
             millis_between("impression_time", "click_time").alias("delay_ms"),

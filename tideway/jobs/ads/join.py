@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.jobs.ads.feeds import (
@@ -14,10 +14,10 @@ from tideway.jobs.ads.feeds import (
     valid_impressions,
 )
 from tideway.operators.dedupe import drop_repeats
-from tideway.operators.interval_join import SALTS, Salts, Side, interval_join
+from tideway.operators.interval_join import SALTS, Salts, Side, interval_join, waiting_left_rows
 from tideway.streaming import sinks
 from tideway.streaming.database import Database, to_database
-from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
+from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger, checkpoint_of
 
 SINKS = ("console", "table", "parquet", "database")
 JOIN_TYPES = ("inner", "outer")
@@ -81,7 +81,7 @@ def start_ad_join(
         raise ValueError("the database sink needs connection settings")
 
     rows = join_ads(impressions, clicks, how, watermark, salts)
-    folder = f"{folder}/{how}-{sink}"
+    folder = _subfolder(folder, how, sink)
     if how == "inner":
         trigger = trigger.without_closing_batch()
 
@@ -97,6 +97,14 @@ def start_ad_join(
     )
 
 
+def waiting_impressions(spark: SparkSession, folder: str, sink: str) -> DataFrame:
+    """The unclicked impressions that the outer join in ``folder`` hasn't released yet.
+
+    They pile up while the click feed stalls, since the slower feed sets the watermark.
+    """
+    return waiting_left_rows(spark, checkpoint_of(_subfolder(folder, "outer", sink)))
+
+
 def distinct_sides(
     impressions: DataFrame, clicks: DataFrame, watermark: timedelta
 ) -> tuple[Side, Side]:
@@ -116,3 +124,7 @@ def start_deduplicated_join(
     """Append the inner join to Parquet, counting rows equal in ad and time as one event."""
     pairs = interval_join(*distinct_sides(impressions, clicks, watermark), CLICK_LIMIT)
     return sinks.to_parquet(pairs, folder, trigger.without_closing_batch())
+
+
+def _subfolder(folder: str, how: str, sink: str) -> str:
+    return f"{folder}/{how}-{sink}"

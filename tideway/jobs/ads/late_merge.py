@@ -91,7 +91,7 @@ def start_late_merge(
 
 
 def _recount(stored: DataFrame, arrived: DataFrame, clicks: DataFrame, now: Column) -> DataFrame:
-    known = stored.withColumnsRenamed({"impression_ad_id": "ad_id", "impression_time": "event_time"})
+    known = stored.toDF("ad_id", "event_time", *stored.columns[2:])
     shown = known.unionByName(arrived, allowMissingColumns=True).withColumn("shown", F.lit(True))
     moments = (
         shown.unionByName(clicks.withColumn("clicked", F.lit(1)), allowMissingColumns=True)

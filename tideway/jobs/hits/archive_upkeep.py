@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideway.jobs.hits.archive import FOLDERS, ArchiveSnapshot, archive_rows, by_folder
+from tideway.jobs.hits.archive_reports import busiest_day
+from tideway.jobs.hits.parse import parse_hits
 from tideway.session import materialize, shuffle_partitions
 from tideway.streaming.sinks import MAX_ROWS_PER_FILE
 
@@ -20,6 +22,14 @@ def reload_day(messages: DataFrame, folder: str, day: str) -> None:
     ArchiveSnapshot(messages.sparkSession, folder).rewrite(by_folder(rows), [day])
 
 
+def reload_busiest_day(messages: DataFrame, folder: str) -> str | None:
+    """Reload the day with the most hits among ``messages``, if any has a day, and return it."""
+    day = busiest_day(parse_hits(messages))
+    if day is not None:
+        reload_day(messages, folder, day)
+    return day
+
+
 def compact(
     spark: SparkSession,
     folder: str,
@@ -55,8 +65,8 @@ def _rows_per_file(rows: DataFrame) -> DataFrame:
 
 
 def _compare(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
-    files = old_files.withColumn("new", F.lit(False)).union(new_files.withColumn("new", F.lit(True)))
     new = F.col("new")
+    files = old_files.selectExpr("*", "false AS new").union(new_files.selectExpr("*", "true"))
     return files.groupBy(*FOLDERS).agg(
         F.sum(F.when(new, F.col("rows")).otherwise(0)).alias("hits"),
         F.sum(F.when(new, 0).otherwise(F.col("rows"))).alias("hits_before"),

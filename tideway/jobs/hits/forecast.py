@@ -11,6 +11,7 @@ from tideway.session import materialize
 
 # The models to choose from: how much of its weight a slot keeps with each slot of age.
 DECAYS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+_MODELS = range(len(DECAYS))
 # Sums are rounded so that the order in which tasks finish doesn't show in the result.
 _DIGITS = 6
 
@@ -36,12 +37,12 @@ def backtest_forecasts(
     targets = range(max(first, last - test_slots - tuning_slots) + 1, last + 1)
 
     candidates = (
-        counts.where(F.col("zip").isNotNull())
+        _with_old_slots_folded(counts.where(F.col("zip").isNotNull()), targets.start - 1)
         .withColumn("target", F.explode(F.lit(list(targets)).cast("array<bigint>")))
         .groupBy("zip", "target")
         .agg(
             F.sum(F.expr("IF(slot = target, count, 0)")).alias("actual"),
-            F.array(*(_smoothed(decay, first) for decay in DECAYS)).alias("forecasts"),
+            F.array(*(_smoothed(model, first) for model in _MODELS)).alias("forecasts"),
         )
     )
     # One row per target slot, whatever the size of the input.
@@ -58,23 +59,32 @@ def backtest_forecasts(
     )
 
 
-def _smoothed(decay: float, first_slot: int) -> Column:
+def _with_old_slots_folded(counts: DataFrame, oldest: int) -> DataFrame:
+    """Add each model's ``roots`` of the counts, with all slots up to ``oldest`` decayed into it.
+
+    A zip then has a bounded number of rows, however long its history.
+    """
+    kept_slot = F.greatest("slot", F.lit(oldest))
+    age = kept_slot - F.col("slot")
+    roots = F.array(*(F.sum(F.pow(decay, age) * F.sqrt("count")) for decay in DECAYS))
+    return counts.groupBy("zip", kept_slot.alias("slot")).agg(
+        F.sum("count").alias("count"), roots.alias("roots")
+    )
+
+
+def _smoothed(model: int, first_slot: int) -> Column:
     """Aggregate: the forecast for ``target``. Slots without a row count as zeros."""
-    age = F.col("target") - F.col("slot") - 1
-    weighted = F.sum(F.when(age >= 0, F.pow(decay, age) * F.sqrt("count")).otherwise(0.0))
+    decay, age = DECAYS[model], F.col("target") - F.col("slot") - 1
+    weighted = F.sum(F.when(age >= 0, F.pow(decay, age) * F.col("roots")[model]).otherwise(0.0))
     all_weights = (1 - F.pow(decay, F.col("target") - first_slot)) / (1 - decay)
     return F.round(F.pow(weighted / all_weights, 2), _DIGITS)
 
 
 def _best_models(candidates: DataFrame, tuning_slots: int) -> DataFrame:
     """Per ``target``, the ``model``, counted from 1, that did best in the slots before it."""
-    models = range(len(DECAYS))
-    errors = candidates.groupBy("target").agg(
-        F.array(*(F.sum(F.abs(F.col("forecasts")[i] - F.col("actual"))) for i in models)).alias(
-            "errors"
-        )
-    )
+    missed_by = (F.sum(F.abs(F.col("forecasts")[model] - F.col("actual"))) for model in _MODELS)
+    errors = candidates.groupBy("target").agg(F.array(*missed_by).alias("errors"))
     before = Window.orderBy("target").rowsBetween(-tuning_slots, -1)
-    recent = F.array(*(F.round(F.sum(F.col("errors")[i]).over(before), _DIGITS) for i in models))
+    recent = F.array(*(F.round(F.sum(F.col("errors")[i]).over(before), _DIGITS) for i in _MODELS))
     best = F.coalesce(F.array_position(recent, F.array_min(recent)), F.lit(1))
     return errors.select("target", best.cast("int").alias("model"))

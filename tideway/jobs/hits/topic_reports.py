@@ -37,7 +37,8 @@ def offset_audit(messages: DataFrame, offsets_per_block: int = _OFFSETS_PER_BLOC
     offsets = messages.groupBy(*MESSAGE_ID).agg(
         F.count("*").alias("reads"), F.max("msg_time").alias("msg_time")
     )
-    in_order = Sequences(partition, ["msg_offset"], floor_div(F.col("msg_offset"), offsets_per_block))
+    block = floor_div(F.col("msg_offset"), offsets_per_block)
+    in_order = Sequences(partition, ["msg_offset"], block)
     gap = F.coalesce(F.col("msg_offset") - F.col("offset_before") - 1, F.lit(0))
     return (
         in_order.max_before(offsets, offset_before="msg_offset", time_before="msg_time")

@@ -1,13 +1,14 @@
-"""What each delivery of input cost a streaming job, from the job's own progress reports."""
+"""What each delivery of input cost a streaming job, and which of its rows came too late."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import floor_div, slot_start
 from tideway.operators.sequences import Sequences
+from tideway.streaming.job import Job
 
 _BATCHES_PER_BLOCK = 10_000
 
@@ -27,17 +28,18 @@ def cost_by_delivery(reports: DataFrame, feeds: Sequence[str], period: timedelta
     A batch without input, which only applies the watermark, belongs to the delivery before it.
     """
 
-    def metric(feed: str, name: str):
+    def metric(feed: str, name: str) -> Column:
         return F.col("observed")[feed][name]
 
-    def state(name: str):
+    def state(name: str) -> Column:
         sizes = F.col("state_operators")[name]
         total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
         return F.max_by(total, "batch_id")
 
     arrival = F.array_max(F.array(*(metric(feed, "arrived_at") for feed in feeds)))
     batches = reports.where(F.col("duration_ms.add_batch").isNotNull())
-    in_order = Sequences(["query_id"], ["batch_id"], floor_div(F.col("batch_id"), _BATCHES_PER_BLOCK))
+    block = floor_div(F.col("batch_id"), _BATCHES_PER_BLOCK)
+    in_order = Sequences(["query_id"], ["batch_id"], block)
     latest_arrival = F.timestamp_micros(F.greatest(arrival, "arrival_before"))
     return (
         in_order.max_before(batches, arrival_before=arrival)
@@ -49,3 +51,29 @@ def cost_by_delivery(reports: DataFrame, feeds: Sequence[str], period: timedelta
             state("memory_used_bytes").alias("state_bytes"),
         )
     )
+
+
+def follow_watermarks(job: Job, deliveries: Iterable[int]) -> dict[int, datetime]:
+    """Take a job through a replay, and tell the watermark that each delivery but the first met."""
+    met: dict[int, datetime] = {}
+    watermark = None
+    with job:
+        for delivery in deliveries:
+            if watermark is not None:
+                met[delivery] = watermark
+            job.catch_up()
+            watermark = job.watermark()
+    return met
+
+
+def late_rows(
+    rows: DataFrame, time: str, delivery: Column, watermarks: Mapping[int, datetime]
+) -> DataFrame:
+    """The stored rows that a job dropped, with the ``watermark`` that their delivery met.
+
+    Spark only counts what it drops, and counts a row that a join has copied once per copy.
+    """
+    entries = (F.lit(item) for entry in watermarks.items() for item in entry)
+    by_delivery = F.create_map(*entries).cast("map<bigint, timestamp>")
+    marked = rows.withColumn("watermark", F.try_element_at(by_delivery, delivery))
+    return marked.where(F.col(time) <= F.col("watermark"))

@@ -1,6 +1,6 @@
 """The health of the input feeds: their volume, their disorder and the watermarks they allow."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideway.functions.clock import DAY, MINUTE, SECOND, interval, micros, slot_number, slot_start
 from tideway.jobs.ads.feeds import WATERMARK
 from tideway.operators.sequences import Sequences
+from tideway.session import materialize
 from tideway.streaming.job import EVERY_25_SECONDS, TRIGGER_INTERVAL, Job, Trigger
 from tideway.streaming.sinks import to_change_log
 
@@ -26,7 +27,7 @@ def start_traffic_overview(
 ) -> Job:
     """Keep the rows received from each feed per minute, and the messages' ``payload_bytes``.
 
-    There is no watermark: the state is one row a minute, and a feed that is far behind still counts.
+    There is no watermark: the state is one row a minute, and a feed that lags far still counts.
     """
     no_bytes = F.lit(0)
     receipts = {
@@ -35,9 +36,9 @@ def start_traffic_overview(
         "messages": messages.select("arrived_at", F.coalesce(F.length("msg_value"), no_bytes)),
         "lines": lines.select("line_time", no_bytes),
     }
-    received = reduce(
-        lambda left, right: left.union(right),
-        (rows.toDF("time", "bytes").withColumn("feed", F.lit(f)) for f, rows in receipts.items()),
+    received = _union(
+        rows.toDF("time", "bytes").withColumn("feed", F.lit(feed))
+        for feed, rows in receipts.items()
     )
     per_minute = received.groupBy(slot_start("time", MINUTE).alias("minute_start")).agg(
         *(F.count_if(F.col("feed") == feed).alias(feed) for feed in receipts),
@@ -84,35 +85,48 @@ def join_watermarks(
 
 
 def lateness_by_delay(
-    feed: DataFrame,
-    time: str,
+    feeds: Mapping[str, tuple[DataFrame, str]],
     delays_seconds: Sequence[int] = SWEPT_DELAYS_SECONDS,
     slot: timedelta = TRIGGER_INTERVAL,
 ) -> DataFrame:
-    """How many of a feed's ``total_rows`` with a time would be ``late_rows`` under each delay.
+    """How many of each feed's ``total_rows`` with a time would be ``late_rows`` under each delay.
 
-    A row is late if it is at least the delay behind the newest row of all earlier trigger slots.
+    ``feeds`` gives the rows and the event time column by name. A row is late if it is at least the
+    delay behind its feed's newest row of all earlier trigger slots.
     """
-    rows = feed.where(F.col(time).isNotNull()).select(
-        slot_start("arrived_at", slot).alias("slot_start"), F.unix_micros(time).alias("moment")
+    arrival = slot_start("arrived_at", slot).alias("slot_start")
+    rows = _union(
+        feed.select(F.lit(name).alias("feed"), arrival, F.unix_micros(time).alias("moment"))
+        for name, (feed, time) in feeds.items()
+    ).dropna(subset="moment")
+    per_slot = rows.groupBy("feed", "slot_start").agg(F.max("moment").alias("newest"))
+    # Once stored, the slots have a known size. While that is small, Spark broadcasts them and the
+    # rows are never shuffled.
+    slots = materialize(_slots("feed").max_before(per_slot, newest_before="newest"), "slots")
+    behind = rows.join(slots, ["feed", "slot_start"]).select(
+        "feed", "moment", (F.col("newest_before") - F.col("moment")).alias("behind")
     )
-    per_slot = rows.groupBy("slot_start").agg(F.max("moment").alias("newest"))
-    newest_before = _slots().max_before(per_slot, newest_before="newest")
-    behind = F.col("newest_before") - F.col("moment")
+
+    every_feed = rows.sparkSession.range(1).select(F.explode(F.lit(list(feeds))).alias("feed"))
     per_delay = (
         F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.count("*").alias("total_rows"),
-            F.count_if(behind >= micros(delay * SECOND)).alias("late_rows"),
+            F.count("moment").alias("total_rows"),
+            F.count_if(F.col("behind") >= micros(delay * SECOND)).alias("late_rows"),
         )
         for delay in delays_seconds
     )
     return (
-        rows.join(newest_before, "slot_start")
+        behind.unionByName(every_feed, allowMissingColumns=True)
+        .groupBy("feed")
         .agg(F.array(*per_delay).alias("delays"))
-        .select(F.inline("delays"))
+        .select("feed", F.inline("delays"))
     )
 
 
-def _slots() -> Sequences:
-    return Sequences([], ["slot_start"], slot_number("slot_start", DAY))
+def _slots(*keys: str) -> Sequences:
+    return Sequences(keys, ["slot_start"], slot_number("slot_start", DAY))
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.union(right), tables)

@@ -29,13 +29,14 @@ def run_summary(reports: DataFrame, interval: timedelta = TRIGGER_INTERVAL) -> D
         )
     )
     batches, batch_ms = F.col("batches"), F.col("batch_ms")
+    is_overrun = batch_ms > interval / _MILLISECOND
     total_ms = F.sum(batches * batch_ms)
     return (
         with_ranks(histogram, ["run_id"], "batch_ms", "batches")
         .groupBy("run_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("reports", "batches", "input_rows")),
-            F.sum(F.when(batch_ms > interval / _MILLISECOND, batches).otherwise(0)).alias("overruns"),
+            F.sum(F.when(is_overrun, batches).otherwise(0)).alias("overruns"),
             median("batch_ms").alias("median_ms"),
             F.max(batch_ms).alias("max_ms"),
             F.when(total_ms > 0, 1000.0 * F.sum("input_rows") / total_ms).alias("rows_per_second"),

@@ -51,6 +51,26 @@ def start_word_counts(
     )
 
 
+def start_word_totals(
+    lines: DataFrame, folder: str, window_seconds: int = 10, trigger: Trigger = BACK_TO_BACK
+) -> Job:
+    """Store the non-empty words' counts per window, and read as each word's total ``count``.
+
+    Closed windows leave the state, which so never has to hold the whole vocabulary.
+    """
+    windowed = start_word_counts(
+        lines,
+        folder,
+        window_seconds,
+        trigger=trigger,
+        mode="update",
+        watermark=WATERMARK,
+        split=text.words,
+        print_rows=0,
+    )
+    return windowed.shown_as(lambda rows: rows.groupBy("word").agg(F.sum("count").alias("count")))
+
+
 def start_pair_counts(
     lines: DataFrame,
     folder: str,

@@ -7,6 +7,8 @@ from tideway.session import materialize, shuffle_partitions
 
 # Nodes with fewer links than this aren't worth splitting.
 MIN_SHARD_LINKS = 50_000
+# Storing the scores this often bounds both the plan and the work that a lost executor costs.
+_ITERATIONS_PER_SAVE = 5
 
 
 def page_rank(
@@ -20,8 +22,8 @@ def page_rank(
     Direction, repeats and loops are ignored. Scores start out equal and add up to 1.
 
     A hub, which has more links than one task's fair share, is split into shards that each get a
-    copy of its score. The sharded links are written to the shared folder once, so that losing an
-    executor never rebuilds the graph, and all iterations reuse one shuffle of them.
+    copy of its score. The links are written to the shared folder once, so that losing an executor
+    never rebuilds the graph, and the iterations between two saves reuse one shuffle of them.
     """
     arcs = materialize(_both_directions(pairs), "arcs")
     nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("links")), "nodes")
@@ -40,7 +42,9 @@ def page_rank(
     )
 
     scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_SAVE == 0:
+            scores = materialize(scores, "scores")
         shares = scores.select(
             "node",
             F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),

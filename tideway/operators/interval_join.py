@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND, interval, slot_number
@@ -95,3 +95,13 @@ def interval_join(
     )
     joined = placed_left.join(placed_right, matches, _SPARK_JOIN_TYPES[how])
     return joined.drop("_left_slice", "_left_salt", "_right_slice", "_right_salt")
+
+
+def waiting_left_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The left rows that a streaming join holds and hasn't matched yet, read from its checkpoint.
+
+    These are the rows that an outer join still owes. The join may be running or stopped.
+    """
+    reader = spark.read.format("statestore").option("storeName", "left-keyWithIndexToValue")
+    held = reader.load(checkpoint).select("value.*")
+    return held.where(~F.col("matched")).drop("matched", "_left_slice", "_left_salt")

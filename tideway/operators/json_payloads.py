@@ -1,5 +1,6 @@
 """Reading untrusted JSON payloads. Bad input gives nulls, never an error."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tideway.functions.evaluation import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_payload"
+# A field name that no sender can know.
+_END_MARK = f"_{secrets.token_hex(8)}"
 
 # A JSON string literal, with its content as the group.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'

@@ -1,29 +1,20 @@
 """Taking the topic into the archive, and looking after the archive."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tideway.jobs.hits import archive_reports, archive_upkeep, intake
-from tideway.jobs.hits.archive import read_archive, start_archive
-from tideway.jobs.hits.parse import MESSAGE_ID, parse_hits
+from tideway.jobs.hits.archive import start_archive
+from tideway.jobs.hits.parse import MESSAGE_ID
 from tideway.jobs.hits.topic import start_counts_and_archive, start_topic_job
 from tideway.plans.inputs import replay_by_arrival
-from tideway.plans.sql_parts import HITS, slot
-from tideway.session import materialize, new_run_folder, shared_folder, shuffle_partitions
-from tideway.sources import live
+from tideway.plans.sql_parts import BUSIEST_DAY, HITS, slot
+from tideway.session import materialize, new_run_folder, shuffle_partitions
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import Replay, in_instalments
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP, restart_for_each
 
-log = logging.getLogger(__name__)
-
-_BUSIEST_DAY = """(
-    SELECT day FROM hits WHERE day IS NOT NULL GROUP BY day ORDER BY count(*) DESC, day LIMIT 1
-)"""
-
 
 def archived_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip, hit time and day of every message, streamed into Parquet folders by zip and day."""
@@ -49,22 +40,6 @@ WITH {HITS} SELECT nullif(zip, '') AS zip, day, count(*) AS hits FROM hits GROUP
 """
 
 
-def archive_from_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the archive of a live topic up to date, and return its hits per zip and day.
-
-    The topic comes from the ``spark.tideway.topic.*`` settings. Its folder is the same for every
-    call, so each call goes on from the offsets that the last one saved. If the settings name no
-    topic, the recorded one takes its place, archived in two runs on one checkpoint.
-    """
-    topic = live.Topic.from_settings(spark)
-    if topic is None:
-        log.warning("no %sservers are set; archiving the recorded topic", live.TOPIC_SETTINGS)
-        return archive_across_restart(spark, data_dir)
-    folder = f"{shared_folder(spark)}/tideway/topic-{topic.name}"
-    job = start_topic_job(live.topic_messages(spark, topic), folder, "archive", UNTIL_CAUGHT_UP)
-    return archive_reports.hits_per_folder(job.wait())
-
-
 def busiest_day_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly hits per zip on the busiest day, read from the archive while its job is running."""
     messages = stream_table(spark, data_dir, "topic_messages")
@@ -78,7 +53,7 @@ def busiest_day_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 BUSIEST_DAY_BY_HOUR_SQL = f"""
 WITH {HITS}
 SELECT nullif(zip, '') AS zip, {slot("hit_time", 3600)} AS hour_start, count(*) AS hits
-FROM hits WHERE day = {_BUSIEST_DAY} GROUP BY ALL
+FROM hits WHERE day = {BUSIEST_DAY} GROUP BY ALL
 """
 
 
@@ -90,26 +65,6 @@ def compacted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_upkeep.compact(spark, folder)
 
 
-def archive_with_reloaded_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits per zip and day in an archive of prompt messages whose busiest day was then reloaded."""
-    folder = new_run_folder(spark, "archive")
-    is_prompt = F.expr("arrived_at <= msg_time + INTERVAL 10 SECONDS")
-    prompt = stream_table(spark, data_dir, "topic_messages").where(is_prompt)
-    start_archive(prompt, folder, UNTIL_CAUGHT_UP).wait()
-
-    history = read_table(spark, data_dir, "topic_messages")
-    if day := archive_reports.busiest_day(parse_hits(history)):
-        archive_upkeep.reload_day(history, folder, day)
-    return archive_reports.hits_per_folder(read_archive(spark, folder))
-
-
-HITS_WITH_RELOADED_DAY_SQL = f"""
-WITH {HITS}
-SELECT nullif(zip, '') AS zip, day, count(*) AS hits
-FROM hits WHERE arrival <= msg_time + INTERVAL 10 SECOND OR day = {_BUSIEST_DAY} GROUP BY ALL
-"""
-
-
 def archive_against_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive and the zip counts, run side by side and reconciled per zip."""
     messages = stream_table(spark, data_dir, "topic_messages")

@@ -1,9 +1,6 @@
 """The health of the input feeds and of a fleet of streaming queries."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tideway.jobs.monitoring import feeds, fleet
 from tideway.plans.inputs import ad_tables
@@ -68,19 +65,18 @@ FROM slots
 
 def lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each feed would be late under several watermark delays."""
-    sweeps = (
-        feeds.lateness_by_delay(read_table(spark, data_dir, table), time).select(
-            F.lit(feed).alias("feed"), "*"
-        )
+    timed = {
+        feed: (read_table(spark, data_dir, table), time)
         for feed, (table, time) in _TIMED_FEEDS.items()
-    )
-    return reduce(lambda left, right: left.union(right), sweeps)
+    }
+    return feeds.lateness_by_delay(timed)
 
 
 LATENESS_BY_DELAY_SQL = f"""
 WITH timed AS (
     SELECT feed, {slot(utc("arrived_at"), 25)} AS slot_start, epoch_us(event_time) AS moment
-    FROM (SELECT 'impressions' AS feed, arrived_at, impression_time AS event_time FROM ad_impressions
+    FROM (SELECT 'impressions' AS feed, arrived_at, impression_time AS event_time
+          FROM ad_impressions
           UNION ALL SELECT 'clicks', arrived_at, click_time FROM ad_clicks
           UNION ALL SELECT 'messages', arrived_at, msg_time FROM topic_messages)
     WHERE event_time IS NOT NULL

@@ -20,18 +20,18 @@ def windowed(table: str, time: str, size: int, slide: int) -> str:
     )"""
 
 
-ROUND = slot(utc("arrived_at"), 3 * 3600)
+_DELIVERY = slot(utc("arrived_at"), 3 * 3600)
 
 # The ad feeds as they are, their valid rows, and their valid rows without repeats.
 AD_FEEDS = f"""
 impressions AS (
     SELECT impression_ad_id, {utc("impression_time")} AS impression_time,
-           {utc("arrived_at")} AS arrival, {ROUND} AS round_start
+           {utc("arrived_at")} AS arrival, {_DELIVERY} AS round_start
     FROM ad_impressions
 ),
 clicks AS (
     SELECT click_ad_id, {utc("click_time")} AS click_time,
-           {utc("arrived_at")} AS arrival, {ROUND} AS round_start
+           {utc("arrived_at")} AS arrival, {_DELIVERY} AS round_start
     FROM ad_clicks
 ),
 valid_impressions AS (FROM impressions WHERE impression_ad_id > 0 AND impression_time IS NOT NULL),
@@ -59,7 +59,8 @@ payloads AS (
 ),
 hits AS (
     SELECT topic, msg_partition, msg_offset, msg_value, payload,
-           {utc("msg_time")} AS msg_time, {utc("arrived_at")} AS arrival, {ROUND} AS round_start,
+           {utc("msg_time")} AS msg_time, {utc("arrived_at")} AS arrival,
+           {_DELIVERY} AS round_start,
            json_extract_string(payload, '$.zip') AS zip,
            json_extract_string(payload, '$.visitor') AS visitor,
            json_extract_string(payload, '$.hittime') AS hittime,
@@ -71,6 +72,10 @@ hits AS (
     FROM payloads
 )"""
 
+BUSIEST_DAY = """(
+    SELECT day FROM hits WHERE day IS NOT NULL GROUP BY day ORDER BY count(*) DESC, day LIMIT 1
+)"""
+
 # The text lines, their pieces between spaces, their non-empty words and their word pairs.
 WORDS = f"""
 lines AS (

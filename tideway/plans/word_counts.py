@@ -3,14 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tideway.functions import text
 from tideway.jobs.words.counts import start_word_counts
 from tideway.jobs.words.parse import WATERMARK
 from tideway.plans.sql_parts import WORDS, windowed
 from tideway.session import new_run_folder
-from tideway.sources.live import text_file_lines
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import Replay, in_instalments
 from tideway.streaming.job import UNTIL_CAUGHT_UP, restart_for_each
@@ -66,32 +63,3 @@ def upserted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             start_word_counts, *replay.streams, folder, 10, 5, mode="upsert", watermark=WATERMARK
         )
         return restart_for_each(replay, start)
-
-
-def counts_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's count in the documents, which are written as text files and streamed from there.
-
-    Lines are stamped when they are read, so the windows depend on the clock and are added up.
-    """
-    folder = new_run_folder(spark, "text-files")
-    texts = read_table(spark, data_dir, "documents").dropna(subset="text")
-    # The reader drops a byte order mark at the very start of a file, so no text is put there.
-    texts.select(F.concat(F.lit("\n"), "text")).write.text(f"{folder}/texts")
-    counts = start_word_counts(
-        text_file_lines(spark, f"{folder}/texts"),
-        folder,
-        10,
-        trigger=UNTIL_CAUGHT_UP,
-        mode="update",
-        watermark=WATERMARK,
-        split=text.words,
-        print_rows=0,
-    ).wait()
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-DOCUMENT_WORD_COUNTS_SQL = r"""
-SELECT word, count(*) AS count
-FROM (SELECT unnest(regexp_split_to_array(text, '[ \r\n]')) AS word FROM documents)
-WHERE word <> '' GROUP BY word
-"""

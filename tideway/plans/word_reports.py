@@ -69,7 +69,9 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 VOCABULARY_GROWTH_SQL = f"""
 WITH {WORDS},
 sightings AS (SELECT DISTINCT {slot("line_time", 60)} AS minute_start, word FROM words),
-firsts AS (SELECT *, minute_start = min(minute_start) OVER (PARTITION BY word) AS is_new FROM sightings),
+firsts AS (
+    SELECT *, minute_start = min(minute_start) OVER (PARTITION BY word) AS is_new FROM sightings
+),
 counts AS (SELECT minute_start, count(*) FILTER (is_new) AS new_words FROM firsts GROUP BY ALL)
 SELECT *, (sum(new_words) OVER (ORDER BY minute_start))::BIGINT AS known_words FROM counts
 """

@@ -1,5 +1,8 @@
 """Traffic per zip code: window counts, totals, leaders, alerts and models."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideway.functions.clock import SECOND
@@ -11,10 +14,13 @@ from tideway.jobs.hits.topic import start_topic_job
 from tideway.jobs.hits.topic_reports import count_rollup
 from tideway.plans.inputs import replay_by_arrival
 from tideway.plans.sql_parts import HITS, slot, windowed
-from tideway.session import new_run_folder
+from tideway.session import new_run_folder, shared_folder
+from tideway.sources import live
 from tideway.sources.recorded import read_table, stream_table
-from tideway.sources.replay import DELIVERY_PERIOD
-from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP
+from tideway.sources.replay import DELIVERY_PERIOD, Replay, in_instalments
+from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP, restart_for_each
+
+log = logging.getLogger(__name__)
 
 _WATERMARK = 10 * SECOND
 _WINDOWED_HITS = windowed("hits", "msg_time", 10, 5)
@@ -31,6 +37,24 @@ def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_COUNTS_SQL = f"WITH {HITS} SELECT {_COUNTS} FROM {_WINDOWED_HITS} GROUP BY ALL"
 
 
+def from_live_topic(spark: SparkSession, data_dir: str, output: str = "counts") -> DataFrame:
+    """Bring the "counts" or the "archive" of a live topic up to date, and return that output.
+
+    The topic comes from the ``spark.tideway.topic.*`` settings. Its folder is the same for every
+    call, so each call goes on from the offsets that the last one saved. If the settings name no
+    topic, the recorded one takes its place, read in two runs on one checkpoint.
+    """
+    if topic := live.Topic.from_settings(spark):
+        messages = live.topic_messages(spark, topic)
+        folder = f"{shared_folder(spark)}/tideway/topic-{topic.name}"
+        return start_topic_job(messages, folder, output, UNTIL_CAUGHT_UP).wait()
+
+    log.warning("no %sservers are set; reading the recorded topic", live.TOPIC_SETTINGS)
+    recorded, folder = read_table(spark, data_dir, "topic_messages"), new_run_folder(spark, "topic")
+    with Replay([recorded], in_instalments(recorded, "arrived_at", 2)) as replay:
+        return restart_for_each(replay, partial(start_topic_job, *replay.streams, folder, output))
+
+
 def final_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts that a ten-second watermark has made final, each appended once."""
     messages = stream_table(spark, data_dir, "topic_messages")
@@ -166,7 +190,9 @@ def spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPIKES_SQL = f"""
 WITH {HITS},
-counts AS (SELECT zip, {slot("msg_time", 60)} AS minute_start, count(*) AS count FROM hits GROUP BY ALL)
+counts AS (
+    SELECT zip, {slot("msg_time", 60)} AS minute_start, count(*) AS count FROM hits GROUP BY ALL
+)
 SELECT *, coalesce(sum(count) OVER (
               PARTITION BY zip ORDER BY minute_start
               RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING

@@ -1,15 +1,20 @@
 """Live connectors, each giving the same columns as the recording of its feed."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.functions.clock import SECOND
 from tideway.session import settings_below
 
 TOPIC_SETTINGS = "spark.tideway.topic."
 
+_TICKS_PER_SECOND_AND_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -17,24 +22,27 @@ class Topic:
 
     ``options`` go to the connector as they are, for instance ``maxOffsetsPerTrigger`` to bound a
     batch or ``startingOffsets`` for the first start. Later starts resume from the checkpoint.
+    ``connector`` may name another source that has Kafka's options and columns.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Topic | None":
         """The topic named by ``spark.tideway.topic.servers`` and ``.name``, if there is one.
 
-        Other settings with that prefix become connector options.
+        Other settings with that prefix, except ``.connector``, become connector options.
         """
         settings = settings_below(spark, TOPIC_SETTINGS)
         if not settings:
             return None
         if not {"servers", "name"} <= settings.keys():
             raise ValueError(f"set both {TOPIC_SETTINGS}servers and {TOPIC_SETTINGS}name")
-        return cls(settings.pop("servers"), settings.pop("name"), settings)
+        connector = settings.pop("connector", cls.connector)
+        return cls(settings.pop("servers"), settings.pop("name"), settings, connector)
 
 
 def topic_messages(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -47,7 +55,7 @@ def topic_messages(spark: SparkSession, topic: Topic) -> DataFrame:
         "kafka.bootstrap.servers": topic.servers,
         "subscribe": topic.name,
     }
-    records = spark.readStream.format("kafka").options(**options).load()
+    records = spark.readStream.format(topic.connector).options(**options).load()
     return records.select(
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
@@ -62,10 +70,21 @@ def topic_messages(spark: SparkSession, topic: Topic) -> DataFrame:
 
 def counter_ticks(spark: SparkSession, per_second: int = 5) -> DataFrame:
     """A counter that runs up from 0 at a steady rate, for load tests and demonstrations."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+    reader = spark.readStream.format("rate")
+    ticks = reader.options(rowsPerSecond=per_second, numPartitions=_tick_tasks(per_second)).load()
     return ticks.select(F.col("value").alias("tick_value"), F.col("timestamp").alias("tick_time"))
 
 
+def paced_ticks(
+    spark: SparkSession, start: datetime, per_batch: int, per_second: int = 5
+) -> DataFrame:
+    """Like ``counter_ticks``, but with fixed times and batch sizes, so that trials repeat."""
+    reader = spark.readStream.format("rate-micro-batch")
+    ticks = reader.options(rowsPerBatch=per_batch, numPartitions=_tick_tasks(per_second)).load()
+    elapsed = F.col("value") * F.lit(SECOND) / per_second
+    return ticks.select("value", F.lit(start) + elapsed).toDF("tick_value", "tick_time")
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket. A socket can't be read again, so a restart loses lines."""
     reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
@@ -77,3 +96,7 @@ def text_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.text(folder).select(
         F.col("value").alias("line_text"), F.current_timestamp().alias("line_time")
     )
+
+
+def _tick_tasks(per_second: int) -> int:
+    return math.ceil(per_second / _TICKS_PER_SECOND_AND_TASK)

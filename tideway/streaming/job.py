@@ -1,9 +1,10 @@
 """Starting streaming queries, and the handle through which callers follow them."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +30,8 @@ _PLAIN_RENAMES = {
     )
 }
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Keeps queries that start on different threads from picking up each other's defaults.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,10 @@ BACK_TO_BACK = Trigger(timedelta(0))
 UNTIL_CAUGHT_UP = Trigger(None)
 
 
+def checkpoint_of(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
 def start_query(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -75,8 +82,8 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(trigger.every))
-    with default_settings(spark, defaults):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    with _STARTING, default_settings(spark, defaults):
+        return writer.option("checkpointLocation", checkpoint_of(folder)).start()
 
 
 @dataclass(frozen=True)
@@ -113,6 +120,12 @@ class Job:
                 self.catch_up()
         return self.read()
 
+    def watermark(self) -> datetime | None:
+        """The least watermark that the queries have applied; None before one has applied any."""
+        reports = filter(None, (query.lastProgress for query in self.queries))
+        marks = filter(None, (report.eventTime.get("watermark") for report in reports))
+        return min(map(datetime.fromisoformat, marks), default=None)
+
     def late_rows(self) -> int:
         """Rows dropped for being behind the watermark, in the batches that Spark still reports.
 
@@ -129,7 +142,7 @@ class Job:
         for query in self.queries:
             query.stop()
         if late_rows := self.late_rows():
-            log.warning("%d rows came after the watermark and were dropped", late_rows)
+            log.warning("%d state updates came after the watermark and were dropped", late_rows)
 
     def __enter__(self) -> "Job":
         return self

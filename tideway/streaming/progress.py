@@ -3,7 +3,7 @@
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener, listener
 
@@ -24,6 +24,7 @@ _REPORT_SCHEMA = """
     sink struct<description: string>,
     observedMetrics map<string, map<string, bigint>>
 """
+_EVENT_TIMES = ("min", "avg", "max", "watermark")
 # The numbers in an offset's JSON, such as 5, {"logOffset": 5} or {"topic": {"0": 2, "1": 3}}.
 _OFFSET_NUMBER = r"(?:^|:)\s*(-?\d+)\s*(?=[,}]|$)"
 
@@ -77,10 +78,10 @@ def read_progress(spark: SparkSession, path: str) -> DataFrame:
     sum of their offsets.
     """
 
-    def total(numbers):
+    def total(numbers: Column) -> Column:
         return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
 
-    def position(offset):
+    def position(offset: Column) -> Column:
         return total(F.regexp_extract_all(offset, F.lit(_OFFSET_NUMBER)).cast("array<bigint>"))
 
     phase, time = F.col("durationMs"), F.col("eventTime")
@@ -92,7 +93,7 @@ def read_progress(spark: SparkSession, path: str) -> DataFrame:
         phase["triggerExecution"].alias("trigger_execution"),
         phase["walCommit"].alias("wal_commit"),
     )
-    times = F.struct(*(time[key].alias(f"{key}_time") for key in ("min", "avg", "max", "watermark")))
+    times = F.struct(*(time[key].alias(f"{key}_time") for key in _EVENT_TIMES))
     operators = F.transform(
         "stateOperators",
         lambda operator: F.struct(
