@@ -1,66 +1,96 @@
 """Run the streaming jobs, the upkeep of the archive and the plans from the command line."""
 
 import argparse
+import importlib
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from contextlib import nullcontext
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideway.functions.clock import SECOND
+from tideway import plans
 from tideway.jobs.ads import feeds
 from tideway.jobs.ads.join import JOIN_TYPES, SINKS, start_ad_join
 from tideway.jobs.hits import archive_upkeep
 from tideway.jobs.hits.topic import OUTPUTS, start_topic_job
 from tideway.jobs.words.counts import start_word_counts
-from tideway.plans.inputs import ad_streams
+from tideway.plans.inputs import ad_salts, ad_streams
 from tideway.session import build_session
 from tideway.sources import live
 from tideway.sources.recorded import read_table, stream_table
 from tideway.streaming.counts import MODES
 from tideway.streaming.database import Database
-from tideway.streaming.job import BACK_TO_BACK, EVERY_25_SECONDS, UNTIL_CAUGHT_UP, Trigger
+from tideway.streaming.job import BACK_TO_BACK, EVERY_25_SECONDS, UNTIL_CAUGHT_UP, Job, Trigger
+from tideway.streaming.progress import ProgressRecorder
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+Options = argparse.Namespace
+JobStarter = Callable[[SparkSession, Options], Job]
 
+_DATA_HELP = "folder of recorded tables"
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = _parser().parse_args(arguments)
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    options.command(spark or build_session(), options)
+    try:
+        options.command(options)
+    except ValueError as error:
+        parser.error(str(error))
+
+
+def known_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The plans by their names, such as ``ad_reports.click_rates``."""
+    found = {}
+    for entry in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and inspect.signature(function).return_annotation is DataFrame:
+                found[f"{entry.name}.{name}"] = function
+    return found
 
 
-def _join_ads(spark: SparkSession, options: argparse.Namespace) -> None:
+def _join_ads(spark: SparkSession, options: Options) -> Job:
     """Join ad impressions with their clicks; without --data, both come from a counter."""
     if options.data:
         impressions, clicks = ad_streams(spark, options.data)
+        salts = ad_salts(spark, options.data)
     else:
-        impressions = feeds.impressions_from_ticks(live.counter_ticks(spark))
-        clicks = feeds.clicks_from_ticks(live.counter_ticks(spark))
-    start_ad_join(
+        impressions = feeds.impressions_from_ticks(live.counter_ticks(spark, options.rate))
+        clicks = feeds.clicks_from_ticks(live.counter_ticks(spark, options.rate))
+        salts = feeds.COUNTER_SALTS
+    return start_ad_join(
         impressions,
         clicks,
         options.folder,
         options.sink,
         options.join,
         trigger=options.trigger,
+        salts=salts,
         database=Database.from_settings(spark),
-    ).wait()
+    )
 
 
-def _follow_topic(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Count or archive site hits; without --data, from the topic in the session's settings."""
+def _follow_topic(spark: SparkSession, options: Options) -> Job:
+    """Count, archive or watch site hits; without --data, from the topic in the settings."""
+    counting = _counting_options(options)
+    if counting and options.output != "counts":
+        raise ValueError("--mode and --watermark apply to the counts only")
     if options.data:
         messages = stream_table(spark, options.data, "topic_messages")
     elif topic := live.Topic.from_settings(spark):
         messages = live.topic_messages(spark, topic)
     else:
-        raise SystemExit(f"give --data, or set {live.TOPIC_SETTINGS}servers and .name")
-    start_topic_job(messages, options.folder, options.output, options.trigger).wait()
+        raise ValueError(f"give --data, or set {live.TOPIC_SETTINGS}servers and .name")
+    return start_topic_job(messages, options.folder, options.output, options.trigger, **counting)
 
 
-def _count_words(spark: SparkSession, options: argparse.Namespace) -> None:
+def _count_words(spark: SparkSession, options: Options) -> Job:
     """Count the words of a stream of lines in windows of time."""
     if options.socket:
         lines = live.socket_lines(spark, *options.socket)
@@ -68,78 +98,97 @@ def _count_words(spark: SparkSession, options: argparse.Namespace) -> None:
         lines = live.text_file_lines(spark, options.text_files)
     else:
         lines = stream_table(spark, options.data, "text_lines")
-    start_word_counts(
+    return start_word_counts(
         lines,
         options.folder,
         options.window,
         options.slide,
         trigger=options.trigger,
-        mode=options.mode,
-        watermark=None if options.watermark is None else options.watermark * SECOND,
-    ).wait()
+        **_counting_options(options),
+    )
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run_job(start: JobStarter, options: Options) -> None:
+    spark = _session(options)
+    with ProgressRecorder(spark, options.progress) if options.progress else nullcontext():
+        start(spark, options).wait()
+
+
+def _compact(options: Options) -> None:
     """Pack the small files of an archive into few."""
-    archive_upkeep.compact(spark, options.archive, options.day).show(truncate=False)
+    archive_upkeep.compact(_session(options), options.archive, options.day).show(truncate=False)
 
 
-def _reload_day(spark: SparkSession, options: argparse.Namespace) -> None:
+def _reload_day(options: Options) -> None:
     """Replace one day of an archive from the recorded topic."""
-    history = read_table(spark, options.data, "topic_messages")
+    history = read_table(_session(options), options.data, "topic_messages")
     archive_upkeep.reload_day(history, options.archive, options.day)
 
 
-def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
+def _list_plans(options: Options) -> None:
+    """List the plans, with what each returns."""
+    for name, plan in known_plans().items():
+        print(f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _run_plan(options: Options) -> None:
     """Run a plan over recorded tables, and show or store its result."""
-    result = options.plan(spark, options.data)
+    plan = known_plans().get(options.plan)
+    if plan is None:
+        raise ValueError(f"there is no plan {options.plan}; 'tideway plans' lists them")
+    result = plan(_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _session(options: Options) -> SparkSession:
+    return build_session(settings=dict(options.conf))
+
+
+def _counting_options(options: Options) -> dict[str, object]:
+    given = {"mode": options.mode, "watermark": options.watermark}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tideway", description=__doc__)
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True)
-    data_help = "folder of recorded tables"
 
-    def add_command(name: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add_command(name: str, command: Callable, summary: str = "") -> argparse.ArgumentParser:
+        summary = summary or command.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
 
-    def add_job(name: str, command: Command, trigger: Trigger) -> argparse.ArgumentParser:
-        job = add_command(name, command)
-        job.add_argument("--folder", required=True, help="for checkpoint and output; reuse resumes")
-        job.add_argument(
-            "--once",
-            dest="trigger",
-            action="store_const",
-            const=UNTIL_CAUGHT_UP,
-            default=trigger,
-            help="stop when the input at hand is processed",
-        )
+    def add_job(name: str, start: JobStarter, trigger: Trigger) -> argparse.ArgumentParser:
+        job = add_command(name, partial(_run_job, start), start.__doc__)
+        _add_job_arguments(job, trigger)
         return job
 
     ads = add_job("ad-join", _join_ads, EVERY_25_SECONDS)
     ads.add_argument("sink", choices=SINKS)
     ads.add_argument("join", choices=JOIN_TYPES, nargs="?", default="inner")
-    ads.add_argument("--data", help=data_help)
+    ads.add_argument("--data", help=_DATA_HELP)
+    ads.add_argument("--rate", type=int, default=5, help="ticks of the counter per second")
 
     topic = add_job("topic", _follow_topic, EVERY_25_SECONDS)
     topic.add_argument("output", choices=OUTPUTS)
-    topic.add_argument("--data", help=data_help)
+    topic.add_argument("--data", help=_DATA_HELP)
+    _add_counting_arguments(topic)
 
     words = add_job("word-count", _count_words, BACK_TO_BACK)
     words.add_argument("window", type=int, help="seconds")
     words.add_argument("slide", type=int, nargs="?", help="seconds; the window if left out")
-    words.add_argument("--mode", choices=MODES, default="complete")
-    words.add_argument("--watermark", type=int, help="seconds")
+    _add_counting_arguments(words)
     source = words.add_mutually_exclusive_group(required=True)
     source.add_argument("--socket", type=_address, metavar="HOST:PORT")
     source.add_argument("--text-files", metavar="FOLDER")
-    source.add_argument("--data", help=data_help)
+    source.add_argument("--data", help=_DATA_HELP)
 
     compact = add_command("compact", _compact)
     compact.add_argument("archive")
@@ -148,15 +197,48 @@ def _parser() -> argparse.ArgumentParser:
     reload_day = add_command("reload-day", _reload_day)
     reload_day.add_argument("archive")
     reload_day.add_argument("day", type=_day)
-    reload_day.add_argument("--data", required=True, help=data_help)
+    reload_day.add_argument("--data", required=True, help=_DATA_HELP)
 
+    add_command("plans", _list_plans)
     run = add_command("run", _run_plan)
-    run.add_argument("plan", type=_plan, help="module and function, such as ad_reports.click_rates")
-    run.add_argument("--data", required=True, help=data_help)
+    run.add_argument("plan", help="such as ad_reports.click_rates")
+    run.add_argument("--data", required=True, help=_DATA_HELP)
     run.add_argument("--output", help="new Parquet folder for the whole result")
     return parser
 
 
+def _add_job_arguments(job: argparse.ArgumentParser, trigger: Trigger) -> None:
+    job.add_argument("--folder", required=True, help="for checkpoint and output; reuse resumes")
+    job.add_argument("--progress", metavar="FOLDER", help="store the report of every batch here")
+    pace = job.add_mutually_exclusive_group()
+    pace.add_argument("--every", dest="trigger", type=_every, metavar="SECONDS", default=trigger)
+    pace.add_argument(
+        "--once",
+        dest="trigger",
+        action="store_const",
+        const=UNTIL_CAUGHT_UP,
+        help="stop when the input at hand is processed",
+    )
+
+
+def _add_counting_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--mode", choices=MODES, help="how the counts are kept")
+    job.add_argument("--watermark", type=_seconds, metavar="SECONDS", help="wait for late rows")
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _every(text: str) -> Trigger:
+    return Trigger(_seconds(text))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _address(text: str) -> tuple[str, int]:
     host, port = text.rsplit(":", 1)
     return host, int(port)
@@ -164,13 +246,3 @@ def _address(text: str) -> tuple[str, int]:
 
 def _day(text: str) -> str:
     return date.fromisoformat(text).isoformat()
-
-
-def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    try:
-        plan = pkgutil.resolve_name(f"tideway.plans.{name}")
-    except (ImportError, AttributeError):
-        plan = None
-    if not callable(plan):
-        raise argparse.ArgumentTypeError(f"tideway.plans has no plan {name}")
-    return plan

@@ -7,7 +7,7 @@ rather than with its square.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import HOUR, SECOND, micros, millis_between, slot_number
@@ -16,11 +16,11 @@ from tideway.jobs.ads.feeds import (
     CLICK_LIMIT,
     IMPRESSION_COLUMNS,
     WATERMARK,
+    ad_events,
     ad_moments,
+    valid_clicks,
     valid_impressions,
 )
-from tideway.operators.interval_join import Salts
-from tideway.operators.sequences import Sequences
 from tideway.operators.timeline import NOW, Timeline
 
 SWEPT_LIMITS_SECONDS = (1, 5, 10, 30, 60, 300)
@@ -93,35 +93,25 @@ def lost_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     first impression) or "too_late". A click that is too late gets the ``last_impression_time``
     before it, however long ago.
     """
-    by_ad = Sequences(["ad_id"], ["event_time"], slot_number("event_time", HOUR))
-    shown_at = F.when(F.col("shown") == 1, F.col("event_time"))
-    last_shown = (
-        by_ad.max_before(ad_moments(impressions, clicks), shown_before=shown_at)
-        .where("clicked = 1")
-        .select("ad_id", "event_time", F.coalesce(shown_at, "shown_before"))
-        .toDF(*CLICK_COLUMNS, "last_impression_time")
-    )
-    shown_ads = (
-        valid_impressions(impressions)
-        .select(F.col("impression_ad_id").alias("click_ad_id"), F.lit(True).alias("ever_shown"))
-        .distinct()
-    )
-
-    is_valid = (F.col("click_ad_id") > 0) & F.col("click_time").isNotNull()
-    delay = F.unix_micros("click_time") - F.unix_micros("last_impression_time")
+    delay = F.unix_micros("event_time") - F.unix_micros("last_shown")
     reason = (
-        F.when(~is_valid.eqNullSafe(True), "invalid")
-        .when(F.col("ever_shown").isNull(), "never_shown")
+        F.when(~F.col("ever_shown"), "never_shown")
         .when(delay.isNull(), "too_early")
         .when(delay > micros(CLICK_LIMIT), "too_late")
     )
-    # Both lookups have one row per key, so adaptive execution can split the clicks of a hot key.
-    return (
-        clicks.join(last_shown, list(CLICK_COLUMNS), "left")
-        .join(shown_ads, "click_ad_id", "left")
-        .select(*CLICK_COLUMNS, reason.alias("reason"), "last_impression_time")
-        .where(F.col("reason").isNotNull())
+    lost = (
+        _clicks_with_last_impression(impressions, clicks)
+        .select("ad_id", "event_time", reason, "last_shown")
+        .toDF(*CLICK_COLUMNS, "reason", "last_impression_time")
+        .dropna(subset="reason")
+    )
+    is_valid = (F.col("click_ad_id") > 0) & F.col("click_time").isNotNull()
+    invalid = clicks.where(~is_valid.eqNullSafe(True)).select(
+        *CLICK_COLUMNS, F.lit("invalid").alias("reason")
     )
+    # The join brings back repeated rows. Adaptive execution splits a flood of copies.
+    repeated = valid_clicks(clicks).join(lost, list(CLICK_COLUMNS))
+    return repeated.unionByName(invalid, allowMissingColumns=True)
 
 
 def peak_open_impressions(
@@ -142,15 +132,35 @@ def peak_open_impressions(
     )
 
 
-def salts_from_history(
-    impressions: DataFrame, rows_per_group: int = 10_000, hot_ads: int = 100
-) -> Salts:
-    """Salts that would have kept the join's groups at about ``rows_per_group`` impressions.
+def _clicks_with_last_impression(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The different clicks, with when their ad was ``last_shown`` and if it was ``ever_shown``.
 
-    Up to ``hot_ads`` ads get a number of their own; all others get what the next ad needs.
+    The way back has no limit, yet only single hours of an ad are sorted. What lies in other hours
+    comes from a summary with one row per ad and hour.
     """
-    needed = F.ceil(F.col("peak_open") / rows_per_group).alias("salts")
-    peaks = peak_open_impressions(impressions).select("ad_id", needed)
-    busiest = peaks.orderBy(F.desc("salts"), "ad_id").take(hot_ads + 1)
-    default = busiest[hot_ads].salts if len(busiest) > hot_ads else 1
-    return Salts(default, {ad_id: salts for ad_id, salts in busiest if salts > default})
+    hour = slot_number("event_time", HOUR)
+    in_hour = Window.partitionBy("ad_id", "hour").orderBy("event_time")
+    shown_at = F.when(F.col("shown") == 1, F.col("event_time"))
+    clicked = (
+        ad_moments(impressions, clicks)
+        .withColumn("hour", hour)
+        .withColumn("in_hour", F.max(shown_at).over(in_hour))
+        .where("clicked = 1")
+    )
+
+    all_hours = Window.partitionBy("ad_id")
+    earlier_hours = all_hours.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        ad_events(impressions, clicks)
+        .groupBy("ad_id", hour.alias("hour"))
+        .agg(F.max(F.when(~F.col("is_click"), F.col("event_time"))).alias("latest"))
+        .select(
+            "ad_id",
+            "hour",
+            F.max("latest").over(earlier_hours).alias("before_hour"),
+            F.max("latest").over(all_hours).isNotNull().alias("ever_shown"),
+        )
+    )
+    return clicked.join(hours, ["ad_id", "hour"]).withColumn(
+        "last_shown", F.coalesce("in_hour", "before_hour")
+    )

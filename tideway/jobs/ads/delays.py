@@ -1,6 +1,6 @@
 """How long clicks take to follow their impressions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import HOUR, MICROSECOND, SECOND, millis_between, slot_start
@@ -58,29 +58,38 @@ def fit_delays(impressions: DataFrame, clicks: DataFrame, iterations: int = 10)
     among its matching impressions in proportion to the weights of their delays, and the credits
     become the new weights. ``pairs`` counts the matches with that delay.
     """
+    if iterations < 1:
+        raise ValueError("the fit needs at least one iteration")
     patterns = materialize(_match_patterns(impressions, clicks), "match-patterns")
-    matches = [F.col("matches")[bucket] for bucket in _BUCKETS]
-    clicks_alike = F.col("count")
-    matched_clicks, *pairs = patterns.agg(
-        F.sum(clicks_alike), *(F.sum(clicks_alike * count) for count in matches)
-    ).first()
-
     claims = F.zip_with("matches", "weights", lambda count, weight: count * weight)
     all_claims = F.aggregate("claims", F.lit(0.0), lambda total, claim: total + claim)
-    credits = [F.sum(F.col("claims")[bucket] * F.col("credit_per_claim")) for bucket in _BUCKETS]
-    weights = [1 / len(_BUCKETS) if matched_clicks else 0.0] * len(_BUCKETS)
-    for _ in range(iterations if matched_clicks else 0):
-        shared_out = (
+    buckets = F.array(*map(_bucket_totals, _BUCKETS))
+
+    def share_out(weights: list[float]) -> DataFrame:
+        return (
             patterns.withColumn("weights", F.lit(weights))
             .withColumn("claims", claims)
-            .withColumn("credit_per_claim", clicks_alike / all_claims)
-            .agg(*credits)
+            .withColumn("all_claims", all_claims)
+            .agg(buckets.alias("buckets"))
+            .select(F.inline("buckets"))
         )
-        weights = [credit / matched_clicks for credit in shared_out.first()]
 
-    rows = [(bucket, pairs[bucket] or 0, weights[bucket]) for bucket in _BUCKETS]
-    schema = "delay_seconds int, pairs bigint, weight double"
-    return impressions.sparkSession.createDataFrame(rows, schema)
+    fit = share_out([1 / len(_BUCKETS)] * len(_BUCKETS))
+    for _ in range(iterations - 1):
+        fit = share_out([bucket.weight for bucket in fit.collect()])
+    return fit
+
+
+def _bucket_totals(bucket: int) -> Column:
+    """Aggregate: the pairs of one second of delay, and the mean credit that a click gives it."""
+    clicks = F.col("count")
+    pairs = F.sum(clicks * F.col("matches")[bucket])
+    credit = F.sum(clicks * F.col("claims")[bucket] / F.col("all_claims"))
+    return F.struct(
+        F.lit(bucket).alias("delay_seconds"),
+        F.coalesce(pairs, F.lit(0)).alias("pairs"),
+        F.coalesce(credit / F.sum(clicks), F.lit(0.0)).alias("weight"),
+    )
 
 
 def _match_patterns(impressions: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND
 from tideway.functions.sampling import is_sampled
+from tideway.operators.interval_join import Salts
 
 # A click matches the impressions of its ad from up to this long before.
 CLICK_LIMIT = 10 * SECOND
 # How long the ad streams wait for rows that are out of order.
 WATERMARK = 10 * SECOND
+# A counter gives every ad id once, so the join has no hot ad to split.
+COUNTER_SALTS = Salts(1)
 
 IMPRESSION_COLUMNS = ("impression_ad_id", "impression_time")
 CLICK_COLUMNS = ("click_ad_id", "click_time")

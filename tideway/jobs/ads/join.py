@@ -17,7 +17,7 @@ from tideway.operators.dedupe import drop_repeats
 from tideway.operators.interval_join import SALTS, Salts, Side, interval_join, waiting_left_rows
 from tideway.streaming import sinks
 from tideway.streaming.database import Database, to_database
-from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger, checkpoint_of
+from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger, as_first_started, checkpoint_of
 
 SINKS = ("console", "table", "parquet", "database")
 JOIN_TYPES = ("inner", "outer")
@@ -42,8 +42,7 @@ def join_ads(
     tables or streams. A stream leaves out impressions without a time, as no watermark would ever
     release them.
     """
-    if how not in JOIN_TYPES:
-        raise ValueError(f"unknown join type {how!r}; choose from {JOIN_TYPES}")
+    _check_choice("join type", how, JOIN_TYPES)
     if how == "inner":
         impressions = valid_impressions(impressions)
     elif impressions.isStreaming:
@@ -58,6 +57,11 @@ def join_ads(
     )
 
 
+def salts_from_history(impressions: DataFrame) -> Salts:
+    """Salts that split the ads which are hot among stored impressions, and no others."""
+    return Salts.measured(impressions, "impression_ad_id")
+
+
 def start_ad_join(
     impressions: DataFrame,
     clicks: DataFrame,
@@ -73,15 +77,16 @@ def start_ad_join(
     """Start the join of two streams into one of the ``SINKS``.
 
     Each combination of join type and sink has its own subfolder, because a checkpoint fits only the
-    query that wrote it.
+    query that wrote it. For the same reason, a restart keeps the ``salts`` of the first start.
     """
-    if sink not in SINKS:
-        raise ValueError(f"unknown sink {sink!r}; choose from {SINKS}")
+    _check_choice("sink", sink, SINKS)
+    _check_choice("join type", how, JOIN_TYPES)
     if sink == "database" and database is None:
         raise ValueError("the database sink needs connection settings")
 
-    rows = join_ads(impressions, clicks, how, watermark, salts)
     folder = _subfolder(folder, how, sink)
+    salts = first_salts(impressions.sparkSession, folder, salts)
+    rows = join_ads(impressions, clicks, how, watermark, salts)
     if how == "inner":
         trigger = trigger.without_closing_batch()
 
@@ -120,11 +125,25 @@ def start_deduplicated_join(
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
     watermark: timedelta = WATERMARK,
+    salts: Salts = SALTS,
 ) -> Job:
     """Append the inner join to Parquet, counting rows equal in ad and time as one event."""
-    pairs = interval_join(*distinct_sides(impressions, clicks, watermark), CLICK_LIMIT)
+    salts = first_salts(impressions.sparkSession, folder, salts)
+    pairs = interval_join(*distinct_sides(impressions, clicks, watermark), CLICK_LIMIT, salts=salts)
     return sinks.to_parquet(pairs, folder, trigger.without_closing_batch())
 
 
+def first_salts(spark: SparkSession, folder: str, salts: Salts) -> Salts:
+    """The salts with which the job in ``folder`` was first started."""
+    given = [salts.default, sorted(salts.by_key.items())]
+    default, by_key = as_first_started(spark, folder, "salts", given)
+    return Salts(default, dict(by_key))
+
+
+def _check_choice(kind: str, choice: str, known: tuple[str, ...]) -> None:
+    if choice not in known:
+        raise ValueError(f"unknown {kind} {choice!r}; choose from {known}")
+
+
 def _subfolder(folder: str, how: str, sink: str) -> str:
     return f"{folder}/{how}-{sink}"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tideway.functions.clock import DAY, HOUR, MINUTE, SECOND, slot_number, slot_start
 from tideway.jobs.ads.feeds import CLICK_LIMIT, WATERMARK, ad_events
-from tideway.jobs.ads.join import distinct_sides
+from tideway.jobs.ads.join import distinct_sides, first_salts
 from tideway.operators.dedupe import drop_repeats
-from tideway.operators.interval_join import interval_join
+from tideway.operators.interval_join import SALTS, Salts, interval_join
 from tideway.operators.windows import Windows, aggregate_windows
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.sinks import for_each_batch, to_merged_table
@@ -24,6 +24,7 @@ def start_click_rate_by_minute(
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
     watermark: timedelta = WATERMARK,
+    salts: Salts = SALTS,
 ) -> Job:
     """Keep each minute's ``impressions``, how many were ``clicked``, and the ``click_rate``.
 
@@ -31,7 +32,8 @@ def start_click_rate_by_minute(
     click. Unlike with an outer join, no figure has to wait for the watermark.
     """
     shown, clicked = distinct_sides(impressions, clicks, watermark)
-    first_clicked = interval_join(shown, clicked, CLICK_LIMIT, "semi")
+    salts = first_salts(impressions.sparkSession, folder, salts)
+    first_clicked = interval_join(shown, clicked, CLICK_LIMIT, "semi", salts=salts)
     minute = slot_start("impression_time", MINUTE).alias("minute_start")
 
     def increments(rows: DataFrame, **amounts: int) -> DataFrame:

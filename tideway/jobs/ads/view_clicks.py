@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import HOUR
-from tideway.operators.interval_join import Side, interval_join
+from tideway.operators.interval_join import SALTS, Salts, Side, interval_join
 
 
 def join_views_with_clicks(
@@ -14,6 +14,7 @@ def join_views_with_clicks(
     key: str = "user_id",
     within: timedelta = 3 * HOUR,
     watermark: timedelta = 3 * HOUR,
+    salts: Salts = SALTS,
 ) -> DataFrame:
     """One row per view and click with the same ``key``, the click 0 to ``within`` later."""
 
@@ -26,4 +27,4 @@ def join_views_with_clicks(
         return Side(rows, key_name, f"{kind}_time")
 
     views, clicks = side("view", key), side("click", "_click_key")
-    return interval_join(views, clicks, within, watermark=watermark).drop(clicks.key)
+    return interval_join(views, clicks, within, watermark=watermark, salts=salts).drop(clicks.key)

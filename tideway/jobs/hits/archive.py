@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.jobs.hits.parse import parse_hits
-from tideway.session import default_settings
+from tideway.session import temporary_settings
 from tideway.storage import Storage
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.sinks import MANY_WRITERS, MAX_ROWS_PER_FILE, read_parquet, to_parquet
@@ -148,7 +148,7 @@ class ArchiveSnapshot:
 
 def _write(rows: DataFrame, folder: str, rows_per_file: int) -> None:
     writer = rows.select("hittime", "odd_zip", *FOLDERS).write.partitionBy(*FOLDERS)
-    with default_settings(rows.sparkSession, MANY_WRITERS):
+    with temporary_settings(rows.sparkSession, MANY_WRITERS):
         writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/data")
 
 

@@ -86,14 +86,12 @@ def estimate_zip_traffic(sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> Data
     return per_zip.agg(sampled.alias("sampled"), (sampled * one_in).alias("estimate"))
 
 
-def start_row_export(
-    messages: DataFrame, folder: str, slices: int, trigger: Trigger = EVERY_25_SECONDS
-) -> Job:
+def start_row_export(messages: DataFrame, folder: str, trigger: Trigger = EVERY_25_SECONDS) -> Job:
     """Send each message's id, ``zip`` and ``hittime`` through a row writer that stores them."""
     spark = messages.sparkSession
     rows = with_fields(messages, "zip", "hittime").select(*MESSAGE_ID, "zip", "hittime")
     storage = Storage(spark, folder)
     target = storage.qualified(f"{folder}/data")
     storage.make_folder(target)
-    query = to_row_writer(rows, ParquetSliceWriter(target, rows.schema), folder, slices, trigger)
+    query = to_row_writer(rows, ParquetSliceWriter(target, rows.schema), folder, trigger)
     return Job([query], lambda: read_parquet(spark, folder, rows.schema))

@@ -1,16 +1,29 @@
-"""The two main outputs of the topic, chosen by name or run side by side."""
+"""The outputs of the topic, chosen by name or run side by side."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tideway.jobs.hits import alerts, intake, zip_counts
 from tideway.jobs.hits.archive import start_archive
 from tideway.jobs.hits.archive_reports import reconcile
+from tideway.jobs.hits.daily_totals import start_daily_totals
 from tideway.jobs.hits.parse import LATENESS
-from tideway.jobs.hits.zip_counts import start_zip_counts
+from tideway.jobs.hits.visitors import start_visitor_sessions
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 
-OUTPUTS = {"counts": start_zip_counts, "archive": start_archive}
+OUTPUTS = {
+    "counts": zip_counts.start_zip_counts,
+    "archive": start_archive,
+    "validated": intake.start_validation,
+    "deduplicated": intake.start_deduplicated_hits,
+    "sample": intake.start_sample,
+    "daily-totals": start_daily_totals,
+    "top-zips": zip_counts.start_top_zips,
+    "spikes": alerts.start_spike_alerts,
+    "silences": alerts.start_silence_alerts,
+    "sessions": start_visitor_sessions,
+}
 
 
 def start_topic_job(

@@ -1,5 +1,6 @@
 """Joining rows with those of the same key that follow within a time limit."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -8,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND, interval, slot_number
+from tideway.functions.sketches import frequent_items
 from tideway.operators.windows import with_watermark
+from tideway.session import shuffle_partitions
 
 _SPARK_JOIN_TYPES = {"inner": "inner", "outer": "left_outer", "semi": "left_semi"}
 
@@ -26,7 +29,8 @@ class Side:
 class Salts:
     """Into how many groups the join splits the rows that one key has in one slice of time.
 
-    Where the hot keys are known, naming them in ``by_key`` lets all other keys do with one salt.
+    Every salt costs a copy of the key's right rows. The default hedges against unknown hot keys;
+    where they are known, naming them in ``by_key`` lets all other keys do with one salt.
     """
 
     default: int = 4
@@ -36,6 +40,19 @@ class Salts:
         if min([self.default, *self.by_key.values()]) < 1:
             raise ValueError("every key needs at least one salt")
 
+    @classmethod
+    def measured(cls, history: DataFrame, key: str) -> "Salts":
+        """One salt for each task's worth of the rows that a key has in stored left rows.
+
+        This takes one scan of the key column into a sketch. Fewer keys than there are tasks can
+        need a second salt, so the result is small whatever the size of the history.
+        """
+        tasks = shuffle_partitions(history.sparkSession)
+        busiest = frequent_items(key, tasks, error=0.5 / tasks)
+        total, counts = history.dropna(subset=key).agg(F.count("*"), busiest).first()
+        needed = {value: math.ceil(count * tasks / total) for value, count in counts}
+        return cls(1, {value: salts for value, salts in needed.items() if salts > 1})
+
     def of(self, key: str) -> Column:
         if not self.by_key:
             return F.lit(self.default)
@@ -76,9 +93,11 @@ def interval_join(
     left_time, right_time = F.col(left.time), F.col(right.time)
     # The input split is part of the salt so that even exact copies of a row are spread out. A
     # retried task reads the same split and so draws the same salts.
-    salt = F.pmod(F.hash(left_time).cast("bigint") + F.spark_partition_id(), salts.of(left.key))
+    draw = F.hash(left_time, F.spark_partition_id())
+    can_match = F.col(left.key).isNotNull() & left_time.isNotNull()
+    salt = F.when(can_match, F.pmod(draw, salts.of(left.key))).otherwise(draw)
     placed_left = with_watermark(left.rows, left.time, watermark).withColumns(
-        {"_left_slice": slot_number(left_time, width), "_left_salt": salt.cast("int")}
+        {"_left_slice": slot_number(left_time, width), "_left_salt": salt}
     )
     right_slice = slot_number(right_time, width)
     placed_right = (
@@ -86,6 +105,9 @@ def interval_join(
         .withColumn("_right_slice", F.explode(F.array(right_slice - 1, right_slice)))
         .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), salts.of(right.key) - 1)))
     )
+    if not (left.rows.isStreaming or right.rows.isStreaming):
+        # Spark's estimate of the size leaves out the copies, so it mustn't choose to broadcast.
+        placed_right = placed_right.hint("merge")
     matches = (
         (F.col(left.key) == F.col(right.key))
         & (F.col("_left_slice") == F.col("_right_slice"))

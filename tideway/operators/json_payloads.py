@@ -3,9 +3,9 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from tideway.functions.evaluation import computed_once
 
@@ -30,21 +30,13 @@ def with_json_fields(rows: DataFrame, payload: str, names: Sequence[str]) -> Dat
 
     Strings are returned as they are and other values as JSON text. A field is null if it is absent
     or JSON null, or if the payload isn't a well-formed UTF-8 JSON object.
-
-    Spark's JSON functions ignore whatever follows the first value. So the payload is parsed inside
-    an array that ends with a mark, which is reached only after exactly one well-formed value.
     """
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
     fields = StructType([StructField(name, StringType()) for name in (*names, _END_MARK)])
-
-    values = F.col("_values")
-    is_whole = (F.array_size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-    found = F.when(is_whole, F.get(values, 0))
+    found = F.col("_object")
     return (
-        rows.withColumn("_values", computed_once(F.from_json(wrapped, ArrayType(fields), _STRICT)))
+        _with_object(rows, _decoded(payload), fields)
         .withColumns({"is_object": found.isNotNull(), **{name: found[name] for name in names}})
-        .drop("_values")
+        .drop("_object")
     )
 
 
@@ -55,20 +47,38 @@ def explode_json_types(rows: DataFrame, payload: str) -> DataFrame:
     is why this doesn't use variants: they reject a payload that repeats a name at any depth.
     """
     # Tagging every string literal keeps "1" apart from 1 once all values are read as text.
-    tagged = F.regexp_replace(F.col(payload).cast("string"), _JSON_STRING, '"s$1"')
-    value = F.col("_members")[F.col("_name")]
+    tagged = F.regexp_replace(_decoded(payload), _JSON_STRING, '"s$1"')
+    value = F.col("_object")[F.col("_name")]
     json_type = F.when(value.isNull(), "null")
     for character, name in _TYPE_BY_FIRST_CHARACTER.items():
         json_type = json_type.when(value.startswith(character), name)
 
     return (
-        with_json_fields(rows, payload, [])
-        .where("is_object")
-        .withColumn("_members", computed_once(F.from_json(tagged, "map<string, string>", _STRICT)))
-        .withColumn("_name", F.explode(F.array_distinct(F.map_keys("_members"))))
+        _with_object(rows, tagged, MapType(StringType(), StringType()))
+        .withColumn("_name", F.explode(F.array_distinct(F.map_keys("_object"))))
         .select(
             *rows.columns,
             F.substr("_name", F.lit(2)).alias("field"),
             json_type.otherwise("number").alias("json_type"),
         )
     )
+
+
+def _decoded(payload: str) -> Column:
+    return F.try_validate_utf8(F.col(payload).cast("string"))
+
+
+def _with_object(rows: DataFrame, text: Column, layout: StructType | MapType) -> DataFrame:
+    """Add ``_object``, which is null unless ``text`` is exactly one well-formed object.
+
+    Spark's JSON functions ignore whatever follows the first value. So the text is parsed inside
+    an array that ends with a mark, which comes second only after exactly one well-formed value.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
+    values = F.col("_values")
+    is_whole = (F.array_size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+    return (
+        rows.withColumn("_values", computed_once(F.from_json(wrapped, ArrayType(layout), _STRICT)))
+        .withColumn("_object", F.when(is_whole, F.get(values, 0)))
+        .drop("_values")
+    )

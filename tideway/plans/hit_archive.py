@@ -10,7 +10,7 @@ from tideway.jobs.hits.parse import MESSAGE_ID
 from tideway.jobs.hits.topic import start_counts_and_archive, start_topic_job
 from tideway.plans.inputs import replay_by_arrival
 from tideway.plans.sql_parts import BUSIEST_DAY, HITS, slot
-from tideway.session import materialize, new_run_folder, shuffle_partitions
+from tideway.session import materialize, new_run_folder
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import Replay, in_instalments
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP, restart_for_each
@@ -121,8 +121,8 @@ FROM hits WHERE msg_value IS NOT NULL
 def hits_through_row_writer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed message, as a row writer with open, row and close hooks has stored it."""
     messages = stream_table(spark, data_dir, "topic_messages")
-    folder, slices = new_run_folder(spark, "row-export"), shuffle_partitions(spark)
-    return intake.start_row_export(messages, folder, slices, UNTIL_CAUGHT_UP).wait()
+    folder = new_run_folder(spark, "row-export")
+    return intake.start_row_export(messages, folder, UNTIL_CAUGHT_UP).wait()
 
 
 PARSED_MESSAGES_SQL = f"WITH {HITS} SELECT topic, msg_partition, msg_offset, zip, hittime FROM hits"

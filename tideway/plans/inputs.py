@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideway.jobs.ads.join import salts_from_history
+from tideway.operators.interval_join import Salts
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import Replay, by_arrival
 
@@ -17,6 +19,11 @@ def ad_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     )
 
 
+def ad_salts(spark: SparkSession, data_dir: str) -> Salts:
+    """Salts for the join that suit the hot ads of the recording."""
+    return salts_from_history(read_table(spark, data_dir, "ad_impressions"))
+
+
 def replay_by_arrival(spark: SparkSession, data_dir: str, *tables: str) -> Replay:
     """A replay of whole tables in their order of arrival."""
     return Replay([read_table(spark, data_dir, name) for name in tables], by_arrival())

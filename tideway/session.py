@@ -13,8 +13,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def build_session(
     app_name: str = "tideway", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that shows times in UTC. Master and sizing are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    """A session that shows times in UTC and serves no web page, unless ``settings`` say otherwise.
+
+    Master and sizing are left to ``spark-submit``.
+    """
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return builder.getOrCreate()
 
@@ -65,13 +68,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the user has not set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block, and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

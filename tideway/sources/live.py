@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND
-from tideway.session import settings_below
+from tideway.session import settings_below, shuffle_partitions
 
 TOPIC_SETTINGS = "spark.tideway.topic."
 
@@ -50,7 +50,7 @@ def topic_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     options = {
         "startingOffsets": "earliest",
         # Lets several tasks share the offsets of one busy topic partition.
-        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "minPartitions": str(shuffle_partitions(spark)),
         **topic.options,
         "kafka.bootstrap.servers": topic.servers,
         "subscribe": topic.name,

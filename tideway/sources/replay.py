@@ -49,6 +49,7 @@ class Replay:
         self._folder = new_run_folder(spark, "replay")
         self._waiting, self._inbox = f"{self._folder}/waiting", f"{self._folder}/inbox"
         self._storage = Storage(spark, self._folder)
+        self._storage.make_folder(self._folder)
 
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
         self._storage.make_folder(self._inbox)

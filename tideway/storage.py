@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 
 class Storage:
-    """The file system that holds ``path``."""
+    """The file system that holds ``path``. An instance can remove only what it has made itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     @property
     def is_posix(self) -> bool:
@@ -39,7 +40,9 @@ class Storage:
         return sorted(int(name.removeprefix(prefix)) for name in self.names(folder, prefix))
 
     def make_folder(self, path: str) -> None:
-        self._files.mkdirs(self._path(path))
+        if not self.exists(path):
+            self._files.mkdirs(self._path(path))
+            self._made.add(path)
 
     def move(self, source: str, target: str) -> None:
         if self.exists(target):
@@ -48,7 +51,11 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     def remove(self, path: str) -> None:
+        """Remove a folder that this instance made or published, or one directly within such."""
+        if self._made.isdisjoint({path, _parent(path)}):
+            raise PermissionError(f"{path} was not made by this run")
         self._files.delete(self._path(path), True)
+        self._made.discard(path)
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:
@@ -65,6 +72,11 @@ class Storage:
         Readers thus see all of ``target`` or nothing, and a failed attempt never has to be
         deleted. This relies on atomic renames, as Spark's own checkpoints do.
         """
-        draft = f"{target.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        draft = f"{_parent(target)}/_draft-{uuid.uuid4().hex}"
         yield draft
         self.move(draft, target)
+        self._made.add(target)
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]

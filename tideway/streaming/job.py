@@ -1,16 +1,18 @@
 """Starting streaming queries, and the handle through which callers follow them."""
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideway.functions.clock import SECOND, interval_text
-from tideway.session import default_settings, is_local
+from tideway.session import is_local, temporary_settings
 from tideway.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 # On a POSIX disk a plain rename is atomic; the default manager starts processes for every file.
 _PLAIN_RENAMES = {
@@ -59,18 +62,35 @@ def checkpoint_of(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
+def as_first_started(spark: SparkSession, folder: str, name: str, value: Any) -> Any:
+    """A JSON ``value`` as the first start of the job in ``folder`` gave it.
+
+    This is for choices that a checkpoint depends on without Spark knowing, such as how state is
+    keyed. Changing one of them at a restart would give wrong rows and no error.
+    """
+    storage, path, text = Storage(spark, folder), f"{folder}/{name}.json", json.dumps(value)
+    if not storage.exists(path):
+        with storage.publishing(path) as draft:
+            storage.write_text(draft, text)
+    first = storage.read_text(path)
+    if first != text:
+        log.warning("the job in %s keeps the %s of its first start", folder, name)
+    return json.loads(first)
+
+
 def start_query(
     spark: SparkSession,
     writer: DataStreamWriter,
     folder: str,
     trigger: Trigger,
-    settings: Mapping[str, str] | None = None,
+    required: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query with its checkpoint in ``folder``; a later start there resumes it.
 
-    A query keeps the settings that it starts with, so the session's own are left as they were.
+    The query runs with the ``required`` settings, and with suitable defaults for those that the
+    session leaves open. It takes a copy of them, so the session's own are left as they were.
     """
-    defaults = dict(settings or {})
+    defaults = {}
     if not is_local(spark):
         defaults |= _LARGE_STATE
     if Storage(spark, folder).is_posix:
@@ -82,8 +102,10 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(trigger.every))
-    with _STARTING, default_settings(spark, defaults):
-        return writer.option("checkpointLocation", checkpoint_of(folder)).start()
+    with _STARTING:
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        with temporary_settings(spark, {**settings, **(required or {})}):
+            return writer.option("checkpointLocation", checkpoint_of(folder)).start()
 
 
 @dataclass(frozen=True)
