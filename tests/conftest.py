@@ -10,8 +10,22 @@ def spark(tmp_path_factory):
     return start_test_session(tmp_path_factory.mktemp("warehouse"))
 
 
+@pytest.fixture
+def folder(tmp_path):
+    """Where the job under test keeps its checkpoint and output."""
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def new_feed(spark, tmp_path):
+    """Makes empty streams of a given schema."""
+    from tests.support import Feed
+
+    return lambda schema: Feed(spark, tmp_path, schema)
+
+
 @pytest.fixture(scope="session", params=["recorded", "odd"])
-def data_dir(request, tmp_path_factory):
+def data_dir(request, spark, tmp_path_factory):
     """The smallest recorded tables, then tables full of odd rows."""
     from tests.odd_tables import write_odd_tables
     from tests.support import data_folder

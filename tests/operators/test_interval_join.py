@@ -4,7 +4,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, in_order, largest_share, rows_of, session_with
+from tests.support import at, frame, in_order, largest_share, plan_of, rows_of, session_with
 from tideway.functions.clock import SECOND
 from tideway.operators.interval_join import Salts, Side, interval_join
 
@@ -75,6 +75,24 @@ def test_a_hot_group_is_shared_by_many_tasks(spark, second):
     assert largest_share(joined) < 0.2
 
 
+def test_only_hot_keys_are_given_more_salts(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 100})
+    history = session.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 ELSE -id END AS key")
+    measured = Salts.measured(history, "key")
+    assert (measured.default, list(measured.by_key)) == (1, [7])
+    assert measured.by_key[7] == 34
+    assert Salts.measured(history.limit(0), "key") == Salts(1)
+
+
+def test_rows_without_a_key_are_spread_and_copies_never_broadcast(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": False})
+    keyless = session.range(0, 6400, 1, 64).selectExpr("nullif(id, id) AS k", "now() AS t")
+    _, right = sides(session, [], [(1, at(0))])
+    joined = interval_join(Side(keyless, "k", "t"), right, LIMIT, "outer", salts=Salts(1))
+    assert "Broadcast" not in plan_of(joined)
+    assert largest_share(joined) < 0.4
+
+
 def test_bad_arguments_are_refused(spark):
     left, right = sides(spark, [], [])
     with pytest.raises(ValueError, match="unknown join type"):

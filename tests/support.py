@@ -5,7 +5,7 @@ import json
 import math
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -23,6 +23,12 @@ from tideway.sources import schemas
 
 START = datetime(2025, 3, 31, 18, tzinfo=UTC)
 
+# Many tiny queries gain nothing from the optimizing compiler or from a heap that changes size.
+_SHORT_RUN_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    " -XX:+UseParallelGC -Xms2g -Xmn512m"
+)
+
 
 def start_test_session(warehouse: Path) -> SparkSession:
     """A small session that retries a failed task once.
@@ -33,8 +39,10 @@ def start_test_session(warehouse: Path) -> SparkSession:
         "tideway-tests",
         {
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
-            "spark.ui.enabled": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -96,15 +104,19 @@ class Feed:
         self._folder.mkdir()
         self.stream = spark.readStream.schema(schema).parquet(str(self._folder))
 
+    def deliver(self, *deliveries: Iterable[Sequence]) -> Iterator[None]:
+        """Add one of the deliveries per step of iteration."""
+        return map(self.add, deliveries)
+
     def add(self, rows: Iterable[Sequence]) -> None:
         draft = self._folder / "_draft"
         pq.write_table(arrow_table(rows, self._schema), draft)
         draft.rename(self._folder / f"{uuid.uuid4().hex}.parquet")
 
 
-def forget_last_commit(job_folder: Path) -> None:
+def forget_last_commit(job_folder: str) -> None:
     """Put a checkpoint into the state that a crash leaves just after the sink has written."""
-    commits = job_folder / "checkpoint" / "commits"
+    commits = Path(job_folder, "checkpoint", "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -161,6 +173,12 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def assert_about_a_tenth(sampled: int, total: int) -> None:
+    """Within five standard deviations, and three rows, of a tenth."""
+    assert sampled <= total
+    assert abs(sampled - total / 10) <= 3 + 1.5 * math.sqrt(total)
+
+
 def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -38,19 +38,14 @@ def compact(
 ) -> DataFrame:
     """Pack the small files of some or all days into files of about ``rows_per_file``.
 
-    Readers switch over only if every folder has kept its number of rows. Returns each folder's
-    ``hits``, ``files_before`` and ``files_after``.
+    Readers switch over only if every zip and day has kept its number of rows. Returns their
+    ``hits``, and the number of files that held them: ``files_before`` and ``files_after``.
     """
     snapshot = ArchiveSnapshot(spark, folder)
     rows = snapshot.rows if days is None else snapshot.rows.where(F.col("day").isin(list(days)))
     old_files = materialize(_rows_per_file(rows), "archive-files")
-
-    # Whole files are packed, in order, so a hot folder is shared by as many tasks as it has packs.
-    in_folder = Window.partitionBy(*FOLDERS).orderBy("file")
-    pack = F.floor((F.sum("rows").over(in_folder) - F.col("rows")) / rows_per_file)
-    packed = rows.join(old_files.select("file", pack.alias("pack")), "file").repartition(
-        shuffle_partitions(spark), *FOLDERS, "pack"
-    )
+    packed = rows.join(_packs(old_files, rows_per_file), "file")
+    packed = packed.repartitionById(shuffle_partitions(spark), "pack")
     packed_days = [row.day for row in old_files.select("day").distinct().collect()]
 
     with snapshot.rewriting(packed, packed_days, 2 * rows_per_file) as written:
@@ -61,13 +56,22 @@ def compact(
 
 
 def _rows_per_file(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*FOLDERS, "file").agg(F.count("*").alias("rows"))
+    return rows.groupBy(*FOLDERS, "odd_zip", "file").agg(F.count("*").alias("rows"))
+
+
+def _packs(files: DataFrame, rows_per_file: int) -> DataFrame:
+    """The ``pack`` of each ``file``. A folder's packs have successive numbers, one per task."""
+    in_folder = Window.partitionBy(*FOLDERS).orderBy("file")
+    position = F.floor((F.sum("rows").over(in_folder) - F.col("rows")) / rows_per_file)
+    pack = F.pmod(F.hash(*FOLDERS) + position, F.lit(shuffle_partitions(files.sparkSession)))
+    whole_files = files.groupBy(*FOLDERS, "file").agg(F.sum("rows").alias("rows"))
+    return whole_files.select("file", pack.cast("int").alias("pack"))
 
 
 def _compare(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
     new = F.col("new")
     files = old_files.selectExpr("*", "false AS new").union(new_files.selectExpr("*", "true"))
-    return files.groupBy(*FOLDERS).agg(
+    return files.groupBy(F.coalesce("odd_zip", "zip").alias("zip"), "day").agg(
         F.sum(F.when(new, F.col("rows")).otherwise(0)).alias("hits"),
         F.sum(F.when(new, 0).otherwise(F.col("rows"))).alias("hits_before"),
         F.count_if(~new).alias("files_before"),

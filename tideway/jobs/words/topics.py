@@ -1,7 +1,9 @@
 """The themes of the text stream and their shares over time."""
 
+import math
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +16,15 @@ from tideway.streaming.tables import no_rows
 
 _RESULT = "window_start timestamp, topic int, share double, top_words string"
 _SEED = 7
+# A theme word's chi-squared lies this many standard deviations above that of an even use,
+_MIN_DEVIATIONS = 3
+# and the variance of its frequency over time is at least this share of its squared mean.
+_MIN_VARIATION = 0.1
 
 
 def topic_shares(
     lines: DataFrame,
-    topics: int = 12,
+    topics: int = 8,
     window: timedelta = 5 * MINUTE,
     vocabulary_size: int = 1000,
     iterations: int = 20,
@@ -28,15 +34,16 @@ def topic_shares(
 
     The model is latent Dirichlet allocation (Hoffman, Blei and Bach, 2010) with a window's word
     counts as a document. All words are counted, without case or punctuation. The model's features
-    are the ``vocabulary_size`` words whose use changes most over time: a word that is equally
-    common at all times says nothing about themes. A window's shares add up to 1.
+    are up to ``vocabulary_size`` words whose use changes over time: a word that is equally common
+    at all times says nothing about themes. A window's shares add up to 1; one without any such
+    word has no rows.
     """
     spark = lines.sparkSession
     per_window = explode_words(lines, _plain_words).groupBy(
         slot_start("line_time", window).alias("window_start"), "word"
     )
     counts = materialize(per_window.count(), "window-words")
-    vocabulary = _most_changing_words(counts, vocabulary_size)
+    vocabulary = _theme_words(counts, vocabulary_size)
     if not vocabulary:
         return no_rows(spark, _RESULT)
 
@@ -63,28 +70,40 @@ def _plain_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _most_changing_words(counts: DataFrame, size: int) -> list[str]:
-    """The words with the greatest G statistic against an even use in all windows."""
+def _theme_words(counts: DataFrame, size: int) -> list[str]:
+    """The most widespread of the words whose use changes over time by more than chance.
+
+    The measure is Pearson's chi-squared against an even use in all windows. It must be both
+    unlikely by chance and large per use: with enough text, even a filler word passes the first.
+    """
     windows = counts.groupBy("window_start").agg(F.sum("count").alias("window_words"))
-    all_words = counts.agg(F.sum("count")).scalar()
+    windows = materialize(windows, "window-sizes")
+    window_count, all_words = windows.agg(F.count("*"), F.sum("window_words")).first()
+    if window_count < 2:
+        return []
+
     count, uses = F.col("count"), F.col("uses")
     per_word = (
         counts.join(windows, "window_start")
         .groupBy("word")
         .agg(
+            F.count("*").alias("windows"),
             F.sum(count).alias("uses"),
-            F.sum(count * F.log(count / F.col("window_words"))).alias("fit_by_window"),
+            F.sum(count / F.col("window_words") * count).alias("squares"),
         )
     )
-    change = F.round(F.col("fit_by_window") - uses * F.log(uses / all_words), 6)
-    ranked = per_word.select("word", change.alias("change")).orderBy(F.desc("change"), "word")
-    return [row.word for row in ranked.take(size)]
+    by_chance = window_count - 1
+    excess = F.col("squares") * all_words / uses - uses - by_chance
+    changing = per_word.where(
+        (excess > _MIN_DEVIATIONS * math.sqrt(2 * by_chance)) & (excess > _MIN_VARIATION * uses)
+    )
+    return [row.word for row in changing.orderBy(F.desc("windows"), "word").take(size)]
 
 
 def _count_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each window's counts as a vector of ``features``, no longer than the vocabulary."""
     positions = counts.sparkSession.createDataFrame(
-        list(enumerate(vocabulary)), "position int, word string"
+        pa.table({"position": pa.array(range(len(vocabulary)), pa.int32()), "word": vocabulary})
     )
     in_order = Window.partitionBy("window_start").orderBy("position")
     zeros_before = F.col("position") - F.lag("position", 1, -1).over(in_order) - 1

@@ -170,6 +170,23 @@ def click_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.fit_delays(*ad_tables(spark, data_dir))
 
 
+PAIR_DELAYS_SQL = f"""
+WITH {AD_FEEDS}
+SELECT click_ad_id, click_time,
+       (epoch_us(click_time) - epoch_us(impression_time)) // 1000000 AS delay_seconds
+FROM shown JOIN clicked ON {CLICK_MATCHES}
+"""
+
+
 def click_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter's impressions, scored by a model of the first three quarters."""
     return click_model.score_later_impressions(*ad_tables(spark, data_dir))
+
+
+LABELLED_IMPRESSIONS_SQL = f"""
+WITH {AD_FEEDS},
+moments AS (SELECT *, epoch_us(impression_time) AS moment FROM shown)
+SELECT impression_ad_id, impression_time, EXISTS (FROM clicked WHERE {CLICK_MATCHES}) AS clicked,
+       4 * moment >= min(moment) OVER () + 3 * max(moment) OVER () AS is_later
+FROM moments
+"""

@@ -39,11 +39,26 @@ def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.daily_visitors(materialize(sketches, "visitor-sketches"))
 
 
+EXACT_DAILY_VISITORS_SQL = f"""
+WITH {HITS}
+SELECT zip, strftime(msg_time, '%Y-%m-%d') AS day, count(*) AS hits,
+       count(DISTINCT visitor) AS visitors
+FROM hits WHERE zip IS NOT NULL AND visitor IS NOT NULL GROUP BY ALL
+"""
+
+
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stale each zip's hits are when they reach the broker."""
     return topic_reports.delivery_delay_quantiles(read_table(spark, data_dir, "topic_messages"))
 
 
+SORTED_DELIVERY_DELAYS_SQL = f"""
+WITH {HITS}
+SELECT zip, list_sort(list(floor((epoch_us(arrival) - epoch_us(hit_time)) / 1000))) AS delays_ms
+FROM hits WHERE zip IS NOT NULL AND hit_time IS NOT NULL GROUP BY ALL
+"""
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the payloads carry, and when each was seen."""
     return topic_reports.field_profile(read_table(spark, data_dir, "topic_messages"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideway.jobs.words import counts, vocabulary
 from tideway.jobs.words.topics import topic_shares
-from tideway.plans.sql_parts import WORDS, slot
+from tideway.plans.sql_parts import WORDS, slot, windowed
 from tideway.session import new_run_folder
 from tideway.sources.recorded import read_table, stream_table
 from tideway.streaming.job import UNTIL_CAUGHT_UP
@@ -83,16 +83,38 @@ def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.start_vocabulary_size(lines, folder, UNTIL_CAUGHT_UP).wait()
 
 
+EXACT_VOCABULARY_SIZE_SQL = f"""
+WITH {WORDS}
+SELECT window_start, window_end, count(*) AS words, count(DISTINCT word) AS distinct_words
+FROM {windowed("words", "line_time", 600, 300)} GROUP BY ALL
+"""
+
+
 def dominant_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least half a percent of an hour, found with a sketch."""
     return vocabulary.dominant_words(read_table(spark, data_dir, "text_lines"))
 
 
+HOURLY_WORD_COUNTS_SQL = f"""
+WITH {WORDS},
+counts AS (
+    SELECT {slot("line_time", 3600)} AS hour_start, word, count(*) AS count FROM words GROUP BY ALL
+)
+SELECT hour_start, word, (sum(count) OVER (PARTITION BY hour_start))::BIGINT AS total_words, count
+FROM counts
+"""
+
+
 def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words ranked by how central they are among their neighbours."""
     return vocabulary.central_words(read_table(spark, data_dir, "text_lines"))
 
 
+NEIGHBOURING_WORDS_SQL = f"""
+WITH {WORDS} SELECT DISTINCT first_word, second_word FROM pairs WHERE first_word <> second_word
+"""
+
+
 def themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's learned themes, with their words and their share of every five minutes."""
     return topic_shares(read_table(spark, data_dir, "text_lines"))

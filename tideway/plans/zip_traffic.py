@@ -164,6 +164,12 @@ def counts_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.estimate_zip_traffic(sample)
 
 
+MESSAGES_PER_ZIP_SQL = f"""
+WITH {HITS}
+SELECT zip, count(DISTINCT (topic, msg_partition, msg_offset)) AS messages FROM hits GROUP BY ALL
+"""
+
+
 def top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest zips of each sliding window."""
     messages = stream_table(spark, data_dir, "topic_messages")
@@ -224,6 +230,12 @@ def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_forecasts(read_table(spark, data_dir, "topic_messages"))
 
 
+SLOT_COUNTS_SQL = f"""
+WITH {HITS}
+SELECT zip, {slot("msg_time", 600)} AS slot_start, count(*) AS actual FROM hits GROUP BY ALL
+"""
+
+
 def clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zips in up to four groups, by the hours of day at which they are busy."""
     return cluster_zips(read_table(spark, data_dir, "topic_messages"))
