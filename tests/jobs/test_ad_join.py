@@ -17,7 +17,7 @@ from tideway.jobs.ads.join import (
 )
 from tideway.jobs.ads.late_merge import start_late_merge
 from tideway.operators.interval_join import Salts
-from tideway.plans import ad_join
+from tideway.plans import ad_join, ad_replays
 from tideway.sources.recorded import read_table
 from tideway.streaming.database import Database
 from tideway.streaming.job import UNTIL_CAUGHT_UP
@@ -148,6 +148,6 @@ def test_the_outer_join_of_counters_adds_the_released_impressions(spark, data_di
 
 
 def test_progress_accounts_for_every_row_of_every_delivery(spark, data_dir):
-    progress = rows_of(ad_join.inner_join_progress(spark, data_dir))
-    assert [row[:3] for row in progress] == rows_of(query(data_dir, ad_join.DELIVERY_SIZES_SQL))
+    progress = rows_of(ad_replays.inner_join_progress(spark, data_dir))
+    assert [row[:3] for row in progress] == rows_of(query(data_dir, ad_replays.DELIVERY_SIZES_SQL))
     assert all(figure >= 0 for row in progress for figure in row[3:])

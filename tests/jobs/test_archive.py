@@ -8,6 +8,7 @@ from tideway.jobs.hits.archive import read_archive, start_archive
 from tideway.jobs.hits.archive_reports import hits_per_folder, hourly_hits
 from tideway.jobs.hits.archive_upkeep import compact, reload_day
 from tideway.plans import hit_archive
+from tideway.session import temporary_settings
 from tideway.sources import schemas
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP
 
@@ -45,6 +46,15 @@ def test_a_batch_that_runs_again_is_archived_once(topic, totals, folder):
     assert totals() == [("02139", MONDAY, 1)]
 
 
+def test_a_hot_folder_is_written_by_several_tasks(spark, topic, folder):
+    for sender in range(4):
+        times = (f"{MONDAY} 10:00:00.{sender}{number:05}" for number in range(3000))
+        topic.add(hits(*times) + hits(MONDAY, zip_code="10001"))
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        start_archive(topic.stream, folder, UNTIL_CAUGHT_UP).wait()
+    assert len(list(Path(folder).glob("data/zip=02139/*/*.parquet"))) > 1
+
+
 def test_a_report_on_one_day_opens_no_file_of_another(spark, append, folder):
     append(hits(MONDAY, TUESDAY))
     (other_day,) = Path(folder).glob(f"data/*/day={TUESDAY}/*.parquet")

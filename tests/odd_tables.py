@@ -33,6 +33,8 @@ ODD_PAYLOADS = (
     b'{"zip": null, "hittime": null, "visitor": null}',
 )
 _ZIPS = ("02139", "02139", "02139", "10001", "10001", "", "N/A", " 10001", "a=b%2F:\n", "é" * 300)
+# The second partition gets no keys at all.
+_KEYS = (b"02139", None, b"10001", None, b"", None, None, None)
 _HIT_TIMES = (
     "2025-03-31 18:00:05",
     "2025-03-31 23:59:59.999",
@@ -96,10 +98,11 @@ def _messages(chance: random.Random) -> list[tuple]:
     sent += [(time, {"zip": "77777", "visitor": "cy"}) for time in (100, 400, 2200, 4000.001)]
     retried = chance.choices(sent, k=20)
     offsets = chance.sample(range(200_000), len(sent) + len(retried))
-    return [
-        message(offset, time, payload, max(time + chance.choice(_DELAYS), 0), offset % 2)
-        for offset, (time, payload) in zip(offsets, sent + retried, strict=True)
-    ]
+    messages = []
+    for offset, (time, payload) in zip(offsets, sent + retried, strict=True):
+        arrival, key = max(time + chance.choice(_DELAYS), 0), _KEYS[offset % len(_KEYS)]
+        messages.append(message(offset, time, payload, arrival, offset % 2, key))
+    return messages
 
 
 def _lines(chance: random.Random) -> list[tuple]:

@@ -9,8 +9,9 @@ from tideway.streaming.database import Database, DatabaseTable, to_database
 from tideway.streaming.job import UNTIL_CAUGHT_UP
 
 SCHEMA = "id bigint, seen timestamp, note string"
-# The SQL in the last note is made up for the test: it must be stored, not run.
-ROWS = [(2**62, at(0.123456), ""), (None, None, None), *[(1, at(9), "'); DROP TABLE notes; --")] * 2]
+# Made up for the test: it must be stored, not run.
+INJECTION = "'); DROP TABLE notes; --"
+ROWS = [(2**62, at(0.123456), ""), (None, None, None), *[(1, at(9), INJECTION)] * 2]
 
 
 @pytest.fixture

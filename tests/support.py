@@ -73,11 +73,12 @@ def message(
     payload: dict | bytes | None,
     arrival: float | None = None,
     partition: int = 0,
+    key: bytes | None = None,
 ) -> tuple:
     """A row of the topic."""
     value = json.dumps(payload).encode() if isinstance(payload, dict) else payload
     arrived_at = at(seconds if arrival is None else arrival)
-    return (None, value, "site_hits", partition, offset, at(seconds), 0, arrived_at)
+    return (key, value, "site_hits", partition, offset, at(seconds), 0, arrived_at)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:

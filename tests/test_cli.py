@@ -35,6 +35,14 @@ def test_the_word_count_prints_its_windows(tideway, data, folder, capsys):
     assert capsys.readouterr().out.count("|tide|1") == 2
 
 
+def test_a_stored_result_is_shown_without_starting_the_job(tideway, data, folder, capsys):
+    tideway(f"topic top-zips --data {data} --folder {folder} --show")
+    assert "02139" not in capsys.readouterr().out
+    tideway(f"topic top-zips --data {data} --folder {folder} --once")
+    tideway(f"topic top-zips --data {data} --folder {folder} --show")
+    assert capsys.readouterr().out.count("|02139|") == 2
+
+
 def test_an_archive_is_written_and_kept_up(spark, tideway, data, folder):
     tideway(f"topic archive --data {data} --folder {folder} --once")
     tideway(f"compact {folder}/archive --day 2025-03-31")

@@ -1,10 +1,13 @@
 """Every plan against the SQL that states its result, on recorded and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, query
 from tideway.plans import (
     ad_join,
+    ad_replays,
     ad_reports,
     hit_archive,
     hit_reports,
@@ -23,11 +26,12 @@ SQL_BY_PLAN = {
     ad_join.inner_join_to_console: ad_join.INNER_JOIN_SQL,
     ad_join.outer_join_across_restart: ad_join.STREAMED_OUTER_JOIN_SQL,
     ad_join.outer_join_backfill: ad_join.OUTER_JOIN_SQL,
-    ad_join.inner_join_without_late_rows: ad_join.ON_TIME_INNER_JOIN_SQL,
-    ad_join.rows_dropped_as_late: ad_join.LATE_ROWS_SQL,
+    ad_replays.inner_join_without_late_rows: ad_replays.ON_TIME_INNER_JOIN_SQL,
+    ad_replays.rows_dropped_as_late: ad_replays.LATE_ROWS_SQL,
+    ad_replays.pairs_missed_as_late: ad_replays.MISSED_PAIRS_SQL,
     ad_join.impressions_left_waiting: ad_join.WAITING_IMPRESSIONS_SQL,
     ad_join.deduplicated_inner_join: ad_join.DEDUPLICATED_INNER_JOIN_SQL,
-    ad_join.merged_impressions: ad_join.MERGED_IMPRESSIONS_SQL,
+    ad_replays.merged_impressions: ad_replays.MERGED_IMPRESSIONS_SQL,
     ad_join.views_with_clicks: ad_join.VIEWS_WITH_CLICKS_SQL,
     ad_reports.click_rate_by_minute: ad_reports.CLICK_RATE_BY_MINUTE_SQL,
     ad_reports.click_bursts: ad_reports.CLICK_BURSTS_SQL,
@@ -47,10 +51,12 @@ SQL_BY_PLAN = {
     hit_reports.visitor_sessions: hit_reports.VISITOR_SESSIONS_SQL,
     hit_reports.field_profile: hit_reports.FIELD_PROFILE_SQL,
     hit_reports.offset_audit: hit_reports.OFFSET_AUDIT_SQL,
+    hit_reports.routing_audit: hit_reports.ROUTING_AUDIT_SQL,
     monitoring.traffic_overview: monitoring.TRAFFIC_OVERVIEW_SQL,
     monitoring.join_watermarks: monitoring.JOIN_WATERMARKS_SQL,
     monitoring.lateness_by_delay: monitoring.LATENESS_BY_DELAY_SQL,
     monitoring.run_summary: monitoring.RUN_SUMMARY_SQL,
+    monitoring.phase_times: monitoring.PHASE_TIMES_SQL,
     monitoring.watermark_stalls: monitoring.WATERMARK_STALLS_SQL,
     monitoring.offset_breaks: monitoring.OFFSET_BREAKS_SQL,
     monitoring.state_growth: monitoring.STATE_GROWTH_SQL,
@@ -77,6 +83,16 @@ SQL_BY_PLAN = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected plans, run side by side: on small tables one alone leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["plan"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(plan, spark, data_dir) for plan in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", SQL_BY_PLAN, ids=lambda plan: plan.__name__)
-def test_plan_gives_what_its_sql_states(spark, data_dir, plan):
-    assert_same_table(plan(spark, data_dir), query(data_dir, SQL_BY_PLAN[plan]))
+def test_plan_gives_what_its_sql_states(runs, data_dir, plan):
+    assert_same_table(runs[plan].result(), query(data_dir, SQL_BY_PLAN[plan]))

@@ -24,7 +24,14 @@ from tideway.sources import live
 from tideway.sources.recorded import read_table, stream_table
 from tideway.streaming.counts import MODES
 from tideway.streaming.database import Database
-from tideway.streaming.job import BACK_TO_BACK, EVERY_25_SECONDS, UNTIL_CAUGHT_UP, Job, Trigger
+from tideway.streaming.job import (
+    BACK_TO_BACK,
+    EVERY_25_SECONDS,
+    READ_ONLY,
+    UNTIL_CAUGHT_UP,
+    Job,
+    Trigger,
+)
 from tideway.streaming.progress import ProgressRecorder
 
 Options = argparse.Namespace
@@ -111,7 +118,9 @@ def _count_words(spark: SparkSession, options: Options) -> Job:
 def _run_job(start: JobStarter, options: Options) -> None:
     spark = _session(options)
     with ProgressRecorder(spark, options.progress) if options.progress else nullcontext():
-        start(spark, options).wait()
+        result = start(spark, options).wait()
+    if options.trigger == READ_ONLY:
+        result.show(truncate=False)
 
 
 def _compact(options: Options) -> None:
@@ -212,13 +221,9 @@ def _add_job_arguments(job: argparse.ArgumentParser, trigger: Trigger) -> None:
     job.add_argument("--progress", metavar="FOLDER", help="store the report of every batch here")
     pace = job.add_mutually_exclusive_group()
     pace.add_argument("--every", dest="trigger", type=_every, metavar="SECONDS", default=trigger)
-    pace.add_argument(
-        "--once",
-        dest="trigger",
-        action="store_const",
-        const=UNTIL_CAUGHT_UP,
-        help="stop when the input at hand is processed",
-    )
+    add_flag = partial(pace.add_argument, dest="trigger", action="store_const")
+    add_flag("--once", const=UNTIL_CAUGHT_UP, help="stop when the input at hand is processed")
+    add_flag("--show", const=READ_ONLY, help="print what the job has stored, and start nothing")
 
 
 def _add_counting_arguments(job: argparse.ArgumentParser) -> None:

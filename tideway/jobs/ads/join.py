@@ -110,6 +110,17 @@ def waiting_impressions(spark: SparkSession, folder: str, sink: str) -> DataFram
     return waiting_left_rows(spark, checkpoint_of(_subfolder(folder, "outer", sink)))
 
 
+def missed_pairs(impressions: DataFrame, clicks: DataFrame, salts: Salts = SALTS) -> DataFrame:
+    """The pairs of stored rows that a streaming join lost because either row ``is_late``.
+
+    Appending them to that join's output makes it whole. No other pair is formed on the way.
+    """
+    late, on_time = F.col("is_late"), ~F.col("is_late")
+    return join_ads(impressions.where(late), clicks, salts=salts).union(
+        join_ads(impressions.where(on_time), clicks.where(late), salts=salts)
+    )
+
+
 def distinct_sides(
     impressions: DataFrame, clicks: DataFrame, watermark: timedelta
 ) -> tuple[Side, Side]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideway.functions.clock import HOUR, floor_div, micros, slot_number, slot_time
 from tideway.jobs.ads.feeds import CLICK_LIMIT, ad_events
 from tideway.operators.timeline import NOW, Timeline
-from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
+from tideway.streaming.job import Job, Trigger
 from tideway.streaming.sinks import for_each_batch
 from tideway.streaming.tables import SectionedTable
 
@@ -82,12 +82,16 @@ def start_late_merge(
     clicks: DataFrame,
     folder: str,
     period: timedelta,
-    trigger: Trigger = EVERY_25_SECONDS,
+    trigger: Trigger | None = None,
 ) -> Job:
-    """Merge every batch of the two streams into an ``ImpressionTable``."""
+    """Merge every batch of the two streams into an ``ImpressionTable``.
+
+    Late rows make a batch rewrite hours of the table, so by default one runs only every ``period``.
+    """
     table = ImpressionTable(impressions.sparkSession, folder, period)
     events = ad_events(impressions, clicks, "arrived_at")
-    return Job([for_each_batch(events, table.merge, folder, trigger)], table.read)
+    query = for_each_batch(events, table.merge, folder, trigger or Trigger(period))
+    return Job([query], table.read)
 
 
 def _recount(stored: DataFrame, arrived: DataFrame, clicks: DataFrame, now: Column) -> DataFrame:

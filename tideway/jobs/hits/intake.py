@@ -75,7 +75,8 @@ def start_sample(
     watermark: timedelta | None = LATENESS,
 ) -> Job:
     """Append one in so many messages, chosen by their place in the topic, and each only once."""
-    kept = drop_repeats(messages.where(is_sampled(1 / one_in, *MESSAGE_ID)), "msg_time", watermark)
+    chosen = messages.where(is_sampled(1 / one_in, *MESSAGE_ID))
+    kept = drop_repeats(chosen, "msg_time", watermark, MESSAGE_ID)
     return to_parquet(kept, folder, trigger.without_closing_batch())
 
 

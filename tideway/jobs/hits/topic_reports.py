@@ -55,6 +55,34 @@ def offset_audit(messages: DataFrame, offsets_per_block: int = _OFFSETS_PER_BLOC
     )
 
 
+def routing_audit(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its load, and how well the senders' routing keys serve.
+
+    A key should be the payload's zip. Rows are ``keyless`` without one, and ``misrouted`` if it
+    differs from a zip that the payload has. The ``busiest_key``, the least on ties, tells whether
+    more partitions would relieve this one.
+    """
+    key, rows = F.col("msg_key"), F.col("rows")
+    per_key = (
+        with_fields(messages, "zip")
+        .groupBy("topic", "msg_partition", key)
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(F.length("msg_value")).alias("bytes"),
+            F.count_if(key != F.col("zip").cast("binary")).alias("misrouted"),
+        )
+    )
+    busiest = F.min(F.when(key.isNotNull(), F.struct((-rows).alias("minus_rows"), key)))
+    return per_key.groupBy("topic", "msg_partition").agg(
+        F.sum(rows).alias("rows_read"),
+        F.zeroifnull(F.sum("bytes")).alias("payload_bytes"),
+        F.sum(F.when(key.isNull(), rows).otherwise(0)).alias("keyless"),
+        F.sum("misrouted").alias("misrouted"),
+        F.make_valid_utf8(busiest["msg_key"].cast("string")).alias("busiest_key"),
+        F.zeroifnull(-busiest["minus_rows"]).alias("busiest_key_rows"),
+    )
+
+
 def count_rollup(messages: DataFrame) -> DataFrame:
     """Message counts at each of the ``GRAINS``, per zip and, with ``all_zips``, in total.
 

@@ -66,14 +66,14 @@ def follow_watermarks(job: Job, deliveries: Iterable[int]) -> dict[int, datetime
     return met
 
 
-def late_rows(
+def mark_late(
     rows: DataFrame, time: str, delivery: Column, watermarks: Mapping[int, datetime]
 ) -> DataFrame:
-    """The stored rows that a job dropped, with the ``watermark`` that their delivery met.
+    """Add to stored rows the ``watermark`` that their delivery met, and whether it ``is_late``.
 
     Spark only counts what it drops, and counts a row that a join has copied once per copy.
     """
     entries = (F.lit(item) for entry in watermarks.items() for item in entry)
     by_delivery = F.create_map(*entries).cast("map<bigint, timestamp>")
     marked = rows.withColumn("watermark", F.try_element_at(by_delivery, delivery))
-    return marked.where(F.col(time) <= F.col("watermark"))
+    return marked.withColumn("is_late", (F.col(time) <= F.col("watermark")).eqNullSafe(True))

@@ -14,6 +14,8 @@ from tideway.operators.quantiles import median, with_ranks
 from tideway.operators.sequences import Sequences
 from tideway.streaming.job import TRIGGER_INTERVAL
 
+PHASES = ("get_offset", "wal_commit", "get_batch", "query_planning", "add_batch")
+
 _MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -44,6 +46,32 @@ def run_summary(reports: DataFrame, interval: timedelta = TRIGGER_INTERVAL) -> D
     )
 
 
+def phase_times(reports: DataFrame) -> DataFrame:
+    """Per query and ``phase`` of a batch: its ``total_ms``, ``max_ms`` and ``share`` of all time.
+
+    It tells whether a query needs more executors ("add_batch") or suffers from fixed costs. A phase
+    that a batch doesn't report took no time, and "other" is what no phase accounts for.
+    """
+    spent = {phase: F.zeroifnull(F.col("duration_ms")[phase]) for phase in PHASES}
+    spent["other"] = F.col("batch_ms") - sum(spent.values())
+    per_phase = (
+        F.struct(
+            F.lit(phase).alias("phase"),
+            F.sum(ms).alias("total_ms"),
+            F.max(ms).alias("max_ms"),
+            F.try_divide(F.sum(ms), F.sum("batch_ms")).alias("share"),
+        )
+        for phase, ms in spent.items()
+    )
+    return (
+        _distinct(reports, "query_id", "duration_ms", _batch_ms())
+        .dropna(subset="batch_ms")
+        .groupBy("query_id")
+        .agg(F.array(*per_phase).alias("phases"))
+        .select("query_id", F.inline("phases"))
+    )
+
+
 def watermark_stalls(reports: DataFrame, min_reports: int = 4) -> DataFrame:
     """Stretches of at least ``min_reports`` in which a run's watermark stood still."""
     watermark = F.col("event_time.watermark_time").alias("watermark")

@@ -9,7 +9,7 @@ from tideway.functions import text
 from tideway.functions.clock import MINUTE, SECOND
 from tideway.jobs.words.parse import WATERMARK, Splitter, explode_pairs, explode_words
 from tideway.operators.windows import Windows, count_in_windows
-from tideway.streaming.counts import start_window_counts
+from tideway.streaming.counts import SECTION, start_window_counts
 from tideway.streaming.job import BACK_TO_BACK, Job, Trigger
 from tideway.streaming.leaderboard import start_leaderboard
 from tideway.streaming.sinks import to_change_log
@@ -30,6 +30,7 @@ def start_word_counts(
     watermark: timedelta | None = None,
     split: Splitter = text.split_at_spaces,
     print_rows: int = CONSOLE_ROWS,
+    section: timedelta = SECTION,
 ) -> Job:
     """Count words in windows of ``line_time``; without a slide, the windows lie back to back.
 
@@ -48,6 +49,7 @@ def start_word_counts(
         mode=mode,
         watermark=watermark,
         print_rows=print_rows,
+        section=section,
     )
 
 

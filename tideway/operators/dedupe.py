@@ -1,6 +1,6 @@
 """Dropping the repeats of an at-least-once stream."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from tideway.operators.windows import with_watermark
 
 
-def drop_repeats(rows: DataFrame, time: str, watermark: timedelta | None) -> DataFrame:
-    """Keep one of all rows that are equal in every column, within and across batches.
+def drop_repeats(
+    rows: DataFrame, time: str, watermark: timedelta | None, identity: Sequence[str] = ()
+) -> DataFrame:
+    """Keep one of all rows that are equal, within and across batches.
 
-    A stream remembers a row until the watermark on ``time`` has passed it, and drops whatever
-    arrives later than that. Select the columns that identify a row first: they are the state.
+    Rows are compared in all columns, or else in ``time`` and the ``identity`` columns. A stream
+    remembers those until the watermark on ``time`` has passed them, and drops whatever arrives
+    later than that.
     """
+    compared = [time, *identity] if identity else rows.columns
     if not rows.isStreaming:
-        return rows.distinct()
+        return rows.dropDuplicates(compared)
 
     # On a stream, Spark shuffles before it drops anything, so that a flood of copies would meet in
     # one task. Thinning them out where they are read leaves one copy per Arrow batch.
@@ -26,4 +30,4 @@ def drop_repeats(rows: DataFrame, time: str, watermark: timedelta | None) -> Dat
             yield from groups.aggregate([]).to_batches()
 
     thinned = rows.mapInArrow(thin_out, rows.schema.toNullable())
-    return with_watermark(thinned, time, watermark).dropDuplicates()
+    return with_watermark(thinned, time, watermark).dropDuplicates(compared)

@@ -103,3 +103,23 @@ SELECT topic, msg_partition, sum(copies)::BIGINT AS rows_read, count(*) AS messa
        count(*) FILTER (is_behind) AS out_of_order
 FROM compared GROUP BY ALL
 """
+
+
+def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, missing and wrong routing keys, and the busiest key of each partition of the topic."""
+    return topic_reports.routing_audit(read_table(spark, data_dir, "topic_messages"))
+
+
+ROUTING_AUDIT_SQL = f"""
+WITH {HITS},
+keyed AS (
+    SELECT *, count(msg_key) OVER (PARTITION BY topic, msg_partition, msg_key) AS key_rows FROM hits
+)
+SELECT topic, msg_partition, count(*) AS rows_read,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes,
+       count(*) FILTER (msg_key IS NULL) AS keyless,
+       count(*) FILTER (msg_key <> encode(zip)) AS misrouted,
+       decode(first(msg_key ORDER BY key_rows DESC, msg_key)) AS busiest_key,
+       max(key_rows) AS busiest_key_rows
+FROM keyed GROUP BY ALL
+"""

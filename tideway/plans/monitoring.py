@@ -115,6 +115,31 @@ FROM timed GROUP BY run_id
 """
 
 
+def phase_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each query's batches spend their time: on the data, or on planning and bookkeeping."""
+    return fleet.phase_times(read_table(spark, data_dir, "progress_reports"))
+
+
+PHASE_TIMES_SQL = f"""
+WITH {REPORTS},
+batches AS (
+    SELECT query_id, trigger_execution,
+           [get_offset, wal_commit, get_batch, query_planning, add_batch] AS known
+    FROM (SELECT query_id, unnest(duration_ms) FROM reports WHERE num_input_rows > 0)
+    WHERE trigger_execution IS NOT NULL
+),
+phases AS (
+    SELECT query_id, trigger_execution, unnest({[*fleet.PHASES, "other"]}) AS phase,
+           unnest(known || [trigger_execution - coalesce(list_sum(known), 0)]) AS ms
+    FROM batches
+)
+SELECT query_id, phase, sum(coalesce(ms, 0))::BIGINT AS total_ms,
+       max(coalesce(ms, 0))::BIGINT AS max_ms,
+       total_ms / nullif(sum(trigger_execution), 0) AS share
+FROM phases GROUP BY query_id, phase
+"""
+
+
 def watermark_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a query's watermark stood still."""
     return fleet.watermark_stalls(read_table(spark, data_dir, "progress_reports"))

@@ -44,6 +44,8 @@ clicked AS (
     SELECT click_ad_id, click_time, min(round_start) AS clicked_in FROM valid_clicks GROUP BY ALL
 )"""
 
+AD_PAIR = "impression_ad_id, impression_time, click_ad_id, click_time"
+
 CLICK_MATCHES = """click_ad_id = impression_ad_id
     AND click_time BETWEEN impression_time AND impression_time + INTERVAL 10 SECOND"""
 
@@ -58,7 +60,7 @@ payloads AS (
     FROM (SELECT *, try(decode(msg_value)) AS text FROM topic_messages)
 ),
 hits AS (
-    SELECT topic, msg_partition, msg_offset, msg_value, payload,
+    SELECT topic, msg_partition, msg_offset, msg_key, msg_value, payload,
            {utc("msg_time")} AS msg_time, {utc("arrived_at")} AS arrival,
            {_DELIVERY} AS round_start,
            json_extract_string(payload, '$.zip') AS zip,

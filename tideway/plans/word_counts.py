@@ -1,9 +1,10 @@
-"""The windowed word count, in each of its output modes and from text files."""
+"""The windowed word count, in each of its output modes."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideway.functions.clock import HOUR
 from tideway.jobs.words.counts import start_word_counts
 from tideway.jobs.words.parse import WATERMARK
 from tideway.plans.sql_parts import WORDS, windowed
@@ -59,7 +60,5 @@ def upserted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding counts, upserted into a table by three runs that share a checkpoint."""
     lines, folder = read_table(spark, data_dir, "text_lines"), new_run_folder(spark, "words")
     with Replay([lines], in_instalments(lines, "line_time", 3)) as replay:
-        start = partial(
-            start_word_counts, *replay.streams, folder, 10, 5, mode="upsert", watermark=WATERMARK
-        )
-        return restart_for_each(replay, start)
+        start = partial(start_word_counts, mode="upsert", watermark=WATERMARK, section=HOUR)
+        return restart_for_each(replay, partial(start, *replay.streams, folder, 10, 5))

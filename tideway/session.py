@@ -8,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# A cluster that allocates executors on demand has hardly any cores when a job starts.
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 def build_session(
@@ -29,7 +33,11 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share a shuffle: as many as the session says, or else one per core."""
+    if configured := spark.conf.get(PARTITIONS_SETTING, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
 
 
 def settings_below(spark: SparkSession, prefix: str) -> dict[str, str]:

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tideway.functions.clock import HOUR, slot_number
+from tideway.functions.clock import MINUTE, slot_number
 from tideway.operators.windows import Windows, count_in_windows
 from tideway.streaming import sinks
 from tideway.streaming.job import Job, Trigger
@@ -12,6 +12,9 @@ from tideway.streaming.tables import upsert
 
 MODES = ("append", "complete", "update", "upsert")
 
+# An upsert rewrites whole sections, so they should span little more time than a batch does.
+SECTION = 2 * MINUTE
+
 
 def start_window_counts(
     rows: DataFrame,
@@ -24,7 +27,7 @@ def start_window_counts(
     mode: str,
     watermark: timedelta | None = None,
     print_rows: int = 0,
-    section: timedelta = HOUR,
+    section: timedelta = SECTION,
 ) -> Job:
     """Start a job that reads as ``window_start``, ``window_end``, the key and its ``count``.
 

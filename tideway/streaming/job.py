@@ -3,7 +3,7 @@
 import json
 import logging
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Any
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideway.functions.clock import SECOND, interval_text
-from tideway.session import is_local, temporary_settings
+from tideway.session import PARTITIONS_SETTING, is_local, shuffle_partitions, temporary_settings
 from tideway.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,13 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
-# On a POSIX disk a plain rename is atomic; the default manager starts processes for every file.
-_PLAIN_RENAMES = {
+# On a POSIX disk a plain rename is atomic, whereas the default manager starts processes for every
+# file. Hadoop keeps checksums there already.
+_POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # Keeps queries that start on different threads from picking up each other's defaults.
@@ -43,6 +45,7 @@ class Trigger:
 
     every: timedelta | None
     closing_batch: bool = True
+    starts: bool = True
 
     def without_closing_batch(self) -> "Trigger":
         """Skip the empty batch with which a finite run applies its last watermark.
@@ -56,6 +59,8 @@ class Trigger:
 EVERY_25_SECONDS = Trigger(TRIGGER_INTERVAL)
 BACK_TO_BACK = Trigger(timedelta(0))
 UNTIL_CAUGHT_UP = Trigger(None)
+# Starts no query. The job then only reads what is in its folder, while another process may write.
+READ_ONLY = Trigger(None, starts=False)
 
 
 def checkpoint_of(folder: str) -> str:
@@ -84,17 +89,19 @@ def start_query(
     folder: str,
     trigger: Trigger,
     required: Mapping[str, str] | None = None,
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Start a query with its checkpoint in ``folder``; a later start there resumes it.
 
     The query runs with the ``required`` settings, and with suitable defaults for those that the
     session leaves open. It takes a copy of them, so the session's own are left as they were.
     """
-    defaults = {}
+    if not trigger.starts:
+        return None
+    defaults = {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
     if not is_local(spark):
         defaults |= _LARGE_STATE
     if Storage(spark, folder).is_posix:
-        defaults |= _PLAIN_RENAMES
+        defaults |= _POSIX_CHECKPOINTS
     if not trigger.closing_batch:
         defaults |= _NO_EMPTY_BATCHES
 
@@ -108,15 +115,15 @@ def start_query(
             return writer.option("checkpointLocation", checkpoint_of(folder)).start()
 
 
-@dataclass(frozen=True)
 class Job:
     """Running queries, and a function that reads what they have committed so far.
 
     As a context manager, a job stops its queries at the end of the block.
     """
 
-    queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
+    def __init__(self, queries: Iterable[StreamingQuery | None], read: Callable[[], DataFrame]):
+        self.queries = [query for query in queries if query is not None]
+        self.read = read
 
     def shown_as(self, view: Callable[[DataFrame], DataFrame]) -> "Job":
         """The same job, read through a transformation of what it stores."""

@@ -26,7 +26,7 @@ def for_each_batch(
     folder: str,
     trigger: Trigger,
     mode: str = "append",
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Start a query that hands each batch, with its number, to ``handle``."""
     if mode != "append":
         trigger = trigger.without_closing_batch()
