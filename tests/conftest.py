@@ -1,12 +1,11 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
+from tests.support import Feed, data_folder, start_test_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from tests.support import start_test_session
-
     return start_test_session(tmp_path_factory.mktemp("warehouse"))
 
 
@@ -19,17 +18,12 @@ def folder(tmp_path):
 @pytest.fixture
 def new_feed(spark, tmp_path):
     """Makes empty streams of a given schema."""
-    from tests.support import Feed
-
     return lambda schema: Feed(spark, tmp_path, schema)
 
 
 @pytest.fixture(scope="session", params=["recorded", "odd"])
 def data_dir(request, spark, tmp_path_factory):
     """The smallest recorded tables, then tables full of odd rows."""
-    from tests.odd_tables import write_odd_tables
-    from tests.support import data_folder
-
     if request.param == "recorded":
         return data_folder("sf0.001")
     return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, in_order, largest_share, plan_of, rows_of, session_with
 from tideway.functions.clock import SECOND
-from tideway.operators.interval_join import Salts, Side, interval_join
+from tideway.operators.interval_join import (
+    Salts,
+    Side,
+    interval_join,
+    salts_for_live_traffic,
+    salts_for_recording,
+)
 
 LIMIT = 10 * SECOND
 
@@ -75,13 +81,18 @@ def test_a_hot_group_is_shared_by_many_tasks(spark, second):
     assert largest_share(joined) < 0.2
 
 
-def test_only_hot_keys_are_given_more_salts(spark):
+@pytest.mark.parametrize(("key", "named"), [("k", int), ("concat('ad ', k)", "ad {}".format)])
+def test_only_keys_that_would_crowd_a_task_get_more_salts(spark, key, named):
     session = session_with(spark, {"spark.sql.shuffle.partitions": 100})
-    history = session.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 ELSE -id END AS key")
-    measured = Salts.measured(history, "key")
-    assert (measured.default, list(measured.by_key)) == (1, [7])
-    assert measured.by_key[7] == 34
-    assert Salts.measured(history.limit(0), "key") == Salts(1)
+    # Keys 7 and 8 each hold a third of the rows: one all day long, the other in a single instant.
+    rows = session.range(30_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 8 ELSE -id END AS k",
+        "timestamp_seconds(IF(k = 8, 0, id)) AS t",
+    )
+    history = Side(rows.withColumn("k", F.expr(key)), "k", "t")
+    assert salts_for_live_traffic(history) == Salts(1, {named(7): 100, named(8): 100})
+    assert salts_for_recording(history, LIMIT) == Salts(1, {named(8): 100})
+    assert salts_for_recording(Side(rows.limit(0), "k", "t"), LIMIT) == Salts(1)
 
 
 def test_rows_without_a_key_are_spread_and_copies_never_broadcast(spark):

@@ -57,11 +57,6 @@ def join_ads(
     )
 
 
-def salts_from_history(impressions: DataFrame) -> Salts:
-    """Salts that split the ads which are hot among stored impressions, and no others."""
-    return Salts.measured(impressions, "impression_ad_id")
-
-
 def start_ad_join(
     impressions: DataFrame,
     clicks: DataFrame,

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tideway.functions.clock import HOUR
 from tideway.operators.interval_join import SALTS, Salts, Side, interval_join
 
+VIEW_LIMIT = 3 * HOUR
+
 
 def join_views_with_clicks(
     events: DataFrame,
     key: str = "user_id",
-    within: timedelta = 3 * HOUR,
+    within: timedelta = VIEW_LIMIT,
     watermark: timedelta = 3 * HOUR,
     salts: Salts = SALTS,
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from tideway.operators.windows import with_watermark
 from tideway.session import shuffle_partitions
 
 _SPARK_JOIN_TYPES = {"inner": "inner", "outer": "left_outer", "semi": "left_semi"}
+# Hashing sends some groups to the same task, so a group must be a fraction of a task's share.
+_GROUPS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -40,29 +42,34 @@ class Salts:
         if min([self.default, *self.by_key.values()]) < 1:
             raise ValueError("every key needs at least one salt")
 
-    @classmethod
-    def measured(cls, history: DataFrame, key: str) -> "Salts":
-        """One salt for each task's worth of the rows that a key has in stored left rows.
-
-        This takes one scan of the key column into a sketch. Fewer keys than there are tasks can
-        need a second salt, so the result is small whatever the size of the history.
-        """
-        tasks = shuffle_partitions(history.sparkSession)
-        busiest = frequent_items(key, tasks, error=0.5 / tasks)
-        total, counts = history.dropna(subset=key).agg(F.count("*"), busiest).first()
-        needed = {value: math.ceil(count * tasks / total) for value, count in counts}
-        return cls(1, {value: salts for value, salts in needed.items() if salts > 1})
-
     def of(self, key: str) -> Column:
+        default = F.lit(self.default).cast("bigint")
         if not self.by_key:
-            return F.lit(self.default)
+            return default
         by_key = F.create_map(*(F.lit(item) for entry in self.by_key.items() for item in entry))
-        return F.coalesce(F.try_element_at(by_key, F.col(key)), F.lit(self.default))
+        # A map is searched entry by entry, whereas the test for membership uses a hash set.
+        return F.when(F.col(key).isin(list(self.by_key)), by_key[F.col(key)]).otherwise(default)
 
 
 SALTS = Salts()
 
 
+def salts_for_live_traffic(history: Side) -> Salts:
+    """Salts for a stream whose left rows are spread over the keys as those of ``history`` are.
+
+    A short batch spans only a few slices of time, so a key needs salts in step with its traffic.
+    """
+    return _measure_salts(history, F.lit(0))
+
+
+def salts_for_recording(left: Side, within: timedelta) -> Salts:
+    """Salts for joining stored rows in one batch or a few.
+
+    The slices of time then spread a hot key, unless its rows crowd into one of them.
+    """
+    return _measure_salts(left, _time_slice(left.time, within))
+
+
 def interval_join(
     left: Side,
     right: Side,
@@ -89,17 +96,16 @@ def interval_join(
     if within < timedelta(0):
         raise ValueError("the time limit can't be negative")
 
-    width = max(within, SECOND)
     left_time, right_time = F.col(left.time), F.col(right.time)
     # The input split is part of the salt so that even exact copies of a row are spread out. A
     # retried task reads the same split and so draws the same salts.
-    draw = F.hash(left_time, F.spark_partition_id())
+    draw = F.hash(left_time).cast("bigint") + F.spark_partition_id()
     can_match = F.col(left.key).isNotNull() & left_time.isNotNull()
     salt = F.when(can_match, F.pmod(draw, salts.of(left.key))).otherwise(draw)
     placed_left = with_watermark(left.rows, left.time, watermark).withColumns(
-        {"_left_slice": slot_number(left_time, width), "_left_salt": salt}
+        {"_left_slice": _time_slice(left.time, within), "_left_salt": salt}
     )
-    right_slice = slot_number(right_time, width)
+    right_slice = _time_slice(right.time, within)
     placed_right = (
         with_watermark(right.rows, right.time, watermark)
         .withColumn("_right_slice", F.explode(F.array(right_slice - 1, right_slice)))
@@ -127,3 +133,26 @@ def waiting_left_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
     reader = spark.read.format("statestore").option("storeName", "left-keyWithIndexToValue")
     held = reader.load(checkpoint).select("value.*")
     return held.where(~F.col("matched")).drop("matched", "_left_slice", "_left_salt")
+
+
+def _time_slice(time: str, within: timedelta) -> Column:
+    return slot_number(time, max(within, SECOND))
+
+
+def _measure_salts(side: Side, period: Column) -> Salts:
+    """Salts that cut the rows of any one key and ``period`` to a fraction of a task's share.
+
+    This takes one scan into a sketch. Only a few keys per task can need a second salt, so the
+    result is small whatever the size of the input.
+    """
+    groups = _GROUPS_PER_TASK * shuffle_partitions(side.rows.sparkSession)
+    key_type = side.rows.schema[side.key].dataType
+    # The sketch takes no structs, so period and key travel as text.
+    crowded = F.transform(
+        frequent_items(F.concat_ws(" ", period, side.key), groups, error=0.5 / groups),
+        lambda group: F.struct(F.split(group["item"], " ", 2)[1].cast(key_type), group["count"]),
+    )
+    placed = side.rows.dropna(subset=[side.key, side.time])
+    total, counts = placed.agg(F.count("*"), crowded).first()
+    needed = sorted((math.ceil(count * groups / total), key) for key, count in counts)
+    return Salts(1, {key: salts for salts, key in needed if salts > 1})

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideway.jobs.ads.join import salts_from_history
-from tideway.operators.interval_join import Salts
+from tideway.jobs.ads.feeds import CLICK_LIMIT, IMPRESSION_COLUMNS
+from tideway.operators.interval_join import Salts, Side, salts_for_recording
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import Replay, by_arrival
 
@@ -21,7 +21,8 @@ def ad_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def ad_salts(spark: SparkSession, data_dir: str) -> Salts:
     """Salts for the join that suit the hot ads of the recording."""
-    return salts_from_history(read_table(spark, data_dir, "ad_impressions"))
+    impressions = Side(read_table(spark, data_dir, "ad_impressions"), *IMPRESSION_COLUMNS)
+    return salts_for_recording(impressions, CLICK_LIMIT)
 
 
 def replay_by_arrival(spark: SparkSession, data_dir: str, *tables: str) -> Replay:
