@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ad_rows, assert_about_a_tenth, at, query, rows_of
+from tests.support import ad_rows, assert_about_a_tenth, at, forget_last_commit, query, rows_of
 from tideway.functions.clock import HOUR
 from tideway.jobs.ads import feeds, live_rates
 from tideway.jobs.ads.join import (
@@ -115,9 +115,10 @@ def test_late_impressions_withdraw_a_burst_alert(run):
     assert rows_of(run(start, shown=burst).read()) == []
 
 
-def test_rows_that_are_hours_late_correct_the_impression_table(run):
+def test_rows_that_are_hours_late_correct_the_impression_table(run, folder):
     start = partial(start_late_merge, period=HOUR)
     run(start, [(1, 3599), (3, 1)], [(2, 5)])
+    forget_last_commit(folder)
     job = run(start, [(2, 1, 36_000), (3, 1, 36_000)], [(1, 3601, 36_000)])
     assert rows_of(job.read()) == [
         (1, at(3599), 1, at(3601), at(36_000)),
