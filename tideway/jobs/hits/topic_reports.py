@@ -41,7 +41,7 @@ def offset_audit(messages: DataFrame, offsets_per_block: int = _OFFSETS_PER_BLOC
     in_order = Sequences(partition, ["msg_offset"], block)
     gap = F.coalesce(F.col("msg_offset") - F.col("offset_before") - 1, F.lit(0))
     return (
-        in_order.max_before(offsets, offset_before="msg_offset", time_before="msg_time")
+        in_order.max_before(offsets, messages, offset_before="msg_offset", time_before="msg_time")
         .groupBy(*partition)
         .agg(
             F.sum("reads").alias("rows_read"),

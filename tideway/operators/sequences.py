@@ -23,9 +23,15 @@ class Sequences:
     order: Sequence[str]
     block: Column
 
-    def max_before(self, rows: DataFrame, **values: Column | str) -> DataFrame:
-        """Add the greatest of each value over all earlier rows, null for the first row."""
-        return self._before(rows, values, F.max, F.greatest)
+    def max_before(
+        self, rows: DataFrame, raw_rows: DataFrame | None = None, **values: Column | str
+    ) -> DataFrame:
+        """Add the greatest of each value over all earlier rows, null for the first row.
+
+        If ``rows`` are ``raw_rows`` with their repeats merged, give both. The maxima of the blocks
+        are then taken from the raw rows, which saves merging them a second time.
+        """
+        return self._before(rows, rows if raw_rows is None else raw_rows, values, F.max, F.greatest)
 
     def sum_before(self, rows: DataFrame, **values: Column | str) -> DataFrame:
         """Add the sum of each value over all earlier rows, 0 for the first row."""
@@ -33,7 +39,7 @@ class Sequences:
         def add(left: Column, right: Column) -> Column:
             return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
-        return self._before(rows, values, F.sum, add)
+        return self._before(rows, rows, values, F.sum, add)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: a struct of the order columns and ``columns`` of the row before."""
@@ -83,6 +89,7 @@ class Sequences:
     def _before(
         self,
         rows: DataFrame,
+        summarised: DataFrame,
         values: dict[str, Column | str],
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
@@ -91,7 +98,7 @@ class Sequences:
         rows = rows.withColumn("_block", self.block)
         earlier_blocks = _earlier(self.keys, ["_block"])
         carried = (
-            rows.groupBy(*block_keys)
+            summarised.groupBy(*self.keys, self.block.alias("_block"))
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .select(
                 *block_keys,
