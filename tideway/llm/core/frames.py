@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tideway.llm.core.arrays import slices_by_weight
 from tideway.session import materialize, shuffle_partitions
@@ -141,6 +141,9 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, ArrayType):
         none = F.lit(0).cast("long")
         content = F.aggregate(value, none, lambda n, x: n + _bytes_in_memory(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_in_memory(F.map_entries(value), ArrayType(entry))
     elif isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
     else:

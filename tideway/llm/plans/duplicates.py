@@ -1,8 +1,9 @@
 """Reports on what a corpus repeats: whole documents, byte strings and runs of words."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.llm.core.expressions import covered_length
 from tideway.llm.jaccard.join import near_duplicate_groups
 from tideway.llm.plans.inputs import corpus_table
 from tideway.llm.repeats.dedup import remove_all_repeats, remove_later_repeats
@@ -19,7 +20,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_later_repeats(corpus_table(spark, data_dir), window=100).select(
         "doc_id",
         F.col("length").alias("n_bytes"),
-        _removed_length().alias("n_removed"),
+        covered_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -53,11 +54,6 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_all_repeats(corpus_table(spark, data_dir), window=35).select(
         "doc_id",
         F.col("length").alias("n_words"),
-        _removed_length().alias("n_removed"),
+        covered_length("removed").alias("n_removed"),
         F.sha2(F.trim(spaced), 256).alias("kept_sha256"),
     )
-
-
-def _removed_length() -> Column:
-    none = F.lit(0).cast("long")
-    return F.aggregate("removed", none, lambda total, span: total + span["stop"] - span["start"])
