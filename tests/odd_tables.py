@@ -7,7 +7,7 @@ import random
 from datetime import UTC, datetime
 from pathlib import Path
 
-from tests.support import ad_rows, at, message, write_tables
+from tests.support import START, ad_rows, at, message, write_tables
 
 HOUR = 3600
 
@@ -50,18 +50,23 @@ _WORDS = ("tide", "tide", "tide", "Tide", "way,", "it's", "é", "e\u0301", "a\tb
 _ODD_LINES = (None, "", "   ", " lead", "trail  ", "a\u00a0b  c", "x" * 3000)
 
 
-def write_odd_tables(folder: Path) -> str:
+def write_odd_tables(folder: Path, wild_clocks: bool = False) -> str:
+    """With ``wild_clocks``, the feeds also have rows a year ahead, at the epoch and before it."""
     chance = random.Random(1)
+    wild = (365 * 24 * HOUR, -START.timestamp(), -START.timestamp() - 0.001) if wild_clocks else ()
+    wild_ads = ad_rows(*((1, time, 0) for time in wild))
+    wild_hit = {"zip": "02139", "visitor": "ann"}
+    wild_messages = [message(-1 - number, time, wild_hit, 0) for number, time in enumerate(wild)]
     return write_tables(
         folder,
-        ad_impressions=_with_repeats(chance, _ad_events(chance, 260)),
-        ad_clicks=_with_repeats(chance, _ad_events(chance, 120) + _odd_clicks()),
+        ad_impressions=_with_repeats(chance, _ad_events(chance, 260) + wild_ads),
+        ad_clicks=_with_repeats(chance, _ad_events(chance, 120) + _odd_clicks() + wild_ads),
         counter_ticks=[(value, at(value / 5 + value // 300 * 30)) for value in range(900)],
         documents=list(_documents()),
         events=_with_repeats(chance, [_event(chance) for _ in range(120)]),
         progress_reports=_with_repeats(chance, list(_reports(chance))),
-        text_lines=_with_repeats(chance, _lines(chance)),
-        topic_messages=_with_repeats(chance, _messages(chance)),
+        text_lines=_with_repeats(chance, _lines(chance) + [("tide tide", at(t)) for t in wild]),
+        topic_messages=_with_repeats(chance, _messages(chance) + wild_messages),
     )
 
 

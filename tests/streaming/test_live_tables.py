@@ -26,7 +26,7 @@ def test_a_key_from_off_the_board_can_take_the_lead(new_feed, folder):
 def test_late_rows_correct_or_withdraw_a_surge(new_feed, folder):
     feed = new_feed(SCHEMA)
     rule = SurgeRule(MINUTE, lookback=1, min_count=3, factor=2)
-    with start_surge_alerts(feed.stream, "time", "key", rule, folder, BACK_TO_BACK, None) as job:
+    with start_surge_alerts(feed.stream, "time", "key", rule, folder, BACK_TO_BACK) as job:
         alerts = []
         for _ in feed.deliver(events("zzz") + events("aaabbbcc", 1), events("abb")):
             job.catch_up()

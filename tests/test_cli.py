@@ -66,7 +66,7 @@ def test_plans_are_listed_and_run(spark, tideway, data, folder, capsys):
         ("ad-join parquet sideways --folder {folder}", "invalid choice"),
         ("topic counts --folder {folder}", "give --data"),
         ("topic counts --mode append --data {data} --folder {folder}", "needs a watermark"),
-        ("topic archive --watermark 5 --data {data} --folder {folder}", "counts only"),
+        ("topic archive --watermark 5 --data {data} --folder {folder}", "takes no --watermark"),
         ("word-count 5 10 --data {data} --folder {folder}", "longer than the window"),
         ("run sql_parts.utc --data {data}", "no plan"),
     ],

@@ -86,8 +86,8 @@ def _join_ads(spark: SparkSession, options: Options) -> Job:
 def _follow_topic(spark: SparkSession, options: Options) -> Job:
     """Count, archive or watch site hits; without --data, from the topic in the settings."""
     counting = _counting_options(options)
-    if counting and options.output != "counts":
-        raise ValueError("--mode and --watermark apply to the counts only")
+    if unknown := counting.keys() - inspect.signature(OUTPUTS[options.output]).parameters:
+        raise ValueError(f"the output {options.output} takes no --{min(unknown)}")
     if options.data:
         messages = stream_table(spark, options.data, "topic_messages")
     elif topic := live.Topic.from_settings(spark):

@@ -80,7 +80,7 @@ def start_ad_join(
         raise ValueError("the database sink needs connection settings")
 
     folder = _subfolder(folder, how, sink)
-    salts = first_salts(impressions.sparkSession, folder, salts)
+    salts = _first_salts(impressions.sparkSession, folder, salts)
     rows = join_ads(impressions, clicks, how, watermark, salts)
     if how == "inner":
         trigger = trigger.without_closing_batch()
@@ -116,15 +116,6 @@ def missed_pairs(impressions: DataFrame, clicks: DataFrame, salts: Salts = SALTS
     )
 
 
-def distinct_sides(
-    impressions: DataFrame, clicks: DataFrame, watermark: timedelta
-) -> tuple[Side, Side]:
-    """Both feeds, ready to join, with watermarks and without resent events."""
-    shown = drop_repeats(valid_impressions(impressions), "impression_time", watermark)
-    clicked = drop_repeats(valid_clicks(clicks), "click_time", watermark)
-    return Side(shown, *IMPRESSION_COLUMNS), Side(clicked, *CLICK_COLUMNS)
-
-
 def start_deduplicated_join(
     impressions: DataFrame,
     clicks: DataFrame,
@@ -134,12 +125,15 @@ def start_deduplicated_join(
     salts: Salts = SALTS,
 ) -> Job:
     """Append the inner join to Parquet, counting rows equal in ad and time as one event."""
-    salts = first_salts(impressions.sparkSession, folder, salts)
-    pairs = interval_join(*distinct_sides(impressions, clicks, watermark), CLICK_LIMIT, salts=salts)
+    salts = _first_salts(impressions.sparkSession, folder, salts)
+    shown = drop_repeats(valid_impressions(impressions), "impression_time", watermark)
+    clicked = drop_repeats(valid_clicks(clicks), "click_time", watermark)
+    sides = Side(shown, *IMPRESSION_COLUMNS), Side(clicked, *CLICK_COLUMNS)
+    pairs = interval_join(*sides, CLICK_LIMIT, salts=salts)
     return sinks.to_parquet(pairs, folder, trigger.without_closing_batch())
 
 
-def first_salts(spark: SparkSession, folder: str, salts: Salts) -> Salts:
+def _first_salts(spark: SparkSession, folder: str, salts: Salts) -> Salts:
     """The salts with which the job in ``folder`` was first started."""
     given = [salts.default, sorted(salts.by_key.items())]
     default, by_key = as_first_started(spark, folder, "salts", given)

@@ -4,6 +4,7 @@ The streaming join must forget rows to bound its state. This job keeps them in t
 into sections of event time, and reworks only the sections that a delivery touches.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,17 +43,18 @@ class ImpressionTable:
             spark, f"{folder}/clicks", _CLICKS, slot_number("event_time", section)
         )
 
-    def read(self) -> DataFrame:
-        return self._impressions.read()
+    def read(self, sections: Iterable[int] | None = None) -> DataFrame:
+        return self._impressions.read(sections)
 
-    def merge(self, events: DataFrame, batch_id: int) -> None:
-        """Merge a delivery of ``ad_events`` with ``arrived_at``. Known events change nothing."""
-        if self._impressions.holds(batch_id):
-            return
+    def merge(self, events: DataFrame, batch_id: int) -> set[int]:
+        """Merge a delivery of ``ad_events`` with ``arrived_at``, and tell the sections it touches.
+
+        Known events change nothing.
+        """
         period_by_section = self._touched_sections(events)
-        if not period_by_section:
-            return
         touched = set(period_by_section)
+        if not touched or self._impressions.holds(batch_id):
+            return touched
 
         new_clicks = events.where("is_click").select("ad_id", "event_time")
         self._clicks.merge(new_clicks, batch_id, lambda old, new: old.union(new).distinct())
@@ -63,6 +65,7 @@ class ImpressionTable:
             now=slot_time(F.lit(max(period_by_section.values())), self._period),
         )
         self._impressions.replace(recounted, batch_id)
+        return touched
 
     def _touched_sections(self, events: DataFrame) -> dict[int, int]:
         """Sections whose impressions the events may change, with the latest period of arrival."""

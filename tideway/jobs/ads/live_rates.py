@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import DAY, HOUR, MINUTE, SECOND, slot_number, slot_start
-from tideway.jobs.ads.feeds import CLICK_LIMIT, WATERMARK, ad_events
-from tideway.jobs.ads.join import distinct_sides, first_salts
+from tideway.jobs.ads.feeds import ad_events
+from tideway.jobs.ads.late_merge import ImpressionTable
 from tideway.operators.dedupe import drop_repeats
-from tideway.operators.interval_join import SALTS, Salts, interval_join
 from tideway.operators.windows import Windows, aggregate_windows
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.sinks import for_each_batch, to_merged_table
@@ -23,39 +22,29 @@ def start_click_rate_by_minute(
     clicks: DataFrame,
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
-    watermark: timedelta = WATERMARK,
-    salts: Salts = SALTS,
+    section: timedelta = 10 * MINUTE,
 ) -> Job:
     """Keep each minute's ``impressions``, how many were ``clicked``, and the ``click_rate``.
 
-    An impression is counted when it arrives, and as clicked when a semi join meets its first
-    click. Unlike with an outer join, no figure has to wait for the watermark.
+    The feeds are matched in an ``ImpressionTable``, so the stream holds no state and rows count
+    however late they come. A batch works only on each ``section`` of time that it touches.
     """
-    shown, clicked = distinct_sides(impressions, clicks, watermark)
-    salts = first_salts(impressions.sparkSession, folder, salts)
-    first_clicked = interval_join(shown, clicked, CLICK_LIMIT, "semi", salts=salts)
-    minute = slot_start("impression_time", MINUTE).alias("minute_start")
+    if section % MINUTE:
+        raise ValueError("a section must be a whole number of minutes")
+    spark = impressions.sparkSession
+    matched = ImpressionTable(spark, f"{folder}/impressions", section, section)
+    layout = "minute_start timestamp, impressions bigint, clicked bigint"
+    minutes = SectionedTable(spark, f"{folder}/data", layout, slot_number("minute_start", DAY))
 
-    def increments(rows: DataFrame, **amounts: int) -> DataFrame:
-        columns = (F.lit(amount).cast("bigint").alias(name) for name, amount in amounts.items())
-        return rows.select(minute, *columns)
+    def store(events: DataFrame, batch_id: int) -> None:
+        recounted = (
+            matched.read(matched.merge(events, batch_id))
+            .groupBy(slot_start("impression_time", MINUTE).alias("minute_start"))
+            .agg(F.count("*").alias("impressions"), F.count("first_click_time").alias("clicked"))
+        )
+        minutes.merge(recounted, batch_id, upsert(["minute_start"]))
 
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("impressions", "clicked"))
-        return stored.union(added).groupBy("minute_start").agg(*sums)
-
-    stream = increments(shown.rows, impressions=1, clicked=0).union(
-        increments(first_clicked, impressions=0, clicked=1)
-    )
-    minutes = SectionedTable(
-        stream.sparkSession, f"{folder}/data", stream.schema, slot_number("minute_start", DAY)
-    )
-    query = for_each_batch(
-        stream,
-        lambda batch, batch_id: minutes.merge(batch, batch_id, add_up),
-        folder,
-        trigger.without_closing_batch(),
-    )
+    query = for_each_batch(ad_events(impressions, clicks, "arrived_at"), store, folder, trigger)
     click_rate = F.col("clicked") / F.col("impressions")
     return Job([query], lambda: minutes.read().withColumn("click_rate", click_rate))
 
@@ -65,13 +54,13 @@ def start_click_burst_alerts(
     clicks: DataFrame,
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
-    watermark: timedelta = WATERMARK,
+    watermark: timedelta | None = None,
     min_clicks: int = 5,
 ) -> Job:
     """Keep one row per ad and window with at least ``min_clicks``, and more than impressions.
 
     That suggests click fraud. An alert is stored as soon as the counts show it, and withdrawn if
-    impressions that explain the clicks arrive before the watermark closes the window.
+    impressions that explain the clicks arrive, unless a ``watermark`` has closed the window.
     """
     events = drop_repeats(ad_events(impressions, clicks), "event_time", watermark)
     counts = aggregate_windows(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import MINUTE, micros
-from tideway.jobs.hits.parse import LATENESS, with_fields
+from tideway.jobs.hits.parse import with_fields
 from tideway.operators.sessions import activity_spans
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.sinks import for_each_batch
@@ -18,14 +18,11 @@ SPIKE = SurgeRule(period=MINUTE, lookback=10, min_count=10, factor=0.5)
 
 
 def start_spike_alerts(
-    messages: DataFrame,
-    folder: str,
-    trigger: Trigger = EVERY_25_SECONDS,
-    watermark: timedelta | None = LATENESS,
+    messages: DataFrame, folder: str, trigger: Trigger = EVERY_25_SECONDS
 ) -> Job:
     """Keep one row per zip and minute whose count is far above that of the minutes before."""
     zips = with_fields(messages, "zip")
-    return start_surge_alerts(zips, "msg_time", "zip", SPIKE, folder, trigger, watermark).shown_as(
+    return start_surge_alerts(zips, "msg_time", "zip", SPIKE, folder, trigger).shown_as(
         lambda alerts: alerts.select(
             "zip", F.col("period_start").alias("minute_start"), "count", "previous_count"
         )
@@ -37,7 +34,7 @@ def start_silence_alerts(
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
     silence: timedelta = 5 * MINUTE,
-    watermark: timedelta | None = LATENESS,
+    watermark: timedelta | None = None,
 ) -> Job:
     """Keep the times at which a zip sent nothing for more than ``silence``.
 

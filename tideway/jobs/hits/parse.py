@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import HOUR, utc_day
+from tideway.functions.clock import utc_day
 from tideway.functions.evaluation import computed_once
 from tideway.functions.iso_time import parse_iso_time
 from tideway.operators.json_payloads import with_json_fields
@@ -11,9 +11,6 @@ from tideway.operators.json_payloads import with_json_fields
 # What names a message: rows that agree in these columns are copies.
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
 
-# Senders that were offline deliver hours late, so by default the hit jobs keep state this long.
-LATENESS = 6 * HOUR
-
 
 def with_fields(messages: DataFrame, *names: str) -> DataFrame:
     """Add top-level fields of the payload as text, and ``is_object``."""

@@ -1,4 +1,8 @@
-"""The outputs of the topic, chosen by name or run side by side."""
+"""The outputs of the topic, chosen by name or run side by side.
+
+No output has a watermark unless it is given one. Senders set ``msg_time``, so with a watermark a
+single clock that runs ahead would make all later messages count as late.
+"""
 
 from datetime import timedelta
 
@@ -8,7 +12,6 @@ from tideway.jobs.hits import alerts, intake, zip_counts
 from tideway.jobs.hits.archive import start_archive
 from tideway.jobs.hits.archive_reports import reconcile
 from tideway.jobs.hits.daily_totals import start_daily_totals
-from tideway.jobs.hits.parse import LATENESS
 from tideway.jobs.hits.visitors import start_visitor_sessions
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 
@@ -39,7 +42,7 @@ def start_counts_and_archive(
     messages: DataFrame,
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
-    watermark: timedelta | None = LATENESS,
+    watermark: timedelta | None = None,
 ) -> Job:
     """Run both outputs as one job, which reads as the reconciliation of what they have stored."""
     counts = start_topic_job(messages, folder, "counts", trigger, watermark=watermark, print_rows=0)

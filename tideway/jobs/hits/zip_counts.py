@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND, slot_start
-from tideway.jobs.hits.parse import LATENESS, parse_hits, with_fields
+from tideway.jobs.hits.parse import parse_hits, with_fields
 from tideway.operators.windows import Windows, aggregate_windows, count_in_windows
 from tideway.streaming.counts import start_window_counts
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
@@ -86,7 +86,7 @@ def start_top_zips(
     folder: str,
     trigger: Trigger = EVERY_25_SECONDS,
     places: int = 3,
-    watermark: timedelta | None = LATENESS,
+    watermark: timedelta | None = None,
 ) -> Job:
     """Keep the busiest zips of each window, with their ``share`` of its messages that have one."""
     # Every message also counts under a null zip, which thus leads each window with its total.

@@ -79,7 +79,7 @@ def start_pair_counts(
     trigger: Trigger = BACK_TO_BACK,
     window: timedelta = 10 * MINUTE,
     min_count: int = 2,
-    watermark: timedelta | None = WATERMARK,
+    watermark: timedelta | None = None,
 ) -> Job:
     """Count the two-word phrases that occur at least ``min_count`` times in a window."""
     pair = ["first_word", "second_word"]
@@ -93,7 +93,7 @@ def start_top_words(
     folder: str,
     trigger: Trigger = BACK_TO_BACK,
     places: int = 25,
-    watermark: timedelta | None = WATERMARK,
+    watermark: timedelta | None = None,
 ) -> Job:
     """Keep the most frequent words of every minute."""
     words = explode_words(lines)
@@ -104,15 +104,11 @@ def start_top_words(
 
 
 def start_trending_words(
-    lines: DataFrame,
-    folder: str,
-    trigger: Trigger = BACK_TO_BACK,
-    rule: SurgeRule = TREND,
-    watermark: timedelta | None = WATERMARK,
+    lines: DataFrame, folder: str, trigger: Trigger = BACK_TO_BACK, rule: SurgeRule = TREND
 ) -> Job:
     """Keep the words whose count jumps from one window to the next."""
     # A line without words stays, with a null word: it may be the one that begins the stream.
     word = F.explode_outer(text.words(F.col("line_text")))
     words = lines.select("line_time", word.alias("word"))
-    trends = start_surge_alerts(words, "line_time", "word", rule, folder, trigger, watermark)
+    trends = start_surge_alerts(words, "line_time", "word", rule, folder, trigger)
     return trends.shown_as(lambda alerts: alerts.withColumnRenamed("period_start", "window_start"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tideway.functions import text
 from tideway.functions.clock import DAY, HOUR, MINUTE, slot_number, slot_start
 from tideway.functions.sketches import distinct_sketch, frequent_items
-from tideway.jobs.words.parse import WATERMARK, explode_pairs, explode_words
+from tideway.jobs.words.parse import explode_pairs, explode_words
 from tideway.operators.centrality import page_rank
 from tideway.operators.sequences import Sequences
 from tideway.operators.windows import Windows, aggregate_windows
@@ -24,7 +24,7 @@ def start_vocabulary_size(
     folder: str,
     trigger: Trigger = BACK_TO_BACK,
     windows: Windows = SIZE_WINDOWS,
-    watermark: timedelta | None = WATERMARK,
+    watermark: timedelta | None = None,
 ) -> Job:
     """Per window, the number of ``words`` and an estimate of the ``distinct_words``.
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideway.functions.clock import HOUR
 from tideway.jobs.ads import attribution, click_model, delays, live_rates
-from tideway.plans.inputs import ad_salts, ad_streams, ad_tables
+from tideway.plans.inputs import ad_streams, ad_tables
 from tideway.plans.sql_parts import AD_FEEDS, CLICK_MATCHES, slot, windowed
 from tideway.session import new_run_folder
 from tideway.sources.recorded import read_table
@@ -11,11 +12,9 @@ from tideway.streaming.job import UNTIL_CAUGHT_UP
 
 
 def click_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click-through rate of each minute, kept up by a streaming join."""
+    """The click-through rate of each minute, kept up as the streams advance."""
     streams, folder = ad_streams(spark, data_dir), new_run_folder(spark, "click-rate")
-    return live_rates.start_click_rate_by_minute(
-        *streams, folder, UNTIL_CAUGHT_UP, salts=ad_salts(spark, data_dir)
-    ).wait()
+    return live_rates.start_click_rate_by_minute(*streams, folder, UNTIL_CAUGHT_UP, HOUR).wait()
 
 
 CLICK_RATE_BY_MINUTE_SQL = f"""

@@ -60,5 +60,5 @@ def upserted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding counts, upserted into a table by three runs that share a checkpoint."""
     lines, folder = read_table(spark, data_dir, "text_lines"), new_run_folder(spark, "words")
     with Replay([lines], in_instalments(lines, "line_time", 3)) as replay:
-        start = partial(start_word_counts, mode="upsert", watermark=WATERMARK, section=HOUR)
+        start = partial(start_word_counts, mode="upsert", section=HOUR)
         return restart_for_each(replay, partial(start, *replay.streams, folder, 10, 5))

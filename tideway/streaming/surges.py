@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import HOUR, micros, slot_number, slot_time
-from tideway.operators.windows import Windows, with_watermark
+from tideway.functions.clock import HOUR, slot_number, slot_start
 from tideway.streaming.job import Job, Trigger
 from tideway.streaming.sinks import for_each_batch
-from tideway.streaming.tables import SectionedTable, cached, upsert
+from tideway.streaming.tables import SectionedTable, add_up, cached
 
 
 @dataclass(frozen=True)
@@ -28,64 +27,44 @@ class SurgeRule:
 
 
 def start_surge_alerts(
-    rows: DataFrame,
-    time: str,
-    key: str,
-    rule: SurgeRule,
-    folder: str,
-    trigger: Trigger,
-    watermark: timedelta | None,
+    rows: DataFrame, time: str, key: str, rule: SurgeRule, folder: str, trigger: Trigger
 ) -> Job:
     """Keep one row per surge: ``period_start``, key, ``count`` and ``previous_count``.
 
-    An alert is stored as soon as the counts show it, and is corrected or withdrawn if later rows
-    change them. The stream's first ``lookback`` periods have no full past and show no alerts. Rows
-    with a null key raise none either, but they do tell when the stream began.
+    Each batch adds its counts per period to a table, so the stream holds no state and no row is
+    ever late. An alert is stored as soon as the counts show it, and is corrected or withdrawn if
+    later rows change them. The stream's first ``lookback`` periods have no full past and show no
+    alerts. Rows with a null key raise none either, but they do tell when the stream began.
     """
-    spark = rows.sparkSession
-    levels = _levels(rows, time, key, rule, watermark)
-    section = slot_number("period_start", HOUR)
-    alerts = SectionedTable(spark, f"{folder}/data", levels.schema, section)
-    beginning = SectionedTable(spark, f"{folder}/beginning", "period_start timestamp")
-    replace_changed = upsert(["period_start", key])
-
-    def earliest(stored: DataFrame, periods: DataFrame) -> DataFrame:
-        return stored.union(periods).agg(F.min("period_start").alias("period_start"))
-
-    def surging(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-        current = replace_changed(stored, candidates)
-        return current.where(F.col("count") > rule.factor * F.col("previous_count"))
-
-    def store(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            beginning.merge(changes.select("period_start"), batch_id, earliest)
-            candidates = changes.where(F.col(key).isNotNull() & (F.col("count") >= rule.min_count))
-            alerts.merge(candidates, batch_id, surging)
+    spark, keys = rows.sparkSession, ["period_start", key]
+    periods = rows.dropna(subset=time).select(slot_start(time, rule.period).alias(keys[0]), key)
+    section = slot_number("period_start", max(HOUR, rule.lookback * rule.period))
+    layout = f"{periods.schema.toDDL()}, count bigint"
+    counts = SectionedTable(spark, f"{folder}/counts", layout, section)
+    alerts = SectionedTable(spark, f"{folder}/data", f"{layout}, previous_count bigint", section)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.groupBy(*keys).count()) as added:
+            touched = counts.sections_of(added)
+            counts.merge(added, batch_id, add_up(keys))
+        affected = touched | {number + 1 for number in touched}
+        with_past = counts.read(affected | {number - 1 for number in touched})
+        alerts.replace(_surges(with_past, key, rule).where(section.isin(affected)), batch_id, affected)
 
     def read() -> DataFrame:
         period = slot_number("period_start", rule.period)
-        first_period = beginning.read().agg(F.min(period)).scalar()
+        first_period = counts.read(counts.sections[:1]).agg(F.min(period)).scalar()
         return alerts.read().where(period >= first_period + rule.lookback)
 
-    return Job([for_each_batch(levels, store, folder, trigger, "update")], read)
+    return Job([for_each_batch(periods, store, folder, trigger)], read)
 
 
-def _levels(
-    rows: DataFrame, time: str, key: str, rule: SurgeRule, watermark: timedelta | None
-) -> DataFrame:
-    """Both counts of each period from one aggregate: a sliding window that ends with the period."""
-    windows = Windows(rule.period * (rule.lookback + 1), rule.period)
-    last_period = slot_number("window.end", rule.period) - 1
-    is_current = F.unix_micros("window.end") - F.unix_micros(time) <= micros(rule.period)
+def _surges(counts: DataFrame, key: str, rule: SurgeRule) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy(slot_number("period_start", rule.period))
+    before = F.sum("count").over(in_order.rangeBetween(-rule.lookback, -1))
+    count = F.col("count")
     return (
-        with_watermark(rows, time, watermark)
-        .withColumn("window", windows.of(time))
-        .groupBy("window", key)
-        .agg(F.sum(is_current.cast("int")).alias("count"), F.count("*").alias("in_window"))
-        .select(
-            slot_time(last_period, rule.period).alias("period_start"),
-            key,
-            "count",
-            (F.col("in_window") - F.col("count")).alias("previous_count"),
-        )
+        counts.where(F.col(key).isNotNull())
+        .withColumn("previous_count", F.coalesce(before, F.lit(0)))
+        .where((count >= rule.min_count) & (count > rule.factor * F.col("previous_count")))
     )

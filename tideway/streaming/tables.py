@@ -54,6 +54,16 @@ def upsert(keys: Sequence[str]) -> Combine:
     return combine
 
 
+def add_up(keys: Sequence[str]) -> Combine:
+    """Combine stored and new rows so that all columns but the keys are summed."""
+
+    def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
+        return stored.unionByName(added).groupBy(*keys).agg(*sums)
+
+    return combine
+
+
 class BatchLog:
     """An append-only table of batches, at a cost per batch that doesn't grow with the table."""
 
@@ -123,6 +133,14 @@ class SectionedTable:
         self._last_batch = self._last_inherited_batch = max(batch_ids, default=-1)
         self._replaced: deque[tuple[float, int, int]] = deque()
 
+    @property
+    def sections(self) -> list[int]:
+        return sorted(self._batch_of)
+
+    def sections_of(self, rows: DataFrame) -> set[int]:
+        section = F.lit(0) if self._section is None else self._section
+        return {row[0] for row in rows.groupBy(section.alias("_")).count().collect()}
+
     def holds(self, batch_id: int) -> bool:
         return batch_id <= self._last_batch
 
@@ -158,9 +176,7 @@ class SectionedTable:
             self.replace(combine(self.read(), changes), batch_id)
         else:
             with cached(changes):
-                section = F.lit(0) if self._section is None else self._section
-                touched = [row[0] for row in changes.groupBy(section.alias("_")).count().collect()]
-                if touched:
+                if touched := self.sections_of(changes):
                     self.replace(combine(self.read(touched), changes), batch_id, touched)
 
     def _switch_to(self, batch_id: int) -> None:
