@@ -13,6 +13,9 @@ from tideway.operators.interval_join import (
     salts_for_live_traffic,
     salts_for_recording,
 )
+from tideway.session import temporary_settings
+from tideway.streaming.job import UNTIL_CAUGHT_UP
+from tideway.streaming.sinks import MANY_WRITERS, to_parquet
 
 LIMIT = 10 * SECOND
 
@@ -48,8 +51,14 @@ def brute_force(left, right, within, how):
 @pytest.mark.parametrize("how", ["inner", "outer", "semi"])
 @pytest.mark.parametrize(
     ("within", "salts"),
-    [(LIMIT, Salts()), (timedelta(0), Salts(1)), (2.5 * SECOND, Salts(1, {1: 7}))],
-    ids=["default", "instant", "hot key"],
+    [
+        (LIMIT, Salts()),
+        (timedelta(0), Salts(1)),
+        (2.5 * SECOND, Salts(1, {1: 7})),
+        (2.5 * SECOND, Salts(1, lanes={1: 9})),
+        (0.5 * SECOND, Salts(2, {1: 3}, {1: 5, 2: 2})),
+    ],
+    ids=["default", "instant", "hot key", "flood", "both"],
 )
 def test_the_join_equals_comparing_all_rows(spark, how, within, salts):
     left, right = random_rows(1, 150), random_rows(2, 80)
@@ -81,6 +90,26 @@ def test_a_hot_group_is_shared_by_many_tasks(spark, second):
     assert largest_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("streaming", [False, True], ids=["tables", "streams"])
+@pytest.mark.parametrize(("how", "rows"), [("inner", 100_000), ("outer", 100_001), ("semi", 1)])
+def test_a_flood_of_right_rows_is_shared_by_many_tasks(spark, new_feed, folder, how, rows, streaming):
+    few, flood = new_feed("k bigint, t timestamp"), new_feed("rk bigint, rt timestamp")
+    few.add([(1, at(0)), (1, at(6)), (2, at(900))])
+    flood.add([(1, at(number % 5000 / 1000)) for number in range(100_000)] + [(2, at(900))])
+    left, right = Side(few.table, "k", "t"), Side(flood.table, "rk", "rt")
+    salts = salts_for_recording(left, LIMIT, right)
+    if streaming:
+        left, right = Side(few.stream, "k", "t"), Side(flood.stream, "rk", "rt")
+    joined = interval_join(left, right, LIMIT, how, LIMIT, Salts(1, lanes=salts.lanes))
+    joined = joined.withColumn("task", F.spark_partition_id())
+    if streaming:
+        joined = to_parquet(joined, folder, UNTIL_CAUGHT_UP).wait()
+    with temporary_settings(spark, MANY_WRITERS):
+        per_task = [count for _, count in rows_of(joined.where("k = 1").groupBy("task").count())]
+    assert sum(per_task) == rows
+    assert max(per_task) < 60_000
+
+
 @pytest.mark.parametrize(("key", "named"), [("k", int), ("concat('ad ', k)", "ad {}".format)])
 def test_only_keys_that_would_crowd_a_task_get_more_salts(spark, key, named):
     session = session_with(spark, {"spark.sql.shuffle.partitions": 100})

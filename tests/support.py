@@ -105,6 +105,11 @@ class Feed:
         self._folder.mkdir()
         self.stream = spark.readStream.schema(schema).parquet(str(self._folder))
 
+    @property
+    def table(self) -> DataFrame:
+        """What has been added so far."""
+        return self.stream.sparkSession.read.schema(self._schema).parquet(str(self._folder))
+
     def deliver(self, *deliveries: Iterable[Sequence]) -> Iterator[None]:
         """Add one of the deliveries per step of iteration."""
         return map(self.add, deliveries)

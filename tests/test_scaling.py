@@ -46,6 +46,13 @@ def test_invalid_ads_are_filtered_in_the_scan(spark):
     assert "GreaterThan(impression_ad_id,0)" in plan and "GreaterThan(click_ad_id,0)" in plan
 
 
+def test_a_time_filter_on_the_backfill_reaches_every_scan_of_impressions(spark):
+    backfill = ad_join.outer_join_backfill(spark, data_folder("sf0.001"))
+    plan = plan_of(backfill.where("impression_time > TIMESTAMP '2025-04-01'"))
+    scans = re.findall(r"ad_impressions.parquet.*\n(.*)", plan)
+    assert scans and all("GreaterThan(impression_time" in filters for filters in scans)
+
+
 def test_dominant_words_shuffle_sketches_and_no_words(spark):
     plan = plan_of(word_reports.dominant_words(spark, data_folder("sf0.001")))
     (shuffle_keys,) = re.findall(r"hashpartitioning\(.*", plan)

@@ -135,9 +135,9 @@ def start_deduplicated_join(
 
 def _first_salts(spark: SparkSession, folder: str, salts: Salts) -> Salts:
     """The salts with which the job in ``folder`` was first started."""
-    given = [salts.default, sorted(salts.by_key.items())]
-    default, by_key = as_first_started(spark, folder, "salts", given)
-    return Salts(default, dict(by_key))
+    given = [salts.default, sorted(salts.by_key.items()), sorted(salts.lanes.items())]
+    default, *by_key = as_first_started(spark, folder, "salts", given)
+    return Salts(default, *map(dict, by_key))
 
 
 def _check_choice(kind: str, choice: str, known: tuple[str, ...]) -> None:

@@ -1,14 +1,16 @@
 """Joining rows with those of the same key that follow within a time limit."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import SECOND, interval, slot_number
+from tideway.functions.clock import MICROSECOND, interval, slot_number
 from tideway.functions.sketches import frequent_items
 from tideway.operators.windows import with_watermark
 from tideway.session import shuffle_partitions
@@ -16,6 +18,9 @@ from tideway.session import shuffle_partitions
 _SPARK_JOIN_TYPES = {"inner": "inner", "outer": "left_outer", "semi": "left_semi"}
 # Hashing sends some groups to the same task, so a group must be a fraction of a task's share.
 _GROUPS_PER_TASK = 3
+# A lane costs a copy of all the key's left rows, which fewer right rows than this aren't worth.
+_MIN_LANE_ROWS = 1000
+_PLACE = ("slice", "salt", "lane")
 
 
 @dataclass(frozen=True)
@@ -26,48 +31,54 @@ class Side:
     key: str
     time: str
 
+    @property
+    def can_match(self) -> Column:
+        return F.col(self.key).isNotNull() & F.col(self.time).isNotNull()
+
 
 @dataclass(frozen=True)
 class Salts:
     """Into how many groups the join splits the rows that one key has in one slice of time.
 
-    Every salt costs a copy of the key's right rows. The default hedges against unknown hot keys;
-    where they are known, naming them in ``by_key`` lets all other keys do with one salt.
+    Salts divide the left rows, and each costs a copy of the key's right rows. The default hedges
+    against unknown hot keys; where they are known, naming them in ``by_key`` lets all other keys do
+    with one salt. ``lanes`` do the reverse, for keys whose right rows come in floods.
     """
 
     default: int = 4
     by_key: Mapping[int | str, int] = field(default_factory=dict)
+    lanes: Mapping[int | str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if min([self.default, *self.by_key.values()]) < 1:
-            raise ValueError("every key needs at least one salt")
+        if min([self.default, *self.by_key.values(), *self.lanes.values()]) < 1:
+            raise ValueError("every key needs at least one salt and one lane")
 
     def of(self, key: str) -> Column:
-        default = F.lit(self.default).cast("bigint")
-        if not self.by_key:
-            return default
-        by_key = F.create_map(*(F.lit(item) for entry in self.by_key.items() for item in entry))
-        # A map is searched entry by entry, whereas the test for membership uses a hash set.
-        return F.when(F.col(key).isin(list(self.by_key)), by_key[F.col(key)]).otherwise(default)
+        return _look_up(self.by_key, key, self.default)
+
+    def lanes_of(self, key: str) -> Column:
+        return _look_up(self.lanes, key, 1)
 
 
 SALTS = Salts()
 
 
-def salts_for_live_traffic(history: Side) -> Salts:
-    """Salts for a stream whose left rows are spread over the keys as those of ``history`` are.
+def salts_for_live_traffic(left: Side, right: Side | None = None) -> Salts:
+    """Salts for streams whose rows are spread over the keys as these stored ones are.
 
     A short batch spans only a few slices of time, so a key needs salts in step with its traffic.
     """
-    return _measure_salts(history, F.lit(0))
+    lanes = _measure(right, F.lit(0), _MIN_LANE_ROWS) if right else {}
+    return Salts(1, _measure(left, F.lit(0)), lanes)
 
 
-def salts_for_recording(left: Side, within: timedelta) -> Salts:
+def salts_for_recording(left: Side, within: timedelta, right: Side | None = None) -> Salts:
     """Salts for joining stored rows in one batch or a few.
 
     The slices of time then spread a hot key, unless its rows crowd into one of them.
     """
-    return _measure_salts(left, _time_slice(left.time, within))
+    lanes = _measure(right, _time_slice(right.time, within), _MIN_LANE_ROWS) if right else {}
+    return Salts(1, _measure(left, _time_slice(left.time, within)), lanes)
 
 
 def interval_join(
@@ -86,43 +97,41 @@ def interval_join(
     delay, after which their rows leave the state and unmatched left rows are emitted.
 
     A join on the key alone would send a hot key to one task and compare all of its rows with one
-    another. So the join key also holds a slice of time and a salt. A left row has one place; a
-    right row goes to every place where it may find a partner, which makes two copies per salt. The
-    smaller input therefore belongs on the right. A stream must keep its ``within`` and ``salts``
-    for as long as it keeps its checkpoint.
+    another. So the join key also holds a slice of time, a salt and a lane. A left row draws a salt
+    and goes to every lane. A right row draws a lane and goes to every salt, in both slices where
+    it may find a partner, so the smaller input belongs on the right. A stream must keep its
+    ``within`` and ``salts`` for as long as it keeps its checkpoint.
     """
     if how not in _SPARK_JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; choose from {sorted(_SPARK_JOIN_TYPES)}")
     if within < timedelta(0):
         raise ValueError("the time limit can't be negative")
 
-    left_time, right_time = F.col(left.time), F.col(right.time)
-    # The input split is part of the salt so that even exact copies of a row are spread out. A
-    # retried task reads the same split and so draws the same salts.
-    draw = F.hash(left_time).cast("bigint") + F.spark_partition_id()
-    can_match = F.col(left.key).isNotNull() & left_time.isNotNull()
-    salt = F.when(can_match, F.pmod(draw, salts.of(left.key))).otherwise(draw)
-    placed_left = with_watermark(left.rows, left.time, watermark).withColumns(
-        {"_left_slice": _time_slice(left.time, within), "_left_salt": salt}
-    )
-    right_slice = _time_slice(right.time, within)
-    placed_right = (
-        with_watermark(right.rows, right.time, watermark)
-        .withColumn("_right_slice", F.explode(F.array(right_slice - 1, right_slice)))
-        .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), salts.of(right.key) - 1)))
-    )
-    if not (left.rows.isStreaming or right.rows.isStreaming):
+    is_stream = left.rows.isStreaming or right.rows.isStreaming
+    # Drawing a salt keeps filters from reaching the scan, so tables do without one if they can.
+    salted = is_stream or salts.default > 1 or bool(salts.by_key)
+    placed_left = _place_left(left, within, salts, salted)
+    placed_right = _place_right(right, within, salts, salted, how)
+    if not is_stream:
         # Spark's estimate of the size leaves out the copies, so it mustn't choose to broadcast.
         placed_right = placed_right.hint("merge")
-    matches = (
-        (F.col(left.key) == F.col(right.key))
-        & (F.col("_left_slice") == F.col("_right_slice"))
-        & (F.col("_left_salt") == F.col("_right_salt"))
-        & (right_time >= left_time)
-        & (right_time <= left_time + interval(within))
+
+    parts = [part for part in _PLACE if f"_left_{part}" in placed_left.columns]
+    matches = [
+        F.col(left.key) == F.col(right.key),
+        *(F.col(f"_left_{part}") == F.col(f"_right_{part}") for part in parts),
+        F.col(right.time) >= F.col(left.time),
+        F.col(right.time) <= F.col(left.time) + interval(within),
+    ]
+    joined = with_watermark(placed_left, left.time, watermark).join(
+        with_watermark(placed_right, right.time, watermark), matches, _SPARK_JOIN_TYPES[how]
     )
-    joined = placed_left.join(placed_right, matches, _SPARK_JOIN_TYPES[how])
-    return joined.drop("_left_slice", "_left_salt", "_right_slice", "_right_salt")
+    if salts.lanes and how != "inner":
+        is_pair = F.col(right.time).isNotNull() if how == "outer" else F.lit(False)
+        joined = joined.where(is_pair | (F.col("_left_lane") == 0))
+    if how == "outer" and not salted:
+        joined = joined.unionByName(left.rows.where(~left.can_match), allowMissingColumns=True)
+    return _without_place(joined)
 
 
 def waiting_left_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -132,17 +141,80 @@ def waiting_left_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     reader = spark.read.format("statestore").option("storeName", "left-keyWithIndexToValue")
     held = reader.load(checkpoint).select("value.*")
-    return held.where(~F.col("matched")).drop("matched", "_left_slice", "_left_salt")
+    if "_left_lane" in held.columns:
+        held = held.where(F.col("_left_lane") == 0)
+    return _without_place(held.where(~F.col("matched")).drop("matched"))
+
+
+def _place_left(left: Side, within: timedelta, salts: Salts, salted: bool) -> DataFrame:
+    rows = left.rows.withColumn("_left_slice", _time_slice(left.time, within))
+    if salted:
+        # The input split is part of the salt so that even exact copies of a row are spread out. A
+        # retried task reads the same split and so draws the same salts.
+        draw = F.hash(left.time).cast("bigint") + F.spark_partition_id()
+        salt = F.when(left.can_match, F.pmod(draw, salts.of(left.key))).otherwise(draw)
+        rows = rows.withColumn("_left_salt", salt)
+    else:
+        rows = rows.where(left.can_match)
+    return rows.withColumn("_left_lane", _each(salts.lanes_of(left.key))) if salts.lanes else rows
+
+
+def _place_right(right: Side, within: timedelta, salts: Salts, salted: bool, how: str) -> DataFrame:
+    rows = right.rows.withColumn("_right_slice", _time_slice(right.time, within))
+    if salts.lanes:
+        rows = rows.withColumn("_right_lane", F.floor(F.rand(0) * salts.lanes_of(right.key)))
+        if how != "inner":
+            rows = _with_ends_in_first_lane(rows, right.key, right.time)
+    own_slice = F.col("_right_slice")
+    rows = rows.withColumn("_right_slice", F.explode(F.array(own_slice - 1, own_slice)))
+    return rows.withColumn("_right_salt", _each(salts.of(right.key))) if salted else rows
+
+
+def _with_ends_in_first_lane(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Move the first and last row of each key and slice to lane 0, in every chunk of input.
+
+    A left row's interval covers the end of one slice and the start of the next. If it holds any
+    right row it thus holds one of these, and lane 0 alone tells whether the left row is matched.
+    """
+
+    def move(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            chunk = chunk.sort_by(time)
+            numbered = pa.table(chunk).append_column("_row", pa.array(np.arange(len(chunk))))
+            groups = numbered.group_by([key, "_right_slice"], use_threads=False)
+            ends = groups.aggregate([("_row", "min"), ("_row", "max")])
+            lanes = chunk["_right_lane"].to_numpy().copy()
+            lanes[ends["_row_min"].to_numpy()] = lanes[ends["_row_max"].to_numpy()] = 0
+            yield chunk.drop_columns("_right_lane").append_column("_right_lane", pa.array(lanes))
+
+    return rows.mapInArrow(move, rows.schema.toNullable())
+
+
+def _without_place(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(f"_{side}_{part}" for side in ("left", "right") for part in _PLACE))
+
+
+def _each(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _look_up(counts: Mapping[int | str, int], key: str, default: int) -> Column:
+    otherwise = F.lit(default).cast("bigint")
+    if not counts:
+        return otherwise
+    by_key = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))
+    # A map is searched entry by entry, whereas the test for membership uses a hash set.
+    return F.when(F.col(key).isin(list(counts)), by_key[F.col(key)]).otherwise(otherwise)
 
 
 def _time_slice(time: str, within: timedelta) -> Column:
-    return slot_number(time, max(within, SECOND))
+    return slot_number(time, max(within, MICROSECOND))
 
 
-def _measure_salts(side: Side, period: Column) -> Salts:
-    """Salts that cut the rows of any one key and ``period`` to a fraction of a task's share.
+def _measure(side: Side, period: Column, min_rows: int = 1) -> dict[int | str, int]:
+    """Into how many groups to cut keys, so that in any ``period`` none nears a task's share.
 
-    This takes one scan into a sketch. Only a few keys per task can need a second salt, so the
+    This takes one scan into a sketch. Only a few keys per task can need a second group, so the
     result is small whatever the size of the input.
     """
     groups = _GROUPS_PER_TASK * shuffle_partitions(side.rows.sparkSession)
@@ -152,7 +224,8 @@ def _measure_salts(side: Side, period: Column) -> Salts:
         frequent_items(F.concat_ws(" ", period, side.key), groups, error=0.5 / groups),
         lambda group: F.struct(F.split(group["item"], " ", 2)[1].cast(key_type), group["count"]),
     )
-    placed = side.rows.dropna(subset=[side.key, side.time])
-    total, counts = placed.agg(F.count("*"), crowded).first()
-    needed = sorted((math.ceil(count * groups / total), key) for key, count in counts)
-    return Salts(1, {key: salts for salts, key in needed if salts > 1})
+    total, counts = side.rows.where(side.can_match).agg(F.count("*"), crowded).first()
+    needed = sorted(
+        (min(math.ceil(count * groups / total), count // min_rows), key) for key, count in counts
+    )
+    return {key: parts for parts, key in needed if parts > 1}

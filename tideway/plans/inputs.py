@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideway.jobs.ads.feeds import CLICK_LIMIT, IMPRESSION_COLUMNS
+from tideway.jobs.ads.feeds import CLICK_COLUMNS, CLICK_LIMIT, IMPRESSION_COLUMNS, valid_clicks
 from tideway.operators.interval_join import Salts, Side, salts_for_recording
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import Replay, by_arrival
@@ -20,9 +20,11 @@ def ad_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def ad_salts(spark: SparkSession, data_dir: str) -> Salts:
-    """Salts for the join that suit the hot ads of the recording."""
-    impressions = Side(read_table(spark, data_dir, "ad_impressions"), *IMPRESSION_COLUMNS)
-    return salts_for_recording(impressions, CLICK_LIMIT)
+    """Salts for the join that suit the hot ads and the floods of clicks in the recording."""
+    impressions, clicks = ad_tables(spark, data_dir)
+    return salts_for_recording(
+        Side(impressions, *IMPRESSION_COLUMNS), CLICK_LIMIT, Side(valid_clicks(clicks), *CLICK_COLUMNS)
+    )
 
 
 def replay_by_arrival(spark: SparkSession, data_dir: str, *tables: str) -> Replay:
