@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import forget_last_commit, frame, message, query, rows_of
@@ -34,7 +35,7 @@ def totals(spark, folder):
 
 def test_folders_go_by_zip_then_day_and_come_back_as_text(append, totals, folder):
     append(hits(MONDAY) + hits("never", zip_code=""))
-    assert Path(folder, "data", "zip=02139", f"day={MONDAY}").is_dir()
+    assert Path(folder, "data", "batch_id=0", "zip=02139", f"day={MONDAY}").is_dir()
     assert totals() == [(None, None, 1), ("02139", MONDAY, 1)]
 
 
@@ -52,17 +53,44 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, topic, folder):
         topic.add(hits(*times) + hits(MONDAY, zip_code="10001"))
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
         start_archive(topic.stream, folder, UNTIL_CAUGHT_UP).wait()
-    assert len(list(Path(folder).glob("data/zip=02139/*/*.parquet"))) > 1
+    assert len(list(Path(folder).glob("data/*/zip=02139/*/*.parquet"))) > 1
 
 
 def test_a_report_on_one_day_opens_no_file_of_another(spark, append, folder):
     append(hits(MONDAY, TUESDAY))
-    (other_day,) = Path(folder).glob(f"data/*/day={TUESDAY}/*.parquet")
+    (other_day,) = Path(folder).glob(f"data/*/*/day={TUESDAY}/*.parquet")
     # The damage is made up for the test: opening this file would now fail.
     other_day.write_bytes(b"broken")
     assert rows_of(hourly_hits(read_archive(spark, folder), MONDAY).select("hits")) == [(1,)]
 
 
+def test_every_zip_has_its_own_folder_and_reading_it_opens_no_other(spark, append, folder):
+    zips = ["A_1", "A~5F1", "a b", "a+b", "../é", "__HIVE_DEFAULT_PARTITION__", "9" * 400, "9" * 401]
+    append([hit for zip_code in zips for hit in hits(MONDAY, zip_code=zip_code)])
+    files = list(Path(folder).glob("data/*/zip=*/*/*.parquet"))
+    assert len({file.parent for file in files}) == len(zips)
+    for file in files:
+        if pq.ParquetFile(file).read()["zip_text"][0].as_py() not in zips[::2]:
+            # The damage is made up for the test: opening this file would now fail.
+            file.write_bytes(b"broken")
+    chosen = read_archive(spark, folder, zips=zips[::2]).select("zip")
+    assert rows_of(chosen) == [(zip_code,) for zip_code in sorted(zips[::2])]
+
+
+def test_compaction_leaves_compact_folders_and_readers_list_no_replaced_file(spark, append, folder):
+    def listed(days=None):
+        files = read_archive(spark, folder, days=days).inputFiles()
+        return sorted(file.split(f"{folder}/")[1].rpartition("/day")[0] for file in files)
+
+    append(hits(MONDAY) + hits(MONDAY, zip_code="10001"), hits(MONDAY), hits(TUESDAY))
+    compact(spark, folder, [MONDAY])
+    monday = ["data/batch_id=0/zip=10001", "rewrites/version=1/data/zip=02139"]
+    assert listed([MONDAY]) == monday
+    for _ in range(2):
+        compact(spark, folder)
+        assert listed() == sorted([*monday, "data/batch_id=2/zip=02139"])
+
+
 @pytest.mark.parametrize("zip_code", ["02139", " N/A+"])
 def test_the_stream_goes_on_between_compactions(spark, append, totals, folder, zip_code):
     append(hits(MONDAY, None, zip_code=zip_code), hits(MONDAY, zip_code=zip_code))

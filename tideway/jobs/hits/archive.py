@@ -1,46 +1,56 @@
 """The archive of hits: Parquet folders by zip, then day.
 
-A stream appends to ``data``. Spark's file sink keeps a log of those files, so they can't be changed
-behind its back. Maintenance therefore writes whole days anew, to ``rewrites/version=<n>``, along
-with the names of the appended files that they replace. A rewrite becomes visible by one rename,
-nothing is deleted, and the stream can run all the while.
+A stream appends each batch as ``data/batch_id=<n>``. Upkeep writes folders anew below
+``rewrites/version=<n>``, and notes the days that it covers and the last batch that it saw. For
+those days, readers take the rewrite and only the later batches. Batches and rewrites become
+visible by one rename, nothing is deleted, and the stream can run all the while.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideway.jobs.hits.parse import parse_hits
 from tideway.session import temporary_settings
 from tideway.storage import Storage
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
-from tideway.streaming.sinks import MANY_WRITERS, MAX_ROWS_PER_FILE, read_parquet, to_parquet
+from tideway.streaming.sinks import MANY_WRITERS, MAX_ROWS_PER_FILE, for_each_batch
+from tideway.streaming.tables import no_rows
 
 FOLDERS = ("zip", "day")
 
-_STORED = "hittime string, odd_zip string, zip string, day string"
-# Zips that any file system takes as a folder name. The others share one folder.
-_SAFE_ZIP = r"\A[0-9A-Za-z ./+-]{0,64}\z"
-_ODD_ZIP_FOLDER = "_odd_"
+Days = Collection[str | None]
+
+_STORED = "hittime string, zip_text string, zip string, day string"
+_LONGEST_NAME = 128
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def archive_rows(messages: DataFrame) -> DataFrame:
-    """Messages in the form in which they are stored.
+def zip_folder(zip_code: Column) -> Column:
+    """A folder name that any file system takes, and that no other zip has.
 
-    A zip that can't be a folder name, for instance because of its length, is kept in ``odd_zip``.
+    Bytes other than letters, digits, "." and "-" are escaped as in URLs, with "~" for "%". A name
+    that would be too long ends in a digest.
     """
-    is_odd = ~F.col("zip").rlike(_SAFE_ZIP)
+    name = F.url_encode(zip_code)
+    for character, escape in ("%", "~"), ("_", "~5F"), ("*", "~2A"):
+        name = F.replace(name, F.lit(character), F.lit(escape))
+    shortened = F.concat_ws("~~", F.left(name, F.lit(_LONGEST_NAME // 4)), F.sha2(zip_code, 256))
+    return F.when(F.length(name) > _LONGEST_NAME, shortened).otherwise(name)
+
+
+def archive_rows(messages: DataFrame) -> DataFrame:
+    """Messages as they are stored: ``zip`` names the folder, and ``zip_text`` is what was sent."""
+    zip_text = F.nullif("zip", F.lit(""))
     return parse_hits(messages).select(
-        "hittime",
-        F.when(is_odd, F.col("zip")).alias("odd_zip"),
-        F.when(is_odd, _ODD_ZIP_FOLDER).when(F.col("zip") != "", F.col("zip")).alias("zip"),
-        "day",
+        "hittime", zip_text.alias("zip_text"), zip_folder(zip_text).alias("zip"), "day"
     )
 
 
@@ -51,106 +61,145 @@ def by_folder(rows: DataFrame) -> DataFrame:
 
 def start_archive(messages: DataFrame, folder: str, trigger: Trigger = EVERY_25_SECONDS) -> Job:
     """Append every message to the archive in ``folder`` exactly once."""
-    appending = to_parquet(by_folder(archive_rows(messages)), folder, trigger, FOLDERS)
-    return Job(appending.queries, lambda: read_archive(messages.sparkSession, folder))
+    spark = messages.sparkSession
+    storage = Storage(spark, folder)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not storage.exists(_batch_folder(folder, batch_id)):
+            with storage.publishing(_batch_folder(folder, batch_id)) as draft:
+                _write(by_folder(batch), draft, MAX_ROWS_PER_FILE)
 
+    query = for_each_batch(archive_rows(messages), append, folder, trigger)
+    return Job([query], lambda: read_archive(spark, folder))
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_archive(
+    spark: SparkSession, folder: str, zips: Collection[str] | None = None, days: Days | None = None
+) -> DataFrame:
     """The committed hits: ``zip`` (null if empty), ``hittime`` as sent, and ``day``.
 
-    A filter on ``day`` reads only that day's folders.
+    Given ``zips`` or ``days``, or a later filter on ``day``, only their folders are read.
     """
-    stored = ArchiveSnapshot(spark, folder).rows
-    return stored.select(F.coalesce("odd_zip", "zip").alias("zip"), "hittime", "day")
+    stored = ArchiveSnapshot(spark, folder).rows(days)
+    if zips is not None:
+        stored = stored.where(F.col("zip").isin([zip_folder(F.lit(code)) for code in zips]))
+    return stored.select(F.col("zip_text").alias("zip"), "hittime", "day")
 
 
-@dataclass(frozen=True)
-class _Rewrite:
-    version: int
-    replaced_files: frozenset[str]
+class _Rewrite(NamedTuple):
+    """It has all of its ``days`` up to ``last_batch``. If ``whole``, no other day was pending."""
 
+    days: list[str]
+    last_batch: int
+    whole: bool
 
-class ArchiveSnapshot:
-    """The archive as it is now. What the stream appends later is neither seen nor replaced.
 
-    ``rows`` has the stored columns and the path of each row's ``file``.
-    """
+class ArchiveSnapshot:
+    """The archive as it is now. What the stream appends later is neither seen nor replaced."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._data, self._rewrites = spark, f"{folder}/data", f"{folder}/rewrites"
+        self._spark, self._folder = spark, folder
         self._storage = Storage(spark, folder)
-        self._versions = self._storage.numbers(self._rewrites, "version")
-        self._rewrite_of = {
-            day: _Rewrite(version, frozenset(files))
-            for version in self._versions
-            for day, files in self._read_replaced(version).items()
-        }
-        self._appended = read_parquet(spark, folder, _STORED)
-        self.rows = self._current_rows()
-
-    def rewrite(self, rows: DataFrame, days: Collection[str | None]) -> None:
+        versions = self._storage.numbers(f"{folder}/rewrites", "version")
+        self._rewrites = {version: self._read_covers(version) for version in versions}
+        self._last_batch = self._storage.count_numbered(f"{folder}/data", "batch_id") - 1
+
+    def rows(self, days: Days | None = None) -> DataFrame:
+        """The stored columns of some or all days, with each row's ``file`` and ``row`` in it.
+
+        ``source`` is the batch or rewrite that holds the file, as a path within the archive.
+        """
+        wanted = None if days is None else {day or _NULL_FOLDER for day in days}
+        newest = {day: version for version, own in self._rewrites.items() for day in own.days}
+        days_of = defaultdict(list)
+        for day in newest.keys() if wanted is None else newest.keys() & wanted:
+            days_of[newest[day]].append(day)
+
+        floor = max((own.last_batch for own in self._rewrites.values() if own.whole), default=-1)
+        covered = {day: max(floor, self._rewrites[newest[day]].last_batch) for day in newest}
+        all_covered = min((covered.get(day, floor) for day in wanted or ()), default=floor)
+        rows = self._batches_after(all_covered)
+        for version, own_days in days_of.items():
+            is_later = F.col("batch_id") > self._rewrites[version].last_batch
+            rows = rows.where(is_later | ~_is_one_of(own_days))
+        appended = (rows if wanted is None else rows.where(_is_one_of(wanted))).drop("batch_id")
+        rewritten = (self._rewritten(version, own_days) for version, own_days in days_of.items())
+        return reduce(DataFrame.unionByName, rewritten, appended)
+
+    def rewrite(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows`` the content of ``days``."""
-        with self._next_version(days) as draft:
-            _write(rows, draft, MAX_ROWS_PER_FILE)
+        with self._next_version(days, whole=False) as draft:
+            _write(rows, f"{draft}/data", MAX_ROWS_PER_FILE)
 
     @contextmanager
     def rewriting(
-        self, rows: DataFrame, days: Collection[str | None], rows_per_file: int
+        self, rows: DataFrame, days: Days, rows_per_file: int, kept: DataFrame, whole: bool
     ) -> Iterator[DataFrame]:
-        """Like ``rewrite``, but yield the rows as written; readers switch if the block succeeds."""
-        with self._next_version(days) as draft:
-            _write(rows, draft, rows_per_file)
-            yield _with_file(read_parquet(self._spark, draft, _STORED))
+        """Like ``rewrite``, but yield the rows as written; readers switch if the block succeeds.
+
+        ``kept`` lists folders (``source``, ``zip``, ``day``) that stay part of those days where
+        they are. ``whole`` promises that no batch has rows of any other day still to be read.
+        """
+        with self._next_version(days, whole) as draft:
+            _write(rows, f"{draft}/data", rows_per_file)
+            kept.write.parquet(f"{draft}/kept")
+            yield self._scan(f"{draft}/data")
 
     @contextmanager
-    def _next_version(self, days: Collection[str | None]) -> Iterator[str]:
-        replaced: dict[str, list[str]] = {day or _NULL_FOLDER: [] for day in days}
-        for day, name in self._appended_files():
-            if day in replaced:
-                replaced[day].append(name)
-        version = max(self._versions, default=0) + 1
-        with self._storage.publishing(self._version_folder(version)) as draft:
-            self._storage.write_text(f"{draft}/replaced.json", json.dumps(replaced))
+    def _next_version(self, days: Days, whole: bool) -> Iterator[str]:
+        covers = _Rewrite([day or _NULL_FOLDER for day in days], self._last_batch, whole)
+        with self._storage.publishing(self._version(max(self._rewrites, default=0) + 1)) as draft:
+            self._storage.write_text(f"{draft}/covers.json", json.dumps(covers._asdict()))
             yield draft
 
-    def _current_rows(self) -> DataFrame:
-        if not self._rewrite_of:
-            return _with_file(self._appended)
-
-        day_folder = F.coalesce("day", F.lit(_NULL_FOLDER))
-        rows = _with_file(self._appended.where(~day_folder.isin(list(self._rewrite_of))))
-        for version in {rewrite.version for rewrite in self._rewrite_of.values()}:
-            days = [day for day, rewrite in self._rewrite_of.items() if rewrite.version == version]
-            rewritten = read_parquet(self._spark, self._version_folder(version), _STORED)
-            rows = rows.unionByName(_with_file(rewritten.where(day_folder.isin(days))))
-
-        appended_since = [
-            f"{self._data}/{name}"
-            for day, name in self._appended_files()
-            if day in self._rewrite_of and name not in self._rewrite_of[day].replaced_files
-        ]
-        if appended_since:
-            reader = self._spark.read.schema(_STORED).option("basePath", self._data)
-            rows = rows.unionByName(_with_file(reader.parquet(*appended_since)))
+    def _batches_after(self, batch_id: int) -> DataFrame:
+        later = range(batch_id + 1, self._last_batch + 1)
+        folders = None if later and batch_id < 0 else [f"batch_id={number}" for number in later]
+        rows = self._scan(f"{self._folder}/data", folders, f"{_STORED}, batch_id bigint")
+        return rows.where(F.col("batch_id") <= self._last_batch)
+
+    def _rewritten(self, version: int, days: list[str]) -> DataFrame:
+        """A rewrite's own rows of some days, and those of the folders that it left in place."""
+        rows = self._scan(f"{self._version(version)}/data").where(_is_one_of(days))
+        if not self._storage.exists(kept := f"{self._version(version)}/kept"):
+            return rows
+        names = (F.coalesce(name, F.lit(_NULL_FOLDER)) for name in FOLDERS)
+        path = F.split(F.format_string("%s/zip=%s/day=%s", "source", *names), "(?<=data)/", 2)
+        places = self._spark.read.schema("source string, zip string, day string").parquet(kept)
+        by_base = places.where(_is_one_of(days)).groupBy(path[0]).agg(F.collect_list(path[1]))
+        for base, folders in by_base.collect():
+            rows = rows.unionByName(self._scan(f"{self._folder}/{base}", folders))
         return rows
 
-    def _appended_files(self) -> list[tuple[str, str]]:
-        """The day folder of each committed file, and its path within ``data``."""
-        paths = (unquote(uri).split("/")[-3:] for uri in self._appended.inputFiles())
-        return [(path[1].removeprefix("day="), "/".join(path)) for path in paths]
+    def _scan(
+        self, base: str, folders: list[str] | None = None, schema: str = _STORED
+    ) -> DataFrame:
+        if folders == []:
+            return no_rows(self._spark, f"{schema}, file string, row bigint, source string")
+        paths = [base] if folders is None else [f"{base}/{folder}" for folder in folders]
+        file = F.col("_metadata.file_path")
+        source = F.regexp_extract(file, r".*/(data/batch_id=\d+|rewrites/version=\d+/data)/", 1)
+        scan = self._spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        origin = file.alias("file"), F.col("_metadata.row_index").alias("row")
+        return scan.select(*StructType.fromDDL(schema).names, *origin, source.alias("source"))
 
-    def _read_replaced(self, version: int) -> dict[str, list[str]]:
-        return json.loads(self._storage.read_text(f"{self._version_folder(version)}/replaced.json"))
+    def _read_covers(self, version: int) -> _Rewrite:
+        covers = self._storage.read_text(f"{self._version(version)}/covers.json")
+        return _Rewrite(**json.loads(covers))
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self._rewrites}/version={version}"
+    def _version(self, version: int) -> str:
+        return f"{self._folder}/rewrites/version={version}"
 
 
-def _write(rows: DataFrame, folder: str, rows_per_file: int) -> None:
-    writer = rows.select("hittime", "odd_zip", *FOLDERS).write.partitionBy(*FOLDERS)
-    with temporary_settings(rows.sparkSession, MANY_WRITERS):
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/data")
+def _batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder}/data/batch_id={batch_id}"
 
 
-def _with_file(scan: DataFrame) -> DataFrame:
-    return scan.withColumn("file", F.col("_metadata.file_path"))
+def _is_one_of(day_folders: Collection[str]) -> Column:
+    return F.coalesce("day", F.lit(_NULL_FOLDER)).isin(list(day_folders))
+
+
+def _write(rows: DataFrame, path: str, rows_per_file: int) -> None:
+    writer = rows.select("hittime", "zip_text", *FOLDERS).write.partitionBy(*FOLDERS)
+    with temporary_settings(rows.sparkSession, MANY_WRITERS):
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path)

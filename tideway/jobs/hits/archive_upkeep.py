@@ -1,13 +1,10 @@
 """Compacting and repairing the archive of hits."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.jobs.hits.archive import FOLDERS, ArchiveSnapshot, archive_rows, by_folder
+from tideway.jobs.hits.archive import FOLDERS, ArchiveSnapshot, Days, archive_rows, by_folder
 from tideway.jobs.hits.archive_reports import busiest_day
-from tideway.jobs.hits.parse import parse_hits
 from tideway.session import materialize, shuffle_partitions
 from tideway.streaming.sinks import MAX_ROWS_PER_FILE
 
@@ -18,62 +15,84 @@ def reload_day(messages: DataFrame, folder: str, day: str) -> None:
     The messages should be all that the archiving stream has read so far. Other days aren't
     touched, and reloading again gives the same archive.
     """
-    rows = archive_rows(messages).where(F.col("day") == day)
-    ArchiveSnapshot(messages.sparkSession, folder).rewrite(by_folder(rows), [day])
+    _replace_day(archive_rows(messages), folder, day)
 
 
 def reload_busiest_day(messages: DataFrame, folder: str) -> str | None:
     """Reload the day with the most hits among ``messages``, if any has a day, and return it."""
-    day = busiest_day(parse_hits(messages))
+    rows = materialize(archive_rows(messages), "parsed-hits")
+    day = busiest_day(rows)
     if day is not None:
-        reload_day(messages, folder, day)
+        _replace_day(rows, folder, day)
     return day
 
 
 def compact(
     spark: SparkSession,
     folder: str,
-    days: Collection[str] | None = None,
+    days: Days | None = None,
     rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> DataFrame:
     """Pack the small files of some or all days into files of about ``rows_per_file``.
 
-    Readers switch over only if every zip and day has kept its number of rows. Returns their
-    ``hits``, and the number of files that held them: ``files_before`` and ``files_after``.
+    A zip and day that has no more files than it needs stays where it is. Readers switch over only
+    if each has kept its number of rows. Returns their ``hits``, and the number of files that held
+    them: ``files_before`` and ``files_after``.
     """
     snapshot = ArchiveSnapshot(spark, folder)
-    rows = snapshot.rows if days is None else snapshot.rows.where(F.col("day").isin(list(days)))
-    old_files = materialize(_rows_per_file(rows), "archive-files")
-    packed = rows.join(_packs(old_files, rows_per_file), "file")
-    packed = packed.repartitionById(shuffle_partitions(spark), "pack")
-    packed_days = [row.day for row in old_files.select("day").distinct().collect()]
-
-    with snapshot.rewriting(packed, packed_days, 2 * rows_per_file) as written:
-        report = materialize(_compare(old_files, _rows_per_file(written)), "compaction-report")
+    rows = _with_folder(snapshot.rows(days))
+    needed = F.ceil(F.col("hits") / rows_per_file)
+    before = materialize(_inventory(rows).withColumn("packs", needed), "archive-folders")
+    is_scattered = F.col("spread") | (F.col("files") > F.col("packs"))
+
+    pending = before.where(is_scattered | F.col("source").startswith("data/"))
+    pending_days = [row.day for row in pending.select("day").distinct().collect()]
+    is_pending = F.col("day").isin(pending_days) | (F.col("day").isNull() & (None in pending_days))
+    unchanged = before.where(~is_scattered)
+    kept = unchanged.where(is_pending).select("source", *FOLDERS)
+
+    # A folder's packs have successive numbers, so each is written by a task of its own.
+    pack = F.hash(*FOLDERS) + F.pmod(F.hash("file") + F.col("row"), F.col("packs"))
+    tasks = shuffle_partitions(spark)
+    packed = rows.join(before.where(is_scattered).select("folder", "packs"), "folder")
+    packed = packed.withColumn("task", F.pmod(pack, F.lit(tasks)).cast("int"))
+    packed = packed.repartitionById(tasks, "task")
+
+    with snapshot.rewriting(packed, pending_days, 2 * rows_per_file, kept, days is None) as written:
+        after = _inventory(_with_folder(written)).unionByName(unchanged.drop("packs"))
+        report = materialize(_compare(before.drop("packs"), after), "compaction-report")
         if mismatch := report.where("hits != hits_before").first():
             raise RuntimeError(f"compaction would change the archive: {mismatch}")
     return report.drop("hits_before")
 
 
-def _rows_per_file(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*FOLDERS, "odd_zip", "file").agg(F.count("*").alias("rows"))
+def _replace_day(rows: DataFrame, folder: str, day: str) -> None:
+    of_day = by_folder(rows.where(F.col("day") == day))
+    ArchiveSnapshot(rows.sparkSession, folder).rewrite(of_day, [day])
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("folder", F.struct(*FOLDERS))
 
 
-def _packs(files: DataFrame, rows_per_file: int) -> DataFrame:
-    """The ``pack`` of each ``file``. A folder's packs have successive numbers, one per task."""
-    in_folder = Window.partitionBy(*FOLDERS).orderBy("file")
-    position = F.floor((F.sum("rows").over(in_folder) - F.col("rows")) / rows_per_file)
-    pack = F.pmod(F.hash(*FOLDERS) + position, F.lit(shuffle_partitions(files.sparkSession)))
-    whole_files = files.groupBy(*FOLDERS, "file").agg(F.sum("rows").alias("rows"))
-    return whole_files.select("file", pack.cast("int").alias("pack"))
+def _inventory(rows: DataFrame) -> DataFrame:
+    """Each folder's ``hits``, ``files`` and first ``source``, and if it is ``spread`` over more."""
+    return rows.groupBy("folder", *FOLDERS, "zip_text").agg(
+        F.count("*").alias("hits"),
+        F.count_distinct("file").alias("files"),
+        F.min("source").alias("source"),
+        (F.min("source") != F.max("source")).alias("spread"),
+    )
+
 
+def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
+    def total(name: str, new: bool) -> Column:
+        return F.sum(F.when(F.col("new") == new, F.col(name)).otherwise(0))
 
-def _compare(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
-    new = F.col("new")
-    files = old_files.selectExpr("*", "false AS new").union(new_files.selectExpr("*", "true"))
-    return files.groupBy(F.coalesce("odd_zip", "zip").alias("zip"), "day").agg(
-        F.sum(F.when(new, F.col("rows")).otherwise(0)).alias("hits"),
-        F.sum(F.when(new, 0).otherwise(F.col("rows"))).alias("hits_before"),
-        F.count_if(~new).alias("files_before"),
-        F.count_if(new).alias("files_after"),
+    both = before.withColumn("new", F.lit(False)).unionByName(after.withColumn("new", F.lit(True)))
+    return both.groupBy(F.col("zip_text").alias("zip"), "day").agg(
+        total("hits", True).alias("hits"),
+        total("hits", False).alias("hits_before"),
+        total("files", False).alias("files_before"),
+        total("files", True).alias("files_after"),
     )

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -39,6 +40,17 @@ class Storage:
         prefix = f"{column}="
         return sorted(int(name.removeprefix(prefix)) for name in self.names(folder, prefix))
 
+    def count_numbered(self, folder: str, column: str) -> int:
+        """How many subfolders ``column=0``, ``column=1``, … there are, without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self.exists(f"{folder}/{column}={number}")
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_missing)
+
     def make_folder(self, path: str) -> None:
         if not self.exists(path):
             self._files.mkdirs(self._path(path))
