@@ -29,6 +29,7 @@ FOLDERS = ("zip", "day")
 Days = Collection[str | None]
 
 _STORED = "hittime string, zip_text string, zip string, day string"
+_ORIGIN = "file string, row bigint, source string, pending boolean"
 _LONGEST_NAME = 128
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -107,7 +108,8 @@ class ArchiveSnapshot:
     def rows(self, days: Days | None = None) -> DataFrame:
         """The stored columns of some or all days, with each row's ``file`` and ``row`` in it.
 
-        ``source`` is the batch or rewrite that holds the file, as a path within the archive.
+        ``source`` is the batch or rewrite that holds the file, as a path within the archive. A
+        row is ``pending`` until a rewrite covers it.
         """
         wanted = None if days is None else {day or _NULL_FOLDER for day in days}
         newest = {day: version for version, own in self._rewrites.items() for day in own.days}
@@ -156,7 +158,7 @@ class ArchiveSnapshot:
         later = range(batch_id + 1, self._last_batch + 1)
         folders = None if later and batch_id < 0 else [f"batch_id={number}" for number in later]
         rows = self._scan(f"{self._folder}/data", folders, f"{_STORED}, batch_id bigint")
-        return rows.where(F.col("batch_id") <= self._last_batch)
+        return rows.where(F.col("batch_id") <= self._last_batch).withColumn("pending", F.lit(True))
 
     def _rewritten(self, version: int, days: list[str]) -> DataFrame:
         """A rewrite's own rows of some days, and those of the folders that it left in place."""
@@ -175,13 +177,13 @@ class ArchiveSnapshot:
         self, base: str, folders: list[str] | None = None, schema: str = _STORED
     ) -> DataFrame:
         if folders == []:
-            return no_rows(self._spark, f"{schema}, file string, row bigint, source string")
+            return no_rows(self._spark, f"{schema}, {_ORIGIN}")
         paths = [base] if folders is None else [f"{base}/{folder}" for folder in folders]
         file = F.col("_metadata.file_path")
         source = F.regexp_extract(file, r".*/(data/batch_id=\d+|rewrites/version=\d+/data)/", 1)
         scan = self._spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        origin = file.alias("file"), F.col("_metadata.row_index").alias("row")
-        return scan.select(*StructType.fromDDL(schema).names, *origin, source.alias("source"))
+        origin = file, "_metadata.row_index", source, F.lit(False)
+        return scan.select("*", *origin).toDF(*scan.columns, *StructType.fromDDL(_ORIGIN).names)
 
     def _read_covers(self, version: int) -> _Rewrite:
         covers = self._storage.read_text(f"{self._version(version)}/covers.json")

@@ -41,11 +41,11 @@ def compact(
     """
     snapshot = ArchiveSnapshot(spark, folder)
     rows = _with_folder(snapshot.rows(days))
-    needed = F.ceil(F.col("hits") / rows_per_file)
+    needed = F.least(F.ceil(F.col("hits") / rows_per_file), "files")
     before = materialize(_inventory(rows).withColumn("packs", needed), "archive-folders")
     is_scattered = F.col("spread") | (F.col("files") > F.col("packs"))
 
-    pending = before.where(is_scattered | F.col("source").startswith("data/"))
+    pending = before.where(is_scattered | F.col("pending"))
     pending_days = [row.day for row in pending.select("day").distinct().collect()]
     is_pending = F.col("day").isin(pending_days) | (F.col("day").isNull() & (None in pending_days))
     unchanged = before.where(~is_scattered)
@@ -82,6 +82,7 @@ def _inventory(rows: DataFrame) -> DataFrame:
         F.count_distinct("file").alias("files"),
         F.min("source").alias("source"),
         (F.min("source") != F.max("source")).alias("spread"),
+        F.max("pending").alias("pending"),
     )
 
 
