@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ from tideway.jobs.words.counts import start_word_counts, start_word_totals
 from tideway.jobs.words.topics import topic_shares
 from tideway.jobs.words.vocabulary import start_vocabulary_growth
 from tideway.plans import word_reports
+from tideway.plans.sql_parts import WORDS, slot
 from tideway.sources import schemas
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP
 
@@ -96,25 +98,37 @@ def test_word_ranks_equal_passing_scores_link_by_link(spark, data_dir):
     assert_same_rows(rows_of(word_reports.central_words(spark, data_dir)), expected)
 
 
-def test_planted_themes_are_found_and_filler_words_left_out(spark):
+@pytest.mark.parametrize("theme_words", [10, 2000])
+def test_planted_themes_are_found_and_filler_words_left_out(spark, theme_words):
     chance, themes = random.Random(5), ("sea", "town", "sky")
 
     def line(theme):
-        return " ".join(f"{chance.choice((theme, 'and'))}{chance.randrange(10)}" for _ in range(9))
+        kinds = chance.choices([(theme, theme_words), ("and", 10)], k=9 + theme_words // 20)
+        return " ".join(f"{stem}{chance.randrange(size)}" for stem, size in kinds)
 
     theme_at = {300 * window: themes[window // 4 % 3] for window in range(24)}
     lines = [(line(theme), at(start + n)) for start, theme in theme_at.items() for n in range(60)]
     shares = topic_shares(frame(spark, lines, schemas.TEXT_LINES), topics=6)
 
     leading = rows_of(shares.where("share > 0.5").select("window_start", "top_words"))
-    found = [(start, {word[:-1] for word in words.split()}) for start, words in leading]
+    found = [(start, set(re.findall("[a-z]+", words))) for start, words in leading]
     assert found == [(at(start), {theme}) for start, theme in theme_at.items()]
 
 
+@pytest.mark.parametrize("windows", [0, 1, 3])
+def test_steady_text_has_shares_in_every_window(spark, windows):
+    lines = [("high tide 🌊", at(300 * window)) for window in range(windows)] * 20
+    shares = topic_shares(frame(spark, lines, schemas.TEXT_LINES), iterations=2)
+    totals = rows_of(shares.groupBy("window_start").sum("share"))
+    assert_same_rows(totals, [(at(300 * window), 1.0) for window in range(windows)])
+
+
 def test_theme_shares_add_up_and_repeat(spark, data_dir):
     shares = rows_of(word_reports.themes(spark, data_dir))
     totals = defaultdict(float)
     for start, _, share, _ in shares:
         totals[start] += share
-    assert totals and all(total == pytest.approx(1) for total in totals.values())
+    windows = f"WITH {WORDS} SELECT DISTINCT {slot('line_time', 300)} FROM words"
+    assert [(start,) for start in totals] == rows_of(query(data_dir, windows))
+    assert all(total == pytest.approx(1) for total in totals.values())
     assert_same_rows(rows_of(word_reports.themes(spark, data_dir)), shares)

@@ -1,126 +1,127 @@
 """The themes of the text stream and their shares over time."""
 
-import math
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideway.functions.clock import MINUTE, slot_start
 from tideway.jobs.words.parse import explode_words
 from tideway.session import materialize, shuffle_partitions
-from tideway.streaming.tables import no_rows
 
-_RESULT = "window_start timestamp, topic int, share double, top_words string"
 _SEED = 7
 # A theme word's chi-squared lies this many standard deviations above that of an even use,
 _MIN_DEVIATIONS = 3
 # and the variance of its frequency over time is at least this share of its squared mean.
 _MIN_VARIATION = 0.1
+# What a word counts for that falls far short of this.
+_LEAST_WEIGHT = 0.05
+# Most words have no part in most themes.
+_WORD_CONCENTRATION = 0.01
 
 
 def topic_shares(
     lines: DataFrame,
     topics: int = 8,
     window: timedelta = 5 * MINUTE,
-    vocabulary_size: int = 1000,
+    buckets: int = 1 << 15,
     iterations: int = 20,
     label_words: int = 8,
 ) -> DataFrame:
-    """The ``share`` of each ``topic`` in each window, with the topic's ``top_words``.
+    """The ``share`` of each ``topic`` in each window with a word, and the topic's ``top_words``.
 
     The model is latent Dirichlet allocation (Hoffman, Blei and Bach, 2010) with a window's word
-    counts as a document. All words are counted, without case or punctuation. The model's features
-    are up to ``vocabulary_size`` words whose use changes over time: a word that is equally common
-    at all times says nothing about themes. A window's shares add up to 1; one without any such
-    word has no rows.
+    counts as a document. Every word enters it, without case or attached punctuation, and weighs
+    the more the more its use changes over time. Words are hashed into ``buckets``, which fixes the
+    model's size; the vocabulary stays in a table, where a join finds the labels. A window's shares
+    add up to 1.
     """
-    spark = lines.sparkSession
     per_window = explode_words(lines, _plain_words).groupBy(
         slot_start("line_time", window).alias("window_start"), "word"
     )
-    counts = materialize(per_window.count(), "window-words")
-    vocabulary = _theme_words(counts, vocabulary_size)
-    if not vocabulary:
-        return no_rows(spark, _RESULT)
-
-    # A fixed layout of the documents makes the seeded training repeatable.
-    documents = (
-        materialize(_count_vectors(counts, vocabulary), "window-vectors")
-        .repartition(shuffle_partitions(spark), "window_start")
-        .sortWithinPartitions("window_start")
-    )
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=_SEED
-    ).fit(documents)
-
-    labels = F.lit(_labels(model, vocabulary, label_words))
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    return (
-        model.transform(documents)
-        .select("window_start", shares)
-        .withColumn("top_words", labels[F.col("topic")])
-    )
+    uses = materialize(_weighted(materialize(per_window.count(), "window-words")), "word-uses")
+    shares = materialize(_fit_shares(_vectors(uses, buckets), topics, iterations), "topic-shares")
+    labels = _labels(uses, shares, label_words)
+    return shares.join(labels, "topic").select("window_start", "topic", "share", "top_words")
 
 
 def _plain_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Runs of letters and digits, and pieces that have none, such as emoji."""
+    letter = r"\p{L}\p{M}\p{N}"
+    pattern = f"[{letter}]++|(?<![^ ])[^ {letter}]++(?![^ ])"
+    return F.regexp_extract_all(F.lower(line), F.lit(pattern), 0)
 
 
-def _theme_words(counts: DataFrame, size: int) -> list[str]:
-    """The most widespread of the words whose use changes over time by more than chance.
+def _weighted(counts: DataFrame) -> DataFrame:
+    """Each word's ``amount`` in each window: its count, less if its use is steady.
 
-    The measure is Pearson's chi-squared against an even use in all windows. It must be both
-    unlikely by chance and large per use: with enough text, even a filler word passes the first.
+    The measure is Pearson's chi-squared against an even use in all windows. For full weight it
+    must be both unlikely by chance and large per use: with enough text, fillers pass the first.
     """
     windows = counts.groupBy("window_start").agg(F.sum("count").alias("window_words"))
     windows = materialize(windows, "window-sizes")
     window_count, all_words = windows.agg(F.count("*"), F.sum("window_words")).first()
-    if window_count < 2:
-        return []
-
-    count, uses = F.col("count"), F.col("uses")
-    per_word = (
-        counts.join(windows, "window_start")
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("windows"),
-            F.sum(count).alias("uses"),
-            F.sum(count / F.col("window_words") * count).alias("squares"),
-        )
-    )
-    by_chance = window_count - 1
-    excess = F.col("squares") * all_words / uses - uses - by_chance
-    changing = per_word.where(
-        (excess > _MIN_DEVIATIONS * math.sqrt(2 * by_chance)) & (excess > _MIN_VARIATION * uses)
-    )
-    return [row.word for row in changing.orderBy(F.desc("windows"), "word").take(size)]
 
-
-def _count_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each window's counts as a vector of ``features``, no longer than the vocabulary."""
-    positions = counts.sparkSession.createDataFrame(
-        pa.table({"position": pa.array(range(len(vocabulary)), pa.int32()), "word": vocabulary})
-    )
-    in_order = Window.partitionBy("window_start").orderBy("position")
-    zeros_before = F.col("position") - F.lag("position", 1, -1).over(in_order) - 1
-    piece = F.array_append(F.array_repeat(F.lit(0.0), zeros_before), F.col("count").cast("double"))
-    pieces = F.flatten(F.array_sort(F.collect_list(F.struct("position", "piece")))["piece"])
-    zeros_after = F.array_repeat(F.lit(0.0), len(vocabulary) - 1 - F.max("position"))
-    return (
-        counts.join(F.broadcast(positions), "word")
-        .withColumn("piece", piece)
+    count, uses = F.col("count"), F.sum("count")
+    by_chance = F.lit(max(window_count - 1, 0))
+    excess = F.sum(count / F.col("window_words") * count) * all_words / uses - uses - by_chance
+    enough = F.greatest(_MIN_DEVIATIONS * F.sqrt(2 * by_chance), _MIN_VARIATION * uses)
+    weight = F.round(F.greatest(F.least(excess / enough, F.lit(1)), F.lit(_LEAST_WEIGHT)), 4)
+    weights = counts.join(windows, "window_start").groupBy("word").agg(weight.alias("weight"))
+    amount = (count * F.col("weight")).cast("decimal(24, 4)").alias("amount")
+    return counts.join(weights, "word").select("window_start", "word", amount)
+
+
+def _vectors(uses: DataFrame, buckets: int) -> DataFrame:
+    """Each window's amounts as a sparse vector of ``features``."""
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "amount")))
+    # No function builds a sparse vector, but JSON can state one in the form in which it is stored.
+    stored = F.struct(F.lit(0), F.lit(buckets), entries["bucket"], entries["amount"])
+    text = F.to_json(F.struct(stored.cast(VectorUDT.sqlType().simpleString()).alias("features")))
+    vector = F.from_json(text, StructType().add("features", VectorUDT()))["features"]
+    return materialize(
+        uses.groupBy("window_start", F.pmod(F.hash("word"), F.lit(buckets)).alias("bucket"))
+        .agg(F.sum("amount").alias("amount"))
         .groupBy("window_start")
-        .agg(array_to_vector(F.concat(pieces, zeros_after)).alias("features"))
+        .agg(vector.alias("features")),
+        "window-vectors",
     )
 
 
-def _labels(model: LDAModel, vocabulary: list[str], label_words: int) -> list[str]:
-    """Each topic's words that are both frequent in it and rare in the others."""
-    weights = model.topicsMatrix().toArray()
-    relevance = weights**2 / weights.sum(axis=1, keepdims=True)
-    best = (-relevance).argsort(axis=0, kind="stable")[:label_words]
-    return [" ".join(vocabulary[position] for position in topic) for topic in best.T]
+def _fit_shares(vectors: DataFrame, topics: int, iterations: int) -> DataFrame:
+    if vectors.isEmpty():
+        return vectors.select("window_start", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
+    # A fixed layout of the documents makes the seeded training repeatable.
+    documents = vectors.repartition(shuffle_partitions(vectors.sparkSession), "window_start")
+    documents = documents.sortWithinPartitions("window_start")
+    model = LDA(
+        k=topics,
+        maxIter=iterations,
+        subsamplingRate=1.0,
+        learningOffset=0.001,
+        topicConcentration=_WORD_CONCENTRATION,
+        seed=_SEED,
+    ).fit(documents)
+    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    return model.transform(documents).select("window_start", shares)
+
+
+def _labels(uses: DataFrame, shares: DataFrame, label_words: int) -> DataFrame:
+    """Each topic's words that are both frequent in its windows and rare in the others."""
+    in_topic = F.sum(F.col("amount") * F.col("share"))
+    relevance = F.round(F.log(in_topic**3 / F.sum("amount") ** 2), 6).alias("relevance")
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("relevance"), "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        uses.join(shares, "window_start")
+        .groupBy("topic", "word")
+        .agg(relevance)
+        .withColumn("place", place)
+        .where(F.col("place") <= label_words)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
+    )
