@@ -11,7 +11,6 @@ from tideway.plans import ad_join, ad_reports, hit_reports, monitoring, word_rep
 # Reports that return without having run, with a column of their input that they have no use for.
 UNUSED_COLUMN = {
     ad_join.outer_join_backfill: "arrived_at",
-    ad_reports.click_delay_quantiles: "arrived_at",
     ad_reports.click_rates: "arrived_at",
     ad_reports.last_touch: "arrived_at",
     ad_reports.limit_sweep: "arrived_at",
@@ -53,6 +52,11 @@ def test_a_time_filter_on_the_backfill_reaches_every_scan_of_impressions(spark):
     assert scans and all("GreaterThan(impression_time" in filters for filters in scans)
 
 
+def test_click_delays_need_no_join_and_no_time_of_arrival(spark):
+    plan = plan_of(ad_reports.click_delay_quantiles(spark, data_folder("sf0.001")))
+    assert "Join" not in plan and "arrived_at" not in plan
+
+
 def test_dominant_words_shuffle_sketches_and_no_words(spark):
     plan = plan_of(word_reports.dominant_words(spark, data_folder("sf0.001")))
     (shuffle_keys,) = re.findall(r"hashpartitioning\(.*", plan)

@@ -3,16 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import HOUR, MICROSECOND, SECOND, millis_between, slot_start
-from tideway.jobs.ads.feeds import (
-    CLICK_COLUMNS,
-    CLICK_LIMIT,
-    IMPRESSION_COLUMNS,
-    ad_moments,
-    valid_clicks,
-    valid_impressions,
-)
-from tideway.operators.interval_join import Salts, Side, interval_join
+from tideway.functions.clock import HOUR, MICROSECOND, SECOND, floor_div, slot_start
+from tideway.jobs.ads.feeds import CLICK_LIMIT, ad_events, ad_moments
+from tideway.operators.delays import weighted_delays
 from tideway.operators.quantiles import quantile, with_ranks
 from tideway.operators.timeline import Timeline
 from tideway.session import materialize
@@ -23,23 +16,17 @@ _BUCKETS = range(CLICK_LIMIT // SECOND + 1)
 def delay_quantiles(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per hour of clicks: the number of matching ``pairs`` of rows, and quantiles of their delay.
 
-    Rows are merged into weighted instants before the join, and its output goes straight into a
-    histogram by millisecond. That has at most 10,001 bins an hour, so no pairs are shuffled and
-    the quantiles are exact.
+    The quantiles come from a histogram by millisecond. They are exact while no click has more than
+    256 impressions, and else off by less than 0.004 in rank; see ``weighted_delays``.
     """
-
-    def instants(rows: DataFrame, columns: tuple[str, str], weight: str) -> Side:
-        return Side(rows.groupBy(*columns).agg(F.count("*").alias(weight)), *columns)
-
-    shown = instants(valid_impressions(impressions), IMPRESSION_COLUMNS, "impressions")
-    clicked = instants(valid_clicks(clicks), CLICK_COLUMNS, "clicks")
+    events = ad_events(impressions, clicks)
     histogram = (
-        interval_join(shown, clicked, CLICK_LIMIT, salts=Salts(1))
+        weighted_delays(events, "ad_id", "event_time", "is_click", CLICK_LIMIT)
         .groupBy(
-            slot_start("click_time", HOUR).alias("hour_start"),
-            millis_between("impression_time", "click_time").alias("delay_ms"),
+            slot_start("event_time", HOUR).alias("hour_start"),
+            floor_div(F.col("delay"), 1000).alias("delay_ms"),
         )
-        .agg(F.sum(F.col("impressions") * F.col("clicks")).alias("pairs"))
+        .agg(F.sum("pairs").alias("pairs"))
     )
     return (
         with_ranks(histogram, ["hour_start"], "delay_ms", "pairs")

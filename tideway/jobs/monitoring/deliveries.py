@@ -1,14 +1,13 @@
 """What each delivery of input cost a streaming job, and which of its rows came too late."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import floor_div, slot_start
 from tideway.operators.sequences import Sequences
-from tideway.streaming.job import Job
 
 _BATCHES_PER_BLOCK = 10_000
 
@@ -53,27 +52,28 @@ def cost_by_delivery(reports: DataFrame, feeds: Sequence[str], period: timedelta
     )
 
 
-def follow_watermarks(job: Job, deliveries: Iterable[int]) -> dict[int, datetime]:
-    """Take a job through a replay, and tell the watermark that each delivery but the first met."""
-    met: dict[int, datetime] = {}
-    watermark = None
-    with job:
-        for delivery in deliveries:
-            if watermark is not None:
-                met[delivery] = watermark
-            job.catch_up()
-            watermark = job.watermark()
-    return met
+def delivery_watermarks(
+    rows: DataFrame, time: str, feeds: Sequence[Column], delivery: Column, delay: timedelta
+) -> DataFrame:
+    """The ``watermark`` that each ``delivery`` of stored rows meets in a job that reads them.
 
+    ``feeds`` are conditions that tell the job's inputs apart. The slowest of them sets the
+    watermark, which is null until all have delivered.
+    """
+    newest = {f"feed_{number}": F.when(feed, F.col(time)) for number, feed in enumerate(feeds)}
+    per_delivery = rows.groupBy(delivery.alias("delivery")).agg(
+        *(F.max(value).alias(name) for name, value in newest.items())
+    )
+    in_order = Sequences([], ["delivery"], floor_div(F.col("delivery"), _BATCHES_PER_BLOCK))
+    before = in_order.max_before(per_delivery, **{name: name for name in newest})
+    slowest = F.sort_array(F.array(*newest))[0]
+    return before.select("delivery", (slowest - F.lit(delay)).alias("watermark"))
 
-def mark_late(
-    rows: DataFrame, time: str, delivery: Column, watermarks: Mapping[int, datetime]
-) -> DataFrame:
+
+def mark_late(rows: DataFrame, time: str, delivery: Column, watermarks: DataFrame) -> DataFrame:
     """Add to stored rows the ``watermark`` that their delivery met, and whether it ``is_late``.
 
     Spark only counts what it drops, and counts a row that a join has copied once per copy.
     """
-    entries = (F.lit(item) for entry in watermarks.items() for item in entry)
-    by_delivery = F.create_map(*entries).cast("map<bigint, timestamp>")
-    marked = rows.withColumn("watermark", F.try_element_at(by_delivery, delivery))
+    marked = rows.join(watermarks, delivery == F.col("delivery"), "left").drop("delivery")
     return marked.withColumn("is_late", (F.col(time) <= F.col("watermark")).eqNullSafe(True))

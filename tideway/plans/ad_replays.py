@@ -1,7 +1,6 @@
 """The ad feeds replayed in their real order of arrival: what late rows cost, and the remedies."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,14 @@ from tideway.jobs.ads.join import missed_pairs, start_ad_join
 from tideway.jobs.ads.late_merge import start_late_merge
 from tideway.jobs.monitoring.deliveries import (
     cost_by_delivery,
-    follow_watermarks,
+    delivery_watermarks,
     mark_late,
     observed,
 )
 from tideway.plans.ad_join import INNER_JOIN_SQL
 from tideway.plans.inputs import ad_salts, ad_tables, replay_by_arrival
 from tideway.plans.sql_parts import AD_FEEDS, AD_PAIR, CLICK_MATCHES
-from tideway.session import new_run_folder
+from tideway.session import materialize, new_run_folder
 from tideway.sources.replay import DELIVERY_PERIOD, by_arrival
 from tideway.streaming.job import BACK_TO_BACK
 from tideway.streaming.progress import ProgressRecorder
@@ -28,8 +27,11 @@ log = logging.getLogger(__name__)
 
 def inner_join_without_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inner join in real order of arrival. Logs how many rows of each feed came too late."""
-    pairs, watermarks = _join_in_order_of_arrival(spark, data_dir)
-    dropped = _late_events(spark, data_dir, watermarks)
+    salts, folder = ad_salts(spark, data_dir), new_run_folder(spark, "ad-join")
+    with replay_by_arrival(spark, data_dir, "ad_impressions", "ad_clicks") as replay:
+        job = start_ad_join(*replay.streams, folder, "parquet", trigger=BACK_TO_BACK, salts=salts)
+        pairs = job.follow(replay)
+    dropped = rows_dropped_as_late(spark, data_dir)
     counts = dropped.agg(F.count_if(~F.col("is_click")), F.count_if("is_click")).first()
     log.warning("the join dropped %d impressions and %d clicks as late", *counts)
     return pairs
@@ -37,14 +39,15 @@ def inner_join_without_late_rows(spark: SparkSession, data_dir: str) -> DataFram
 
 def rows_dropped_as_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions and clicks that the join drops in real order of arrival."""
-    _, watermarks = _join_in_order_of_arrival(spark, data_dir)
-    return _late_events(spark, data_dir, watermarks)
+    events = feeds.ad_events(*ad_tables(spark, data_dir), "arrived_at")
+    marked = mark_late(events, "event_time", by_arrival(), _watermarks(events))
+    return marked.where("is_late").drop("is_late")
 
 
 def pairs_missed_as_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs to add to the join's output, so that clicks lost to lateness are still billed."""
-    _, watermarks = _join_in_order_of_arrival(spark, data_dir)
     impressions, clicks = ad_tables(spark, data_dir)
+    watermarks = _watermarks(feeds.ad_events(impressions, clicks, "arrived_at"))
     return missed_pairs(
         mark_late(impressions, "impression_time", by_arrival(), watermarks),
         mark_late(clicks, "click_time", by_arrival(), watermarks),
@@ -130,18 +133,8 @@ GROUP BY ALL
 """
 
 
-def _join_in_order_of_arrival(
-    spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, dict[int, datetime]]:
-    """The pairs that the inner join finds in a replay, and the watermark of each delivery."""
-    salts, folder = ad_salts(spark, data_dir), new_run_folder(spark, "ad-join")
-    with replay_by_arrival(spark, data_dir, "ad_impressions", "ad_clicks") as replay:
-        job = start_ad_join(*replay.streams, folder, "parquet", trigger=BACK_TO_BACK, salts=salts)
-        watermarks = follow_watermarks(job, replay)
-    return job.read(), watermarks
-
-
-def _late_events(spark: SparkSession, data_dir: str, watermarks: dict[int, datetime]) -> DataFrame:
-    events = feeds.ad_events(*ad_tables(spark, data_dir), "arrived_at")
-    marked = mark_late(events, "event_time", by_arrival(), watermarks)
-    return marked.where("is_late").drop("is_late")
+def _watermarks(events: DataFrame) -> DataFrame:
+    """The watermark that the inner join applies to each delivery of a replay."""
+    sides = F.col("is_click"), ~F.col("is_click")
+    marks = delivery_watermarks(events, "event_time", sides, by_arrival(), feeds.WATERMARK)
+    return materialize(marks, "watermarks")
