@@ -7,6 +7,7 @@ from tideway.functions.clock import SECOND
 from tideway.operators.windows import Windows
 from tideway.streaming.counts import start_window_counts
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP
+from tideway.streaming.lateness import LateRowLog
 
 WATERMARK = 10 * SECOND
 
@@ -43,14 +44,33 @@ def test_a_window_is_appended_once_the_watermark_reaches_its_end(feed, start):
     assert looks == [[], [(at(0), at(10), "a", 1)], [(at(0), at(10), "a", 1)]]
 
 
-def test_closed_windows_leave_the_state_and_late_rows_are_reported(feed, start, caplog):
+def test_closed_windows_leave_the_state_and_late_rows_are_reported(spark, feed, folder, start):
     job = start(BACK_TO_BACK, mode="update", watermark=WATERMARK)
-    counts = job.follow(feed.deliver([("a", at(1)), ("a", at(100))], [("a", at(2))]))
+    counts = job.follow(feed.deliver([("a", at(1)), ("a", at(100))], [("a", at(2))] * 3))
     assert rows_of(counts.select("window_start", "count")) == [(at(0), 1), (at(100), 1)]
     assert job.watermark() == at(90)
     assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
-    assert job.late_rows() == 1
-    assert "dropped" in caplog.text
+    losses = LateRowLog(spark, folder).read().where("late_rows > 0").drop("batch_id")
+    assert rows_of(losses) == [(at(90), 3, 3, 3)]
+
+
+def test_stored_and_lost_counts_add_up_across_restarts(spark, feed, folder):
+    sliding = Windows(10 * SECOND, 5 * SECOND)
+    start = partial(start_window_counts, feed.stream, "time", "key", sliding, folder)
+    for seconds in [100], [84.999, 85, 89.999, 90, 120], [100, 105, 110]:
+        feed.add([("a", at(second)) for second in seconds] * 2)
+        counts = start(UNTIL_CAUGHT_UP, mode="update", watermark=WATERMARK).wait()
+    lost = rows_of(LateRowLog(spark, folder).read().select("batch_id", "late_rows", "lost_counts"))
+    assert lost == [(0, 0, 0), (1, 6, 8), (2, 4, 6)]
+    assert rows_of(counts.groupBy().sum("count")) == [(2 * 18 - 14,)]
+
+
+def test_the_report_of_late_rows_keeps_every_batch(spark, folder):
+    log = LateRowLog(spark, folder)
+    times = spark.range(0, 101, 100, 1).selectExpr("timestamp_seconds(id)")
+    for batch_id in [*range(102), 101]:
+        log.record(times, batch_id, Windows(10 * SECOND), WATERMARK)
+    assert rows_of(log.read().selectExpr("count(*)", "sum(lost_counts)")) == [(102, 101)]
 
 
 def test_impossible_modes_are_refused(start):

@@ -1,4 +1,4 @@
-"""Run the streaming jobs, the upkeep of the archive and the plans from the command line."""
+"""Run the streaming jobs, their upkeep and the plans from the command line."""
 
 import argparse
 import importlib
@@ -22,6 +22,7 @@ from tideway.plans.inputs import ad_salts, ad_streams
 from tideway.session import build_session
 from tideway.sources import live
 from tideway.sources.recorded import read_table, stream_table
+from tideway.streaming.change_log import ChangeLog
 from tideway.streaming.counts import MODES
 from tideway.streaming.database import Database
 from tideway.streaming.job import (
@@ -128,6 +129,13 @@ def _compact(options: Options) -> None:
     archive_upkeep.compact(_session(options), options.archive, options.day).show(truncate=False)
 
 
+def _compact_log(options: Options) -> None:
+    """Shrink a job's change log to its latest entries, and list the folders no longer needed."""
+    log = ChangeLog.open(_session(options), f"{options.folder}/data", options.keys)
+    for folder in log.compact():
+        print(folder)
+
+
 def _reload_day(options: Options) -> None:
     """Replace one day of an archive from the recorded topic."""
     history = read_table(_session(options), options.data, "topic_messages")
@@ -203,6 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("archive")
     compact.add_argument("--day", type=_day, action="append", help="all days if left out")
 
+    compact_log = add_command("compact-log", _compact_log)
+    compact_log.add_argument("folder", help="of a job that counts in update mode")
+    compact_log.add_argument("keys", nargs="+", help="such as: window_start zip")
+
     reload_day = add_command("reload-day", _reload_day)
     reload_day.add_argument("archive")
     reload_day.add_argument("day", type=_day)

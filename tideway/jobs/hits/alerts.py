@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tideway.functions.clock import MINUTE, micros
 from tideway.jobs.hits.parse import with_fields
 from tideway.operators.sessions import activity_spans
+from tideway.streaming.change_log import ChangeLog
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.sinks import for_each_batch
 from tideway.streaming.surges import SurgeRule, start_surge_alerts
-from tideway.streaming.tables import BatchLog, SectionedTable
+from tideway.streaming.tables import SectionedTable
 
 # More than half of the ten minutes before is more than five times their mean.
 SPIKE = SurgeRule(period=MINUTE, lookback=10, min_count=10, factor=0.5)
@@ -45,7 +46,7 @@ def start_silence_alerts(
     """
     spark = messages.sparkSession
     spans = activity_spans(with_fields(messages, "zip"), "zip", "msg_time", silence, watermark)
-    span_log = BatchLog(spark, f"{folder}/data", spans.schema)
+    span_log = ChangeLog(spark, f"{folder}/data", spans.schema, ["window_start", "zip"])
     status = SectionedTable(
         spark, f"{folder}/status", "zip string, last_time timestamp, silent boolean"
     )
@@ -62,13 +63,10 @@ def start_silence_alerts(
 
     def read() -> DataFrame:
         next_time = F.lead("first_time").over(Window.partitionBy("zip").orderBy("first_time"))
-        past = (
-            span_log.read_latest(["window_start", "zip"])
-            .withColumn("resumed_at", next_time)
-            .where(is_silence("resumed_at"))
-        )
+        past = span_log.read_latest().withColumn("resumed_at", next_time)
         return (
-            past.unionByName(status.read().where("silent"), allowMissingColumns=True)
+            past.where(is_silence("resumed_at"))
+            .unionByName(status.read().where("silent"), allowMissingColumns=True)
             .where(F.col("zip").isNotNull())
             .select("zip", F.col("last_time").alias("silent_from"), "resumed_at")
         )

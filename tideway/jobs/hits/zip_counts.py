@@ -2,20 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideway.functions.clock import SECOND, slot_start
 from tideway.jobs.hits.parse import parse_hits, with_fields
 from tideway.operators.windows import Windows, aggregate_windows, count_in_windows
+from tideway.streaming.change_log import ChangeLog
 from tideway.streaming.counts import start_window_counts
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.leaderboard import start_leaderboard
-from tideway.streaming.sinks import to_change_log
+from tideway.streaming.sinks import for_each_batch
 
 ZIP_WINDOWS = Windows(10 * SECOND, 5 * SECOND)
 CONSOLE_ROWS = 25
 
+_CHANGE = """
+    round_start timestamp, window_start timestamp, window_end timestamp, zip string, count bigint
+"""
+
 
 def start_zip_counts(
     messages: DataFrame,
@@ -55,30 +61,40 @@ def start_counts_by_hit_time(
     return start_window_counts(hits, "hit_time", "zip", ZIP_WINDOWS, folder, trigger, mode="update")
 
 
-def start_count_change_log(
-    messages: DataFrame,
-    folder: str,
-    period: timedelta,
-    trigger: Trigger = EVERY_25_SECONDS,
-    watermark: timedelta | None = None,
-) -> Job:
-    """Log the zip counts that each batch changes, for readers downstream.
+class CountChangeLog:
+    """The zip counts that each batch changes, logged for readers downstream.
 
     ``round_start`` is the start of the ``period`` in which the count's newest message arrived. It
     comes from the data, so a batch that is run again logs the same rows.
     """
-    counts = aggregate_windows(
-        with_fields(messages, "zip"),
-        "msg_time",
-        ZIP_WINDOWS,
-        ["zip"],
-        watermark,
-        count=F.count("*"),
-        round_start=slot_start(F.max("arrived_at"), period),
-    )
-    return to_change_log(counts, folder, trigger).shown_as(
-        lambda log: log.select("round_start", "window_start", "window_end", "zip", "count")
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, period: timedelta):
+        self._folder, self._period = folder, period
+        entries = StructType.fromDDL(_CHANGE)
+        self._log = ChangeLog(spark, f"{folder}/data", entries, ["window_start", "zip"])
+
+    def start(
+        self,
+        messages: DataFrame,
+        trigger: Trigger = EVERY_25_SECONDS,
+        watermark: timedelta | None = None,
+    ) -> Job:
+        """Start or resume the job that appends to the log; it reads as all entries."""
+        counts = aggregate_windows(
+            with_fields(messages, "zip"),
+            "msg_time",
+            ZIP_WINDOWS,
+            ["zip"],
+            watermark,
+            count=F.count("*"),
+            round_start=slot_start(F.max("arrived_at"), self._period),
+        )
+        query = for_each_batch(counts, self._log.append, self._folder, trigger, "update")
+        return Job([query], lambda: self._log.read().drop("batch_id"))
+
+    def compact(self) -> list[str]:
+        """Keep only the latest entry of each window and zip; see ``ChangeLog.compact``."""
+        return self._log.compact()
 
 
 def start_top_zips(

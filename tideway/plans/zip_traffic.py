@@ -2,8 +2,10 @@
 
 import logging
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideway.functions.clock import SECOND
 from tideway.jobs.hits import alerts, intake, zip_counts
@@ -19,6 +21,7 @@ from tideway.sources import live
 from tideway.sources.recorded import read_table, stream_table
 from tideway.sources.replay import DELIVERY_PERIOD, Replay, in_instalments
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP, restart_for_each
+from tideway.streaming.lateness import LateRowLog
 
 log = logging.getLogger(__name__)
 
@@ -74,11 +77,9 @@ GROUP BY ALL
 
 def window_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the window counts over the deliveries of a replay."""
-    folder = new_run_folder(spark, "zip-count-changes")
+    changes = zip_counts.CountChangeLog(spark, new_run_folder(spark, "changes"), DELIVERY_PERIOD)
     with replay_by_arrival(spark, data_dir, "topic_messages") as replay:
-        return zip_counts.start_count_change_log(
-            *replay.streams, folder, DELIVERY_PERIOD, BACK_TO_BACK
-        ).follow(replay)
+        return changes.start(*replay.streams, BACK_TO_BACK).follow(replay)
 
 
 WINDOW_COUNT_CHANGES_SQL = f"""
@@ -91,13 +92,36 @@ FROM added
 """
 
 
+def compacted_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log, compacted while its job is stopped, and then resumed for two deliveries."""
+    changes = zip_counts.CountChangeLog(spark, new_run_folder(spark, "changes"), DELIVERY_PERIOD)
+    with replay_by_arrival(spark, data_dir, "topic_messages") as replay:
+        start = partial(changes.start, *replay.streams, BACK_TO_BACK)
+        start().follow(islice(replay, max(len(replay) - 2, 0)))
+        changes.compact()
+        return start().follow(replay)
+
+
+COMPACTED_COUNT_CHANGES_SQL = f"""
+FROM (SELECT *, dense_rank() OVER (ORDER BY round_start DESC) > 2 AS compacted
+      FROM ({WINDOW_COUNT_CHANGES_SQL}))
+SELECT * EXCLUDE (compacted)
+QUALIFY NOT compacted
+     OR round_start = max(round_start) OVER (PARTITION BY window_start, zip, compacted)
+"""
+
+
 def window_counts_without_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts in real order of arrival. Rows of closed windows are dropped and logged."""
-    folder = new_run_folder(spark, "zip-counts")
-    with replay_by_arrival(spark, data_dir, "topic_messages") as replay:
-        return zip_counts.start_zip_counts(
-            *replay.streams, folder, BACK_TO_BACK, watermark=_WATERMARK, print_rows=0
-        ).follow(replay)
+    counts, losses = _count_in_order_of_arrival(spark, data_dir)
+    late_rows, lost = losses.agg(F.sum("late_rows"), F.sum("lost_counts")).first()
+    log.warning("%d rows came late, and missed %d counts", late_rows or 0, lost or 0)
+    return counts
+
+
+def late_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch of the window counts loses to the watermark, in real order of arrival."""
+    return _count_in_order_of_arrival(spark, data_dir)[1]
 
 
 ON_TIME_WINDOW_COUNTS_SQL = f"""
@@ -239,3 +263,12 @@ SELECT zip, {slot("msg_time", 600)} AS slot_start, count(*) AS actual FROM hits
 def clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zips in up to four groups, by the hours of day at which they are busy."""
     return cluster_zips(read_table(spark, data_dir, "topic_messages"))
+
+
+def _count_in_order_of_arrival(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    folder = new_run_folder(spark, "zip-counts")
+    with replay_by_arrival(spark, data_dir, "topic_messages") as replay:
+        counts = zip_counts.start_zip_counts(
+            *replay.streams, folder, BACK_TO_BACK, watermark=_WATERMARK, print_rows=0
+        ).follow(replay)
+    return counts, LateRowLog(spark, folder).read()

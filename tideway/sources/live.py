@@ -31,16 +31,16 @@ class Topic:
     connector: str = "kafka"
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Topic | None":
-        """The topic named by ``spark.tideway.topic.servers`` and ``.name``, if there is one.
+    def from_settings(cls, spark: SparkSession, prefix: str = TOPIC_SETTINGS) -> "Topic | None":
+        """The topic named by the settings ``servers`` and ``name`` below ``prefix``, if there is one.
 
-        Other settings with that prefix, except ``.connector``, become connector options.
+        Other settings with that prefix, except ``connector``, become connector options.
         """
-        settings = settings_below(spark, TOPIC_SETTINGS)
+        settings = settings_below(spark, prefix)
         if not settings:
             return None
         if not {"servers", "name"} <= settings.keys():
-            raise ValueError(f"set both {TOPIC_SETTINGS}servers and {TOPIC_SETTINGS}name")
+            raise ValueError(f"set both {prefix}servers and {prefix}name")
         connector = settings.pop("connector", cls.connector)
         return cls(settings.pop("servers"), settings.pop("name"), settings, connector)
 

@@ -59,6 +59,10 @@ class Replay:
             for number, feed in enumerate(feeds)
         ]
 
+    def __len__(self) -> int:
+        """How many deliveries are still to come."""
+        return len(self._storage.numbers(self._waiting, "delivery"))
+
     def __iter__(self) -> Iterator[int]:
         for number in self._storage.numbers(self._waiting, "delivery"):
             self._storage.move(f"{self._waiting}/delivery={number}", f"{self._inbox}/{number}")

@@ -62,6 +62,9 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def has_made(self, path: str) -> bool:
+        return path in self._made
+
     def remove(self, path: str) -> None:
         """Remove a folder that this instance made or published, or one directly within such."""
         if self._made.isdisjoint({path, _parent(path)}):

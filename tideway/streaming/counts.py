@@ -1,14 +1,19 @@
 """Counting a stream per window and key, in each of the ways that the result can be kept."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tideway.functions.clock import MINUTE, slot_number
 from tideway.operators.windows import Windows, count_in_windows
 from tideway.streaming import sinks
+from tideway.streaming.change_log import ChangeLog
 from tideway.streaming.job import Job, Trigger
-from tideway.streaming.tables import upsert
+from tideway.streaming.lateness import PROMPT_WATERMARK, LateRowLog
+from tideway.streaming.tables import cached, upsert
 
 MODES = ("append", "complete", "update", "upsert")
 
@@ -36,6 +41,7 @@ def start_window_counts(
     * "append": the windows that the ``watermark`` has made final, once.
     * "complete": all counts, sorted by window. State is never dropped.
     * "update": the counts that changed, to a log. Cheap to write; readers pick the newest.
+      With a ``watermark``, what each batch loses to it goes to a ``LateRowLog``.
     * "upsert": each ``section`` of time in which a count changed. Cheap to read.
 
     The "complete" and "update" modes can also print the first ``print_rows`` of what they write.
@@ -51,8 +57,35 @@ def start_window_counts(
         return sinks.to_parquet(counts, folder, trigger)
     if mode == "complete":
         return sinks.to_snapshot(counts, folder, trigger, order_by=keys, print_rows=print_rows)
-    if mode == "update":
+    if mode == "update" and watermark is None:
         return sinks.to_change_log(counts, folder, trigger, keys, print_rows)
+    if mode == "update":
+        late_rows = LateRowLog(rows.sparkSession, folder)
+        record = partial(late_rows.record, windows=windows, delay=watermark)
+        return _to_audited_log(counts, rows.select(time), record, folder, trigger, keys, print_rows)
     return sinks.to_merged_table(
         counts, folder, trigger, combine=upsert(keys), section=slot_number(keys[0], section)
     )
+
+
+def _to_audited_log(
+    counts: DataFrame,
+    times: DataFrame,
+    audit: Callable[[DataFrame, int], None],
+    folder: str,
+    trigger: Trigger,
+    keys: Sequence[str],
+    print_rows: int,
+) -> Job:
+    """Log the changed counts, and hand the times of the same batch's rows to ``audit``."""
+    changes = ChangeLog(counts.sparkSession, f"{folder}/data", counts.schema, keys)
+    append, is_count = sinks.appender(changes, print_rows), F.col("count").isNotNull()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append(batch.where(is_count).select(*counts.columns), batch_id)
+            audit(batch.where(~is_count).select(*times.columns), batch_id)
+
+    both = counts.unionByName(times, allowMissingColumns=True)
+    query = sinks.for_each_batch(both, store, folder, trigger, "update", PROMPT_WATERMARK)
+    return Job([query], changes.read_latest)

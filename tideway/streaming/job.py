@@ -155,23 +155,9 @@ class Job:
         marks = filter(None, (report.eventTime.get("watermark") for report in reports))
         return min(map(datetime.fromisoformat, marks), default=None)
 
-    def late_rows(self) -> int:
-        """Rows dropped for being behind the watermark, in the batches that Spark still reports.
-
-        Spark counts them where they meet the state: after partial aggregation or replication.
-        """
-        return sum(
-            operator.numRowsDroppedByWatermark
-            for query in self.queries
-            for report in query.recentProgress
-            for operator in report.stateOperators
-        )
-
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
-        if late_rows := self.late_rows():
-            log.warning("%d state updates came after the watermark and were dropped", late_rows)
 
     def __enter__(self) -> "Job":
         return self

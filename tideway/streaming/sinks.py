@@ -5,13 +5,15 @@ even the console prints from stored output, whereas Spark's own console and memo
 every batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tideway.sources.live import Topic
 from tideway.storage import Storage
+from tideway.streaming.change_log import ChangeLog
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger, start_query
 from tideway.streaming.tables import BatchLog, Combine, SectionedTable, cached, no_rows
 
@@ -26,12 +28,13 @@ def for_each_batch(
     folder: str,
     trigger: Trigger,
     mode: str = "append",
+    required: Mapping[str, str] | None = None,
 ) -> StreamingQuery | None:
     """Start a query that hands each batch, with its number, to ``handle``."""
     if mode != "append":
         trigger = trigger.without_closing_batch()
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    return start_query(rows.sparkSession, writer, folder, trigger)
+    return start_query(rows.sparkSession, writer, folder, trigger, required)
 
 
 def to_parquet(
@@ -64,7 +67,7 @@ def to_console(
 ) -> Job:
     """Print the first rows of every batch, and keep the whole batch for a closer look."""
     batches = BatchLog(rows.sparkSession, f"{folder}/data", rows.schema)
-    query = for_each_batch(rows, _appender(batches, print_rows), folder, trigger)
+    query = for_each_batch(rows, appender(batches, print_rows), folder, trigger)
     return Job([query], lambda: batches.read().drop("batch_id"))
 
 
@@ -88,19 +91,26 @@ def to_named_table(
 
 
 def to_change_log(
-    aggregate: DataFrame,
-    folder: str,
-    trigger: Trigger = EVERY_25_SECONDS,
-    keys: Sequence[str] | None = None,
-    print_rows: int = 0,
+    aggregate: DataFrame, folder: str, trigger: Trigger, keys: Sequence[str], print_rows: int = 0
 ) -> Job:
-    """Append the rows of a streaming aggregate that changed in each batch to a log.
+    """Append the rows of a streaming aggregate that changed in each batch to a ``ChangeLog``.
 
-    With ``keys``, the job reads as the newest row of each key; without, as the whole log.
+    The job reads as the newest row of each key.
     """
-    changes = BatchLog(aggregate.sparkSession, f"{folder}/data", aggregate.schema)
-    query = for_each_batch(aggregate, _appender(changes, print_rows), folder, trigger, "update")
-    return Job([query], changes.read if keys is None else lambda: changes.read_latest(keys))
+    changes = ChangeLog(aggregate.sparkSession, f"{folder}/data", aggregate.schema, keys)
+    query = for_each_batch(aggregate, appender(changes, print_rows), folder, trigger, "update")
+    return Job([query], changes.read_latest)
+
+
+def to_topic(
+    messages: DataFrame, folder: str, trigger: Trigger = EVERY_25_SECONDS, *, topic: Topic
+) -> Job:
+    """Publish each ``key`` and ``value`` at least once. The job reads as the whole topic."""
+    spark = messages.sparkSession
+    options = {**topic.options, "kafka.bootstrap.servers": topic.servers}
+    writer = messages.writeStream.format(topic.connector).options(**options, topic=topic.name)
+    reader = spark.read.format(topic.connector).options(**options, subscribe=topic.name)
+    return Job([start_query(spark, writer, folder, trigger)], reader.load)
 
 
 def to_snapshot(
@@ -146,10 +156,13 @@ def to_merged_table(
     return Job([for_each_batch(aggregate, merge, folder, trigger, "update")], table.read)
 
 
-def _appender(batches: BatchLog, print_rows: int) -> Callable[[DataFrame, int], None]:
+def appender(batches: BatchLog, print_rows: int) -> Callable[[DataFrame, int], None]:
+    """A handler that adds each batch to a log, and prints its first rows from there."""
+
     def append(batch: DataFrame, batch_id: int) -> None:
+        is_new = not batches.holds(batch_id)
         batches.append(batch, batch_id)
-        if print_rows:
+        if print_rows and is_new:
             _print_batch(batches.read_batch(batch_id), batch_id, print_rows)
 
     return append

@@ -70,11 +70,15 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.path = path
         self._spark, self._schema = spark, schema
+        self._schema_with_batch = StructType(list(schema)).add("batch_id", "long")
         self._storage = Storage(spark, path)
         self._storage.make_folder(path)
 
+    def holds(self, batch_id: int) -> bool:
+        return self._storage.exists(self._folder(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if self._storage.exists(self._folder(batch_id)):
+        if self.holds(batch_id):
             drain(rows)
             return
         with self._storage.publishing(self._folder(batch_id)) as draft:
@@ -82,21 +86,11 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_id`` that brought them."""
-        schema = StructType(list(self._schema)).add("batch_id", "long")
-        return self._spark.read.schema(schema).parquet(self.path)
+        return self._spark.read.schema(self._schema_with_batch).parquet(self.path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key, for a log in which no batch holds a key twice."""
-        batch_ids = self._storage.numbers(self.path, "batch_id")
-        if len(batch_ids) == 1:
-            return self.read_batch(batch_ids[0])
-        values = F.struct(*(name for name in self._schema.names if name not in keys))
-        latest = self.read().groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_values"))
-        return latest.select(*keys, "_values.*").select(*self._schema.names)
-
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
