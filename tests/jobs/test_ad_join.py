@@ -4,11 +4,22 @@ from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
-
-from tests.support import ad_rows, assert_about_a_tenth, at, forget_last_commit, query, rows_of
+from pyspark.sql.types import StructType
+
+from tests.support import (
+    ad_rows,
+    assert_about_a_tenth,
+    at,
+    forget_last_commit,
+    query,
+    rows_of,
+    session_with,
+    write_tables,
+)
 from tideway.functions.clock import HOUR
 from tideway.jobs.ads import feeds, live_rates
 from tideway.jobs.ads.join import (
+    PAIR_SCHEMA,
     SINKS,
     join_ads,
     start_ad_join,
@@ -19,8 +30,10 @@ from tideway.jobs.ads.late_merge import start_late_merge
 from tideway.operators.interval_join import Salts
 from tideway.plans import ad_join, ad_replays
 from tideway.sources.recorded import read_table
-from tideway.streaming.database import Database
+from tideway.streaming.database import DATABASE_SETTINGS, Database
 from tideway.streaming.job import UNTIL_CAUGHT_UP
+from tideway.streaming.row_writer import parquet_slice_writer
+from tideway.streaming.sinks import read_parquet
 
 
 @pytest.fixture
@@ -46,7 +59,7 @@ def ad_ids(job):
     return rows_of(job.read().select("impression_ad_id", "click_ad_id"))
 
 
-@pytest.mark.parametrize("sink", SINKS)
+@pytest.mark.parametrize("sink", [sink for sink in SINKS if sink != "writer"])
 def test_both_join_types_share_a_folder_and_a_sink(spark, run, sink):
     start = partial(start_ad_join, sink=sink, database=Database.embedded(spark))
     outer = run(start, [(1, 0), (2, 0), (3, 100)], [(1, 8), (4, 100)], how="outer")
@@ -55,6 +68,26 @@ def test_both_join_types_share_a_folder_and_a_sink(spark, run, sink):
     assert ad_ids(inner) == [(1, 1)]
 
 
+@pytest.mark.parametrize(("how", "unmatched"), [("inner", []), ("outer", [(2, at(0), None, None)])])
+def test_a_row_writer_gets_each_row_once_after_a_crash(spark, run, folder, how, unmatched):
+    writer = parquet_slice_writer(spark, f"{folder}/data", StructType.fromDDL(PAIR_SCHEMA))
+    start = partial(start_ad_join, sink="writer", how=how, writer=writer)
+    run(start, [(1, 0), (1, 0), (2, 0), (3, 100)], [(1, 8), (4, 100)])
+    forget_last_commit(f"{folder}/{how}-writer")
+    run(start)
+    stored = read_parquet(spark, folder, PAIR_SCHEMA)
+    assert rows_of(stored) == [(1, at(0), 1, at(8))] * 2 + unmatched
+
+
+def test_a_second_run_into_the_same_database_adds_nothing(spark, tmp_path):
+    data = write_tables(tmp_path, ad_impressions=ad_rows((1, 0)), ad_clicks=ad_rows((1, 8)))
+    settings = {"url": Database.embedded(spark).url, "connections": 2}
+    session = session_with(spark, {DATABASE_SETTINGS + key: settings[key] for key in settings})
+    assert Database.from_settings(session).connections == 2
+    for _ in range(2):
+        assert rows_of(ad_join.inner_join_to_database(session, data)) == [(1, at(0), 1, at(8))]
+
+
 def test_the_slower_feed_holds_back_unmatched_impressions(spark, run_outer_join, folder):
     job = run_outer_join([(1, 0), (2, 500)], [(9, 20), (0, 900)])
     assert (job.watermark(), ad_ids(job)) == (at(10), [])
@@ -89,6 +122,7 @@ def test_steady_traffic_keeps_the_state_level(run_outer_join):
         ({"sink": "printer"}, "unknown sink"),
         ({"sink": "parquet", "how": "semi"}, "unknown join type"),
         ({"sink": "database"}, "connection settings"),
+        ({"sink": "writer"}, "needs a row writer"),
     ],
 )
 def test_unknown_choices_are_refused(run, options, complaint):

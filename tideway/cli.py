@@ -81,6 +81,7 @@ def _join_ads(spark: SparkSession, options: Options) -> Job:
         trigger=options.trigger,
         salts=salts,
         database=Database.from_settings(spark),
+        writer=options.writer and options.writer(),
     )
 
 
@@ -191,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     ads.add_argument("sink", choices=SINKS)
     ads.add_argument("join", choices=JOIN_TYPES, nargs="?", default="inner")
     ads.add_argument("--data", help=_DATA_HELP)
+    ads.add_argument(
+        "--writer", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="makes the row writer"
+    )
     ads.add_argument("--rate", type=int, default=5, help="ticks of the counter per second")
 
     topic = add_job("topic", _follow_topic, EVERY_25_SECONDS)

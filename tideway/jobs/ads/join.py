@@ -15,12 +15,18 @@ from tideway.jobs.ads.feeds import (
 )
 from tideway.operators.dedupe import drop_repeats
 from tideway.operators.interval_join import SALTS, Salts, Side, interval_join, waiting_left_rows
+from tideway.session import shuffle_partitions
 from tideway.streaming import sinks
 from tideway.streaming.database import Database, to_database
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger, as_first_started, checkpoint_of
+from tideway.streaming.row_writer import RowWriter, to_row_writer
+from tideway.streaming.tables import no_rows
 
-SINKS = ("console", "table", "parquet", "database")
+SINKS = ("console", "table", "parquet", "database", "writer")
 JOIN_TYPES = ("inner", "outer")
+PAIR_SCHEMA = """
+    impression_ad_id bigint, impression_time timestamp, click_ad_id bigint, click_time timestamp
+"""
 
 # Where each join type is published, in Spark's catalog and in the database.
 VIEW_NAMES = {"inner": "impressionClick", "outer": "impressionClickOuter"}
@@ -68,16 +74,20 @@ def start_ad_join(
     watermark: timedelta = WATERMARK,
     salts: Salts = SALTS,
     database: Database | None = None,
+    writer: RowWriter | None = None,
 ) -> Job:
     """Start the join of two streams into one of the ``SINKS``.
 
     Each combination of join type and sink has its own subfolder, because a checkpoint fits only the
     query that wrote it. For the same reason, a restart keeps the ``salts`` of the first start.
+    Rows for a ``writer`` are kept nowhere else, so that job reads as empty.
     """
     _check_choice("sink", sink, SINKS)
     _check_choice("join type", how, JOIN_TYPES)
     if sink == "database" and database is None:
         raise ValueError("the database sink needs connection settings")
+    if sink == "writer" and writer is None:
+        raise ValueError("the writer sink needs a row writer")
 
     folder = _subfolder(folder, how, sink)
     salts = _first_salts(impressions.sparkSession, folder, salts)
@@ -91,6 +101,9 @@ def start_ad_join(
         return sinks.to_named_table(rows, folder, trigger, name=VIEW_NAMES[how])
     if sink == "parquet":
         return sinks.to_parquet(rows, folder, trigger)
+    if sink == "writer":
+        query = to_row_writer(rows, writer, folder, shuffle_partitions(rows.sparkSession), trigger)
+        return Job([query], lambda: no_rows(rows.sparkSession, PAIR_SCHEMA))
     name = DATABASE_TABLES[how]
     return to_database(
         rows, folder, trigger, database=database, name=name, split_by="impression_time"

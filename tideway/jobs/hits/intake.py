@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tideway.functions.sampling import is_sampled
 from tideway.jobs.hits.parse import MESSAGE_ID, parse_hits, with_fields
 from tideway.operators.dedupe import drop_repeats
-from tideway.storage import Storage
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
-from tideway.streaming.row_writer import ParquetSliceWriter, to_row_writer
+from tideway.streaming.row_writer import parquet_slice_writer, to_row_writer
 from tideway.streaming.sinks import read_parquet, to_parquet
 
 SAMPLE_ONE_IN = 10
@@ -93,8 +92,6 @@ def start_row_export(
     """Send each message's id, ``zip`` and ``hittime`` through a row writer that stores them."""
     spark = messages.sparkSession
     rows = with_fields(messages, "zip", "hittime").select(*MESSAGE_ID, "zip", "hittime")
-    storage = Storage(spark, folder)
-    target = storage.qualified(f"{folder}/data")
-    storage.make_folder(target)
-    query = to_row_writer(rows, ParquetSliceWriter(target, rows.schema), folder, slices, trigger)
+    writer = parquet_slice_writer(spark, f"{folder}/data", rows.schema)
+    query = to_row_writer(rows, writer, folder, slices, trigger)
     return Job([query], lambda: read_parquet(spark, folder, rows.schema))

@@ -1,5 +1,7 @@
 """The Spark session, its settings, and the shared folder in which runs keep their files."""
 
+import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -63,6 +65,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tideway/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str, *identity: str) -> str:
+    """A path in the shared folder that is the same for every run with this ``identity``."""
+    digest = hashlib.sha256(json.dumps(identity).encode()).hexdigest()
+    return f"{shared_folder(spark).rstrip('/')}/tideway/{name}-{digest[:16]}"
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

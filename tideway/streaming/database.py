@@ -50,10 +50,12 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database at ``spark.tideway.database.url``, if that is set.
 
-        Other settings with that prefix become connection properties.
+        ``.connections`` bounds the tasks that load or read at once. Other settings with that
+        prefix become connection properties.
         """
         settings = settings_below(spark, DATABASE_SETTINGS)
-        return cls(settings.pop("url"), settings) if "url" in settings else None
+        connections = int(settings.pop("connections", cls.connections))
+        return cls(settings.pop("url"), settings, connections) if "url" in settings else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
