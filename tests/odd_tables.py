@@ -5,6 +5,7 @@ All of it, the corrupted payloads included, is made up for the tests.
 
 import random
 from datetime import UTC, datetime
+from itertools import cycle
 from pathlib import Path
 
 from tests.support import START, ad_rows, at, message, write_tables
@@ -62,8 +63,10 @@ def write_odd_tables(folder: Path, wild_clocks: bool = False) -> str:
         ad_impressions=_with_repeats(chance, _ad_events(chance, 260) + wild_ads),
         ad_clicks=_with_repeats(chance, _ad_events(chance, 120) + _odd_clicks() + wild_ads),
         counter_ticks=[(value, at(value / 5 + value // 300 * 30)) for value in range(900)],
+        customer=[(1, 7, "RETAIL"), (2, 8, None), (5, None, "")],
         documents=list(_documents()),
         events=_with_repeats(chance, [_event(chance) for _ in range(120)]),
+        nation=[(7, "PERU")],
         progress_reports=_with_repeats(chance, list(_reports(chance))),
         text_lines=_with_repeats(chance, _lines(chance) + [("tide tide", at(t)) for t in wild]),
         topic_messages=_with_repeats(chance, _messages(chance) + wild_messages),
@@ -95,9 +98,12 @@ def _odd_clicks() -> list[tuple]:
 
 
 def _messages(chance: random.Random) -> list[tuple]:
+    pages = cycle(("/", "/", "/shop", "", None, "/\uffee", "/🌊"))
+
     def hit() -> dict:
         visitor = chance.choice(("ann", "bo", "bo", ""))
-        return dict(zip=chance.choice(_ZIPS), hittime=chance.choice(_HIT_TIMES), visitor=visitor)
+        zip_code, hittime = chance.choice(_ZIPS), chance.choice(_HIT_TIMES)
+        return dict(zip=zip_code, hittime=hittime, visitor=visitor, page=next(pages))
 
     sent = [(_moment(chance), payload) for payload in (*ODD_PAYLOADS, *(hit() for _ in range(300)))]
     sent += [(time, {"zip": "77777", "visitor": "cy"}) for time in (100, 400, 2200, 4000.001)]

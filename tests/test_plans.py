@@ -22,6 +22,7 @@ SQL_BY_PLAN = {
     ad_join.outer_join_to_parquet: ad_join.STREAMED_OUTER_JOIN_SQL,
     ad_join.inner_join_to_database: ad_join.INNER_JOIN_SQL,
     ad_join.outer_join_to_database: ad_join.STREAMED_OUTER_JOIN_SQL,
+    ad_join.outer_join_to_row_writer: ad_join.STREAMED_OUTER_JOIN_SQL,
     ad_join.inner_join_to_named_table: ad_join.INNER_JOIN_SQL,
     ad_join.inner_join_to_console: ad_join.INNER_JOIN_SQL,
     ad_join.outer_join_across_restart: ad_join.STREAMED_OUTER_JOIN_SQL,
@@ -35,6 +36,7 @@ SQL_BY_PLAN = {
     ad_join.views_with_clicks: ad_join.VIEWS_WITH_CLICKS_SQL,
     ad_reports.click_rate_by_minute: ad_reports.CLICK_RATE_BY_MINUTE_SQL,
     ad_reports.click_bursts: ad_reports.CLICK_BURSTS_SQL,
+    ad_reports.audience_counts: ad_reports.AUDIENCE_COUNTS_SQL,
     ad_reports.click_rates: ad_reports.CLICK_RATES_SQL,
     ad_reports.last_touch: ad_reports.LAST_TOUCH_SQL,
     ad_reports.limit_sweep: ad_reports.LIMIT_SWEEP_SQL,
@@ -48,6 +50,8 @@ SQL_BY_PLAN = {
     hit_archive.message_statuses: hit_archive.MESSAGE_STATUSES_SQL,
     hit_archive.deduplicated_hits: hit_archive.DEDUPLICATED_HITS_SQL,
     hit_archive.hits_through_row_writer: hit_archive.PARSED_MESSAGES_SQL,
+    hit_archive.republished_hits: hit_archive.REPUBLISHED_HITS_SQL,
+    hit_reports.page_moves: hit_reports.PAGE_MOVES_SQL,
     hit_reports.visitor_sessions: hit_reports.VISITOR_SESSIONS_SQL,
     hit_reports.field_profile: hit_reports.FIELD_PROFILE_SQL,
     hit_reports.offset_audit: hit_reports.OFFSET_AUDIT_SQL,
@@ -73,6 +77,7 @@ SQL_BY_PLAN = {
     zip_traffic.window_counts: zip_traffic.WINDOW_COUNTS_SQL,
     zip_traffic.final_window_counts: zip_traffic.FINAL_WINDOW_COUNTS_SQL,
     zip_traffic.window_count_changes: zip_traffic.WINDOW_COUNT_CHANGES_SQL,
+    zip_traffic.compacted_count_changes: zip_traffic.COMPACTED_COUNT_CHANGES_SQL,
     zip_traffic.window_counts_without_late_rows: zip_traffic.ON_TIME_WINDOW_COUNTS_SQL,
     zip_traffic.counts_by_hit_time: zip_traffic.COUNTS_BY_HIT_TIME_SQL,
     zip_traffic.rolled_up_counts: zip_traffic.ROLLED_UP_COUNTS_SQL,

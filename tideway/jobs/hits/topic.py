@@ -12,6 +12,7 @@ from tideway.jobs.hits import alerts, intake, zip_counts
 from tideway.jobs.hits.archive import start_archive
 from tideway.jobs.hits.archive_reports import reconcile
 from tideway.jobs.hits.daily_totals import start_daily_totals
+from tideway.jobs.hits.outgoing import start_republishing
 from tideway.jobs.hits.visitors import start_visitor_sessions
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 
@@ -26,6 +27,7 @@ OUTPUTS = {
     "spikes": alerts.start_spike_alerts,
     "silences": alerts.start_silence_alerts,
     "sessions": start_visitor_sessions,
+    "republished": start_republishing,
 }
 
 

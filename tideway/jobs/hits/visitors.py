@@ -1,14 +1,16 @@
-"""Visitors: their visits, and how many different ones each zip has."""
+"""Visitors: their visits, their ways through the site, and how many different ones each zip has."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import HOUR, MINUTE, slot_start, utc_day
+from tideway.functions.clock import HOUR, MINUTE, micros, slot_number, slot_start, utc_day
 from tideway.functions.sketches import distinct_sketch
 from tideway.jobs.hits.parse import with_fields
+from tideway.operators.sequences import Sequences
 from tideway.operators.sessions import activity_spans, join_spans
+from tideway.session import materialize
 from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
 from tideway.streaming.sinks import to_change_log
 
@@ -28,6 +30,32 @@ def start_visitor_sessions(
     )
 
 
+def page_moves(messages: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
+    """How many ``moves`` lead from ``from_page`` to ``to_page``, and their ``share`` of the former.
+
+    A visit starts with a move from null and ends with one to null. Hits of one instant go in the
+    order of their pages. A crawler's hits are ordered hour by hour, in as many tasks.
+    """
+    fields = with_fields(messages, "visitor", "page").select("visitor", "msg_time", "page")
+    hits = materialize(fields.dropna().distinct(), "page-hits")
+    in_order = Sequences(["visitor"], ["msg_time", "page"], slot_number("msg_time", HOUR))
+    gap = F.unix_micros("msg_time") - F.unix_micros("previous.msg_time")
+    # Every hit ends its visit, until a next hit takes that back.
+    steps = "stack(3, before, page, 1, page, NULL, 1, before, NULL, IF(before IS NULL, 0, -1))"
+    moves = (
+        in_order.with_previous(hits)
+        .withColumn("before", F.when(gap <= micros(pause), F.col("previous.page")))
+        .select(F.expr(steps).alias("from_page", "to_page", "moves"))
+        .groupBy("from_page", "to_page")
+        .agg(F.sum("moves").alias("moves"))
+    )
+    moves = materialize(moves.where("moves > 0"), "page-moves")
+    totals = moves.groupBy(F.col("from_page").alias("origin")).agg(F.sum("moves").alias("all"))
+    return moves.join(totals, F.col("from_page").eqNullSafe(F.col("origin"))).select(
+        *moves.columns, (F.col("moves") / F.col("all")).alias("share")
+    )
+
+
 def hourly_visitor_sketches(messages: DataFrame) -> DataFrame:
     """Per zip and hour, its ``hits`` and a small ``sketch`` of its visitors that can be merged."""
     return (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tideway.functions.clock import HOUR
-from tideway.jobs.ads import attribution, click_model, delays, live_rates
+from tideway.jobs.ads import attribution, audiences, click_model, delays, live_rates
 from tideway.plans.inputs import ad_streams, ad_tables
-from tideway.plans.sql_parts import AD_FEEDS, CLICK_MATCHES, slot, windowed
+from tideway.plans.sql_parts import AD_FEEDS, CLICK_MATCHES, slot, utc, windowed
 from tideway.session import new_run_folder
 from tideway.sources.recorded import read_table
 from tideway.streaming.job import UNTIL_CAUGHT_UP
@@ -47,6 +47,22 @@ FROM counts WHERE clicks >= 5 AND clicks > impressions
 """
 
 
+def audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly events, views and clicks by the nation and market segment of their users."""
+    events, folder = stream_table(spark, data_dir, "events"), new_run_folder(spark, "audiences")
+    lookups = (read_table(spark, data_dir, name) for name in ("customer", "nation"))
+    return audiences.start_audience_counts(events, *lookups, folder, UNTIL_CAUGHT_UP).wait()
+
+
+AUDIENCE_COUNTS_SQL = f"""
+SELECT {slot(utc("ts"), 3600)} AS hour_start, n_name AS nation, c_mktsegment AS segment,
+       count(*) AS events, count(*) FILTER (event_type = 'view') AS views,
+       count(*) FILTER (event_type = 'click') AS clicks
+FROM events LEFT JOIN customer ON c_custkey = user_id LEFT JOIN nation ON n_nationkey = c_nationkey
+WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 def click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks and click-through rate of every ad."""
     return attribution.click_rates(*ad_tables(spark, data_dir))

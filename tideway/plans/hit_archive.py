@@ -126,3 +126,17 @@ def hits_through_row_writer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSED_MESSAGES_SQL = f"WITH {HITS} SELECT topic, msg_partition, msg_offset, zip, hittime FROM hits"
+
+
+def republished_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits with a valid time, as a consumer of the outgoing topic decodes them."""
+    messages = stream_table(spark, data_dir, "topic_messages")
+    folder = new_run_folder(spark, "topic")
+    return start_topic_job(messages, folder, "republished", UNTIL_CAUGHT_UP).wait()
+
+
+REPUBLISHED_HITS_SQL = f"""
+WITH {HITS}
+SELECT DISTINCT topic, msg_partition, msg_offset, visitor, zip, hit_time
+FROM hits WHERE hit_time IS NOT NULL
+"""

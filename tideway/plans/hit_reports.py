@@ -33,6 +33,31 @@ FROM numbered GROUP BY visitor, visit
 """
 
 
+def page_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one page leads to another, and where visits begin and end."""
+    return visitors.page_moves(read_table(spark, data_dir, "topic_messages"))
+
+
+PAGE_MOVES_SQL = f"""
+WITH {HITS},
+seen AS (SELECT DISTINCT visitor, msg_time, payload ->> '$.page' AS page FROM hits),
+placed AS (
+    SELECT page,
+           CASE WHEN lag(msg_time) OVER visits + INTERVAL 30 MINUTE >= msg_time
+                THEN lag(page) OVER visits END AS came_from,
+           lead(msg_time) OVER visits <= msg_time + INTERVAL 30 MINUTE AS goes_on
+    FROM seen WHERE visitor IS NOT NULL AND page IS NOT NULL
+    WINDOW visits AS (PARTITION BY visitor ORDER BY msg_time, page)
+),
+steps (from_page, to_page) AS (
+    SELECT came_from, page FROM placed
+    UNION ALL SELECT page, NULL FROM placed WHERE goes_on IS NOT TRUE
+)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_page) AS share
+FROM (SELECT *, count(*) AS moves FROM steps GROUP BY ALL)
+"""
+
+
 def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different visitors per zip and day, estimated from stored hourly sketches."""
     sketches = visitors.hourly_visitor_sketches(read_table(spark, data_dir, "topic_messages"))

@@ -36,12 +36,18 @@ EVENTS = """
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
+CUSTOMER = "c_custkey bigint, c_nationkey int, c_mktsegment string"
+
+NATION = "n_nationkey int, n_name string"
+
 BY_TABLE = {
     "ad_clicks": AD_CLICKS,
     "ad_impressions": AD_IMPRESSIONS,
     "counter_ticks": COUNTER_TICKS,
+    "customer": CUSTOMER,
     "documents": DOCUMENTS,
     "events": EVENTS,
+    "nation": NATION,
     "progress_reports": PROGRESS_REPORTS,
     "text_lines": TEXT_LINES,
     "topic_messages": TOPIC_MESSAGES,
