@@ -10,7 +10,7 @@ from tideway.llm.core.frames import BROADCAST_LIMIT_SETTING
 
 DOCUMENT = "doc_id long, text string"
 
-ODD_TEXTS = [None, "", " ", " \t\n\x0b\x0c\r", "x", "É é ß 語 😀", "\x00 \x1c  ", "a" * 300]
+ODD_TEXTS = [None, "", " ", " \t\n\x0b\x0c\r", "x", "É é\xa0ß 語 😀", "\x00 \x1c \u2028", "a" * 300]
 
 
 def prose(words: int, seed: int, vocabulary: int = 5000) -> str:

@@ -21,6 +21,8 @@ _FOLDED = bytes(b if b > 0x7F else ord(chr(b).lower() if chr(b).isalpha() else "
 _FOREIGN_SHARE = 0.1
 # Every byte is in three trigrams, which would count its evidence three times.
 _OVERLAP = 3
+# A text of more letters weighs no more in all, so that one wrong label cannot spoil a language.
+_FULL_SAY = 1024
 _WEIGHT_UNIT = 2.0**-10
 
 
@@ -69,6 +71,9 @@ def _trigram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_trigrams(batch: pa.RecordBatch) -> pa.RecordBatch:
     buckets, offsets = _trigram_buckets(Texts.of(batch["text"]))
-    counts = np.bincount(buckets + np.repeat(batch["number"].to_numpy() * _BUCKETS, np.diff(offsets)))
+    lengths = np.diff(offsets)
+    weights = np.ceil(_FULL_SAY**2 / np.maximum(lengths, _FULL_SAY))
+    buckets += np.repeat(batch["number"].to_numpy() * _BUCKETS, lengths)
+    counts = np.bincount(buckets, np.repeat(weights, lengths)).astype(np.int64)
     cells = np.flatnonzero(counts)
     return pa.record_batch({"cell": cells, "count": counts[cells]})

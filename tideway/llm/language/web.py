@@ -10,7 +10,7 @@ _HTML_LANG = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*+=\s*+["']?([\w-]++)"""
 _META_LANG = r"""(?i)\bhttp-equiv=["']?content-language["']?\s++content=["']?([\w-]++)"""
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?([^/?#:]*+)"
 # Second-level names under which country registries hand out domains, as in co.uk.
-_DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
+_DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.]*+))$"
 
 
 def visible_text(html: Column) -> Column:

@@ -14,6 +14,7 @@ from tideway.llm.pii.matching import find_matches
 from tideway.llm.pii.patterns import CANDIDATE_PATTERNS
 
 _FOLDS = 4
+_SLACK_CHARACTERS = 4
 _LOWEST_THRESHOLD = 0.5
 
 
@@ -28,19 +29,23 @@ class SpanModel:
     def fit(cls, annotated: DataFrame, precision: float = 0.98, max_rows: int = 50_000) -> Self:
         """Learn from texts with their ``personal`` spans, as in ``examples.ANNOTATED``.
 
-        A candidate is right if it equals such a span in kind and extent. At most ``max_rows`` of
-        them, chosen by hash, leave the executors. Those of a quarter of the texts are held out to
-        calibrate the probabilities, and to find the lowest thresholds that reach ``precision``.
+        A candidate is right if it has the kind of such a span and nearly its extent. At most
+        ``max_rows`` of them, chosen by hash, leave the executors. A quarter of the texts is held
+        out to calibrate probabilities, and to find the lowest thresholds that reach ``precision``.
         """
         match = F.col("match")
-        span = F.struct(*(match[name].alias(name) for name in ("kind", "start", "stop")))
+
+        def coincides(span: Column) -> Column:
+            off_by = F.abs(span["start"] - match["start"]) + F.abs(span["stop"] - match["stop"])
+            return (span["kind"] == match["kind"]) & (off_by <= _SLACK_CHARACTERS)
+
         candidates = annotated.withColumn(
             "match", F.explode(find_matches(F.col("text"), CANDIDATE_PATTERNS))
         ).select(
-            F.xxhash64("text", span).alias("lot"),
+            F.xxhash64("text", match).alias("lot"),
             match["kind"],
             features_of(match),
-            F.coalesce(F.array_contains("personal", span), F.lit(False)),
+            F.coalesce(F.exists("personal", coincides), F.lit(False)),
             F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0,
         )
         sample = candidates.orderBy("lot").take(max_rows)

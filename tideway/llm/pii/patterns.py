@@ -70,7 +70,7 @@ CANDIDATE_PATTERNS = (
     Pattern("street", r"\d(?<!\w\d)\d{0,4}+(?: [A-Z][a-z]{1,20}+){2,3}"),
     Pattern("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+"),
     Pattern("secret", r"A[KS]IA[A-Z\d]{16}(?!\w)", clues=("AKIA", "ASIA")),
-    Pattern("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;&<>]{6,}+""", clues=("=", ":")),
+    Pattern("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;&<>]{6,}(?<![.!?)])""", clues=("=", ":")),
     Pattern(
         "mailbox",
         r"(?<![\w.])[\w.]++(?: at | ?[\[(]at[\])] ?)[\w-]++(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
