@@ -183,7 +183,8 @@ class ArchiveSnapshot:
         source = F.regexp_extract(file, r".*/(data/batch_id=\d+|rewrites/version=\d+/data)/", 1)
         scan = self._spark.read.schema(schema).option("basePath", base).parquet(*paths)
         origin = file, "_metadata.row_index", source, F.lit(False)
-        return scan.select("*", *origin).toDF(*scan.columns, *StructType.fromDDL(_ORIGIN).names)
+        names = StructType.fromDDL(schema).names
+        return scan.select(*names, *origin).toDF(*names, *StructType.fromDDL(_ORIGIN).names)
 
     def _read_covers(self, version: int) -> _Rewrite:
         covers = self._storage.read_text(f"{self._version(version)}/covers.json")
