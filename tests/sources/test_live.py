@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from tests.support import START, at, rows_of, session_with
+from tests.support import START, rows_of, session_with
 from tideway.plans.zip_traffic import from_live_topic
 from tideway.session import temporary_settings
 from tideway.sources import live, schemas
@@ -72,11 +72,6 @@ def test_a_topic_needs_servers_and_name(spark):
         live.Topic.from_settings(session_with(spark, {f"{live.TOPIC_SETTINGS}name": "hits"}))
 
 
-def test_paced_ticks_have_fixed_times(spark, folder):
-    ticks = to_parquet(live.paced_ticks(spark, START, 3), folder, UNTIL_CAUGHT_UP).wait()
-    assert rows_of(ticks) == [(0, at(0)), (1, at(0.2)), (2, at(0.4))]
-
-
 def test_text_lines_get_the_time_of_reading(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -3,12 +3,10 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import SECOND
 from tideway.session import settings_below, shuffle_partitions
 
 TOPIC_SETTINGS = "spark.tideway.topic."
@@ -70,21 +68,11 @@ def topic_messages(spark: SparkSession, topic: Topic) -> DataFrame:
 
 def counter_ticks(spark: SparkSession, per_second: int = 5) -> DataFrame:
     """A counter that runs up from 0 at a steady rate, for load tests and demonstrations."""
-    reader = spark.readStream.format("rate")
-    ticks = reader.options(rowsPerSecond=per_second, numPartitions=_tick_tasks(per_second)).load()
+    tasks = math.ceil(per_second / _TICKS_PER_SECOND_AND_TASK)
+    ticks = spark.readStream.format("rate").load(rowsPerSecond=per_second, numPartitions=tasks)
     return ticks.select(F.col("value").alias("tick_value"), F.col("timestamp").alias("tick_time"))
 
 
-def paced_ticks(
-    spark: SparkSession, start: datetime, per_batch: int, per_second: int = 5
-) -> DataFrame:
-    """Like ``counter_ticks``, but with fixed times and batch sizes, so that trials repeat."""
-    reader = spark.readStream.format("rate-micro-batch")
-    ticks = reader.options(rowsPerBatch=per_batch, numPartitions=_tick_tasks(per_second)).load()
-    elapsed = F.col("value") * F.lit(SECOND) / per_second
-    return ticks.select("value", F.lit(start) + elapsed).toDF("tick_value", "tick_time")
-
-
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket. A socket can't be read again, so a restart loses lines."""
     reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
@@ -96,7 +84,3 @@ def text_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.text(folder).select(
         F.col("value").alias("line_text"), F.current_timestamp().alias("line_time")
     )
-
-
-def _tick_tasks(per_second: int) -> int:
-    return math.ceil(per_second / _TICKS_PER_SECOND_AND_TASK)
