@@ -65,7 +65,8 @@ def test_a_report_on_one_day_opens_no_file_of_another(spark, append, folder):
 
 
 def test_every_zip_has_its_own_folder_and_reading_it_opens_no_other(spark, append, folder):
-    zips = ["A_1", "A~5F1", "a b", "a+b", "../é", "__HIVE_DEFAULT_PARTITION__", "9" * 400, "9" * 401]
+    zips = ["A_1", "A~5F1", "a b", "a+b", "../é", "__HIVE_DEFAULT_PARTITION__"]
+    zips += ["9" * 400, "9" * 401]
     append([hit for zip_code in zips for hit in hits(MONDAY, zip_code=zip_code)])
     files = list(Path(folder).glob("data/*/zip=*/*/*.parquet"))
     assert len({file.parent for file in files}) == len(zips)

@@ -92,7 +92,7 @@ def test_a_hot_group_is_shared_by_many_tasks(spark, second):
 
 @pytest.mark.parametrize("streaming", [False, True], ids=["tables", "streams"])
 @pytest.mark.parametrize(("how", "rows"), [("inner", 100_000), ("outer", 100_001), ("semi", 1)])
-def test_a_flood_of_right_rows_is_shared_by_many_tasks(spark, new_feed, folder, how, rows, streaming):
+def test_a_flood_of_right_rows_is_shared_out(spark, new_feed, folder, how, rows, streaming):
     few, flood = new_feed("k bigint, t timestamp"), new_feed("rk bigint, rt timestamp")
     few.add([(1, at(0)), (1, at(6)), (2, at(900))])
     flood.add([(1, at(number % 5000 / 1000)) for number in range(100_000)] + [(2, at(900))])

@@ -34,4 +34,5 @@ def test_entries_of_an_earlier_run_are_hidden_and_named_but_not_removed(spark, l
     replaced = ChangeLog.open(spark, folder, ["key"]).compact()
     assert replaced == [f"{folder}/batch_id=0", f"{folder}/batch_id=1"]
     assert all(Path(path).is_dir() for path in replaced)
-    assert rows_of(log.read()) == rows_of(ChangeLog.open(spark, folder, ["key"]).read()) == COMPACTED
+    assert rows_of(log.read()) == COMPACTED
+    assert rows_of(ChangeLog.open(spark, folder, ["key"]).read()) == COMPACTED

@@ -30,7 +30,8 @@ def start_audience_counts(
     """
     section = slot_number("hour_start", _SECTION)
     table = SectionedTable(events.sparkSession, f"{folder}/data", _COUNTS, section)
-    audiences = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left").select(
+    located = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+    audiences = located.select(
         F.col("c_custkey").alias("user_id"),
         F.col("n_name").alias("nation"),
         F.col("c_mktsegment").alias("segment"),

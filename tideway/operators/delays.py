@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def weighted_delays(
     events: DataFrame, key: str, time: str, is_effect: str, limit: timedelta, strata: int = 256
 ) -> DataFrame:
-    """Rows of an effect's ``time``, a ``delay`` in microseconds and the ``pairs`` that it stands for.
+    """Rows of an effect's ``time``, a ``delay`` in microseconds and the ``pairs`` it stands for.
 
     An effect pairs with each cause of its key from 0 to ``limit`` before it. Up to ``strata``
     pairs are listed as they are. More are cut, in the order of their delays, into that many equal
@@ -67,7 +67,7 @@ def _stratify(
             parts = np.minimum(matches[start : start + _EFFECTS_AT_ONCE], strata)
             own = start + np.repeat(np.arange(len(parts)), parts)
             part = np.arange(len(own)) - np.repeat(np.cumsum(parts) - parts, parts)
-            low, high = (matches[own] * edge // np.repeat(parts, parts) for edge in (part, part + 1))
+            low, high = matches[own] * np.stack([part, part + 1]) // np.repeat(parts, parts)
             middle = np.searchsorted(ranks, first[own] + (low + high) // 2, side="right") - 1
             columns = moments[own], effects[own] - causes[middle], (high - low) * weights[own]
             yield pa.record_batch(list(columns), ["moment", "delay", "pairs"])

@@ -22,9 +22,8 @@ def ad_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def ad_salts(spark: SparkSession, data_dir: str) -> Salts:
     """Salts for the join that suit the hot ads and the floods of clicks in the recording."""
     impressions, clicks = ad_tables(spark, data_dir)
-    return salts_for_recording(
-        Side(impressions, *IMPRESSION_COLUMNS), CLICK_LIMIT, Side(valid_clicks(clicks), *CLICK_COLUMNS)
-    )
+    clicked = Side(valid_clicks(clicks), *CLICK_COLUMNS)
+    return salts_for_recording(Side(impressions, *IMPRESSION_COLUMNS), CLICK_LIMIT, clicked)
 
 
 def replay_by_arrival(spark: SparkSession, data_dir: str, *tables: str) -> Replay:

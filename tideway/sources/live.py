@@ -30,7 +30,7 @@ class Topic:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, prefix: str = TOPIC_SETTINGS) -> "Topic | None":
-        """The topic named by the settings ``servers`` and ``name`` below ``prefix``, if there is one.
+        """The topic named by the settings ``servers`` and ``name`` below ``prefix``, if any.
 
         Other settings with that prefix, except ``connector``, become connector options.
         """

@@ -61,7 +61,8 @@ class ChangeLog(BatchLog):
         if last is not None and last not in versions:
             with self._storage.publishing(self._version(last)) as draft:
                 self._latest(self.read().where(F.col("batch_id") <= last)).write.parquet(draft)
-        replaced = [*map(self._folder, batch_ids), *(self._version(v) for v in versions if v != last)]
+        older = (version for version in versions if version != last)
+        replaced = [*map(self._folder, batch_ids), *map(self._version, older)]
         inherited = [folder for folder in replaced if not self._storage.has_made(folder)]
         for folder in set(replaced) - set(inherited):
             self._storage.remove(folder)

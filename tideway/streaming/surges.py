@@ -48,8 +48,8 @@ def start_surge_alerts(
             touched = counts.sections_of(added)
             counts.merge(added, batch_id, add_up(keys))
         affected = touched | {number + 1 for number in touched}
-        with_past = counts.read(affected | {number - 1 for number in touched})
-        alerts.replace(_surges(with_past, key, rule).where(section.isin(affected)), batch_id, affected)
+        surges = _surges(counts.read(affected | {number - 1 for number in touched}), key, rule)
+        alerts.replace(surges.where(section.isin(affected)), batch_id, affected)
 
     def read() -> DataFrame:
         period = slot_number("period_start", rule.period)
