@@ -15,7 +15,7 @@ from tideway.llm.bpe.merging import merge_words
 from tideway.llm.bpe.splitting import Splitter
 from tideway.llm.bpe.vocabulary import Vocabulary
 from tideway.llm.core.arrays import list_array, offsets_of, ranges, slices_by_weight, sum_by
-from tideway.llm.core.frames import per_text
+from tideway.llm.core.frames import per_text, use_small_batches
 from tideway.llm.core.texts import Texts
 
 # Each distinct word of a batch is merged once, so larger batches save work.
@@ -30,7 +30,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     UTF-8 are read as U+FFFD.
     """
     to_ids = partial(_encode, vocabulary=vocabulary, splitter=Splitter(vocabulary.added_ids))
-    return docs.withColumn("token_ids", per_text(to_ids, "array<int>", batch_bytes=_BATCH_BYTES))
+    token_ids = per_text(docs, to_ids, "array<int>", batch_bytes=_BATCH_BYTES)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -44,6 +45,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         batches = slices_by_weight(counts, _BATCH_TOKENS)
         return pa.concat_arrays([_decode(token_ids[b], counts[b], vocabulary) for b in batches])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("decoded", F.arrow_udf(to_text, "string")("token_ids"))
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -19,6 +19,7 @@ _BROADCAST_BYTES = 32 << 20
 # Working arrays are some tens of times as large as the text that they describe.
 _BATCH_BYTES = 1 << 20
 _ROW_BYTES = 32
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def utf8(name: str = "text") -> Column:
@@ -31,25 +32,34 @@ def text_id() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), utf8())
 
 
-def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
-    """The columns ``doc_id``, ``text_id`` and ``text`` (as bytes), and any others given."""
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The columns ``doc_id``, ``text_id`` and ``text`` (as bytes)."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(doc_id, text_id().alias("text_id"), utf8().alias("text"), *others)
+    return docs.select(doc_id, text_id().alias("text_id"), utf8().alias("text"))
 
 
 def join_back(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join documents with stored results that have at most one row per key of ``keyed_texts``."""
-    added = [name for name in results.columns if name not in ("doc_id", "text_id")]
-    keyed = results.select(F.struct("doc_id", "text_id").alias("key"), *added)
+    keyed = results.withColumn("key", F.struct("doc_id", "text_id")).drop("doc_id", "text_id")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_id().alias("text_id"))
-    return docs.drop(*added).join(keyed, key == keyed["key"], how).drop(keyed["key"])
+    return join_on(docs, key, keyed, how)
+
+
+def join_on(docs: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
+    """Add the other columns of the result whose ``key`` is the document's.
+
+    The key is computed ahead of the join, so a text that it depends on need not be shuffled.
+    """
+    unused = "_" * max(map(len, docs.columns)) + "key"
+    keyed = docs.withColumn(unused, key).drop(*results.drop("key").columns)
+    return keyed.join(results.withColumnRenamed("key", unused), unused, how).drop(unused)
 
 
 def side_table(rows: DataFrame, name: str) -> DataFrame:
     """Store the lookup side of a join, and have it broadcast if it measures small enough.
 
-    A larger one is joined by shuffle. Being stored helps there too: Spark splits the hot keys of
-    a join only if neither side comes straight from an aggregate.
+    This suits lists of exceptions. A larger one is joined by shuffle. Being stored helps there
+    too: Spark splits the hot keys of a join only if neither side is a fresh aggregate.
     """
     stored = materialize(rows, name)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_BYTES)))
@@ -70,6 +80,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session says otherwise.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap. The setting
+    has to stay, since results are computed lazily.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -87,10 +107,12 @@ def map_texts(
     batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
     """Turn each small batch of rows with a ``text`` into any number of rows."""
+    use_small_batches(texts.sparkSession)
     return texts.mapInArrow(lambda rows: map(function, text_batches(rows, batch_bytes)), schema)
 
 
 def per_text(
+    docs: DataFrame,
     function: Callable[[pa.RecordBatch], pa.Array],
     result_type: str,
     *others: Column,
@@ -102,6 +124,7 @@ def per_text(
         rows = map(pa.RecordBatch.from_struct_array, batches)
         return map(function, text_batches(rows, batch_bytes))
 
+    use_small_batches(docs.sparkSession)
     return F.arrow_udf(apply, result_type)(F.struct(utf8().alias("text"), *others))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from tideway.llm.core.arrays import list_array, mix, runs, sort_order
-from tideway.llm.core.frames import group_count, text_batches
+from tideway.llm.core.frames import group_count, text_batches, use_small_batches
 
 _CHUNK_ENTRIES = 1 << 19
 _BUCKET_ENTRIES = 1 << 19
@@ -47,6 +47,7 @@ def shared_keys(
             yield _deal(chunk, buckets, crowd)
 
     result = f"key long, {payload}, crowded boolean, first struct<{payload}>"
+    use_small_batches(texts.sparkSession)
     dealt = texts.mapInArrow(deal, packed).groupBy("bucket")
     return dealt.applyInArrow(lambda bucket: _keep_shared(bucket, crowd), result)
 

@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tideway.llm.core.arrays import offsets_of
-
 # Which bytes make up words: all but ASCII white space, or all but ASCII that is no letter or digit.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])

@@ -22,14 +22,19 @@ def find_contamination(
     index = build_index(docs)
     matches = search(index, benchmark, window, slop)
     spans = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    findings = {
-        "lengths": index.select(F.inline("documents")).distinct(),
-        "hits": merge_spans(matches, *_KEY).groupBy(*_KEY).agg(spans.alias("hits")),
-        "items": matches.groupBy(*_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")),
-    }
-    for name, rows in findings.items():
-        docs = join_back(docs, side_table(rows, name))
-    return docs.withColumns({name: F.coalesce(name, F.array()) for name in ("hits", "item_ids")})
+    hits = merge_spans(matches, *_KEY).groupBy(*_KEY).agg(spans.alias("hits"))
+    items = matches.groupBy(*_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    findings = (
+        index.select(F.inline("documents"))
+        .unionByName(hits, allowMissingColumns=True)
+        .unionByName(items, allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(
+            F.max("n_words").alias("n_words"),
+            *(F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "item_ids")),
+        )
+    )
+    return join_back(docs, findings)
 
 
 def drop_contaminated(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.core.arrays import owners_of, ranges, runs, slices_by_weight, tuple_keys
-from tideway.llm.core.frames import total, union_all, utf8
+from tideway.llm.core.frames import total, union_all, use_small_batches, utf8
 from tideway.llm.decontamination.index import Segment, words_of
 from tideway.session import materialize
 
@@ -40,6 +40,7 @@ def search(
         queries = _Queries(own.toArrow(), window, slop)
         return materialize(index.mapInArrow(lambda rows: queries.search(rows), _MATCH), "matches")
 
+    use_small_batches(index.sparkSession)
     return union_all(map(matches, range(blocks)))
 
 

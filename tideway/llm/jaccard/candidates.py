@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.llm.core.frames import map_texts, side_table, total
+from tideway.llm.core.frames import map_texts, total
 from tideway.llm.core.shared_keys import shared_keys
 from tideway.llm.jaccard.partition import Partition
 from tideway.llm.jaccard.shingles import ShingleSets
@@ -72,7 +72,7 @@ def candidate_cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     lookups = materialize(_allocate_steps(_index(sets, similarity)), "lookups")
     cells = lookups.where("seeks").groupBy("signature").agg(F.min("set_id").alias("cell"))
     return (
-        lookups.join(side_table(cells, "cells"), "signature")
+        lookups.join(materialize(cells, "cells"), "signature")
         .groupBy("cell", "set_id")
         .agg(F.max("seeks").alias("seeks"))
     )
@@ -87,14 +87,14 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return made.withColumn("deleted", F.lit(deleted))
 
     subsets = materialize(postings(deleted=False), "subsets")
-    signatures = side_table(subsets.select("signature").distinct(), "signatures")
+    signatures = materialize(subsets.select("signature").distinct(), "signatures")
     deletions = postings(deleted=True).join(signatures, "signature", "semi")
     index = subsets.unionByName(materialize(deletions, "deletions"))
     lengths = index.groupBy("signature").agg(
         F.count_if(~F.col("deleted")).alias("subsets"), F.count_if("deleted").alias("deletions")
     )
     shared = lengths.where(F.col("subsets") + F.col("deletions") > 1)
-    return index.join(side_table(shared, "list-lengths"), "signature")
+    return index.join(materialize(shared, "list-lengths"), "signature")
 
 
 def _postings(batch: pa.RecordBatch, similarity: Similarity, deleted: bool) -> pa.RecordBatch:

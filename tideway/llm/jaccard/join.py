@@ -30,7 +30,7 @@ def near_duplicate_groups(
     whose component is null. Rows that share an id share a component. An empty table stays empty.
     """
     roots = _component_roots(docs, width, threshold, block_bytes)
-    size = per_text(lambda batch: pa.array(ShingleSets(batch["text"], width).sizes), "long")
+    size = per_text(docs, lambda batch: pa.array(ShingleSets(batch["text"], width).sizes), "long")
     return (
         docs.withColumn("n_shingles", size)
         .join(roots, F.col("doc_id") == roots["node"], "left")

@@ -53,7 +53,7 @@ def identify_languages(
 
     likelihoods = F.col("likelihoods")
     has_letters = F.exists(likelihoods, lambda score: score != 0)
-    rows = rows.withColumn("likelihoods", per_text(model.log_likelihoods, "array<double>"))
+    rows = rows.withColumn("likelihoods", per_text(rows, model.log_likelihoods, "array<double>"))
     rows = rows.withColumns(
         {
             "vote": F.when(has_letters, _first_best(likelihoods)),

@@ -34,7 +34,7 @@ def scan_licenses(
     Words are runs of letters, digits and anything beyond ASCII, with A-Z in lower case, counted
     from 0. Tokens are pairs of adjacent words. Blocks overlap by half, and a half is longer than
     any template. ``notices`` lists every block that holds ``threshold`` of a template's tokens or
-    more, so a notice may show in two; ``mentions`` lists every place of a verbatim template.
+    more, so a notice may show in two; ``mentions`` lists the places of verbatim templates.
 
     A null or empty text has no words and empty lists, and a long one is scanned to its end. A
     row's result depends on its text alone: corpus counts only order the tokens, to save work.
@@ -47,7 +47,7 @@ def scan_licenses(
     for token, count in counted.groupBy("token").sum("count").collect():
         frequencies[token] = count
     scanner = _Scanner(templates, tokens, frequencies, threshold)
-    return with_fields(docs, per_text(scanner.scan, _RESULT), _RESULT)
+    return with_fields(docs, per_text(docs, scanner.scan, _RESULT), _RESULT)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -138,4 +138,5 @@ class _Scanner:
         seen = ids[ranges(words.offsets[row[match]] + place, sizes[match])]
         wanted = own.ids[ranges(own.offsets[template[match]], sizes[match])]
         equal = sum_by(seen != wanted, offsets_of(sizes[match])) == 0
-        return match[equal], place[equal]
+        in_order = np.flatnonzero(equal)[np.lexsort((place[equal], row[match[equal]]))]
+        return match[in_order], place[in_order]

@@ -4,28 +4,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.llm.core.frames import keyed_texts, map_texts, side_table, utf8
+from tideway.llm.core.frames import join_on, map_texts, side_table, utf8
 from tideway.llm.quality.kneser_ney import WEIGHT_UNIT, LanguageModel, fit_model
 from tideway.llm.quality.signals import SIGNALS, text_signals
 from tideway.session import materialize
 
 _MIN_WORDS = 10
 _MAX_REPEATED_PERCENT = 20
-# In nats per byte: no band is narrower, however alike the documents of a language are.
-_MIN_SPREAD = 0.08
-# A text of this many bytes has twice the variance of a long one, by chance alone.
-_NOISY_BYTES = 400
+# In nats per word: the least spread, however alike the documents of a language are.
+_MIN_SPREAD = 0.3
+# A text of this many words has twice the variance of a long one, by chance alone.
+_NOISY_WORDS = 100
 
 
 def language_texts(docs: DataFrame) -> DataFrame:
     """The input of ``fit_model``: each text, with a hash of its ``lang``."""
-    return keyed_texts(docs, F.xxhash64("lang").alias("language")).select("text", "language")
+    return docs.select(utf8().alias("text"), F.xxhash64("lang").alias("language"))
 
 
 def judge_quality(
-    docs: DataFrame, model: LanguageModel | None = None, below: float = 5, above: float = 7
+    docs: DataFrame, model: LanguageModel | None = None, below: float = 8, above: float = 5
 ) -> DataFrame:
-    """Add the counts of ``text_signals``, ``perplexity`` per byte, its band, and two verdicts.
+    """Add the counts of ``text_signals``, ``perplexity`` per word, its band, and two verdicts.
 
     ``base_failed``: fewer than 10 words, or more than a fifth of them in repeated phrases.
     ``kept``: not failed, and between ``min_perplexity`` and ``max_perplexity``, ties included.
@@ -39,50 +39,47 @@ def judge_quality(
     """
     key = F.struct(F.xxhash64("lang").alias("language"), F.unhex(F.sha2(utf8(), 256)).alias("text"))
     texts = docs.select(key.alias("key"), utf8().alias("text"), key["language"].alias("language"))
-    scored = _score(texts, model or fit_model(texts))
+    scored = _score(texts, model or fit_model(language_texts(docs)))
 
     n_words, entropy = F.col("n_words"), F.col("entropy")
     too_repetitive = 100 * F.col("n_repeat_words") > _MAX_REPEATED_PERCENT * n_words
     ruled = scored.withColumn("base_failed", (n_words < _MIN_WORDS) | too_repetitive)
-    spread = F.col("spread") * F.sqrt(1 + _NOISY_BYTES / F.col("grams"))
+    spread = F.col("spread") * F.sqrt(1 + _NOISY_WORDS / (n_words + 1))
     low, high = F.col("median") - below * spread, F.col("median") + above * spread
     verdicts = ruled.join(_bands(ruled.where(~F.col("base_failed"))), "language", "left").select(
-        *ruled.drop("language", "grams", "entropy").columns,
+        *ruled.drop("language", "entropy").columns,
         F.exp(entropy).alias("perplexity"),
         F.exp(low).alias("min_perplexity"),
         F.exp(high).alias("max_perplexity"),
         (~F.col("base_failed") & entropy.between(low, high)).alias("kept"),
     )
-    stored = side_table(verdicts, "verdicts")
-    joined = docs.drop(*verdicts.columns[1:]).join(stored, key == stored["key"], "left")
-    return joined.drop(stored["key"])
+    return join_on(docs, key, verdicts)
 
 
 def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each distinct ``key`` its signals, its number of ``grams`` and their mean ``entropy``."""
+    """For each distinct ``key`` its signals, and its ``entropy`` per word, the end being one."""
     arrays = model.common
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        carried = {name: batch[name] for name in ("key", "language", "grams")}
+        carried = {name: batch[name] for name in ("key", "language")}
         return pa.record_batch(carried | text_signals(batch["text"]) | arrays.score(batch))
 
-    schema = f"""key struct<language long, text binary>, language long, grams int, {SIGNALS},
+    schema = f"""key struct<language long, text binary>, language long, {SIGNALS},
         weight long, missed array<long>"""
-    measured = map_texts(texts.withColumn("grams", F.octet_length("text") + 1), measure, schema)
-    scored = materialize(measured.distinct(), "scores")
+    scored = materialize(map_texts(texts, measure, schema).distinct(), "scores")
     weight = F.col("weight")
     if not arrays.complete:
         lookups = scored.select("key", F.explode("missed").alias("hash")).join(model.rare, "hash")
         rest = lookups.groupBy("key").agg(F.sum("weight").alias("rest"))
         scored = scored.join(side_table(rest, "rare-weights"), "key", "left")
         weight += F.coalesce("rest", F.lit(0))
-    entropy = -weight * WEIGHT_UNIT / F.col("grams")
+    entropy = -weight * WEIGHT_UNIT / (F.col("n_words") + 1)
     return scored.withColumn("entropy", entropy).drop("weight", "missed", "rest")
 
 
 def _bands(scored: DataFrame) -> DataFrame:
-    """Each language's ``median`` and ``spread``, from a histogram with steps of 0.001 nats."""
-    histogram = scored.groupBy("language", F.round("entropy", 3).alias("entropy")).count()
+    """Each language's ``median`` and ``spread``, from a histogram with steps of 0.01 nats."""
+    histogram = scored.groupBy("language", F.round("entropy", 2).alias("entropy")).count()
     quartiles = F.percentile("entropy", [0.25, 0.5, 0.75], F.col("count"))
     spread = F.greatest(quartiles[2] - quartiles[0], F.lit(_MIN_SPREAD))
     bands = histogram.groupBy("language").agg(quartiles[1].alias("median"), spread.alias("spread"))

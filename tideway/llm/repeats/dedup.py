@@ -20,19 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.core.arrays import list_array, ranges, run_starts, runs, struct_array
-from tideway.llm.core.frames import (
-    join_back,
-    keyed_texts,
-    merge_spans,
-    per_text,
-    side_table,
-    with_fields,
-)
+from tideway.llm.core.frames import join_back, keyed_texts, merge_spans, per_text, with_fields
 from tideway.llm.core.texts import NOT_SPACE, Texts
 from tideway.llm.repeats.fm_index import FmIndex
 from tideway.llm.repeats.routing import route_windows
 from tideway.llm.repeats.suffix_array import adjacent_prefixes, suffix_array
 from tideway.llm.repeats.units import ByteUnit, Unit, WordUnit
+from tideway.session import materialize
 
 _SPANS = "doc_id long, text_id long, start long, stop long"
 _RESULT = "length long, removed array<struct<start long, stop long>>, kept binary"
@@ -113,9 +107,9 @@ def _remove(docs: DataFrame, spans: DataFrame, unit: Unit, window: int) -> DataF
         .groupBy("doc_id", "text_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
     )
-    marked = join_back(docs, side_table(per_document, "removed"))
-    result = per_text(partial(_cut_out, unit=unit, window=window), _RESULT, F.col("removed"))
-    return with_fields(marked, result, _RESULT)
+    marked = join_back(docs, materialize(per_document, "removed"))
+    cut_out = partial(_cut_out, unit=unit, window=window)
+    return with_fields(marked, per_text(marked, cut_out, _RESULT, F.col("removed")), _RESULT)
 
 
 def _cut_out(batch: pa.RecordBatch, unit: Unit, window: int) -> pa.StructArray:

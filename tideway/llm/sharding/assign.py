@@ -126,4 +126,4 @@ def _with_first_slots(points: DataFrame, lanes: int) -> DataFrame:
     in_lane = rows_before(Window.partitionBy("shard", "lane").orderBy("digest", "part"))
     first_slot = (F.col("start") + in_lane).alias("first_slot")
     numbered = laned.join(starts, ["shard", "lane"]).select("digest", "part", "shard", first_slot)
-    return side_table(numbered, "first-slots")
+    return materialize(numbered, "first-slots")
