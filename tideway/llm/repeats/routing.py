@@ -5,7 +5,7 @@ Windows whose anchor is unique in the corpus cannot repeat and go nowhere. The o
 first occurrence of their anchor, which keeps long repeats together as one *stretch* of text.
 
 An anchor that occurs very often would flood its shard. Its stretches are first reduced to one of
-each kind, and then dealt again with the whole window as anchor, which tells all of them apart.
+each kind. If they are still too many, they are dealt again with the whole window as anchor.
 """
 
 from dataclasses import dataclass
@@ -38,10 +38,9 @@ from tideway.llm.core.texts import Texts
 from tideway.llm.repeats.units import Unit
 from tideway.session import materialize
 
-END_OF_TEXT = 2**31 - 1
-
+_END_OF_TEXT = 2**31 - 1
 # At most _CROWD occurrences follow each _BLOCK windows of a text, which bounds what a shard gets.
-_CROWD = 32
+_CROWD = 64
 _BLOCK = 4096
 _CUT_BATCH_BYTES = 1 << 18
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -70,19 +69,26 @@ class _Pieces(NamedTuple):
 
 def route_windows(texts: DataFrame, unit: Unit, window: int, shard_bytes: int) -> Routed:
     """Deal every window of ``keyed_texts`` that may repeat to shards of about ``shard_bytes``."""
-    whole = {"start": F.lit(0).cast("long"), "stop": F.lit(END_OF_TEXT).cast("long")}
-    pending, copies = _one_of_each(texts.withColumns(whole))
+    whole = texts.withColumns(
+        {"start": F.lit(0).cast("long"), "stop": F.lit(_END_OF_TEXT).cast("long")}
+    )
+    candidates, (distinct, copies) = whole, _one_of_each(whole)
     routed = []
     for gram in (max(1, window // 3), window):
-        stretches = _Anchors(unit, window, gram).shared_stretches(pending)
+        stretches = _Anchors(unit, window, gram).shared_stretches(candidates, distinct)
         routed.append(stretches.where(~F.col("crowded")))
         crowded = stretches.where("crowded")
         if crowded.isEmpty():
             break
-        pending, more_copies = _one_of_each(crowded)
+        variants, more_copies = _one_of_each(crowded)
         copies = copies.unionByName(more_copies)
+        light, heavy = _split_by_load(variants, shard_bytes // 4)
+        routed.append(light)
+        if heavy.isEmpty():
+            break
+        candidates = distinct = heavy
     else:
-        routed.append(pending.distinct())
+        routed.append(heavy)
 
     stretches = union_all(routed)
     shards = group_count(texts, total(stretches, F.octet_length("text")), shard_bytes)
@@ -91,7 +97,7 @@ def route_windows(texts: DataFrame, unit: Unit, window: int, shard_bytes: int) -
 
 
 def _stretch_id() -> Column:
-    return F.xxhash64("text_id", "start")
+    return F.xxhash64("text_id", "start").alias("stretch_id")
 
 
 def _one_of_each(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,18 +110,28 @@ def _one_of_each(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stretches.join(later, place == later["place"], "anti"), copies
 
 
+def _split_by_load(stretches: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The stretches whose route carries up to ``limit`` bytes in all, and the others."""
+    stored = materialize(stretches, "variants")
+    loads = stored.groupBy("route").agg(F.sum(F.octet_length("text")).alias("load"))
+    heavy = side_table(loads.where(F.col("load") > limit), "heavy-routes")
+    return stored.join(heavy, "route", "anti"), stored.join(heavy, "route", "semi")
+
+
 @dataclass(frozen=True)
 class _Anchors:
     unit: Unit
     window: int
     gram: int
 
-    def shared_stretches(self, stretches: DataFrame) -> DataFrame:
-        """The parts of the stretches whose anchors are not unique, each with its ``route``."""
-        named = stretches.withColumn("stretch_id", _stretch_id())
+    def shared_stretches(self, stretches: DataFrame, distinct: DataFrame) -> DataFrame:
+        """The parts of the ``distinct`` stretches whose anchors recur, each with its ``route``.
+
+        Their text is taken from all ``stretches``, which saves sorting out the copies again.
+        """
         elements = total(stretches, F.octet_length("text")) / self.unit.least_bytes
         anchors = shared_keys(
-            named.select("stretch_id", "text"),
+            distinct.select(_stretch_id(), "text"),
             self._entries,
             "stretch_id long, start int, stop int",
             expected_entries=2 * elements / (self.window - self.gram + 2),
@@ -133,7 +149,7 @@ class _Anchors:
             .groupBy("stretch_id")
             .agg(F.collect_list(F.struct("start", "stop", "route")).alias("marks"))
         )
-        marked = named.join(side_table(marks, "marks"), "stretch_id")
+        marked = stretches.select("*", _stretch_id()).join(materialize(marks, "marks"), "stretch_id")
         return materialize(map_texts(marked, self._cut, _STRETCH, _CUT_BATCH_BYTES), "stretches")
 
     def _pieces(self, texts: pa.Array) -> _Pieces:
