@@ -44,16 +44,17 @@ class ByteGrams(NamedTuple):
         local, gram = np.divmod(encoded.dictionary.to_numpy(), 1 << _GRAM_BITS)
         return cls(languages[local], gram, encoded.indices.to_numpy(), offsets_of(counts))
 
-    def entry_hashes(self, order: int) -> np.ndarray:
-        """A row for each gram: the hashes of its suffixes, and of the contexts of those."""
-        columns = []
-        for size in range(1, order + 1):
-            suffix = self.gram & ((1 << 8 * size) - 1)
-            columns += [
-                entry_hash(self.language, size, suffix, False),
-                entry_hash(self.language, size, suffix >> 8, True),
-            ]
-        return np.column_stack(columns)
+
+def backoff_hashes(language: np.ndarray, gram: np.ndarray, order: int) -> np.ndarray:
+    """A row for each gram: the hashes of its suffixes, and of the contexts of those."""
+    columns = []
+    for size in range(1, order + 1):
+        suffix = gram & ((1 << 8 * size) - 1)
+        columns += [
+            entry_hash(language, size, suffix, False),
+            entry_hash(language, size, suffix >> 8, True),
+        ]
+    return np.column_stack(columns)
 
 
 def entry_hash(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tideway.llm.core.arrays import find_sorted, list_array, offsets_of, ranges, sum_by
 from tideway.llm.core.frames import map_texts, side_table, union_all
-from tideway.llm.quality.byte_grams import MAX_ORDER, ByteGrams, entry_hash
+from tideway.llm.quality.byte_grams import MAX_ORDER, ByteGrams, backoff_hashes, entry_hash
 from tideway.session import materialize
 
 # Weights are whole multiples of this many nats, so that their sum is the same in any order.
@@ -33,7 +33,10 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The common entries of a model, sorted by hash; ``complete`` if it has no others."""
+    """The common entries of a model, sorted by hash; ``complete`` if it has no others.
+
+    The longest grams have their whole sum here, so that most bytes need a single lookup.
+    """
 
     order: int
     hashes: np.ndarray
@@ -43,23 +46,29 @@ class HashArrays:
     def score(self, batch: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
         """Each text's ``weight`` in these arrays, and the hashes that are ``missed`` in them."""
         grams = ByteGrams.of(batch, self.order)
-        hashes = grams.entry_hashes(self.order)
-        distinct = pa.array(hashes.ravel()).dictionary_encode()
-        found, places = find_sorted(self.hashes, distinct.dictionary.to_numpy())
-        weights = np.zeros(len(found), np.int64)
-        weights[found] = self.weights[places[found]]
-        entries = distinct.indices.to_numpy().reshape(hashes.shape)
-        per_gram = weights[entries].sum(axis=1) + round(math.log(_BLIND_GUESS) / WEIGHT_UNIT)
-
-        missed = ~(found | self.complete)[entries]
-        counts = missed.sum(axis=1)
-        lacking = grams.numbers[(counts > 0)[grams.numbers]]
+        known, per_gram = self._look_up(entry_hash(grams.language, self.order, grams.gram, False))
+        hashes = backoff_hashes(grams.language[~known], grams.gram[~known], self.order)
+        found, weights = self._look_up(hashes)
+        per_gram[~known] = weights.sum(axis=1) + round(math.log(_BLIND_GUESS) / WEIGHT_UNIT)
+
+        missed, counts = ~(found | self.complete), np.zeros(len(known), np.int8)
+        counts[~known] = missed.sum(axis=1)
+        per_byte = counts.take(grams.numbers)
+        lacking = grams.numbers[per_byte > 0]
         listed = hashes[missed][ranges(offsets_of(counts)[lacking], counts[lacking])]
         return {
-            "weight": sum_by(per_gram[grams.numbers], grams.offsets),
-            "missed": list_array(sum_by(counts[grams.numbers], grams.offsets), listed),
+            "weight": sum_by(per_gram.take(grams.numbers), grams.offsets),
+            "missed": list_array(sum_by(per_byte, grams.offsets), listed),
         }
 
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each hash is here, and its weight or 0. Searching in order spares the cache."""
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        found, places = find_sorted(self.hashes, distinct)
+        weights = np.zeros(len(distinct), np.int64)
+        weights[found] = self.weights[places[found]]
+        return found[numbers], weights[numbers]
+
 
 class LanguageModel(NamedTuple):
     """The arrays of the common entries, and rows (``hash``, ``weight``) of all others."""
@@ -74,12 +83,13 @@ def fit_model(texts: DataFrame, order: int = 5, array_entries: int = 1 << 21) ->
         raise ValueError(f"order must be 1 to {MAX_ORDER}")
     counts = materialize(_adjusted_counts(texts, order), "gram-counts")
     discounted = materialize(_discount(counts), "discounted")
-    entries = materialize(_entries(_interpolate(discounted, order)), "model")
+    entries = materialize(_entries(_interpolate(discounted, order), order), "model")
 
     levels = sorted(entries.groupBy("level").count().collect(), reverse=True)
     fitting = np.cumsum([count for _, count in levels]) <= array_entries
     is_common = F.col("level").isin([level for level, _ in levels[: fitting.sum()]])
-    common = entries.where(is_common).select("hash", "weight").toArrow().sort_by("hash")
+    common = entries.where(is_common).select("hash", F.coalesce("whole", "weight"))
+    common = common.toArrow().sort_by("hash")
     arrays = HashArrays(order, *(column.to_numpy() for column in common), bool(fitting.all()))
     return LanguageModel(arrays, entries.where(~is_common).select("hash", "weight"))
 
@@ -149,22 +159,31 @@ def _interpolate(discounted: DataFrame, order: int) -> DataFrame:
     return union_all(sizes)
 
 
-def _entries(grams: DataFrame) -> DataFrame:
-    """Rows (``hash``, ``weight``, ``level``), where the level is the log of how often it is used."""
+def _entries(grams: DataFrame, order: int) -> DataFrame:
+    """Each entry's ``hash``, ``weight`` and ``level``, which is the log of how often it is used.
+
+    The longest grams also have their ``whole`` log probability.
+    """
 
     def hashed(language: pa.Array, size: pa.Array, value: pa.Array, kind: pa.Array) -> pa.Array:
         return pa.array(entry_hash(*map(np.asarray, (language, size, value, kind))))
 
-    gain = F.log1p(F.col("share") / (F.col("backoff") * F.col("lower")))
-    gains = grams.select("language", "size", "gram", gain.alias("nats"), "seen")
+    def in_units(nats: str) -> Column:
+        return F.rint(F.col(nats) / WEIGHT_UNIT).cast("long")
+
+    backed_off = F.col("backoff") * F.col("lower")
+    gain = F.log1p(F.col("share") / backed_off).alias("nats")
+    whole = F.when(F.col("size") == order, F.log(F.col("share") + backed_off)).alias("whole")
+    gains = grams.select("language", "size", "gram", gain, whole, "seen")
     backoffs = grams.groupBy("language", "size", F.shiftright("gram", 8).alias("gram")).agg(
         F.log(F.max("backoff")).alias("nats"), F.sum("seen").alias("seen")
     )
     both = gains.withColumn("is_context", F.lit(False)).unionByName(
-        backoffs.withColumn("is_context", F.lit(True))
+        backoffs.withColumn("is_context", F.lit(True)), allowMissingColumns=True
     )
     return both.select(
         F.arrow_udf(hashed, "long")("language", "size", "gram", "is_context").alias("hash"),
-        F.rint(F.col("nats") / WEIGHT_UNIT).cast("long").alias("weight"),
+        in_units("nats").alias("weight"),
+        in_units("whole").alias("whole"),
         F.floor(F.log2("seen")).alias("level"),
     )
