@@ -12,7 +12,8 @@ ITEM = "item_id long, text string"
 def hits_by_brute_force(texts: list[str], items: list[str], window: int, slop: int):
     for doc_id, words in enumerate(map(str.split, texts)):
         for item_id, item in enumerate(map(str.split, items)):
-            for phrase in {tuple(item[i : i + window]) for i in range(max(len(item) - window + 1, 1))}:
+            offsets = range(max(len(item) - window + 1, 1))
+            for phrase in {tuple(item[offset : offset + window]) for offset in offsets}:
                 for start in (i for i, word in enumerate(words) if (word,) == phrase[:1]):
                     places = enumerate(phrase, start)
                     if all(word in words[max(i - slop, 0) : i + slop + 1] for i, word in places):

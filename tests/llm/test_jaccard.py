@@ -63,8 +63,8 @@ def test_groups_equal_brute_force(spark, width, percent, block_bytes):
 
 
 def stored_sets(spark, texts):
-    numbered = documents(spark, texts)
-    return materialize(numbered.selectExpr("doc_id as set_id", "doc_id", "binary(text) text"), "sets")
+    sets = documents(spark, texts).selectExpr("doc_id AS set_id", "doc_id", "binary(text) AS text")
+    return materialize(sets, "sets")
 
 
 def test_allocation_passes_over_the_lists_of_a_common_passage(spark):

@@ -79,7 +79,8 @@ def test_signals_equal_brute_force(texts):
     for text, found in zip(texts, zip(*signals.values(), strict=True), strict=True):
         words, lines = text.split(), [line for line in text.split("\n") if line.split()]
         phrases = [words[i : i + 5] for i in range(len(words) - 4)]
-        repeated = {i + j for i, own in enumerate(phrases) if phrases.count(own) > 1 for j in range(5)}
+        starts = [start for start, phrase in enumerate(phrases) if phrases.count(phrase) > 1]
+        repeated = {start + offset for start in starts for offset in range(5)}
         counts = len("".join(words)), text.count("#"), len(lines) - len(set(lines))
         assert found == (len(words), *counts, len(repeated))
 
@@ -93,9 +94,8 @@ def test_bands_reject_both_tails_within_a_language_and_rules_come_first(spark):
     at_limit = (f"{prose(5, 1)} {prose(40, 2)} {prose(5, 1)}", "en")
     over_limit = (f"{prose(5, 1)} {prose(39, 2)} {prose(5, 1)}", "en")
     failing = [over_limit, (prose(9, 3), "en"), *((text, None) for text in ODD_TEXTS)]
-    rows = by_id(
-        judge_quality(labelled(spark, [*good, at_limit, (gibberish, "en"), (plain, "en"), *failing]))
-    )
+    docs = labelled(spark, [*good, at_limit, (gibberish, "en"), (plain, "en"), *failing])
+    rows = by_id(judge_quality(docs))
     assert [(row["base_failed"], row["kept"]) for row in rows] == (
         [(False, True)] * (len(good) + 1) + [(False, False)] * 2 + [(True, False)] * len(failing)
     )

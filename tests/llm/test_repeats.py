@@ -49,7 +49,7 @@ def test_the_wavelet_tree_ranks_right_and_takes_about_the_entropy():
     symbols = dense_ranks(rng.zipf(1.5, 5000))
     tree = WaveletTree(symbols)
     asked, positions = rng.choice(symbols, 300), rng.integers(0, 5001, 300)
-    expected = [np.sum(symbols[:end] == symbol) for symbol, end in zip(asked, positions, strict=True)]
+    expected = [np.sum(symbols[:end] == one) for one, end in zip(asked, positions, strict=True)]
     assert tree.rank(asked, positions).tolist() == expected
     entropy = -np.log2(np.bincount(symbols)[symbols] / 5000).mean()
     assert tree.bit_count / 5000 < entropy + 2
@@ -152,7 +152,8 @@ def test_repeated_rows_remove_each_others_words_and_layout_stays(spark):
 
 def test_a_passage_in_every_document_floods_no_shard(spark):
     passage = prose(60, 0)
-    docs = documents(spark, (f"{prose(30, n)} {passage} {prose(30, n + 999)}" for n in range(1, 600)))
+    texts = (f"{prose(30, seed)} {passage} {prose(30, seed + 999)}" for seed in range(1, 600))
+    docs = documents(spark, texts)
     shards = route_windows(keyed_texts(docs), ByteUnit(), 100, shard_bytes=5000).shards
     sizes = rows_of(shards.groupBy("shard").agg(F.sum(F.octet_length("text"))))
     assert max(size for _, size in sizes) < 600 * len(passage) / 5

@@ -68,7 +68,8 @@ class _RankTable:
 
 
 def _without(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return np.where(np.arange(matrix.shape[1] - 1) < columns[:, None], matrix[:, :-1], matrix[:, 1:])
+    is_before = np.arange(matrix.shape[1] - 1) < columns[:, None]
+    return np.where(is_before, matrix[:, :-1], matrix[:, 1:])
 
 
 def _merge_by_heap(byte_ids: list[int], vocabulary: Vocabulary) -> list[int]:

@@ -54,6 +54,7 @@ def _ascii_stand_ins() -> np.ndarray:
     characters = Texts(utf8, _character_bounds(utf8)).to_arrow().cast(pa.string())
     stand_ins = np.full(sys.maxunicode + 1, ord("!"), np.uint8)
     stand_ins[:0x80] = np.arange(0x80)
-    for is_in, stand_in in (pc.utf8_is_alpha, "x"), (pc.utf8_is_numeric, "0"), (pc.utf8_is_space, "\t"):
+    classes = {"x": pc.utf8_is_alpha, "0": pc.utf8_is_numeric, "\t": pc.utf8_is_space}
+    for stand_in, is_in in classes.items():
         stand_ins[points[is_in(characters).to_numpy(zero_copy_only=False)]] = ord(stand_in)
     return stand_ins

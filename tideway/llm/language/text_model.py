@@ -1,5 +1,6 @@
 """Naive Bayes over byte trigrams, learnt from the languages that a corpus declares."""
 
+import re
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,8 +16,8 @@ from tideway.llm.core.texts import Texts
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
-# Letters in lower case, and a blank for all other ASCII.
-_FOLDED = bytes(b if b > 0x7F else ord(chr(b).lower() if chr(b).isalpha() else " ") for b in range(256))
+# Letters in lower case and a blank for all other ASCII. All beyond ASCII counts as letters.
+_FOLDED = re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)).lower())
 # Each language leaves this share of its trigrams to names, code and quotations.
 _FOREIGN_SHARE = 0.1
 # Every byte is in three trigrams, which would count its evidence three times.
@@ -35,7 +36,7 @@ class TextModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, max_languages: int) -> Self:
-        """Count all trigrams of all rows (``text``, ``declared``) in the most declared languages."""
+        """Count the trigrams of all rows (``text``, ``declared``) in the commonest languages."""
         declared = texts.where(F.col("declared").isNotNull()).groupBy("declared").count()
         commonest = declared.orderBy(F.desc("count"), "declared").take(max_languages)
         languages = [row["declared"] for row in commonest]

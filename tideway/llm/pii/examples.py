@@ -69,13 +69,17 @@ _RECIPES = (
         (*_CARDS, *_PLAIN_NUMBERS, "<d3>-<d3>-<d4>", "<d3>-<d2>-<d4>", "978-<d1>-<d3>-<d5>-<d1>"),
         ("order {}", "invoice no. {}", "ISBN {}", "tracking number {}", "serial: {}", "part #{}"),
     ),
-    _Recipe(None, (*_PLAIN_NUMBERS, "<d3> <d3> <d3>", "19<d2>-20<d2>", "<d2-4>.<d4-16>", "<d20-30>")),
+    _Recipe(
+        None, (*_PLAIN_NUMBERS, "<d3> <d3> <d3>", "19<d2>-20<d2>", "<d2-4>.<d4-16>", "<d20-30>")
+    ),
     _Recipe(None, (*_PLAIN_NUMBERS, "<d2> <d3> <d3>", "<d16>"), ("${}", "{} people", "{} bytes")),
     _Recipe(None, _DATES, ("{}", "posted on {}", "updated: {}")),
     _Recipe(None, ("<d2>:<d2>:<d2>", "<d1>:<d2>:<d2>", "<d1>:<d1>:<d1>"), ("{}", "at {}")),
     _Recipe(None, ("<d1-4> <u1><l3-8> <u1><l3-8>", "<d4> <u1><l5> <u1><l2-6> <u1><l4>")),
     _Recipe(None, (*_HEX, "<x8>-<x4>-<x4>-<x4>-<x12>"), ("{}", "commit {}", "sha1: {}", "md5={}")),
-    _Recipe(None, ("<l6-30>", "<u1><l5-12>", "<u6-24>", "<d6-10>"), ("note: {}", 'name="{}"', "x = {}")),
+    _Recipe(
+        None, ("<l6-30>", "<u1><l5-12>", "<u6-24>", "<d6-10>"), ("note: {}", 'name="{}"', "x = {}")
+    ),
     _Recipe(
         None,
         ("//<l5-9>.com/<l4-9>/<d2-8>/<l9>", "<l6-9>_<l6-9>_v<d1>", "<l12-24><d1-2>"),

@@ -35,7 +35,7 @@ def _cut(text: Column, pattern: Pattern, has_digit: Column) -> Column:
         cut = F.struct(F.lit(pattern.kind).alias("kind"), values.alias("values"), gaps)
         return F.when(F.size(values) > 0, cut)
 
-    possible = reduce(operator.or_, map(text.contains, pattern.clues)) if pattern.clues else has_digit
+    possible = reduce(operator.or_, [*map(text.contains, pattern.clues)] or [has_digit])
     return F.when(possible, let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), with_gaps))
 
 

@@ -10,8 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tideway.llm.core.expressions import let
-
 
 class Pattern(NamedTuple):
     """A Java regular expression. Texts without one of its ``clues``, or else a digit, skip it."""
@@ -35,11 +33,13 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def _is_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(25[0-5]|2[0-4]\d|1?\d?\d)?$"))
+    at_most_255 = r"^0*+(25[0-5]|2[0-4]\d|1?\d?\d)?$"
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike(at_most_255))
 
 
 def _is_card(value: Column) -> Column:
-    return let(digits_of(value), lambda digits: F.length(digits).between(13, 19) & passes_luhn(digits))
+    digits = digits_of(value)
+    return F.length(digits).between(13, 19) & passes_luhn(digits)
 
 
 def _is_phone(value: Column) -> Column:
@@ -73,7 +73,8 @@ CANDIDATE_PATTERNS = (
     Pattern("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;&<>]{6,}(?<![.!?)])""", clues=("=", ":")),
     Pattern(
         "mailbox",
-        r"(?<![\w.])[\w.]++(?: at | ?[\[(]at[\])] ?)[\w-]++(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
+        r"(?<![\w.])[\w.]++(?: at | ?[\[(]at[\])] ?)[\w-]++"
+        r"(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
         clues=(" dot ", "[dot]", "(dot)"),
     ),
 )

@@ -42,8 +42,14 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 def _spans(text: Column, model: SpanModel) -> Column:
     def is_valid(match: Column) -> Column:
-        tests = BASE_PATTERNS.items()
-        return F.coalesce(*(F.when(match["kind"] == p.kind, test(match["value"])) for p, test in tests))
+        verdicts = (
+            F.when(match["kind"] == pattern.kind, passes(match["value"]))
+            for pattern, passes in BASE_PATTERNS.items()
+        )
+        return F.coalesce(*verdicts)
+
+    def is_likely(found: Column) -> Column:
+        return found["probability"] >= model.threshold(found["kind"])
 
     def span(match: Column, probability: Column, base: bool) -> Column:
         place = (match[name].alias(name) for name in ("kind", "start", "stop"))
@@ -53,8 +59,7 @@ def _spans(text: Column, model: SpanModel) -> Column:
     candidates = find_matches(text, CANDIDATE_PATTERNS)
     certain = F.transform(valid, lambda match: span(match, F.lit(1.0), True))
     scored = F.transform(candidates, lambda match: span(match, model.probability(match), False))
-    accepted = F.filter(scored, lambda found: found["probability"] >= model.threshold(found["kind"]))
-    return let(_outermost_first(F.concat(certain, accepted)), _without_nested)
+    return let(_outermost_first(F.concat(certain, F.filter(scored, is_likely))), _without_nested)
 
 
 def _outermost_first(spans: Column) -> Column:
@@ -71,9 +76,10 @@ def _reach(spans: Column) -> Column:
 
 
 def _without_nested(spans: Column) -> Column:
-    return let(
-        _reach(spans), lambda reach: F.filter(spans, lambda s, i: s["base"] | (s["stop"] > reach[i]))
-    )
+    def outer(reach: Column) -> Column:
+        return F.filter(spans, lambda span, i: span["base"] | (span["stop"] > reach[i]))
+
+    return let(_reach(spans), outer)
 
 
 def _replace(text: Column, spans: Column) -> Column:

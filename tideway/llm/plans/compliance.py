@@ -108,7 +108,7 @@ FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word phrases of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word phrases of which benchmark items."""
     benchmark = corpus_table(spark, data_dir, "benchmark")
     return find_contamination(corpus_table(spark, data_dir), benchmark, window=10).select(
         "doc_id",

@@ -11,7 +11,7 @@ from tideway.llm.sharding.assign import assign_shards
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of their decoded text."""
     vocabulary = Vocabulary.load()
     written = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode(encode(corpus_table(spark, data_dir), vocabulary), vocabulary).select(

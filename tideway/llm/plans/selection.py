@@ -28,8 +28,9 @@ SELECT doc_id, len(words) AS n_words,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeated, 0) AS n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM texts LEFT JOIN (SELECT doc_id, count(*) AS repeated FROM covered WHERE copies > 1 GROUP BY ALL)
-    USING (doc_id)
+FROM texts LEFT JOIN (
+    SELECT doc_id, count(*) AS repeated FROM covered WHERE copies > 1 GROUP BY doc_id
+) USING (doc_id)
 """
 
 

@@ -64,7 +64,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Store the result of ``assign_shards`` as a Parquet folder per shard, in the order of slots."""
+    """Store the result of ``assign_shards`` as one Parquet folder per shard, sorted by slot."""
     ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
