@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FROM_MAIN = r"(?is)(<(?:main|article)\b.*)"
 # Comments, elements that hold no prose of the page's own, and then all tags and entities.
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*+>|\z)"
 _MARKUP = r"<[^<>]*+>|&#?\w{1,10};"
@@ -14,8 +15,8 @@ _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.
 
 
 def visible_text(html: Column) -> Column:
-    """The prose of a page, without its code, menus and footer."""
-    return F.regexp_replace(html, f"{_HIDDEN}|{_MARKUP}", " ")
+    """The prose of a page from its main content on, if marked, without code, menus or footer."""
+    return F.regexp_replace(F.coalesce(_group(html, _FROM_MAIN), html), f"{_HIDDEN}|{_MARKUP}", " ")
 
 
 def markup_language(html: Column) -> Column:
