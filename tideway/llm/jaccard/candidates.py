@@ -66,11 +66,15 @@ def find_suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def candidate_cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (``cell``, ``set_id``, ``seeks``) for stored rows (``set_id``, ``text``).
 
-    Every set shares a cell in which it ``seeks`` with each of its partners. A cell unites the
-    index lists that have the same first seeker, so similar sets meet once and not in every list.
+    Every set shares a cell in which it ``seeks`` with each of its partners. A cell is a union of
+    index lists, so that similar sets meet once and not in every list: each set follows the first
+    one that seeks it, and each list goes to the first set that any of its seekers follows.
     """
     lookups = materialize(_allocate_steps(_index(sets, similarity)), "lookups")
-    cells = lookups.where("seeks").groupBy("signature").agg(F.min("set_id").alias("cell"))
+    seekers = lookups.where("seeks")
+    firsts = materialize(seekers.groupBy("signature").agg(F.min("set_id").alias("cell")), "firsts")
+    leaders = lookups.join(firsts, "signature").groupBy("set_id").agg(F.min("cell").alias("cell"))
+    cells = seekers.join(leaders, "set_id").groupBy("signature").agg(F.min("cell").alias("cell"))
     return (
         lookups.join(materialize(cells, "cells"), "signature")
         .groupBy("cell", "set_id")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tideway.llm.core.arrays import list_array, ranges, run_starts, runs, struct_array
 from tideway.llm.core.frames import join_back, keyed_texts, merge_spans, per_text, with_fields
 from tideway.llm.core.texts import NOT_SPACE, Texts
+from tideway.llm.repeats.anchors import EARLIEST_FIRST
 from tideway.llm.repeats.fm_index import FmIndex
 from tideway.llm.repeats.routing import route_windows
 from tideway.llm.repeats.suffix_array import adjacent_prefixes, suffix_array
@@ -32,7 +33,9 @@ _SPANS = "doc_id long, text_id long, start long, stop long"
 _RESULT = "length long, removed array<struct<start long, stop long>>, kept binary"
 
 
-def remove_later_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_later_repeats(
+    docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 19
+) -> DataFrame:
     """Remove each byte within ``window`` bytes that also start earlier, so that the first stays.
 
     Earlier means a smaller ``doc_id``, or a smaller offset in the same document. Null ids come
@@ -64,7 +67,7 @@ def _search(shards: DataFrame, search: Callable[[pa.Table], pa.Table]) -> DataFr
 
 def _in_order(shard: pa.Table) -> pa.Table:
     """The stretches from earliest to latest, each once."""
-    ordered = shard.sort_by([(name, "ascending") for name in ("doc_id", "text_id", "start")])
+    ordered = shard.sort_by(EARLIEST_FIRST)
     return ordered.filter(run_starts(ordered["text_id"].to_numpy(), ordered["start"].to_numpy()))
 
 

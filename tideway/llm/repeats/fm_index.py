@@ -53,7 +53,7 @@ class FmIndex:
         return np.minimum(statistics, self._depth)
 
     def _lanes(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start and end of each lane, and the point beyond it from which its search sets out."""
+        """The start and end of each lane, and the point beyond it where its search sets out."""
         counts = -(-np.diff(offsets) // _LANE)
         text = owners_of(counts)
         first = offsets[text] + ranges(0, counts) * _LANE

@@ -1,29 +1,17 @@
 """Dealing a corpus into small shards such that equal windows always meet in one shard.
 
-A window's *anchor* is the gram inside it with the least hash, so equal windows have equal anchors.
-Windows whose anchor is unique in the corpus cannot repeat and go nowhere. The others follow the
-first occurrence of their anchor, which keeps long repeats together as one *stretch* of text.
+Windows whose anchor (see ``anchors``) is unique in the corpus cannot repeat and go nowhere. The
+others follow the first occurrence of their anchor, which keeps a long repeat in one stretch.
 
-An anchor that occurs very often would flood its shard. Its stretches are first reduced to one of
-each kind. If they are still too many, they are dealt again with the whole window as anchor.
+An anchor that occurs very often would flood its shard. Its pieces are first reduced to one of each
+kind. If they are still too many, they are dealt again with the whole window as anchor.
 """
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.llm.core.arrays import (
-    offsets_of,
-    ranges,
-    run_starts,
-    runs,
-    window_hashes,
-    window_minima,
-)
 from tideway.llm.core.frames import (
     find_copies,
     group_count,
@@ -34,53 +22,44 @@ from tideway.llm.core.frames import (
     union_all,
 )
 from tideway.llm.core.shared_keys import shared_keys
-from tideway.llm.core.texts import Texts
+from tideway.llm.repeats.anchors import BLOCK, STRETCH, Anchors
 from tideway.llm.repeats.units import Unit
 from tideway.session import materialize
 
 _END_OF_TEXT = 2**31 - 1
-# At most _CROWD occurrences follow each _BLOCK windows of a text, which bounds what a shard gets.
+# At most this many occurrences follow each block of a text, which bounds what a shard gets.
 _CROWD = 64
-_BLOCK = 4096
 _CUT_BATCH_BYTES = 1 << 18
-_LOW_HALF = np.uint64(0xFFFFFFFF)
-_STRETCH = "doc_id long, text_id long, start long, stop long, text binary, route long, crowded boolean"
+_PLACE = ("doc_id", "text_id", "start")
 
 
 class Routed(NamedTuple):
     """Stretches [``start``, ``stop``) of the documents (``doc_id``, ``text_id``).
 
-    Those in ``shards`` have their ``text`` and a ``shard``. Those in ``copies`` equal another
-    stretch as a whole; of each kind, only the one that ``is_first`` was dealt on.
+    Those in ``shards`` have their ``text`` and a ``shard``. Those in ``copies`` were found equal
+    to others on the way; of each kind, only the one that ``is_first`` was dealt on.
     """
 
     shards: DataFrame
     copies: DataFrame
 
 
-class _Pieces(NamedTuple):
-    """Runs [start, stop) of window starts in a row of a batch, which share the anchor ``key``."""
-
-    row: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-    key: np.ndarray
-
-
 def route_windows(texts: DataFrame, unit: Unit, window: int, shard_bytes: int) -> Routed:
     """Deal every window of ``keyed_texts`` that may repeat to shards of about ``shard_bytes``."""
-    whole = texts.withColumns(
+    if window < 1:
+        raise ValueError("window must be positive")
+    candidates = texts.withColumns(
         {"start": F.lit(0).cast("long"), "stop": F.lit(_END_OF_TEXT).cast("long")}
     )
-    candidates, (distinct, copies) = whole, _one_of_each(whole)
+    distinct, copies = _one_of_each(candidates)
     routed = []
     for gram in (max(1, window // 3), window):
-        stretches = _Anchors(unit, window, gram).shared_stretches(candidates, distinct)
-        routed.append(stretches.where(~F.col("crowded")))
-        crowded = stretches.where("crowded")
-        if crowded.isEmpty():
+        anchors = Anchors(unit, window, gram)
+        stretches = _shared_stretches(candidates, distinct, anchors)
+        routed.append(stretches.where("NOT crowded").drop("crowded"))
+        if (crowded := stretches.where("crowded")).isEmpty():
             break
-        variants, more_copies = _one_of_each(crowded)
+        variants, more_copies = _distinct_pieces(crowded, anchors)
         copies = copies.unionByName(more_copies)
         light, heavy = _split_by_load(variants, shard_bytes // 4)
         routed.append(light)
@@ -93,7 +72,7 @@ def route_windows(texts: DataFrame, unit: Unit, window: int, shard_bytes: int) -
     stretches = union_all(routed)
     shards = group_count(texts, total(stretches, F.octet_length("text")), shard_bytes)
     shard = F.pmod(F.xxhash64("route"), F.lit(shards))
-    return Routed(stretches.withColumn("shard", shard).drop("route", "crowded"), copies)
+    return Routed(stretches.withColumn("shard", shard).drop("route"), copies)
 
 
 def _stretch_id() -> Column:
@@ -102,109 +81,58 @@ def _stretch_id() -> Column:
 
 def _one_of_each(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stretches without later copies, and the list of all that have a copy."""
-    key = ["doc_id", "text_id", "start"]
-    place = F.struct(F.col("doc_id").isNull().alias("nameless"), *key)
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), *_PLACE)
     is_first = (place == F.col("first")).alias("is_first")
-    copies = find_copies(stretches, place).select(*key, "stop", is_first)
+    copies = find_copies(stretches, place).select(*_PLACE, "stop", is_first)
     later = side_table(copies.where(~F.col("is_first")).select(place.alias("place")), "copies")
     return stretches.join(later, place == later["place"], "anti"), copies
 
 
+def _shared_stretches(stretches: DataFrame, distinct: DataFrame, anchors: Anchors) -> DataFrame:
+    """The parts of the ``distinct`` stretches whose anchors recur, each with its ``route``.
+
+    Their text is taken from all ``stretches``, which saves sorting out the copies again.
+    """
+    elements = total(stretches, F.octet_length("text")) / anchors.unit.least_bytes
+    shared = shared_keys(
+        distinct.select(_stretch_id(), "text"),
+        anchors.entries,
+        "stretch_id long, start int, stop int",
+        expected_entries=2 * elements / (anchors.window - anchors.gram + 2),
+        crowd=_CROWD,
+    )
+    home = F.xxhash64("first.stretch_id", F.floor(F.col("first.start") / BLOCK))
+    pieces = shared.select(
+        "stretch_id", "start", "stop", F.when(~F.col("crowded"), home).alias("route")
+    )
+    blocks = pieces.repartition("stretch_id").withColumn("block", F.floor(F.col("start") / BLOCK))
+    marks = materialize(
+        merge_spans(blocks, "stretch_id", "route", "block")
+        .groupBy("stretch_id")
+        .agg(F.collect_list(F.struct("start", "stop", "route")).alias("marks")),
+        "marks",
+    )
+    marked = stretches.select(*_PLACE, "text", _stretch_id()).join(marks, "stretch_id")
+    cut = map_texts(marked, anchors.cut, f"{STRETCH}, crowded boolean", _CUT_BATCH_BYTES)
+    return materialize(cut, "stretches")
+
+
+def _distinct_pieces(crowded: DataFrame, anchors: Anchors) -> tuple[DataFrame, DataFrame]:
+    """``_one_of_each`` for the pieces of crowded stretches, most of which go before the shuffle.
+
+    Ranges of routes bring similar stretches into one batch, yet spread a hot route over tasks.
+    """
+    order = "route", "text_id"
+    alike = crowded.repartitionByRange(*order).sortWithinPartitions(*order)
+    combined = map_texts(alike, anchors.combine, f"{STRETCH}, is_first boolean")
+    combined, is_piece = materialize(combined, "pieces"), F.col("text").isNotNull()
+    variants, copies = _one_of_each(combined.where(is_piece).drop("is_first"))
+    return variants, copies.unionByName(combined.where(~is_piece).select(*copies.columns))
+
+
 def _split_by_load(stretches: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The stretches whose route carries up to ``limit`` bytes in all, and the others."""
     stored = materialize(stretches, "variants")
     loads = stored.groupBy("route").agg(F.sum(F.octet_length("text")).alias("load"))
     heavy = side_table(loads.where(F.col("load") > limit), "heavy-routes")
     return stored.join(heavy, "route", "anti"), stored.join(heavy, "route", "semi")
-
-
-@dataclass(frozen=True)
-class _Anchors:
-    unit: Unit
-    window: int
-    gram: int
-
-    def shared_stretches(self, stretches: DataFrame, distinct: DataFrame) -> DataFrame:
-        """The parts of the ``distinct`` stretches whose anchors recur, each with its ``route``.
-
-        Their text is taken from all ``stretches``, which saves sorting out the copies again.
-        """
-        elements = total(stretches, F.octet_length("text")) / self.unit.least_bytes
-        anchors = shared_keys(
-            distinct.select(_stretch_id(), "text"),
-            self._entries,
-            "stretch_id long, start int, stop int",
-            expected_entries=2 * elements / (self.window - self.gram + 2),
-            crowd=_CROWD,
-        )
-        home = F.xxhash64("first.stretch_id", F.floor(F.col("first.start") / _BLOCK))
-        pieces = anchors.select(
-            "stretch_id", "start", "stop", F.when(~F.col("crowded"), home).alias("route")
-        )
-        blocks = pieces.repartition("stretch_id").withColumn(
-            "block", F.floor(F.col("start") / _BLOCK)
-        )
-        marks = (
-            merge_spans(blocks, "stretch_id", "route", "block")
-            .groupBy("stretch_id")
-            .agg(F.collect_list(F.struct("start", "stop", "route")).alias("marks"))
-        )
-        marked = stretches.select("*", _stretch_id()).join(materialize(marks, "marks"), "stretch_id")
-        return materialize(map_texts(marked, self._cut, _STRETCH, _CUT_BATCH_BYTES), "stretches")
-
-    def _pieces(self, texts: pa.Array) -> _Pieces:
-        symbols, offsets = self.unit.symbols(Texts.of(texts))
-        hashes = window_hashes(symbols, self.gram)
-        ranked = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
-        windows = np.maximum(np.diff(offsets) - self.window + 1, 0)
-        least = window_minima(ranked, self.window - self.gram + 1)[ranges(offsets[:-1], windows)]
-
-        firsts = np.flatnonzero(run_starts(least))
-        bounds = offsets_of(windows)
-        row = np.searchsorted(bounds, firsts, side="right") - 1
-        start = firsts - bounds[row]
-        key = hashes[least[firsts] & _LOW_HALF].view(np.int64)
-
-        # Periodic text has one anchor over and over; two pieces suffice to show that it repeats.
-        opens = run_starts(row, key, start // _BLOCK)
-        kept = opens | np.roll(opens, 1)
-        lengths = np.diff(firsts[kept], append=len(least))
-        return _Pieces(row[kept], start[kept], start[kept] + lengths, key[kept])
-
-    def _entries(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        pieces = self._pieces(batch["text"])
-        return pa.record_batch(
-            {
-                "key": pieces.key,
-                "stretch_id": batch["stretch_id"].take(pieces.row),
-                "start": pieces.start.astype(np.int32),
-                "stop": pieces.stop.astype(np.int32),
-            }
-        )
-
-    def _cut(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Cut out what is marked. Crowded parts are cut at every anchor, to make them alike."""
-        start, stop, route = batch["marks"].flatten().flatten()
-        columns = batch["marks"].value_parent_indices(), start, stop, route.fill_null(0)
-        stretches = self._stretches(batch, _Pieces(*(column.to_numpy() for column in columns)))
-        calm, crowded = stretches.filter(route.is_valid()), stretches.filter(route.is_null())
-        cut = pa.concat_batches([calm, self._stretches(crowded, self._pieces(crowded["text"]))])
-        return cut.append_column("crowded", pa.array(np.arange(len(cut)) >= len(calm)))
-
-    def _stretches(self, batch: pa.RecordBatch, pieces: _Pieces) -> pa.RecordBatch:
-        ends = pieces.stop + self.window - 1
-        spans = list(zip(pieces.start.tolist(), ends.tolist(), strict=True))
-        sources, texts = batch["text"].to_pylist(), []
-        for first, count in zip(*runs(pieces.row), strict=True):
-            texts += self.unit.cut(sources[pieces.row[first]], spans[first : first + count])
-        origin = batch["start"].to_numpy()[pieces.row]
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(pieces.row),
-                "text_id": batch["text_id"].take(pieces.row),
-                "start": origin + pieces.start,
-                "stop": origin + ends,
-                "text": pa.array(texts, pa.binary()),
-                "route": pieces.key,
-            }
-        )
