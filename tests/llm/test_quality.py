@@ -1,14 +1,17 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, column, prose
-from tests.support import frame
+from tests.support import data_folder, frame, rows_of
+from tideway.llm.plans.inputs import corpus_table
 from tideway.llm.quality.kneser_ney import fit_model
 from tideway.llm.quality.rules import judge_quality, language_texts
 from tideway.llm.quality.signals import text_signals
@@ -55,7 +58,7 @@ class TextbookModel:
 
     def perplexity(self, text: str) -> float:
         nats = -sum(math.log(self.probability(gram)) for gram in self.grams(text))
-        return math.exp(nats / (len(text.encode().split()) + 1))
+        return math.exp(nats / (len(re.findall(rb"[\w\x80-\xff]+", text.encode())) + 1))
 
 
 @pytest.mark.parametrize("array_entries", [1 << 20, 300], ids=["all in arrays", "rare ones joined"])
@@ -65,7 +68,7 @@ def test_perplexities_equal_the_textbook_definition(spark, array_entries):
     model = fit_model(language_texts(labelled(spark, known)), 4, array_entries)
     assert len(model.common.hashes) <= array_entries
 
-    rows = [*known, ("Unseen WORDS 😀", "en")]
+    rows = [*known, ("Unseen | WORDS 😀", "en")]
     textbook = {lang: TextbookModel(texts, 4) for lang, texts in corpora.items()}
     expected = [textbook[lang].perplexity(text) for text, lang in rows]
     assert column(judge_quality(labelled(spark, rows), model), "perplexity") == pytest.approx(
@@ -99,3 +102,11 @@ def test_bands_reject_both_tails_within_a_language_and_rules_come_first(spark):
     assert [(row["base_failed"], row["kept"]) for row in rows] == (
         [(False, True)] * (len(good) + 1) + [(False, False)] * 2 + [(True, False)] * len(failing)
     )
+
+
+def test_the_bands_agree_with_labels_that_they_never_saw(spark):
+    docs, labels = (corpus_table(spark, data_folder("sf0.01"), n) for n in ("documents", "labels"))
+    judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id")
+    kept_share = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
+    assert kept_share[1] > 0.99
+    assert kept_share[0] < 0.15

@@ -70,12 +70,21 @@ class Texts:
 
     def words(self, alphabet: np.ndarray) -> Words:
         """The longest runs of bytes from ``alphabet`` in each text."""
-        inside = np.frombuffer(self.data.tobytes().translate(alphabet.tobytes()), bool)
-        after_gap = np.concatenate([[True], ~inside])
-        after_gap[self.offsets] = True
-        opens = inside & after_gap[:-1]
+        inside, opens = self._word_bytes(alphabet)
         letters = self.data[inside]
         spellings = Texts(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
         encoded = spellings.to_arrow().dictionary_encode()
         offsets = np.searchsorted(np.flatnonzero(opens), self.offsets)
         return Words(encoded.indices.to_numpy(), offsets, encoded.dictionary)
+
+    def word_counts(self, alphabet: np.ndarray) -> np.ndarray:
+        """How many ``words`` each text has."""
+        _, opens = self._word_bytes(alphabet)
+        return np.diff(np.searchsorted(np.flatnonzero(opens), self.offsets))
+
+    def _word_bytes(self, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which bytes lie inside a word, and which open one."""
+        inside = np.frombuffer(self.data.tobytes().translate(alphabet.tobytes()), bool)
+        after_gap = np.concatenate([[True], ~inside])
+        after_gap[self.offsets] = True
+        return inside, inside & after_gap[:-1]

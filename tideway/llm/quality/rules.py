@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.core.frames import join_on, map_texts, side_table, utf8
+from tideway.llm.core.texts import ALPHANUMERIC, Texts
 from tideway.llm.quality.kneser_ney import WEIGHT_UNIT, LanguageModel, fit_model
 from tideway.llm.quality.signals import SIGNALS, text_signals
 from tideway.session import materialize
@@ -31,7 +32,8 @@ def judge_quality(
     ``kept``: not failed, and between ``min_perplexity`` and ``max_perplexity``, ties included.
     A band reaches ``below`` and ``above`` interquartile ranges from the median log perplexity of
     all the language's distinct texts that did not fail, and further for short texts. Under it
-    lies boilerplate; over it, gibberish and foreign text. The model is by default that of ``docs``.
+    lies boilerplate; over it, gibberish, word lists and foreign text. The model is by default
+    that of ``docs``.
 
     A null text is empty and fails, and a long one is scored whole. A null ``lang`` is a language
     of its own. Equal texts of a language get one verdict, whatever their ids. A language whose
@@ -57,15 +59,19 @@ def judge_quality(
 
 
 def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each distinct ``key`` its signals, and its ``entropy`` per word, the end being one."""
+    """For each distinct ``key`` its signals, and its ``entropy`` per word, the end being one.
+
+    Only runs of letters and digits count here, or the separators of a list would dilute it.
+    """
     arrays = model.common
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         carried = {name: batch[name] for name in ("key", "language")}
-        return pa.record_batch(carried | text_signals(batch["text"]) | arrays.score(batch))
+        terms = {"terms": Texts.of(batch["text"]).word_counts(ALPHANUMERIC)}
+        return pa.record_batch(carried | text_signals(batch["text"]) | terms | arrays.score(batch))
 
     schema = f"""key struct<language long, text binary>, language long, {SIGNALS},
-        weight long, missed array<long>"""
+        terms long, weight long, missed array<long>"""
     scored = materialize(map_texts(texts, measure, schema).distinct(), "scores")
     weight = F.col("weight")
     if not arrays.complete:
@@ -73,8 +79,8 @@ def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
         rest = lookups.groupBy("key").agg(F.sum("weight").alias("rest"))
         scored = scored.join(side_table(rest, "rare-weights"), "key", "left")
         weight += F.coalesce("rest", F.lit(0))
-    entropy = -weight * WEIGHT_UNIT / (F.col("n_words") + 1)
-    return scored.withColumn("entropy", entropy).drop("weight", "missed", "rest")
+    entropy = -weight * WEIGHT_UNIT / (F.col("terms") + 1)
+    return scored.withColumn("entropy", entropy).drop("terms", "weight", "missed", "rest")
 
 
 def _bands(scored: DataFrame) -> DataFrame:
