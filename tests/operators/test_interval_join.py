@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -66,6 +67,15 @@ def test_the_join_equals_comparing_all_rows(spark, how, within, salts):
     assert rows_of(joined) == in_order(brute_force(left, right, within, how))
 
 
+def test_distinct_right_rows_draw_their_lanes_from_their_times(spark):
+    left, right = random_rows(1, 150), list(set(random_rows(2, 80)))
+    left_side, right_side = sides(spark, left, right)
+    distinct = replace(right_side, distinct=True)
+    joined = interval_join(left_side, distinct, LIMIT, salts=Salts(1, lanes={1: 9}))
+    assert rows_of(joined) == in_order(brute_force(left, right, LIMIT, "inner"))
+    assert "rand(" not in plan_of(joined)
+
+
 def test_both_ends_of_the_interval_match(spark):
     right = [(1, at(seconds)) for seconds in (4.999999, 5, 15, 15.000001)]
     joined = interval_join(*sides(spark, [(1, at(5))], right), LIMIT)

@@ -141,7 +141,7 @@ def start_deduplicated_join(
     salts = _first_salts(impressions.sparkSession, folder, salts)
     shown = drop_repeats(valid_impressions(impressions), "impression_time", watermark)
     clicked = drop_repeats(valid_clicks(clicks), "click_time", watermark)
-    sides = Side(shown, *IMPRESSION_COLUMNS), Side(clicked, *CLICK_COLUMNS)
+    sides = Side(shown, *IMPRESSION_COLUMNS), Side(clicked, *CLICK_COLUMNS, distinct=True)
     pairs = interval_join(*sides, CLICK_LIMIT, salts=salts)
     return sinks.to_parquet(pairs, folder, trigger.without_closing_batch())
 

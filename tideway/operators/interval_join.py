@@ -25,11 +25,16 @@ _PLACE = ("slice", "salt", "lane")
 
 @dataclass(frozen=True)
 class Side:
-    """One input of the join, with the names of its key and event time columns."""
+    """One input of the join, with the names of its key and event time columns.
+
+    ``distinct`` tells that no two rows agree in both. Otherwise a flood of right rows is divided
+    by position, so a task that runs again must get them in the same order, as from a source.
+    """
 
     rows: DataFrame
     key: str
     time: str
+    distinct: bool = False
 
     @property
     def can_match(self) -> Column:
@@ -162,7 +167,9 @@ def _place_left(left: Side, within: timedelta, salts: Salts, salted: bool) -> Da
 def _place_right(right: Side, within: timedelta, salts: Salts, salted: bool, how: str) -> DataFrame:
     rows = right.rows.withColumn("_right_slice", _time_slice(right.time, within))
     if salts.lanes:
-        rows = rows.withColumn("_right_lane", F.floor(F.rand(0) * salts.lanes_of(right.key)))
+        lanes = salts.lanes_of(right.key)
+        draw = F.xxhash64(right.time) if right.distinct else F.floor(F.rand(0) * lanes)
+        rows = rows.withColumn("_right_lane", F.pmod(draw, lanes))
         if how != "inner":
             rows = _with_ends_in_first_lane(rows, right.key, right.time)
     own_slice = F.col("_right_slice")
