@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import forget_last_commit, frame, message, query, rows_of
 from tideway.jobs.hits import archive as archive_module
-from tideway.jobs.hits.archive import read_archive, start_archive
+from tideway.jobs.hits.archive import ArchiveSnapshot, read_archive, start_archive
 from tideway.jobs.hits.archive_reports import hits_per_folder, hourly_hits
 from tideway.jobs.hits.archive_upkeep import compact, reload_day
 from tideway.plans import hit_archive
@@ -92,6 +92,18 @@ def test_compaction_leaves_compact_folders_and_readers_list_no_replaced_file(spa
         assert listed() == sorted([*monday, "data/batch_id=2/zip=02139"])
 
 
+def test_every_file_is_either_read_or_listed_as_replaced(spark, append, folder):
+    append(hits(MONDAY) + hits(MONDAY, zip_code="10001"), hits(MONDAY))
+    for _ in range(2):
+        compact(spark, folder)
+        append(hits(MONDAY))
+    replaced = [file for (file,) in rows_of(ArchiveSnapshot(spark, folder).replaced_files())]
+    read = read_archive(spark, folder).inputFiles()
+    stored = [file.name for file in Path(folder).glob("**/day=*/*.parquet")]
+    assert len(replaced) == 4
+    assert sorted(Path(file).name for file in replaced + read) == sorted(stored)
+
+
 @pytest.mark.parametrize("zip_code", ["02139", " N/A+"])
 def test_the_stream_goes_on_between_compactions(spark, append, totals, folder, zip_code):
     append(hits(MONDAY, None, zip_code=zip_code), hits(MONDAY, zip_code=zip_code))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tideway.streaming.tables import SectionedTable, upsert
+from tideway.streaming.tables import SectionedTable, replaced_copies, upsert
 
 SCHEMA = "key int, value string"
 BY_KEY = upsert(["key"])
@@ -51,3 +51,9 @@ def test_a_run_removes_its_own_replaced_copies_and_no_others(spark, folder, open
         table.replace(frame(spark, [(1, f"batch {batch_id}")], SCHEMA), batch_id)
     assert stored_copies(folder) == ["batch_id=0/section=0", "batch_id=2/section=0"]
     assert rows_of(open_table().read()) == [(1, "batch 2")]
+
+
+def test_only_copies_with_a_successor_are_listed_as_replaced(spark, folder, open_table):
+    open_table().replace(frame(spark, [(1, "a"), (11, "b")], SCHEMA), 0)
+    open_table().replace(frame(spark, [(11, "c")], SCHEMA), 1)
+    assert list(replaced_copies(spark, folder)) == [f"{folder}/batch_id=0/section=1"]

@@ -43,12 +43,16 @@ def test_a_stored_result_is_shown_without_starting_the_job(tideway, data, folder
     assert capsys.readouterr().out.count("|02139|") == 2
 
 
-def test_an_archive_is_written_and_kept_up(spark, tideway, data, folder):
+def test_an_archive_is_written_and_kept_up(spark, tideway, data, folder, capsys):
     tideway(f"topic archive --data {data} --folder {folder} --once")
     tideway(f"compact {folder}/archive --day 2025-03-31")
     tideway(f"reload-day {folder}/archive 2025-03-31 --data {data}")
     hits = read_archive(spark, f"{folder}/archive")
     assert rows_of(hits) == [("02139", "2025-03-31", "2025-03-31")]
+    capsys.readouterr()
+    tideway(f"replaced archive {folder}/archive")
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert "/archive/data/batch_id=0/zip=02139/" in replaced
 
 
 def test_plans_are_listed_and_run(spark, tideway, data, folder, capsys):

@@ -16,6 +16,7 @@ from tideway import plans
 from tideway.jobs.ads import feeds
 from tideway.jobs.ads.join import JOIN_TYPES, SINKS, start_ad_join
 from tideway.jobs.hits import archive_upkeep
+from tideway.jobs.hits.archive import ArchiveSnapshot
 from tideway.jobs.hits.topic import OUTPUTS, start_topic_job
 from tideway.jobs.words.counts import start_word_counts
 from tideway.plans.inputs import ad_salts, ad_streams
@@ -34,6 +35,7 @@ from tideway.streaming.job import (
     Trigger,
 )
 from tideway.streaming.progress import ProgressRecorder
+from tideway.streaming.tables import replaced_copies
 
 Options = argparse.Namespace
 JobStarter = Callable[[SparkSession, Options], Job]
@@ -137,6 +139,18 @@ def _compact_log(options: Options) -> None:
         print(folder)
 
 
+def _list_replaced(options: Options) -> None:
+    """List the replaced data of an archive or table, which may be deleted once readers are done."""
+    spark = _session(options)
+    if options.kind == "table":
+        paths = replaced_copies(spark, options.path)
+    else:
+        files = ArchiveSnapshot(spark, options.path).replaced_files()
+        paths = (row.file for row in files.toLocalIterator())
+    for path in paths:
+        print(path)
+
+
 def _reload_day(options: Options) -> None:
     """Replace one day of an archive from the recorded topic."""
     history = read_table(_session(options), options.data, "topic_messages")
@@ -219,6 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     compact_log.add_argument("folder", help="of a job that counts in update mode")
     compact_log.add_argument("keys", nargs="+", help="such as: window_start zip")
 
+    replaced = add_command("replaced", _list_replaced)
+    replaced.add_argument("kind", choices=("archive", "table"))
+    replaced.add_argument("path", help="the archive, or a job's folder 'data'")
+
     reload_day = add_command("reload-day", _reload_day)
     reload_day.add_argument("archive")
     reload_day.add_argument("day", type=_day)

@@ -128,6 +128,13 @@ class ArchiveSnapshot:
         rewritten = (self._rewritten(version, own_days) for version, own_days in days_of.items())
         return reduce(DataFrame.unionByName, rewritten, appended)
 
+    def replaced_files(self) -> DataFrame:
+        """Each data ``file`` that rewrites have replaced, and that no new reader will open."""
+        rewritten = (self._scan(f"{self._version(version)}/data") for version in self._rewrites)
+        stored = (rows.select("file") for rows in (self._batches_after(-1), *rewritten))
+        in_use = self.rows().select("file").distinct()
+        return reduce(DataFrame.union, stored).distinct().join(in_use, "file", "anti")
+
     def rewrite(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows`` the content of ``days``."""
         with self._next_version(days, whole=False) as draft:

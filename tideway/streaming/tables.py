@@ -95,6 +95,16 @@ class BatchLog:
         return f"{self.path}/batch_id={batch_id}"
 
 
+def replaced_copies(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders of the ``SectionedTable`` at ``path`` for which a later batch has a newer one."""
+    storage, current = Storage(spark, path), set()
+    for batch_id in reversed(storage.numbers(path, "batch_id")):
+        batch = f"{path}/batch_id={batch_id}"
+        sections = storage.numbers(batch, "section")
+        yield from (f"{batch}/section={section}" for section in sections if section in current)
+        current.update(sections)
+
+
 class SectionedTable:
     """A table of which a batch replaces only the sections that it touches.
 
@@ -104,7 +114,7 @@ class SectionedTable:
     has one writer at a time.
 
     Copies that this instance wrote and then replaced are removed after a ``grace`` period, in
-    which readers can finish. Copies from earlier runs are never removed.
+    which readers can finish. Those of earlier runs stay, and ``replaced_copies`` lists them.
     """
 
     def __init__(
