@@ -2,20 +2,25 @@
 
 A tile returns only the links that unite components, and never compares sets already known to be
 connected. A group of n near copies thus costs about n comparisons and n rows, not n squared.
+Copies that differ too much to link are told by the shingles that they share with no one.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.llm.core.arrays import offsets_of, ranges, sum_by
+from tideway.llm.core.arrays import offsets_of, owners_of, ranges, sum_by
 from tideway.llm.core.components import smallest_reachable
-from tideway.llm.core.frames import side_table
+from tideway.llm.core.frames import side_table, total
+from tideway.llm.core.shared_keys import shared_keys
 from tideway.llm.jaccard.candidates import Similarity
 from tideway.llm.jaccard.shingles import ShingleSets
 from tideway.session import materialize
 
+_TILE = ("cell", "row", "column")
+_BYTES_PER_SHINGLE = 4
+
 
 def spanning_links(
     sets: DataFrame, cells: DataFrame, similarity: Similarity, block_bytes: int
@@ -23,91 +28,139 @@ def spanning_links(
     """Pairs of ids (``left``, ``right``) that connect just what the links in the cells connect.
 
     A cell of more than ``block_bytes`` is dealt into blocks twice over, which is enough to unite
-    a group of near copies. Whatever remains apart is then compared with all blocks of the cell.
+    a group of near copies. Whatever remains apart then meets all members that could link with it.
     """
     sizes = sets.select("set_id", "doc_id", F.octet_length("text").alias("bytes"))
     members = materialize(cells.join(sizes, "set_id"), "members")
-    members = members.join(_block_counts(members, block_bytes, "blocks"), "cell")
-
-    def tile(dealing: int) -> Column:
-        return _tile(F.lit(dealing), _block("blocks", seed=dealing))
-
-    tiles = F.when(F.col("blocks") > 1, F.array(tile(0), tile(1))).otherwise(F.array(tile(0)))
-    dealt = members.withColumns({"label": F.col("doc_id"), "tiles": tiles})
+    members = members.join(_block_counts(members, ["cell"], block_bytes), "cell")
+    dealt = members.withColumn("row", _each(F.least("blocks", F.lit(2)))).withColumns(
+        {"column": _draw("blocks", seed="row"), "label": F.col("doc_id")}
+    )
     links = materialize(_verify(dealt, sets, similarity), "links")
 
-    in_large_cells = members.where(F.col("blocks") > 1)
+    in_large_cells = members.where(F.col("blocks") > 1).drop("blocks")
     if in_large_cells.isEmpty():
         return links
     roots = smallest_reachable(links)
-    more = _verify(_across_blocks(in_large_cells, roots, block_bytes), sets, similarity)
-    return more.union(roots.select("node", "root"))
+    labelled = (
+        in_large_cells.join(_partner_limits(in_large_cells, sets, similarity), "set_id")
+        .join(roots, F.col("doc_id") == F.col("node"), "left")
+        .withColumn("label", F.coalesce("root", "doc_id"))
+    )
+    tiles = _across_blocks(materialize(labelled, "labelled"), block_bytes)
+    return _verify(tiles, sets, similarity).union(roots.select("node", "root"))
 
 
-def _across_blocks(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which the seekers outside a cell's largest component meet all its members.
+def _partner_limits(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size`` of each member's set, and the ``limit`` on that of its partners.
 
-    Both ends of a link seek each other, so the end in the larger component need not.
+    The fewer of a set's shingles recur in any other, the smaller the union with a partner must be.
     """
-    rooted = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    labelled = materialize(rooted.withColumn("label", F.coalesce("root", "doc_id")), "labelled")
-    ranks = labelled.groupBy("label").agg(F.struct(F.count("*"), F.col("label")).alias("rank"))
-    ranked = labelled.join(side_table(ranks, "ranks"), "label")
-    tops = side_table(ranked.groupBy("cell").agg(F.max("rank").alias("top")), "tops")
-    seekers = ranked.join(tops, "cell").where(F.col("seeks") & (F.col("rank") < F.col("top")))
-    rows = _block_counts(seekers, block_bytes, "rows")
 
-    def each(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+    def entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles = ShingleSets(batch["text"], similarity.width)
+        row = owners_of(shingles.sizes)
+        return pa.record_batch(
+            {
+                "key": shingles.hashes.view(np.int64),
+                "set_id": batch["set_id"].take(row),
+                "size": shingles.sizes[row].astype(np.int32),
+            }
+        )
+
+    texts = sets.join(members, "set_id", "semi").select("set_id", "text")
+    expected = total(members, F.col("bytes")) / _BYTES_PER_SHINGLE
+    recurring, threshold = F.count("*"), similarity.threshold
+    largest_union = F.floor(recurring * threshold.denominator / threshold.numerator)
+    return (
+        shared_keys(texts, entries, "set_id long, size int", expected)
+        .groupBy("set_id", "size")
+        .agg((largest_union + recurring - F.col("size")).alias("limit"))
+    )
+
 
-    along_row = F.transform(each("blocks"), lambda column: _tile(_block("rows"), column))
-    down_column = F.transform(each("rows"), lambda row: _tile(row, _block("blocks")))
-    asking = seekers.drop("top").join(rows, "cell").withColumn("tiles", along_row)
-    asked = ranked.join(rows, "cell").withColumns({"tiles": down_column, "seeks": F.lit(False)})
-    return asking.unionByName(asked)
+def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles in which each open seeker meets all members of its cell that are within its limit.
+
+    The columns of a cell hold its members from the smallest set on, and the rows of a column hold
+    the seekers that reach it.
+    """
+    seekers = _open_seekers(members).withColumn("size", F.col("limit"))
+    by_size = Window.partitionBy("cell").orderBy("size")
+    ladder = side_table(
+        members.unionByName(seekers.withColumn("bytes", F.lit(0)))
+        .groupBy("cell", "size")
+        .agg(F.sum("bytes").alias("tied"))
+        .withColumn("up_to", F.sum("tied").over(by_size))
+        .where(F.col("up_to") > 0),
+        "ladder",
+    )
+    own_column = F.floor((F.col("up_to") - 1 - _draw("tied", seed="size")) / block_bytes)
+    columns_reached = _each(F.ceil(F.col("up_to") / block_bytes))
+    asked = members.join(ladder, ["cell", "size"]).withColumn("column", own_column)
+    asking = seekers.join(ladder, ["cell", "size"]).withColumn("column", columns_reached)
+
+    rows = _block_counts(asking, ["cell", "column"], block_bytes)
+    asked = asked.join(rows, ["cell", "column"]).withColumn("row", _each(F.col("blocks")))
+    asking = asking.join(rows, ["cell", "column"]).withColumn("row", _draw("blocks", seed="column"))
+    return asking.unionByName(asked.withColumn("seeks", F.lit(False)))
+
+
+def _open_seekers(members: DataFrame) -> DataFrame:
+    """The seekers outside the largest component of their cell.
+
+    Both ends of a link seek each other, so the end in the larger component need not.
+    """
+    ranks = members.groupBy("label").agg(F.struct(F.count("*"), F.col("label")).alias("rank"))
+    ranked = members.join(side_table(ranks, "ranks"), "label")
+    tops = side_table(ranked.groupBy("cell").agg(F.max("rank").alias("top")), "tops")
+    is_open = F.col("seeks") & (F.col("rank") < F.col("top"))
+    return ranked.join(tops, "cell").where(is_open).select(members.columns)
 
 
-def _block_counts(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
-    counts = members.groupBy("cell").agg(F.ceil(F.sum("bytes") / block_bytes).alias(name))
-    return side_table(counts, name)
+def _block_counts(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
+    blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
+    return side_table(members.groupBy(keys).agg(blocks), "block-counts")
 
 
-def _block(count: str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("set_id", "cell", F.lit(seed)), F.col(count))
+def _each(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _tile(row: Column, column: Column) -> Column:
-    return F.struct(row.cast("long").alias("row"), column.cast("long").alias("column"))
+def _draw(count: str, seed: str) -> Column:
+    return F.pmod(F.xxhash64("set_id", "cell", seed), F.col(count))
 
 
 def _verify(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         members.join(sets.select("set_id", "text"), "set_id")
-        .select("cell", F.inline("tiles"), "label", "seeks", "text")
-        .groupBy("cell", "row", "column")
+        .select(*_TILE, "label", "seeks", "text")
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _unite(tile, similarity), "left long, right long")
     )
 
 
 def _unite(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare each seeker with the sets of fitting size that it is not yet connected to."""
+    """Compare each seeker with the sets that it could link with but is not yet connected to."""
     sets = ShingleSets(tile["text"], similarity.width)
-    sizes, offsets = sets.sizes, offsets_of(sets.sizes)
+    recurs = np.bincount(sets.names)[sets.names] > 1
+    names, counts = sets.names[recurs], sum_by(recurs, offsets_of(sets.sizes))
+    offsets = offsets_of(counts)
     before = tile["label"].to_numpy()
     labels = before.copy()
-    in_seeker = np.zeros(len(sets.names), bool)
+    in_seeker = np.zeros(len(recurs), bool)
     for seeker in np.flatnonzero(tile["seeks"].to_numpy()):
-        size = sizes[seeker]
-        fits = similarity.reached(np.minimum(sizes, size), np.maximum(sizes, size))
-        others = np.flatnonzero(fits & (labels != labels[seeker]))
+        both, at_most = sets.sizes + sets.sizes[seeker], np.minimum(counts, counts[seeker])
+        is_possible = similarity.reached(at_most, both - at_most)
+        others = np.flatnonzero(is_possible & (labels != labels[seeker]))
         if not len(others):
             continue
-        own = sets.names[offsets[seeker] : offsets[seeker + 1]]
+        own = names[offsets[seeker] : offsets[seeker + 1]]
         in_seeker[own] = True
-        shared = in_seeker[sets.names[ranges(offsets[others], sizes[others])]]
+        shared = in_seeker[names[ranges(offsets[others], counts[others])]]
         in_seeker[own] = False
-        common = sum_by(shared, offsets_of(sizes[others]))
-        linked = others[similarity.reached(common, size + sizes[others] - common)]
+        common = sum_by(shared, offsets_of(counts[others]))
+        linked = others[similarity.reached(common, both[others] - common)]
         united = labels[np.append(linked, seeker)]
         labels[np.isin(labels, united)] = united.min()
     moved, firsts = np.unique(before[before != labels], return_index=True)
