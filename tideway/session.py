@@ -14,6 +14,8 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A cluster that allocates executors on demand has hardly any cores when a job starts.
 _MIN_CLUSTER_PARTITIONS = 200
+# Parquet would gather 100 rows of any length in a page, and compress it outside the heap.
+_SMALL_PAGES = {"parquet.page.size.row.check.min": 1}
 
 
 def build_session(
@@ -79,7 +81,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, name)
-    rows.write.parquet(path)
+    rows.write.options(**_SMALL_PAGES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
