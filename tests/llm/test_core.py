@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def test_spans_that_overlap_or_touch_are_merged(spark):
     assert rows_of(merged) == [(None, 5, 6), (1, 0, 10), (1, 11, 12)]
 
 
-def test_a_key_with_half_of_all_entries_is_found_and_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("fan_out", [4096, 4], ids=["one pass", "three passes"])
+def test_a_key_with_half_of_all_entries_is_found_and_spread_over_the_tasks(spark, fan_out):
     session = session_with(spark, {"spark.sql.adaptive.enabled": False})
     rows = session.range(0, 4000, 1, 3).withColumn("text", F.lit(b""))
 
@@ -75,7 +77,7 @@ def test_a_key_with_half_of_all_entries_is_found_and_spread_over_the_tasks(spark
         keys = np.where(ids % 2 == 0, -1, np.where(ids == 3999, 1, ids))
         return pa.record_batch({"key": keys, "id": ids})
 
-    shared = shared_keys(rows, entries, "id long", expected_entries=2e7, crowd=5)
+    shared = shared_keys(rows, entries, "id long", expected_entries=2e7, crowd=5, fan_out=fan_out)
     assert rows_of(shared.where("not crowded").select("id", "first.id")) == [(1, 1), (3999, 1)]
     assert shared.where("crowded").count() == 2000
     assert largest_share(shared) < 0.5

@@ -1,10 +1,14 @@
 """Finding which of a great many hash keys occur more than once in a corpus.
 
 Most keys are unique, so this is the cheap first step of the searches for repeats and for similar
-texts. Entries cross the one shuffle packed in arrays, a row per bucket and chunk of input.
+texts. Entries cross a shuffle packed in arrays, a row per bucket and chunk of input. Rows would be
+nearly empty if a chunk were dealt to millions of buckets at once, so a large corpus is dealt in
+passes, as in a radix sort: one for two billion entries, two for eight trillion.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
-from tideway.llm.core.arrays import list_array, mix, runs, sort_order
+from tideway.llm.core.arrays import list_array, mix, offsets_of, runs, sort_order, sum_by
 from tideway.llm.core.frames import group_count, text_batches, use_small_batches
 
 _CHUNK_ENTRIES = 1 << 19
@@ -26,30 +30,77 @@ def shared_keys(
     payload: str,
     expected_entries: float,
     crowd: int = 1,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """The entries whose key is not unique.
 
-    ``entries_of`` turns a batch of texts into entries: a long ``key``, then the columns of the
-    schema ``payload``. The result adds ``crowded``, for keys with more than ``crowd`` entries,
-    and ``first``, which for all other keys is the least payload among the key's entries.
+    ``entries_of`` turns a batch of rows with ids and a ``text`` into entries: a long ``key``, then
+    the columns of the schema ``payload``. The result adds ``crowded``, for keys with more than
+    ``crowd`` entries, and ``first``, which for all other keys is the least payload among the key's
+    entries.
 
     A key that is crowded within a chunk of input sends one entry to its bucket and scatters the
     others, so no bucket grows with the popularity of a key.
     """
-    entry = StructType.fromDDL(f"key long, {payload}, crowded boolean")
-    packed = StructType().add("bucket", "long")
-    for field in entry:
+    packed = StructType().add("bucket", "long").add("chunk", "long")
+    for field in StructType.fromDDL(f"key long, {payload}, crowded boolean"):
         packed.add(field.name, ArrayType(field.dataType))
-    buckets = group_count(texts, expected_entries, _BUCKET_ENTRIES)
+    first, *others = _passes(group_count(texts, expected_entries, _BUCKET_ENTRIES), fan_out, crowd)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(map(entries_of, text_batches(batches, _BATCH_BYTES))):
-            yield _deal(chunk, buckets, crowd)
+            yield first.deal(chunk.append_column("crowded", pa.repeat(False, len(chunk))), 0)
 
-    result = f"key long, {payload}, crowded boolean, first struct<{payload}>"
     use_small_batches(texts.sparkSession)
-    dealt = texts.mapInArrow(deal, packed).groupBy("bucket")
-    return dealt.applyInArrow(lambda bucket: _keep_shared(bucket, crowd), result)
+    # Where an entry goes depends on its chunk, so a task that runs again must form the same ones.
+    dealt = texts.sortWithinPartitions(texts.drop("text").columns).mapInArrow(deal, packed)
+    for later in others:
+        dealt = _per_bucket(dealt, later.deal_on, packed)
+    result = f"key long, {payload}, crowded boolean, first struct<{payload}>"
+    return _per_bucket(dealt, lambda bucket: _keep_shared(_unpack(bucket), crowd), result)
+
+
+class _Pass(NamedTuple):
+    """Narrows the range of buckets that each entry is in to one of ``ways``, of ``span`` each."""
+
+    ways: int
+    span: int
+    crowd: int
+
+    def deal(self, entries: pa.RecordBatch, bucket: int) -> pa.RecordBatch:
+        keys = entries["key"].to_numpy()
+        counts, one_of_each = _count_keys(entries, self.crowd)
+        salts = np.where(counts > self.crowd, np.arange(len(keys)), 0)
+        salts[one_of_each] = 0
+        way = (mix(keys + salts) // self.span % self.ways).astype(np.int64)
+
+        order = sort_order(way)
+        firsts, sizes = runs(way[order])
+        dealt = _with_crowded(entries, counts > self.crowd).take(order)
+        chunk = int(keys.sum())
+        origin = bucket - bucket % (self.ways * self.span) + chunk % self.span
+        return pa.record_batch(
+            {
+                "bucket": origin + way[order[firsts]] * self.span,
+                "chunk": np.full(len(firsts), chunk),
+                **{name: list_array(sizes, dealt[name]) for name in dealt.column_names},
+            }
+        )
+
+    def deal_on(self, bucket: pa.Table) -> pa.Table:
+        return pa.table(self.deal(_unpack(bucket.sort_by("chunk")), bucket["bucket"][0].as_py()))
+
+
+def _passes(buckets: int, fan_out: int, crowd: int) -> list[_Pass]:
+    count = math.ceil(math.log(buckets, fan_out))
+    ways = math.ceil(buckets ** (1 / count))
+    return [_Pass(ways, ways**level, crowd) for level in reversed(range(count))]
+
+
+def _per_bucket(
+    dealt: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    return dealt.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,33 +114,29 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _deal(entries: pa.RecordBatch, buckets: int, crowd: int) -> pa.RecordBatch:
+def _unpack(bucket: pa.Table) -> pa.RecordBatch:
+    names = bucket.drop_columns(["bucket", "chunk"]).column_names
+    return pa.record_batch({name: pc.list_flatten(bucket[name]).combine_chunks() for name in names})
+
+
+def _count_keys(entries: pa.RecordBatch, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each entry's key is known to occur at least, and one entry of each key."""
     keys = entries["key"].to_numpy()
-    order = np.argsort(keys)
-    firsts, counts = runs(keys[order])
-    crowded = np.empty(len(keys), bool)
-    crowded[order] = np.repeat(counts > crowd, counts)
-    salts = np.where(crowded, np.arange(len(keys)), 0)
-    salts[order[firsts]] = 0
-
-    bucket = (mix(keys + salts) % buckets).astype(np.int64)
-    order = sort_order(bucket)
-    firsts, sizes = runs(bucket[order])
-    dealt = entries.append_column("crowded", pa.array(crowded)).take(order)
-    lists = {name: list_array(sizes, dealt[name]) for name in dealt.column_names}
-    return pa.record_batch({"bucket": bucket[order[firsts]], **lists})
-
-
-def _keep_shared(bucket: pa.Table, crowd: int) -> pa.Table:
-    names = bucket.column_names[1:]
-    payload = names[1:-1]
-    entries = pa.table({name: pc.list_flatten(bucket[name]) for name in names})
-    key_numbers = entries["key"].combine_chunks().dictionary_encode().indices.to_numpy()
-    weights = np.where(entries["crowded"].to_numpy(), crowd + 1, 1)
-    counts = np.bincount(key_numbers, weights)[key_numbers]
-
-    marked = entries.drop_columns("crowded").append_column("crowded", pa.array(counts > crowd))
-    shared = marked.filter(counts > 1).sort_by([(name, "ascending") for name in names[:-1]])
-    firsts = np.repeat(*runs(shared["key"].to_numpy()))
-    columns = [shared[name].take(firsts).combine_chunks() for name in payload]
-    return shared.append_column("first", pa.StructArray.from_arrays(columns, payload))
+    order, counts = np.argsort(keys), np.empty(len(keys), np.int64)
+    firsts, sizes = runs(keys[order])
+    weights = np.where(np.array(entries["crowded"])[order], crowd + 1, 1)
+    counts[order] = np.repeat(sum_by(weights, offsets_of(sizes)), sizes)
+    return counts, order[firsts]
+
+
+def _with_crowded(entries: pa.RecordBatch, crowded: np.ndarray) -> pa.RecordBatch:
+    return entries.drop_columns("crowded").append_column("crowded", pa.array(crowded))
+
+
+def _keep_shared(entries: pa.RecordBatch, crowd: int) -> pa.Table:
+    payload = entries.drop_columns(["key", "crowded"]).column_names
+    counts, _ = _count_keys(entries, crowd)
+    shared = _with_crowded(entries, counts > crowd).filter(counts > 1)
+    shared = shared.sort_by([(name, "ascending") for name in ("key", *payload)])
+    firsts = shared.select(payload).take(np.repeat(*runs(shared["key"].to_numpy())))
+    return pa.table(shared.append_column("first", firsts.to_struct_array()))
