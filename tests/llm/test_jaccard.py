@@ -1,4 +1,5 @@
 import random
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
 
@@ -15,25 +16,35 @@ from tests.llm.corpus import (
     without_broadcasts,
 )
 from tests.support import frame, rows_of
+from tideway.llm.jaccard import tiles
 from tideway.llm.jaccard.candidates import Similarity, candidate_cells
-from tideway.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from tideway.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tideway.llm.jaccard.verify import spanning_links
 from tideway.session import materialize
 
 
-def groups_by_brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
-    """The size and the component of each text's set."""
+def shingle_sets(texts: list[str | None], width: int) -> list[set]:
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [
+    return [
         {tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, 1))} - {()}
         for own in words
     ]
-    roots = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
+
+
+def links_by_brute_force(sets: list[set], percent: int) -> Iterator[tuple[int, int, float]]:
+    for a, b in combinations(range(len(sets)), 2):
         common = len(sets[a] & sets[b])
-        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-            low, high = sorted((roots[a], roots[b]))
-            roots = [low if root == high else root for root in roots]
+        union = len(sets[a]) + len(sets[b]) - common
+        if common and 100 * common >= percent * union:
+            yield a, b, common / union
+
+
+def groups_by_brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
+    """The size and the component of each text's set."""
+    sets, roots = shingle_sets(texts, width), list(range(len(texts)))
+    for a, b, _ in links_by_brute_force(sets, percent):
+        low, high = sorted((roots[a], roots[b]))
+        roots = [low if root == high else root for root in roots]
     return list(zip(map(len, sets), roots, strict=True))
 
 
@@ -62,6 +73,16 @@ def test_groups_equal_brute_force(spark, width, percent, block_bytes):
     assert found == groups_by_brute_force(texts, width, percent)
 
 
+def test_pairs_equal_brute_force_with_copies_tied_to_their_first(spark):
+    texts = borderline_corpus()
+    expected = [
+        (a, b, jaccard)
+        for a, b, jaccard in links_by_brute_force(shingle_sets(texts, 5), 80)
+        if texts.index(texts[a]) == a and texts.index(texts[b]) in (a, b)
+    ]
+    assert rows_of(similar_pairs(documents(spark, texts), block_bytes=3000)) == expected
+
+
 def stored_sets(spark, texts):
     sets = documents(spark, texts).selectExpr("doc_id AS set_id", "doc_id", "binary(text) AS text")
     return materialize(sets, "sets")
@@ -80,6 +101,17 @@ def test_a_large_group_of_near_copies_gives_few_links(spark):
     assert rows_of(links) == [(doc_id, 0) for doc_id in range(1, 400)]
 
 
+def test_copies_that_differ_too_much_meet_only_the_set_that_could_still_link(spark):
+    base, similarity = prose(80, 0, vocabulary=10**9), Similarity(1, Fraction(4, 5))
+    others = (f"{base} {prose(15, seed, vocabulary=10**9)}" for seed in range(1, 200))
+    sets = stored_sets(spark, [base, *others])
+    members = sets.selectExpr("0 AS cell", "set_id", "true AS seeks", "100 AS bytes")
+    members = materialize(tiles.with_partner_limits(members, sets, similarity), "limited")
+    tiled = tiles.across_blocks(members, members.where("set_id > 0"), block_bytes=100)
+    assert rows_of(tiled.where("NOT seeks").select("set_id").distinct()) == [(0,)]
+    assert tiled.where("seeks").count() == 199
+
+
 def test_ties_link_shared_ids_unite_and_null_ids_stand_apart(spark):
     rows = [(4, "a b c d e"), (3, "a b c d"), (4, "k l"), (5, "k l"), (None, "k l")]
     docs = frame(spark, [*rows, (8, "z"), (8, "z"), (None, "k l")], DOCUMENT)

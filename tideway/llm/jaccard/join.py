@@ -1,4 +1,4 @@
-"""Grouping documents that are linked by a high Jaccard similarity of their word shingles."""
+"""Pairing and grouping documents by the Jaccard similarity of their word shingles."""
 
 from fractions import Fraction
 
@@ -10,7 +10,7 @@ from tideway.llm.core.components import smallest_reachable
 from tideway.llm.core.frames import find_copies, keyed_texts, per_text, side_table, text_id
 from tideway.llm.jaccard.candidates import Similarity, candidate_cells, find_suspects
 from tideway.llm.jaccard.shingles import ShingleSets
-from tideway.llm.jaccard.verify import spanning_links
+from tideway.llm.jaccard.verify import all_links, spanning_links
 from tideway.session import materialize
 
 _BLOCK_BYTES = 1 << 19
@@ -56,21 +56,42 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.join(tied, is_tied, "anti").union(ties.where("turn = 1").select("row.*"))
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
+    """The links of ``near_duplicate_groups``: ids ``left`` below ``right``, and their ``jaccard``.
+
+    The least id of a text stands for its exact copies, which are paired with that id alone. All
+    links between different texts are listed, so this costs more than grouping them does.
+    """
+    similarity = _similarity(width, threshold)
+    sets, copies = _suspects_and_copies(docs, similarity)
+    links = all_links(sets, candidate_cells(sets, similarity), similarity, block_bytes)
+    return links.union(copies.select("first", "doc_id", F.lit(1.0)).distinct())
+
+
 def _component_roots(docs: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
+    similarity = _similarity(width, threshold)
+    sets, copies = _suspects_and_copies(docs, similarity)
+    links = spanning_links(sets, candidate_cells(sets, similarity), similarity, block_bytes)
+    return smallest_reachable(links.union(copies.select("first", "doc_id")))
+
+
+def _similarity(width: int, threshold: float) -> Similarity:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    similarity = Similarity(width, Fraction(threshold).limit_denominator())
+    return Similarity(width, Fraction(threshold).limit_denominator())
+
+
+def _suspects_and_copies(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts that may have a partner, and the ``first`` id of each later copy."""
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     texts = texts.where(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"))
 
     copies = find_copies(texts, F.col("doc_id")).where(F.col("doc_id") != F.col("first"))
     later = side_table(copies.select("doc_id", "text_id"), "copies")
     suspects = find_suspects(texts.join(later, ["doc_id", "text_id"], "anti"), similarity)
-    sets = materialize(
-        texts.join(side_table(suspects, "suspects"), "text_id", "semi").select(
-            F.monotonically_increasing_id().alias("set_id"), "doc_id", "text"
-        ),
-        "sets",
+    sets = texts.join(side_table(suspects, "suspects"), "text_id", "semi").select(
+        F.monotonically_increasing_id().alias("set_id"), "doc_id", "text"
     )
-    links = spanning_links(sets, candidate_cells(sets, similarity), similarity, block_bytes)
-    return smallest_reachable(links.union(copies.select("doc_id", "first")))
+    return materialize(sets, "sets"), copies

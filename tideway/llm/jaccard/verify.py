@@ -1,25 +1,31 @@
-"""Exact verification of candidate cells, in tiles of bounded size.
+"""Exact verification of candidate cells, tile by tile, on the shingles themselves."""
 
-A tile returns only the links that unite components, and never compares sets already known to be
-connected. A group of n near copies thus costs about n comparisons and n rows, not n squared.
-Copies that differ too much to link are told by the shingles that they share with no one.
-"""
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.llm.core.arrays import offsets_of, owners_of, ranges, sum_by
+from tideway.llm.core.arrays import offsets_of, ranges, sum_by
 from tideway.llm.core.components import smallest_reachable
-from tideway.llm.core.frames import side_table, total
-from tideway.llm.core.shared_keys import shared_keys
+from tideway.llm.core.frames import side_table
+from tideway.llm.jaccard import tiles
 from tideway.llm.jaccard.candidates import Similarity
 from tideway.llm.jaccard.shingles import ShingleSets
 from tideway.session import materialize
 
-_TILE = ("cell", "row", "column")
-_BYTES_PER_SHINGLE = 4
+_LINK = "left long, right long"
+
+
+def all_links(
+    sets: DataFrame, cells: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """Every link in the cells once, as ids ``left`` below ``right`` and their ``jaccard``."""
+    limited = tiles.with_partner_limits(_members(sets, cells), sets, similarity)
+    members = materialize(limited, "limited")
+    tiled = tiles.across_blocks(members, members.where("seeks"), block_bytes)
+    return _per_tile(tiled, sets, similarity, _Tile.links, f"{_LINK}, jaccard double").distinct()
 
 
 def spanning_links(
@@ -27,83 +33,31 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs of ids (``left``, ``right``) that connect just what the links in the cells connect.
 
-    A cell of more than ``block_bytes`` is dealt into blocks twice over, which is enough to unite
-    a group of near copies. Whatever remains apart then meets all members that could link with it.
+    Comparing within blocks is enough to unite a group of near copies. Only what remains apart is
+    then compared across blocks, so n near copies cost about n comparisons and rows, not n squared.
     """
-    sizes = sets.select("set_id", "doc_id", F.octet_length("text").alias("bytes"))
-    members = materialize(cells.join(sizes, "set_id"), "members")
-    members = members.join(_block_counts(members, ["cell"], block_bytes), "cell")
-    dealt = members.withColumn("row", _each(F.least("blocks", F.lit(2)))).withColumns(
-        {"column": _draw("blocks", seed="row"), "label": F.col("doc_id")}
-    )
-    links = materialize(_verify(dealt, sets, similarity), "links")
+    members = _members(sets, cells)
+    members = members.join(tiles.block_counts(members, ["cell"], block_bytes), "cell")
+    links = _per_tile(tiles.within_blocks(members), sets, similarity, _Tile.unions, _LINK)
 
     in_large_cells = members.where(F.col("blocks") > 1).drop("blocks")
     if in_large_cells.isEmpty():
         return links
     roots = smallest_reachable(links)
-    labelled = (
-        in_large_cells.join(_partner_limits(in_large_cells, sets, similarity), "set_id")
-        .join(roots, F.col("doc_id") == F.col("node"), "left")
-        .withColumn("label", F.coalesce("root", "doc_id"))
+    members = materialize(
+        tiles.with_partner_limits(in_large_cells, sets, similarity)
+        .join(roots, F.col("label") == F.col("node"), "left")
+        .withColumn("label", F.coalesce("root", "label")),
+        "labelled",
     )
-    tiles = _across_blocks(materialize(labelled, "labelled"), block_bytes)
-    return _verify(tiles, sets, similarity).union(roots.select("node", "root"))
-
-
-def _partner_limits(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``size`` of each member's set, and the ``limit`` on that of its partners.
-
-    The fewer of a set's shingles recur in any other, the smaller the union with a partner must be.
-    """
-
-    def entries(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = ShingleSets(batch["text"], similarity.width)
-        row = owners_of(shingles.sizes)
-        return pa.record_batch(
-            {
-                "key": shingles.hashes.view(np.int64),
-                "set_id": batch["set_id"].take(row),
-                "size": shingles.sizes[row].astype(np.int32),
-            }
-        )
-
-    texts = sets.join(members, "set_id", "semi").select("set_id", "text")
-    expected = total(members, F.col("bytes")) / _BYTES_PER_SHINGLE
-    recurring, threshold = F.count("*"), similarity.threshold
-    largest_union = F.floor(recurring * threshold.denominator / threshold.numerator)
-    return (
-        shared_keys(texts, entries, "set_id long, size int", expected)
-        .groupBy("set_id", "size")
-        .agg((largest_union + recurring - F.col("size")).alias("limit"))
-    )
-
-
-def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which each open seeker meets all members of its cell that are within its limit.
+    tiled = tiles.across_blocks(members, _open_seekers(members), block_bytes)
+    return _per_tile(tiled, sets, similarity, _Tile.unions, _LINK).union(roots)
 
-    The columns of a cell hold its members from the smallest set on, and the rows of a column hold
-    the seekers that reach it.
-    """
-    seekers = _open_seekers(members).withColumn("size", F.col("limit"))
-    by_size = Window.partitionBy("cell").orderBy("size")
-    ladder = side_table(
-        members.unionByName(seekers.withColumn("bytes", F.lit(0)))
-        .groupBy("cell", "size")
-        .agg(F.sum("bytes").alias("tied"))
-        .withColumn("up_to", F.sum("tied").over(by_size))
-        .where(F.col("up_to") > 0),
-        "ladder",
-    )
-    own_column = F.floor((F.col("up_to") - 1 - _draw("tied", seed="size")) / block_bytes)
-    columns_reached = _each(F.ceil(F.col("up_to") / block_bytes))
-    asked = members.join(ladder, ["cell", "size"]).withColumn("column", own_column)
-    asking = seekers.join(ladder, ["cell", "size"]).withColumn("column", columns_reached)
 
-    rows = _block_counts(asking, ["cell", "column"], block_bytes)
-    asked = asked.join(rows, ["cell", "column"]).withColumn("row", _each(F.col("blocks")))
-    asking = asking.join(rows, ["cell", "column"]).withColumn("row", _draw("blocks", seed="column"))
-    return asking.unionByName(asked.withColumn("seeks", F.lit(False)))
+def _members(sets: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of the cells, with the ``bytes`` of each text and its id as ``label``."""
+    sizes = sets.select("set_id", "doc_id", F.octet_length("text")).toDF("set_id", "label", "bytes")
+    return materialize(cells.join(sizes, "set_id"), "members")
 
 
 def _open_seekers(members: DataFrame) -> DataFrame:
@@ -118,50 +72,69 @@ def _open_seekers(members: DataFrame) -> DataFrame:
     return ranked.join(tops, "cell").where(is_open).select(members.columns)
 
 
-def _block_counts(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
-    blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
-    return side_table(members.groupBy(keys).agg(blocks), "block-counts")
-
-
-def _each(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
-def _draw(count: str, seed: str) -> Column:
-    return F.pmod(F.xxhash64("set_id", "cell", seed), F.col(count))
-
-
-def _verify(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    return (
-        members.join(sets.select("set_id", "text"), "set_id")
-        .select(*_TILE, "label", "seeks", "text")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _unite(tile, similarity), "left long, right long")
-    )
-
-
-def _unite(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare each seeker with the sets that it could link with but is not yet connected to."""
-    sets = ShingleSets(tile["text"], similarity.width)
-    recurs = np.bincount(sets.names)[sets.names] > 1
-    names, counts = sets.names[recurs], sum_by(recurs, offsets_of(sets.sizes))
-    offsets = offsets_of(counts)
-    before = tile["label"].to_numpy()
-    labels = before.copy()
-    in_seeker = np.zeros(len(recurs), bool)
-    for seeker in np.flatnonzero(tile["seeks"].to_numpy()):
-        both, at_most = sets.sizes + sets.sizes[seeker], np.minimum(counts, counts[seeker])
-        is_possible = similarity.reached(at_most, both - at_most)
-        others = np.flatnonzero(is_possible & (labels != labels[seeker]))
+class _Tile:
+    """The sets of a tile, each reduced to those of its shingles that recur there."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        sets = ShingleSets(rows["text"], similarity.width)
+        recurs = np.bincount(sets.names)[sets.names] > 1
+        self._similarity, self._sizes = similarity, sets.sizes
+        self._names, self._counts = sets.names[recurs], sum_by(recurs, offsets_of(sets.sizes))
+        self._offsets = offsets_of(self._counts)
+        self._labels = rows["label"].to_numpy()
+        self._seekers = np.flatnonzero(rows["seeks"].to_numpy())
+        self._in_seeker = np.zeros(len(recurs), bool)
+
+    def links(self) -> Iterator[pa.RecordBatch]:
+        """Each seeker's links with the sets of greater labels."""
+        for seeker in self._seekers:
+            own = self._labels[seeker]
+            partners, jaccard = self._partners(seeker, among=self._labels > own)
+            ends = {"left": np.full(len(partners), own), "right": self._labels[partners]}
+            yield pa.record_batch({**ends, "jaccard": jaccard})
+
+    def unions(self) -> Iterator[pa.RecordBatch]:
+        """Each label with the least one that it is connected to. Connected sets aren't compared."""
+        least = self._labels.copy()
+        for seeker in self._seekers:
+            partners, _ = self._partners(seeker, among=least != least[seeker])
+            if len(partners):
+                united = least[np.append(partners, seeker)]
+                least[np.isin(least, united)] = united.min()
+        labels, firsts = np.unique(self._labels, return_index=True)
+        moved = firsts[least[firsts] != labels]
+        yield pa.record_batch({"left": self._labels[moved], "right": least[moved]})
+
+    def _partners(self, seeker: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some sets link with the seeker, and with what similarity."""
+        both = self._sizes + self._sizes[seeker]
+        at_most = np.minimum(self._counts, self._counts[seeker])
+        others = np.flatnonzero(among & self._similarity.reached(at_most, both - at_most))
         if not len(others):
-            continue
-        own = names[offsets[seeker] : offsets[seeker + 1]]
-        in_seeker[own] = True
-        shared = in_seeker[names[ranges(offsets[others], counts[others])]]
-        in_seeker[own] = False
-        common = sum_by(shared, offsets_of(counts[others]))
-        linked = others[similarity.reached(common, both[others] - common)]
-        united = labels[np.append(linked, seeker)]
-        labels[np.isin(labels, united)] = united.min()
-    moved, firsts = np.unique(before[before != labels], return_index=True)
-    return pa.table({"left": moved, "right": labels[before != labels][firsts]})
+            return others, np.empty(0)
+        common = self._intersections(seeker, others)
+        union = both[others] - common
+        linked = self._similarity.reached(common, union)
+        return others[linked], common[linked] / union[linked]
+
+    def _intersections(self, seeker: int, others: np.ndarray) -> np.ndarray:
+        own = self._names[self._offsets[seeker] : self._offsets[seeker + 1]]
+        self._in_seeker[own] = True
+        shared = self._in_seeker[self._names[ranges(self._offsets[others], self._counts[others])]]
+        self._in_seeker[own] = False
+        return sum_by(shared, offsets_of(self._counts[others]))
+
+
+def _per_tile(
+    members: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    result: Callable[[_Tile], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return result(_Tile(pa.Table.from_batches(batches), similarity))
+
+    with_texts = members.join(sets.select("set_id", "text"), "set_id")
+    rows = with_texts.select(*tiles.TILE, "label", "seeks", "text")
+    return rows.groupBy(*tiles.TILE).applyInArrow(verify, schema)
