@@ -94,6 +94,13 @@ def test_allocation_passes_over_the_lists_of_a_common_passage(spark):
     assert candidate_cells(sets, Similarity(3, Fraction(9, 10))).isEmpty()
 
 
+def test_a_group_of_near_copies_draws_no_strangers_into_its_cells(spark):
+    group = [edited(prose(400, 0), 2, seed) for seed in range(40)]
+    sets = stored_sets(spark, [*group, *(prose(400, seed) for seed in range(1, 100))])
+    cells = candidate_cells(sets, Similarity(5, Fraction(4, 5)))
+    assert rows_of(cells.select("set_id").distinct()) == [(member,) for member in range(40)]
+
+
 def test_a_large_group_of_near_copies_gives_few_links(spark):
     base, similarity = prose(200, 0), Similarity(3, Fraction(9, 10))
     sets = stored_sets(spark, (edited(base, 1, seed) for seed in range(400)))

@@ -15,7 +15,8 @@ from tideway.llm.jaccard.partition import Partition
 from tideway.llm.jaccard.shingles import ShingleSets
 from tideway.session import materialize
 
-_POSTING = "signature long, set_id long, band int, segment int, spare int"
+_POSTING = "signature long, set_id long, band int, segment int, spare int, empty boolean"
+_LIST = ["signature", "step"]
 
 
 @dataclass(frozen=True)
@@ -67,23 +68,20 @@ def candidate_cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (``cell``, ``set_id``, ``seeks``) for stored rows (``set_id``, ``text``).
 
     Every set shares a cell in which it ``seeks`` with each of its partners. A cell is a union of
-    index lists, so that similar sets meet once and not in every list: each set follows the first
-    one that seeks it, and each list goes to the first set that any of its seekers follows.
+    index lists, so that similar sets meet once and not in every list: each list goes to the least
+    leader among its seekers.
     """
     lookups = materialize(_allocate_steps(_index(sets, similarity)), "lookups")
-    seekers = lookups.where("seeks")
-    firsts = materialize(seekers.groupBy("signature").agg(F.min("set_id").alias("cell")), "firsts")
-    leaders = lookups.join(firsts, "signature").groupBy("set_id").agg(F.min("cell").alias("cell"))
-    cells = seekers.join(leaders, "set_id").groupBy("signature").agg(F.min("cell").alias("cell"))
+    cells = lookups.where("seeks").groupBy(_LIST).agg(F.min("leader").alias("cell"))
     return (
-        lookups.join(materialize(cells, "cells"), "signature")
+        lookups.join(materialize(cells, "cells"), _LIST)
         .groupBy("cell", "set_id")
         .agg(F.max("seeks").alias("seeks"))
     )
 
 
 def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Postings that share their signature, with the lengths of its two lists."""
+    """Postings that share their signature, with the lengths of its lists and their ``first``."""
 
     def postings(deleted: bool) -> DataFrame:
         make = partial(_postings, similarity=similarity, deleted=deleted)
@@ -95,7 +93,9 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
     deletions = postings(deleted=True).join(signatures, "signature", "semi")
     index = subsets.unionByName(materialize(deletions, "deletions"))
     lengths = index.groupBy("signature").agg(
-        F.count_if(~F.col("deleted")).alias("subsets"), F.count_if("deleted").alias("deletions")
+        F.count_if(~F.col("deleted")).alias("subsets"),
+        F.count_if("deleted").alias("deletions"),
+        F.min("set_id").alias("first"),
     )
     shared = lengths.where(F.col("subsets") + F.col("deletions") > 1)
     return index.join(materialize(shared, "list-lengths"), "signature")
@@ -111,14 +111,17 @@ def _postings(batch: pa.RecordBatch, similarity: Similarity, deleted: bool) -> p
             "band": found.band.astype(np.int32),
             "segment": found.segment.astype(np.int32),
             "spare": (2 * found.segments - found.steps).astype(np.int32),
+            "empty": found.is_empty,
         }
     )
 
 
 def _allocate_steps(postings: DataFrame) -> DataFrame:
-    """Let each set skip the ``spare`` steps that would read the longest lists.
+    """Let each set skip the ``spare`` steps that would bring the most candidates.
 
-    A segment's second step is priced with its first, so it is always skipped before the first.
+    Lists with the same ``first`` set hold much the same candidates, so they share their price,
+    unless their subset is empty and all met by chance. The set that heads most of a set's lists is
+    its ``leader``. A segment's second step is priced with its first, and so is skipped before it.
     """
 
     def lookup(step: int, length: Column) -> Column:
@@ -127,16 +130,17 @@ def _allocate_steps(postings: DataFrame) -> DataFrame:
     lookups = F.when(F.col("deleted"), F.array(lookup(2, F.col("subsets")))).otherwise(
         F.array(lookup(1, F.col("subsets") - 1), lookup(2, F.col("deletions")))
     )
+    in_band = Window.partitionBy("set_id", "band")
     in_segment = Window.partitionBy("set_id", "band", "segment").orderBy("step")
-    dearest_first = Window.partitionBy("set_id", "band").orderBy(
-        F.desc("cost"), "segment", F.desc("step")
-    )
-    taken = F.dense_rank().over(dearest_first) > F.col("spare")
+    dearest_first = in_band.orderBy(F.desc("cost"), "segment", F.desc("step"))
+    alike = F.count_if(~F.col("empty")).over(Window.partitionBy("set_id", "band", "first"))
     return (
         postings.repartition("set_id")
+        .withColumn("alike", F.when(F.col("empty"), 1).otherwise(alike))
+        .withColumn("leader", F.max_by("first", "alike").over(in_band))
         .select("*", F.inline(lookups))
-        .withColumn("cost", F.sum("length").over(in_segment))
-        .select("signature", "set_id", (taken & (F.col("length") > 0)).alias("seeks"), "length")
+        .withColumn("cost", F.sum(F.col("length") / F.col("alike")).over(in_segment))
+        .withColumn("seeks", F.dense_rank().over(dearest_first) > F.col("spare"))
         .where(F.col("length") > 0)
-        .drop("length")
+        .select(*_LIST, "set_id", "leader", "seeks")
     )

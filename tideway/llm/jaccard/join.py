@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def similar_pairs(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
-    """The links of ``near_duplicate_groups``: ids ``left`` below ``right``, and their ``jaccard``.
+    """The links of ``near_duplicate_groups``: ids ``left`` below ``right``, and ``jaccard``.
 
     The least id of a text stands for its exact copies, which are paired with that id alone. All
     links between different texts are listed, so this costs more than grouping them does.

@@ -32,6 +32,10 @@ class Signatures(NamedTuple):
     segments: np.ndarray
     steps: np.ndarray
 
+    @property
+    def is_empty(self) -> np.ndarray:
+        return self.signature == _of_empty_subset(self.band, self.segment).view(np.int64)
+
 
 class Partition:
     """The sets of a batch cut into segments, in each band where they or a smaller partner lie."""
@@ -51,7 +55,7 @@ class Partition:
         self._subset_of += (self._hashes >> 33).view(np.int64) * np.repeat(segments, sizes) >> 31
 
         cut, segment = owners_of(segments), ranges(0, segments)
-        sums = mix((band[cut] << 40) + segment + 1)
+        sums = _of_empty_subset(band[cut], segment)
         np.add.at(sums, self._subset_of, self._hashes)
         self._subsets = Signatures(
             sums.view(np.int64), row[cut], band[cut], segment, segments[cut], steps[cut]
@@ -67,5 +71,9 @@ class Partition:
         return whole._replace(signature=whole.signature - self._hashes.view(np.int64))
 
 
+def _of_empty_subset(band: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    return mix((band << 40) + segment + 1)
+
+
 def _steps(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes * (threshold.denominator - threshold.numerator) // threshold.numerator + 1
