@@ -1,6 +1,6 @@
 """Encoding and decoding whole tables, with the results of the ``tokenizers`` library.
 
-Both work row by row without a shuffle, so ids, repeated rows and empty tables play no part.
+All work row by row without a shuffle, so ids, repeated rows and empty tables play no part.
 """
 
 from functools import partial
@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from tideway.llm.bpe.merging import merge_words
 from tideway.llm.bpe.splitting import Splitter
 from tideway.llm.bpe.vocabulary import Vocabulary
-from tideway.llm.core.arrays import list_array, offsets_of, ranges, slices_by_weight, sum_by
-from tideway.llm.core.frames import per_text, use_small_batches
+from tideway.llm.core.arrays import (
+    list_array,
+    offsets_of,
+    ranges,
+    slices_by_weight,
+    struct_array,
+    sum_by,
+)
+from tideway.llm.core.frames import per_text, use_small_batches, with_fields
 from tideway.llm.core.texts import Texts
 
-# Each distinct word of a batch is merged once, so larger batches save work.
-_BATCH_BYTES = 1 << 21
 _BATCH_TOKENS = 1 << 19
+_ROUND_TRIP = "token_ids array<int>, decoded string"
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -30,8 +36,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     UTF-8 are read as U+FFFD.
     """
     to_ids = partial(_encode, vocabulary=vocabulary, splitter=Splitter(vocabulary.added_ids))
-    token_ids = per_text(docs, to_ids, "array<int>", batch_bytes=_BATCH_BYTES)
-    return docs.withColumn("token_ids", token_ids)
+    return docs.withColumn("token_ids", per_text(docs, to_ids, "array<int>"))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,15 +46,26 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def to_text(token_ids: pa.Array) -> pa.Array:
-        counts = token_ids.value_lengths().fill_null(0).to_numpy()
-        batches = slices_by_weight(counts, _BATCH_TOKENS)
-        return pa.concat_arrays([_decode(token_ids[b], counts[b], vocabulary) for b in batches])
+        batches = slices_by_weight(_counts(token_ids), _BATCH_TOKENS)
+        return pa.concat_arrays([_decode(token_ids[rows], vocabulary) for rows in batches])
 
     use_small_batches(docs.sparkSession)
     return docs.withColumn("decoded", F.arrow_udf(to_text, "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, to show that the tokens lose nothing."""
+    splitter = Splitter(vocabulary.added_ids)
+
+    def both(batch: pa.RecordBatch) -> pa.StructArray:
+        token_ids = _encode(batch, vocabulary, splitter)
+        return struct_array(token_ids=token_ids, decoded=_decode(token_ids, vocabulary))
+
+    return with_fields(docs, per_text(docs, both, _ROUND_TRIP), _ROUND_TRIP)
+
+
 def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, splitter: Splitter) -> pa.ListArray:
+    """Each distinct word of the batch is merged once."""
     words, first_words = splitter.split(batch["text"])
     numbered = words.to_arrow().dictionary_encode()
     distinct, numbers = Texts.of(numbered.dictionary), numbered.indices.to_numpy()
@@ -61,9 +77,13 @@ def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, splitter: Splitter) -
     return list_array(sum_by(counts, first_words), ids[ranges(distinct.offsets[numbers], counts)])
 
 
-def _decode(token_ids: pa.ListArray, counts: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+def _counts(token_ids: pa.ListArray) -> np.ndarray:
+    return token_ids.value_lengths().fill_null(0).to_numpy()
+
+
+def _decode(token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     ids = token_ids.flatten().fill_null(-1).to_numpy()
     unknown = (ids < 0) | (ids >= len(vocabulary.spellings))
     tokens = Texts.of(vocabulary.spellings.take(pa.array(ids, mask=unknown)))
-    texts = Texts(tokens.data, tokens.offsets[offsets_of(counts)]).to_arrow()
+    texts = Texts(tokens.data, tokens.offsets[offsets_of(_counts(token_ids))]).to_arrow()
     return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())

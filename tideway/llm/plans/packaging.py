@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm.bpe.codec import decode, encode
+from tideway.llm.bpe.codec import round_trip
 from tideway.llm.bpe.vocabulary import Vocabulary
 from tideway.llm.core.frames import utf8
 from tideway.llm.plans.inputs import corpus_table
@@ -12,9 +12,8 @@ from tideway.llm.sharding.assign import assign_shards
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    vocabulary = Vocabulary.load()
     written = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode(encode(corpus_table(spark, data_dir), vocabulary), vocabulary).select(
+    return round_trip(corpus_table(spark, data_dir), Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(written, 256).alias("ids_sha256"),
