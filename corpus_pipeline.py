@@ -6,10 +6,12 @@ in the first stage, an empty table passes through all of them, and each operator
 what becomes of other odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm.bpe.codec import encode
+from tideway.llm.bpe.codec import round_trip
 from tideway.llm.bpe.vocabulary import Vocabulary
 from tideway.llm.decontamination.leaks import drop_contaminated
 from tideway.llm.jaccard.join import drop_near_duplicates
@@ -18,7 +20,7 @@ from tideway.llm.pii.examples import made_up_examples
 from tideway.llm.pii.model import SpanModel
 from tideway.llm.pii.redaction import redact
 from tideway.llm.plans.inputs import corpus_table
-from tideway.session import materialize
+from tideway.session import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +45,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, from which ``codec.decode`` restores it."""
-    encoded = encode(docs, Vocabulary.load())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, which are ``lossless`` if they decode to it."""
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "lossless": F.col("decoded") == F.coalesce("text", F.lit("")),
+    }
+    return round_trip(docs, Vocabulary.load()).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
@@ -63,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
