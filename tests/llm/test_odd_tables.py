@@ -78,6 +78,6 @@ def test_an_operator_keeps_every_row_and_all_columns_but_its_own(docs, results,
 def test_a_stage_keeps_its_columns(docs, results, name):
     result, columns = results[name].result(), docs.columns
     if name == "bpe_tokens":
-        columns = [*docs.drop("text").columns, "n_tokens"]
+        columns = [*docs.drop("text").columns, "n_tokens", "lossless"]
     assert result.column_names == columns
     assert len(result) == min(ROWS_AFTER[name], docs.count())

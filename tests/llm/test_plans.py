@@ -17,6 +17,7 @@ from tests.llm.test_jaccard import groups_by_brute_force
 from tests.llm.test_pii import PLAIN_PATTERNS
 from tests.llm.test_repeats import without_later_repeats
 from tests.support import assert_same_table, data_folder, rows_of
+from tideway.llm import __main__ as command_line
 from tideway.llm.bpe.codec import decode
 from tideway.llm.bpe.vocabulary import Vocabulary
 from tideway.llm.plans import compliance, duplicates, packaging, selection
@@ -115,6 +116,12 @@ def test_documents_and_pages_are_in_the_language_that_they_declare(spark, corpus
     assert all(row["kept"] and row["language"] == row["declared"] for row in rows)
 
 
+def test_a_report_is_stored_from_the_command_line(spark, corpus, texts, folder, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["licenses", "--data", corpus, "--output", folder])
+    assert spark.read.parquet(folder).count() == len(texts)
+
+
 def test_the_pipeline_leaves_clean_distinct_redacted_documents(spark, corpus, texts):
     rows = by_id(decode(corpus_pipeline.run(spark, corpus), Vocabulary.load()))
     stored = texts[: -len(ODD_TEXTS)]
@@ -125,4 +132,4 @@ def test_the_pipeline_leaves_clean_distinct_redacted_documents(spark, corpus, te
     for number, text in decoded.items():
         assert not re.search(r"@|\d\d", text)
         assert text == stored[number] or re.search(r"\d\d", stored[number])
-    assert all(row["n_chars"] == len(row["decoded"]) for row in rows)
+    assert all(row["lossless"] and row["n_chars"] == len(row["decoded"]) for row in rows)
