@@ -12,7 +12,7 @@ from tests.llm.corpus import without_broadcasts
 from tests.support import frame, largest_share, plan_of, rows_of, session_with
 from tideway.llm.core.arrays import dense_ranks, sum_by, tuple_keys, window_hashes, window_minima
 from tideway.llm.core.components import smallest_reachable
-from tideway.llm.core.frames import BROADCAST_LIMIT_SETTING, merge_spans, side_table
+from tideway.llm.core.frames import BROADCAST_LIMIT_SETTING, merge_spans, side_table, text_batches
 from tideway.llm.core.shared_keys import shared_keys
 from tideway.llm.core.texts import ALPHANUMERIC, NOT_SPACE, Texts
 
@@ -49,6 +49,13 @@ def test_empty_lists_sum_to_zero():
     assert sum_by(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
 
 
+def test_small_and_large_batches_are_regrouped_in_order():
+    batches = [pa.record_batch({"text": [b"%68d" % rows] * rows}) for rows in (1, 2, 3, 500, 1)]
+    regrouped = list(text_batches(batches, batch_bytes=4000))
+    assert pa.concat_batches(regrouped) == pa.concat_batches(batches)
+    assert all(40 <= len(batch) <= 50 for batch in regrouped[:-1])
+
+
 def test_a_side_table_is_broadcast_only_while_it_measures_small(spark):
     session = without_broadcasts(spark)
     session.conf.set(BROADCAST_LIMIT_SETTING, 10_000)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tideway.llm.core.arrays import slices_by_weight
-from tideway.session import materialize, shuffle_partitions
+from tideway.session import SHARED_FOLDER_SETTING, materialize, shuffle_partitions
+from tideway.storage import Storage
 
 BROADCAST_LIMIT_SETTING = "spark.tideway.corpus.broadcastBytes"
 
@@ -19,7 +21,9 @@ _BROADCAST_BYTES = 32 << 20
 # Working arrays are some tens of times as large as the text that they describe.
 _BATCH_BYTES = 1 << 20
 _ROW_BYTES = 32
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_STEPS_PER_BATCH = 4
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1000000"}
+_SMALL_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
 
 
 def utf8(name: str = "text") -> Column:
@@ -81,23 +85,42 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python a few megabytes at a time, unless the session says otherwise.
+    """Have texts read and sent to Python a megabyte at a time, unless the session says otherwise.
 
-    Spark's default is 64 MB, of which each task holds several copies outside the heap. The setting
-    has to stay, since results are computed lazily.
+    By default a task holds several copies of 64 MB outside the heap, and a whole row group from a
+    mounted disk. The settings have to stay, since results are computed lazily.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    is_mounted = Storage(spark, spark.conf.get(SHARED_FOLDER_SETTING, ".")).is_posix
+    for key, value in (_SMALL_BATCHES | (_SMALL_READS if is_mounted else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def gathered(
+    batches: Iterable[pa.RecordBatch], size_of: Callable[[pa.RecordBatch], int], wanted: int
+) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they reach the ``wanted`` size."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + size_of(batch)) >= wanted:
+            whole, held, size = pa.concat_batches(held), [], 0
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
 
 
 def text_batches(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches down to about ``batch_bytes`` of their column ``text``. Texts stay whole."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-        for rows in slices_by_weight(sizes, batch_bytes):
-            yield batch[rows]
+    """Regroup rows into batches with about ``batch_bytes`` of ``text``. Texts stay whole."""
+
+    def sizes(batch: pa.RecordBatch) -> np.ndarray:
+        return pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
+
+    step = math.ceil(batch_bytes / _STEPS_PER_BATCH)
+    pieces = (batch[rows] for batch in batches for rows in slices_by_weight(sizes(batch), step))
+    return gathered(pieces, lambda piece: sizes(piece).sum(), batch_bytes)
 
 
 def map_texts(

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from tideway.llm.core.arrays import list_array, mix, offsets_of, runs, sort_order, sum_by
-from tideway.llm.core.frames import group_count, text_batches, use_small_batches
+from tideway.llm.core.frames import gathered, group_count, text_batches, use_small_batches
 
-_CHUNK_ENTRIES = 1 << 19
+_CHUNK_ENTRIES = 1 << 18
 _BUCKET_ENTRIES = 1 << 19
 _BATCH_BYTES = 1 << 18
 
@@ -48,7 +48,8 @@ def shared_keys(
     first, *others = _passes(group_count(texts, expected_entries, _BUCKET_ENTRIES), fan_out, crowd)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(map(entries_of, text_batches(batches, _BATCH_BYTES))):
+        entries = map(entries_of, text_batches(batches, _BATCH_BYTES))
+        for chunk in gathered(entries, len, _CHUNK_ENTRIES):
             yield first.deal(chunk.append_column("crowded", pa.repeat(False, len(chunk))), 0)
 
     use_small_batches(texts.sparkSession)
@@ -103,17 +104,6 @@ def _per_bucket(
     return dealt.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _CHUNK_ENTRIES:
-            chunk, held = pa.concat_batches(held), []
-            yield chunk
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _unpack(bucket: pa.Table) -> pa.RecordBatch:
     names = bucket.drop_columns(["bucket", "chunk"]).column_names
     return pa.record_batch({name: pc.list_flatten(bucket[name]).combine_chunks() for name in names})

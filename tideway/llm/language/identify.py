@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.core.expressions import let
-from tideway.llm.core.frames import per_text, side_table, utf8
+from tideway.llm.core.frames import side_table, utf8
 from tideway.llm.language.text_model import TextModel
 from tideway.llm.language.web import address_levels, primary_language
 from tideway.session import materialize
@@ -53,8 +53,7 @@ def identify_languages(
 
     likelihoods = F.col("likelihoods")
     has_letters = F.exists(likelihoods, lambda score: score != 0)
-    rows = rows.withColumn("likelihoods", per_text(rows, model.log_likelihoods, "array<double>"))
-    rows = rows.withColumns(
+    rows = rows.withColumn("likelihoods", model.log_likelihoods(rows)).withColumns(
         {
             "vote": F.when(has_letters, _first_best(likelihoods)),
             "claim": F.nullif(F.array_position(names, F.col("declared")), F.lit(0)) - 1,

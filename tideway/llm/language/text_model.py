@@ -6,13 +6,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.core.arrays import list_array, sum_by
-from tideway.llm.core.frames import map_texts
+from tideway.llm.core.frames import map_texts, per_text
 from tideway.llm.core.texts import Texts
 
+_BATCH_BYTES = 1 << 19
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -42,7 +43,7 @@ class TextModel:
         languages = [row["declared"] for row in commonest]
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("declared")) - 1
         labelled = texts.select("text", number.alias("number")).where(F.col("number") >= 0)
-        counted = map_texts(labelled, _count_trigrams, "cell long, count long")
+        counted = map_texts(labelled, _count_trigrams, "cell long, count long", _BATCH_BYTES)
         cells, totals = counted.groupBy("cell").sum("count").toArrow()
 
         counts = np.zeros((len(languages), _BUCKETS))
@@ -51,8 +52,11 @@ class TextModel:
         nats = np.log((1 - _FOREIGN_SHARE) * lift + _FOREIGN_SHARE) / _OVERLAP
         return cls(languages, np.rint(nats / _WEIGHT_UNIT).astype(np.int16))
 
-    def log_likelihoods(self, batch: pa.RecordBatch) -> pa.ListArray:
+    def log_likelihoods(self, texts: DataFrame) -> Column:
         """For each text its score in every language, and last a 0 for none of them."""
+        return per_text(texts, self._score, "array<double>", batch_bytes=_BATCH_BYTES)
+
+    def _score(self, batch: pa.RecordBatch) -> pa.ListArray:
         buckets, offsets = _trigram_buckets(Texts.of(batch["text"]))
         scores = np.zeros((len(batch), len(self.languages) + 1))
         for language, weights in enumerate(self.weights):
