@@ -83,7 +83,7 @@ def fit_model(texts: DataFrame, order: int = 5, array_entries: int = 1 << 21) ->
         raise ValueError(f"order must be 1 to {MAX_ORDER}")
     counts = materialize(_adjusted_counts(texts, order), "gram-counts")
     discounted = materialize(_discount(counts), "discounted")
-    entries = materialize(_entries(_interpolate(discounted, order), order), "model")
+    entries = materialize(_entries(discounted, order), "model")
 
     levels = sorted(entries.groupBy("level").count().collect(), reverse=True)
     fitting = np.cumsum([count for _, count in levels]) <= array_entries
@@ -155,11 +155,12 @@ def _interpolate(discounted: DataFrame, order: int) -> DataFrame:
             "language", F.col("gram").alias("suffix"), probability.alias("lower")
         )
         grams = discounted.where(F.col("size") == size).withColumn("suffix", _suffix(size - 1))
-        sizes.append(grams.join(shorter, ["language", "suffix"]).drop("suffix"))
+        joined = grams.join(shorter, ["language", "suffix"]).drop("suffix")
+        sizes.append(materialize(joined, "interpolated") if size < order else joined)
     return union_all(sizes)
 
 
-def _entries(grams: DataFrame, order: int) -> DataFrame:
+def _entries(discounted: DataFrame, order: int) -> DataFrame:
     """Each entry's ``hash``, ``weight`` and ``level``, which is the log of how often it is used.
 
     The longest grams also have their ``whole`` log probability.
@@ -174,8 +175,8 @@ def _entries(grams: DataFrame, order: int) -> DataFrame:
     backed_off = F.col("backoff") * F.col("lower")
     gain = F.log1p(F.col("share") / backed_off).alias("nats")
     whole = F.when(F.col("size") == order, F.log(F.col("share") + backed_off)).alias("whole")
-    gains = grams.select("language", "size", "gram", gain, whole, "seen")
-    backoffs = grams.groupBy("language", "size", F.shiftright("gram", 8).alias("gram")).agg(
+    gains = _interpolate(discounted, order).select("language", "size", "gram", gain, whole, "seen")
+    backoffs = discounted.groupBy("language", "size", F.shiftright("gram", 8).alias("gram")).agg(
         F.log(F.max("backoff")).alias("nats"), F.sum("seen").alias("seen")
     )
     both = gains.withColumn("is_context", F.lit(False)).unionByName(
