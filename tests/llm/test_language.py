@@ -1,10 +1,15 @@
 """The texts, pages and addresses are made up for the tests."""
 
+import subprocess
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, prose
 from tests.support import data_folder, frame, rows_of
 from tideway.llm.language.identify import drop_unidentified, identify_languages
+from tideway.llm.language.text_model import TextModel
 from tideway.llm.language.web import address_levels, markup_language, visible_text
 from tideway.llm.plans.inputs import corpus_table
 
@@ -57,6 +62,11 @@ def test_held_out_documents_get_their_true_language(spark):
     assert identified.where(held_out).agg(F.avg(is_right.cast("int"))).first()[0] > 0.98
 
 
+def test_the_model_reaches_a_worker_that_lacks_the_library():
+    script = "import pickle, sys; sys.modules['tideway'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(TextModel), check=True)
+
+
 def test_markup_and_addresses_are_read(spark):
     pages = [
         (1, "<HTML id=a LANG='fr-CA'><script>x='</p>'</script><nav>menu</nav>mot", "//"),

@@ -4,9 +4,9 @@ Every operator takes a DataFrame of documents and returns it with result columns
 column that has the name of a result column is replaced; all others pass through untouched.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tideway
+
+# Tasks carry the library's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(tideway)
