@@ -55,6 +55,15 @@ def test_a_text_that_could_be_either_language_is_dropped(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id < 0"))
 
 
+def test_languages_too_rare_for_a_class_of_their_own_are_kept(spark):
+    greek = str.maketrans("aebdiknorñ", "αεβδικνορμ")
+    rare = [(prose(50, n).translate(greek), tag, None) for n, tag in enumerate(["el", "grc", None])]
+    docs = with_corpus(spark, rare)
+    rows = by_id(identify_languages(docs, F.col("tag"), F.col("url"), max_languages=2))
+    assert [row["language"] for row in rows[-3:]] == ["el", "grc", "mis"]
+    assert all(row["kept"] for row in rows)
+
+
 def test_held_out_documents_get_their_true_language(spark):
     docs, held_out = corpus_table(spark, data_folder("sf0.01")), F.col("doc_id") % 3 == 0
     identified = identify_languages(docs, F.when(~held_out, F.col("lang")), F.col("source"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tideway.llm.core.expressions import let
 from tideway.llm.core.frames import side_table, utf8
-from tideway.llm.language.text_model import TextModel
+from tideway.llm.language.text_model import TextModel, class_of
 from tideway.llm.language.web import address_levels, primary_language
 from tideway.session import materialize
 
@@ -33,10 +33,12 @@ def identify_languages(
     """Add the likeliest ``language``, its posterior ``confidence``, and whether it is ``kept``.
 
     ``declared`` is a language tag and ``address`` a URL or host; where null, they say nothing.
-    The classifier knows the ``max_languages`` most declared languages, and learns from all rows
-    that declare one. ``language`` is null for a text without letters, null and empty included,
-    and for one that fits blind chance better than any of them, as all do if nothing is declared.
-    A row is kept if it has a language with ``min_confidence`` or more.
+    The classifier learns from all rows that declare a language. Those beyond the ``max_languages``
+    most declared share one class, within which a row's declaration decides.
+
+    ``language`` is null for a text without letters, null and empty included, and for one that fits
+    blind chance better than any class, as all do if nothing is declared. A row is kept if it has a
+    language with ``min_confidence`` or more.
 
     Texts are read whole. A tie goes to the language declared most often. Repeated rows vote each
     time, though no row votes for itself; ids play no part, and an empty table stays empty.
@@ -56,7 +58,7 @@ def identify_languages(
     rows = rows.withColumn("likelihoods", model.log_likelihoods(rows)).withColumns(
         {
             "vote": F.when(has_letters, _first_best(likelihoods)),
-            "claim": F.nullif(F.array_position(names, F.col("declared")), F.lit(0)) - 1,
+            "claim": class_of(F.col("declared"), model.languages),
         }
     )
     votes = materialize(rows.groupBy(*_LEVELS, "claim", "vote").count(), "language-votes")
@@ -69,9 +71,10 @@ def identify_languages(
         prior = _smooth(prior, F.col(f"{level}_tally"))
     posterior = _posterior(prior, trust, classes)
     best = F.when(has_letters, let(posterior, lambda p: F.struct(_first_best(p), F.array_max(p))))
-    decided = rows.select("row", F.inline(F.array(best)).alias("number", "probability"))
+    decided = rows.select("*", F.inline(F.array(best)).alias("number", "probability"))
 
-    language = F.get(names, F.col("number"))
+    number = F.col("number")
+    language = F.when(number == F.col("claim"), F.col("declared")).otherwise(F.get(names, number))
     results = {
         "language": language,
         "confidence": F.when(language.isNotNull(), F.col("probability")).otherwise(0.0),

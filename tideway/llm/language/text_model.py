@@ -13,6 +13,9 @@ from tideway.llm.core.arrays import list_array, sum_by
 from tideway.llm.core.frames import map_texts, per_text
 from tideway.llm.core.texts import Texts
 
+# The ISO 639 tag for miscellaneous languages.
+RARE_LANGUAGES = "mis"
+
 _BATCH_BYTES = 1 << 19
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
@@ -37,12 +40,17 @@ class TextModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, max_languages: int) -> Self:
-        """Count the trigrams of all rows (``text``, ``declared``) in the commonest languages."""
-        declared = texts.where(F.col("declared").isNotNull()).groupBy("declared").count()
-        commonest = declared.orderBy(F.desc("count"), "declared").take(max_languages)
-        languages = [row["declared"] for row in commonest]
-        number = F.array_position(F.lit(languages).cast("array<string>"), F.col("declared")) - 1
-        labelled = texts.select("text", number.alias("number")).where(F.col("number") >= 0)
+        """Count the trigrams of every ``text`` that has a ``declared`` language.
+
+        Beyond the ``max_languages`` most common, all others make up one class together.
+        """
+        declaring = texts.where(F.col("declared").isNotNull())
+        by_use = declaring.groupBy("declared").count().orderBy(F.desc("count"), "declared")
+        languages = [
+            row["declared"] if rank < max_languages else RARE_LANGUAGES
+            for rank, row in enumerate(by_use.take(max_languages + 1))
+        ]
+        labelled = declaring.select("text", class_of(F.col("declared"), languages).alias("number"))
         counted = map_texts(labelled, _count_trigrams, "cell long, count long", _BATCH_BYTES)
         cells, totals = counted.groupBy("cell").sum("count").toArrow()
 
@@ -64,6 +72,12 @@ class TextModel:
         return list_array(np.full(len(batch), scores.shape[1]), scores.ravel())
 
 
+def class_of(declared: Column, languages: list[str]) -> Column:
+    """The number of a language that a model was fitted on. The rare ones share the last."""
+    place = F.array_position(F.lit(languages).cast("array<string>"), declared)
+    return F.when(place == 0, len(languages)).otherwise(place) - 1
+
+
 def _trigram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A bucket for each letter with its two neighbours, and where each text's buckets start."""
     folded = np.frombuffer(texts.data.tobytes().translate(_FOLDED), np.uint8)

@@ -26,7 +26,7 @@ def markup_language(html: Column) -> Column:
 
 def primary_language(tag: Column) -> Column:
     """``de`` for ``de-CH`` or ``DE``; null for what is no language tag, and for ``und``."""
-    return _group(F.lower(F.trim(tag)), r"^(?!und|mul|zxx)([a-z]{2,3})(?:[-_]|$)")
+    return _group(F.lower(F.trim(tag)), r"^(?!und|mis|mul|zxx)([a-z]{2,3})(?:[-_]|$)")
 
 
 def address_levels(address: Column) -> list[Column]:
