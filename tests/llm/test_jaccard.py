@@ -119,6 +119,12 @@ def test_copies_that_differ_too_much_meet_only_the_set_that_could_still_link(spa
     assert tiled.where("seeks").count() == 199
 
 
+def test_near_copies_far_longer_than_a_block_are_grouped(spark):
+    base = prose(40_000, 0)
+    docs = documents(spark, [base, edited(base, 20, 1), edited(base, 2000, 2), prose(9, 3)])
+    assert column(near_duplicate_groups(docs, block_bytes=20), "component_id") == [0, 0, 2, 3]
+
+
 def test_ties_link_shared_ids_unite_and_null_ids_stand_apart(spark):
     rows = [(4, "a b c d e"), (3, "a b c d"), (4, "k l"), (5, "k l"), (None, "k l")]
     docs = frame(spark, [*rows, (8, "z"), (8, "z"), (None, "k l")], DOCUMENT)

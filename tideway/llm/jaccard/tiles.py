@@ -52,7 +52,7 @@ def with_partner_limits(members: DataFrame, sets: DataFrame, similarity: Similar
         )
 
     texts = sets.join(members, "set_id", "semi").select("set_id", "text")
-    expected = total(members, F.col("bytes")) / _BYTES_PER_SHINGLE
+    expected = total(sets, F.octet_length("text")) / _BYTES_PER_SHINGLE
     recurring, threshold = F.count("*"), similarity.threshold
     largest_union = F.floor(recurring * threshold.denominator / threshold.numerator)
     limits = (

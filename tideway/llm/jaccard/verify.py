@@ -22,7 +22,7 @@ def all_links(
     sets: DataFrame, cells: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
     """Every link in the cells once, as ids ``left`` below ``right`` and their ``jaccard``."""
-    limited = tiles.with_partner_limits(_members(sets, cells), sets, similarity)
+    limited = tiles.with_partner_limits(_members(sets, cells, block_bytes), sets, similarity)
     members = materialize(limited, "limited")
     tiled = tiles.across_blocks(members, members.where("seeks"), block_bytes)
     return _per_tile(tiled, sets, similarity, _Tile.links, f"{_LINK}, jaccard double").distinct()
@@ -36,7 +36,7 @@ def spanning_links(
     Comparing within blocks is enough to unite a group of near copies. Only what remains apart is
     then compared across blocks, so n near copies cost about n comparisons and rows, not n squared.
     """
-    members = _members(sets, cells)
+    members = _members(sets, cells, block_bytes)
     members = members.join(tiles.block_counts(members, ["cell"], block_bytes), "cell")
     links = _per_tile(tiles.within_blocks(members), sets, similarity, _Tile.unions, _LINK)
 
@@ -54,9 +54,13 @@ def spanning_links(
     return _per_tile(tiled, sets, similarity, _Tile.unions, _LINK).union(roots)
 
 
-def _members(sets: DataFrame, cells: DataFrame) -> DataFrame:
-    """The rows of the cells, with the ``bytes`` of each text and its id as ``label``."""
-    sizes = sets.select("set_id", "doc_id", F.octet_length("text")).toDF("set_id", "label", "bytes")
+def _members(sets: DataFrame, cells: DataFrame, block_bytes: int) -> DataFrame:
+    """The rows of the cells, with each text's id as ``label`` and its weight in ``bytes``.
+
+    A text cannot be parted, so more blocks than texts would only make more copies of long ones.
+    """
+    weight = F.least(F.octet_length("text"), F.lit((block_bytes + 1) // 2))
+    sizes = sets.select("set_id", F.col("doc_id").alias("label"), weight.alias("bytes"))
     return materialize(cells.join(sizes, "set_id"), "members")
 
 
