@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -43,6 +44,27 @@ def test_rows_of_a_task_that_ran_twice_are_not_published(spark, table, monkeypat
     assert rows_of(table.read()) == in_order(ROWS)
 
 
+def test_a_half_published_batch_is_completed_with_fewer_connections(
+    spark, database, table, monkeypatch
+):
+    rows, publish = [(number, at(number), "") for number in range(100)], table._publish
+
+    def lose_some(staging, part, expected):
+        if part.slice_no % 2:
+            raise ConnectionError
+        return publish(staging, part, expected)
+
+    monkeypatch.setattr(table, "_publish", lose_some)
+    batch = frame(spark, rows, SCHEMA)
+    with pytest.raises(ConnectionError):
+        table.append(batch, 0, "stream")
+    assert 0 < table.read().count() < len(rows)
+
+    resumed = DatabaseTable(spark, replace(database, connections=3), "notes", batch.schema)
+    resumed.append(batch, 0, "stream")
+    assert rows_of(resumed.read()) == rows
+
+
 def test_a_restart_is_told_from_a_new_stream(new_feed, folder, database):
     feed = new_feed(SCHEMA)
     feed.add(ROWS)

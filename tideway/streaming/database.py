@@ -2,11 +2,14 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideway.session import is_local, settings_below
@@ -32,8 +35,10 @@ _SQL_TYPES_BY_DATABASE = {
 }
 
 _LEDGER_COLUMNS = """
-    stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id)
+    stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL,
+    slice_no INTEGER NOT NULL, slices INTEGER NOT NULL, PRIMARY KEY (stream_id, batch_id, slice_no)
 """
+_SLICE = "tideway_slice"
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_TRIP = 10_000
 
@@ -79,13 +84,22 @@ class Database:
         return ", ".join(f"{c.name} {types[c.dataType.simpleString()]}" for c in schema)
 
 
+class _Slice(NamedTuple):
+    """One of the ``slices`` into which the rows of a batch fall by their content."""
+
+    stream_id: str
+    batch_id: int
+    slice_no: int
+    slices: int
+
+
 class DatabaseTable:
-    """A database table that takes each batch of a stream whole and once. It is created if absent.
+    """A database table that takes each row of a stream once. It is created if absent.
 
     Spark's JDBC writer commits per task, so a task that is run again inserts its rows twice. Tasks
-    therefore load a new staging table in parallel. One transaction inside the database then copies
-    it, checks the number of rows and notes the batch in ``<name>_batches``, by which a batch that
-    comes again is known. Columns are matched by position.
+    therefore load a new staging table, which the database copies in parallel slices. A slice's
+    transaction checks its number of rows and notes it in ``<name>_slices``, so a batch that comes
+    again only adds the slices that are missing. Columns are matched by position.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
@@ -93,7 +107,7 @@ class DatabaseTable:
             if not (identifier.isascii() and identifier.isidentifier()):
                 raise ValueError(f"{identifier!r} is not a plain SQL name")
         self._spark, self._database, self._schema = spark, database, schema
-        self._name, self._ledger = name, f"{name}_batches"
+        self._name, self._ledger = name, f"{name}_slices"
         self._columns = database.column_definitions(schema)
         with self._connection() as connection:
             for table, columns in (self._name, self._columns), (self._ledger, _LEDGER_COLUMNS):
@@ -102,16 +116,18 @@ class DatabaseTable:
             connection.commit()
 
     def append(self, rows: DataFrame, batch_id: int, stream_id: str) -> None:
-        with cached(rows):
-            expected = rows.count()
-            if expected == 0 or self._is_noted(stream_id, batch_id):
-                return
+        noted = self._noted_slices(stream_id, batch_id)
+        slices = noted[0].slices if noted else self._database.connections
+        with cached(rows.withColumn(_SLICE, F.pmod(F.hash("*"), F.lit(slices)))) as sliced:
+            sizes = {
+                _Slice(stream_id, batch_id, number, slices): size
+                for number, size in sliced.groupBy(_SLICE).count().collect()
+            }
+            missing = {part: size for part, size in sizes.items() if part not in noted}
             for _ in range(_LOAD_ATTEMPTS):
-                with self._staging_table() as staging:
-                    self._load(rows, staging)
-                    if self._publish(staging, expected, stream_id, batch_id):
-                        return
-        raise RuntimeError(f"batch {batch_id} of {self._name} was never staged exactly once")
+                missing = missing and self._deliver(sliced, missing)
+        if missing:
+            raise RuntimeError(f"batch {batch_id} of {self._name} was never staged exactly once")
 
     def read(self, split_by: str | None = None) -> DataFrame:
         """The table, read in parallel over ranges of a number or time column if one is named."""
@@ -119,7 +135,7 @@ class DatabaseTable:
         if split_by is not None:
             bounds = f"SELECT MIN({split_by}), MAX({split_by}) FROM {self._name}"
             with self._connection() as connection:
-                lower, upper = _first_row(connection, bounds)
+                lower, upper = _select(connection, bounds)[0]
             if lower is not None:
                 reader = reader.options(
                     partitionColumn=split_by,
@@ -130,15 +146,23 @@ class DatabaseTable:
         table = reader.options(dbtable=self._name, fetchsize=_ROWS_PER_TRIP).load()
         return table.toDF(*self._schema.names)
 
-    def _is_noted(self, stream_id: str, batch_id: int) -> bool:
-        query = f"SELECT COUNT(*) FROM {self._ledger} WHERE stream_id = ? AND batch_id = ?"
+    def _noted_slices(self, stream_id: str, batch_id: int) -> list[_Slice]:
+        query = f"SELECT slice_no, slices FROM {self._ledger} WHERE stream_id = ? AND batch_id = ?"
         with self._connection() as connection:
-            return _first_row(connection, query, stream_id, batch_id) != ["0"]
+            entries = _select(connection, query, stream_id, batch_id)
+        return [_Slice(stream_id, batch_id, *map(int, entry)) for entry in entries]
+
+    def _deliver(self, rows: DataFrame, sizes: dict[_Slice, int]) -> dict[_Slice, int]:
+        """Stage and publish some slices, and return those that have to be staged again."""
+        with self._staging_table() as staging, ThreadPoolExecutor(len(sizes)) as pool:
+            self._load(rows.where(F.col(_SLICE).isin([part.slice_no for part in sizes])), staging)
+            tries = {part: pool.submit(self._publish, staging, part, sizes[part]) for part in sizes}
+        return {part: sizes[part] for part, published in tries.items() if not published.result()}
 
     @contextmanager
     def _staging_table(self) -> Iterator[str]:
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {staging} ({self._columns})")
+        self._execute(f"CREATE TABLE {staging} ({self._columns}, {_SLICE} INTEGER)")
         try:
             yield staging
         finally:
@@ -150,12 +174,13 @@ class DatabaseTable:
             dbtable=staging, numPartitions=self._database.connections, batchsize=_ROWS_PER_TRIP
         ).save(mode="append")
 
-    def _publish(self, staging: str, expected: int, stream_id: str, batch_id: int) -> bool:
-        """Copy the staged rows and note the batch, unless a repeated task has staged too many."""
+    def _publish(self, staging: str, part: _Slice, expected: int) -> bool:
+        """Copy a slice's staged rows and note it, unless a repeated task has staged too many."""
+        staged = f"SELECT {', '.join(self._schema.names)} FROM {staging} WHERE {_SLICE} = ?"
         with self._connection() as connection:
-            if _update(connection, f"INSERT INTO {self._name} SELECT * FROM {staging}") != expected:
+            if _update(connection, f"INSERT INTO {self._name} {staged}", part.slice_no) != expected:
                 return False
-            _update(connection, f"INSERT INTO {self._ledger} VALUES (?, ?)", stream_id, batch_id)
+            _update(connection, f"INSERT INTO {self._ledger} VALUES (?, ?, ?, ?)", *part)
             connection.commit()
             return True
 
@@ -215,11 +240,11 @@ def _update(connection: JavaObject, sql: str, *parameters: object) -> int:
         return statement.executeLargeUpdate()
 
 
-def _first_row(connection: JavaObject, sql: str, *parameters: object) -> list[str | None]:
+def _select(connection: JavaObject, sql: str, *parameters: object) -> list[list[str | None]]:
     with _prepared(connection, sql, parameters) as statement:
         result = statement.executeQuery()
-        result.next()
-        return [result.getString(i + 1) for i in range(result.getMetaData().getColumnCount())]
+        columns = range(1, result.getMetaData().getColumnCount() + 1)
+        return [list(map(result.getString, columns)) for _ in iter(result.next, False)]
 
 
 def _has_table(connection: JavaObject, name: str) -> bool:
