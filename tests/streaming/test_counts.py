@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -5,9 +6,11 @@ import pytest
 from tests.support import at, forget_last_commit, rows_of
 from tideway.functions.clock import SECOND
 from tideway.operators.windows import Windows
+from tideway.streaming import counts as counts_module
 from tideway.streaming.counts import start_window_counts
 from tideway.streaming.job import BACK_TO_BACK, UNTIL_CAUGHT_UP
 from tideway.streaming.lateness import LateRowLog
+from tideway.streaming.tables import cached
 
 WATERMARK = 10 * SECOND
 
@@ -65,6 +68,33 @@ def test_stored_and_lost_counts_add_up_across_restarts(spark, feed, folder):
     assert rows_of(counts.groupBy().sum("count")) == [(2 * 18 - 14,)]
 
 
+def test_the_report_of_late_rows_holds_no_copy_of_a_batch(spark, feed, folder, start, monkeypatch):
+    held = []
+
+    @contextmanager
+    def measured(rows):
+        with cached(rows):
+            held.append(rows.count())
+            yield rows
+
+    monkeypatch.setattr(counts_module, "cached", measured)
+    feed.add([("a", at(millis / 1000)) for millis in range(5000)])
+    counts = start(UNTIL_CAUGHT_UP, mode="update", watermark=WATERMARK).wait()
+    assert rows_of(counts) == [(at(0), at(10), "a", 5000)]
+    assert rows_of(LateRowLog(spark, folder).read().select("rows")) == [(5000,)]
+    assert held == [2]
+
+
+def test_late_rows_are_told_apart_where_a_window_ends_between_slides(spark, feed, folder):
+    uneven = Windows(10 * SECOND, 4 * SECOND)
+    start = partial(start_window_counts, feed.stream, "time", "key", uneven, folder)
+    for seconds in [100, 101], [88, 89.999, 90, 91, None]:
+        feed.add([("a", at(second)) for second in seconds] * 2)
+        start(UNTIL_CAUGHT_UP, mode="update", watermark=WATERMARK).wait()
+    second_batch = LateRowLog(spark, folder).read().where("batch_id = 1")
+    assert rows_of(second_batch) == [(1, at(91), 8, 4, 4)]
+
+
 def test_the_report_of_late_rows_keeps_every_batch(spark, folder):
     log = LateRowLog(spark, folder)
     times = spark.range(0, 101, 100, 1).selectExpr("timestamp_seconds(id)")

@@ -1,8 +1,7 @@
 """Counting a stream per window and key, in each of the ways that the result can be kept."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tideway.operators.windows import Windows, count_in_windows
 from tideway.streaming import sinks
 from tideway.streaming.change_log import ChangeLog
 from tideway.streaming.job import Job, Trigger
-from tideway.streaming.lateness import PROMPT_WATERMARK, LateRowLog
+from tideway.streaming.lateness import PROMPT_WATERMARK, LateRowLog, tally_times
 from tideway.streaming.tables import cached, upsert
 
 MODES = ("append", "complete", "update", "upsert")
@@ -60,9 +59,8 @@ def start_window_counts(
     if mode == "update" and watermark is None:
         return sinks.to_change_log(counts, folder, trigger, keys, print_rows)
     if mode == "update":
-        late_rows = LateRowLog(rows.sparkSession, folder)
-        record = partial(late_rows.record, windows=windows, delay=watermark)
-        return _to_audited_log(counts, rows.select(time), record, folder, trigger, keys, print_rows)
+        times = rows.select(time)
+        return _to_audited_log(counts, times, windows, watermark, folder, trigger, keys, print_rows)
     return sinks.to_merged_table(
         counts, folder, trigger, combine=upsert(keys), section=slot_number(keys[0], section)
     )
@@ -71,20 +69,24 @@ def start_window_counts(
 def _to_audited_log(
     counts: DataFrame,
     times: DataFrame,
-    audit: Callable[[DataFrame, int], None],
+    windows: Windows,
+    watermark: timedelta,
     folder: str,
     trigger: Trigger,
     keys: Sequence[str],
     print_rows: int,
 ) -> Job:
-    """Log the changed counts, and hand the times of the same batch's rows to ``audit``."""
+    """Log the changed counts, and hold the same batch's ``times`` against the watermark."""
     changes = ChangeLog(counts.sparkSession, f"{folder}/data", counts.schema, keys)
     append, is_count = sinks.appender(changes, print_rows), F.col("count").isNotNull()
+    late_rows, (time,) = LateRowLog(counts.sparkSession, folder), times.columns
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append(batch.where(is_count).select(*counts.columns), batch_id)
-            audit(batch.where(~is_count).select(*times.columns), batch_id)
+        # The batch has a time for every row counted, so tasks merge those before anything is kept.
+        with cached(tally_times(batch, time, windows, "_rows")) as tallied:
+            append(tallied.where(is_count).select(*counts.columns), batch_id)
+            tallies = tallied.where(~is_count).select(time, "_rows")
+            late_rows.record(tallies, batch_id, windows, watermark, "_rows")
 
     both = counts.unionByName(times, allowMissingColumns=True)
     query = sinks.for_each_batch(both, store, folder, trigger, "update", PROMPT_WATERMARK)

@@ -7,7 +7,7 @@ Here the bare times of a batch's rows travel beside its counts, and are held aga
 import json
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.clock import floor_div, micros
@@ -20,6 +20,17 @@ PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false
 _ENTRY = "batch_id bigint, watermark bigint, rows bigint, late_rows bigint, lost_counts bigint"
 
 
+def tally_times(rows: DataFrame, time: str, windows: Windows, weight: str) -> DataFrame:
+    """Merge rows that differ only in ``time`` and lie in the same windows; they are equally late.
+
+    Each group keeps its newest time, and its number of rows in the column ``weight``.
+    """
+    others = [name for name in rows.columns if name != time]
+    groups = rows.groupBy(*others, *_window_range(F.unix_micros(time), windows))
+    tallied = groups.agg(F.max(time).alias(time), F.count("*").alias(weight))
+    return tallied.select(*rows.columns, weight)
+
+
 class LateRowLog:
     """An entry for each batch of the windowed job in ``folder``."""
 
@@ -37,23 +48,38 @@ class LateRowLog:
         entries = self._spark.read.schema(_ENTRY).json(self._path)
         return entries.withColumn("watermark", F.timestamp_micros("watermark"))
 
-    def record(self, times: DataFrame, batch_id: int, windows: Windows, delay: timedelta) -> None:
-        """Note what the watermark does to a batch, given as a column of times, unless noted."""
+    def record(
+        self,
+        times: DataFrame,
+        batch_id: int,
+        windows: Windows,
+        delay: timedelta,
+        weight: str | None = None,
+    ) -> None:
+        """Note what the watermark does to a batch, given as a column of times, unless noted.
+
+        A further column named ``weight`` may tell for how many rows each time stands.
+        """
         if self._storage.exists(self._file(batch_id)):
             return
         watermark = self._watermark_after(batch_id - 1)
         moment, size, step = F.unix_micros(times[0]), micros(windows.size), micros(windows.step)
-        last_closed = F.least(floor_div(moment, step), F.lit((watermark - size) // step))
-        missed = F.greatest(last_closed - floor_div(moment - size, step), F.lit(0))
+        before_first, last = _window_range(moment, windows)
+        last_closed = F.least(last, F.lit((watermark - size) // step))
+        missed = F.greatest(last_closed - before_first, F.lit(0))
+        copies = F.lit(1) if weight is None else F.col(weight)
         rows, late_rows, lost_counts, newest = times.agg(
-            F.count(moment), F.count_if(missed > 0), F.sum(missed), F.max(moment)
+            F.sum(F.when(moment.isNotNull(), copies)),
+            F.sum(F.when(missed > 0, copies)),
+            F.sum(missed * copies),
+            F.max(moment),
         ).first()
         in_millis = max(0, (newest or 0) // 1000 - micros(delay) // 1000)
         entry = {
             "batch_id": batch_id,
             "watermark": watermark,
-            "rows": rows,
-            "late_rows": late_rows,
+            "rows": rows or 0,
+            "late_rows": late_rows or 0,
             "lost_counts": lost_counts or 0,
             "next_watermark": max(watermark, 1000 * in_millis),
         }
@@ -68,3 +94,9 @@ class LateRowLog:
 
     def _file(self, batch_id: int) -> str:
         return f"{self._path}/{batch_id}.json"
+
+
+def _window_range(moment: Column, windows: Windows) -> tuple[Column, Column]:
+    """The numbers of the last window that ends by ``moment``, and of the last that starts by it."""
+    size, step = micros(windows.size), micros(windows.step)
+    return floor_div(moment - size, step), floor_div(moment, step)
