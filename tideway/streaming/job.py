@@ -20,12 +20,10 @@ log = logging.getLogger(__name__)
 TRIGGER_INTERVAL = 25 * SECOND
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State on the executors' disks instead of their heaps, with only the changes uploaded per batch.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_PROVIDER_SETTING = f"{_STATE_STORE}.providerClass"
+_ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+COUNT_STATE_SETTING = f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"
 # On a POSIX disk a plain rename is atomic, whereas the default manager starts processes for every
 # file. Hadoop keeps checksums there already.
 _POSIX_CHECKPOINTS = {
@@ -99,7 +97,7 @@ def start_query(
         return None
     defaults = {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
     if not is_local(spark):
-        defaults |= _LARGE_STATE
+        defaults |= _large_state(spark, trigger)
     if Storage(spark, folder).is_posix:
         defaults |= _POSIX_CHECKPOINTS
     if not trigger.closing_batch:
@@ -175,3 +173,21 @@ def restart_for_each(deliveries: Iterable[object], start: Callable[..., Job]) ->
     for _ in deliveries:
         start(trigger=UNTIL_CAUGHT_UP).wait()
     return start(trigger=UNTIL_CAUGHT_UP).wait()
+
+
+def _large_state(spark: SparkSession, trigger: Trigger) -> dict[str, str]:
+    """Defaults that keep state on the executors' disks, unless the session names another store."""
+    if spark.conf.get(_PROVIDER_SETTING, _ROCKSDB) != _ROCKSDB:
+        return {}
+    is_live = str(trigger.every is not None).lower()
+    return {
+        _PROVIDER_SETTING: _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+        # A join then has one store per partition, instead of four that compete for that memory.
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        # A log of changes makes short batches commit fast. After the few large batches of a finite
+        # run, though, the next start would repeat every write and removal from it.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": is_live,
+        # Counting the rows held serves only progress reports, and costs a read before every write.
+        COUNT_STATE_SETTING: is_live,
+    }

@@ -2,12 +2,15 @@
 
 import threading
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener, listener
 
+from tideway.session import temporary_settings
 from tideway.storage import Storage
+from tideway.streaming.job import COUNT_STATE_SETTING
 
 _DELIVERY_TIMEOUT_SECONDS = 60
 
@@ -32,7 +35,8 @@ _OFFSET_NUMBER = r"(?:^|:)\s*(-?\d+)\s*(?=[,}]|$)"
 class ProgressRecorder(StreamingQueryListener):
     """Stores the report of every batch of the queries started within its ``with`` block.
 
-    Spark itself remembers only a query's last hundred reports, and only in memory.
+    Spark itself remembers only a query's last hundred reports, and only in memory. Within the block,
+    finite runs count the rows of their state too, which on a cluster they otherwise don't.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,6 +44,7 @@ class ProgressRecorder(StreamingQueryListener):
         self._storage = Storage(spark, path)
         self._storage.make_folder(path)
         self._ended: dict[str, threading.Event] = {}
+        self._settings = ExitStack()
 
     def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
         self._ended[str(event.runId)] = threading.Event()
@@ -55,9 +60,12 @@ class ProgressRecorder(StreamingQueryListener):
 
     def __enter__(self) -> "ProgressRecorder":
         self._session.streams.addListener(self)
+        counted = {COUNT_STATE_SETTING: self._session.conf.get(COUNT_STATE_SETTING, "true")}
+        self._settings.enter_context(temporary_settings(self._session, counted))
         return self
 
     def __exit__(self, *error) -> None:
+        self._settings.close()
         # Events come on another thread but in order: after a query's end, all its reports are in.
         running = {str(query.runId) for query in self._session.streams.active}
         stopped = [ended for run, ended in self._ended.items() if run not in running]
