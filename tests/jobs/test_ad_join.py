@@ -149,6 +149,31 @@ def test_late_impressions_withdraw_a_burst_alert(run):
     assert rows_of(run(start, shown=burst).read()) == []
 
 
+def test_burst_alerts_hold_no_state_and_count_resent_events_once(run, folder):
+    start, burst = live_rates.start_click_burst_alerts, [(1, second) for second in range(3, 8)]
+    job = run(start, [(ad, 4) for ad in range(1, 200)], burst[:4] * 2)
+    assert (job.queries[0].lastProgress.stateOperators, rows_of(job.read())) == ([], [])
+    forget_last_commit(folder)
+    assert rows_of(run(start, [(1, 4, 900)], burst).read()) == [(at(0), at(10), 1, 5, 1)]
+
+
+def test_a_burst_across_two_sections_follows_the_events_of_both(run):
+    start, window = live_rates.start_click_burst_alerts, (at(595), at(605), 1)
+    run(start, clicked=[(1, 597), (1, 598), (1, 599)])
+    assert rows_of(run(start, clicked=[(1, 600), (1, 604)]).read()) == [(*window, 5, 0)]
+    assert rows_of(run(start, shown=[(1, 595)], section=HOUR).read()) == [(*window, 5, 1)]
+    assert rows_of(run(start, shown=[(1, 1300)]).read()) == [(*window, 5, 1)]
+    assert rows_of(run(start, shown=[(1, second) for second in range(600, 604)]).read()) == []
+
+
+def test_a_watermark_makes_a_burst_alert_final(run):
+    start = partial(live_rates.start_click_burst_alerts, watermark=feeds.WATERMARK)
+    burst = [(1, second) for second in range(3, 8)]
+    run(start, [(2, 100)], burst)
+    run(start, [(2, 101)])
+    assert rows_of(run(start, shown=burst).read()) == [(at(0), at(10), 1, 5, 0)]
+
+
 def test_rows_that_are_hours_late_correct_the_impression_table(run, folder):
     start = partial(start_late_merge, period=HOUR)
     run(start, [(1, 3599), (3, 1)], [(2, 5)])

@@ -5,17 +5,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.clock import DAY, HOUR, MINUTE, SECOND, slot_number, slot_start
+from tideway.functions.clock import (
+    DAY,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    micros,
+    slot_number,
+    slot_start,
+)
 from tideway.jobs.ads.feeds import ad_events
 from tideway.jobs.ads.late_merge import ImpressionTable
 from tideway.operators.dedupe import drop_repeats
 from tideway.operators.windows import Windows, aggregate_windows
-from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger
-from tideway.streaming.sinks import for_each_batch, to_merged_table
+from tideway.streaming.job import EVERY_25_SECONDS, Job, Trigger, as_first_started
+from tideway.streaming.sinks import for_each_batch
 from tideway.streaming.tables import SectionedTable, upsert
 
 BURST_WINDOWS = Windows(10 * SECOND, 5 * SECOND)
 
+_EVENTS = "ad_id bigint, event_time timestamp, is_click boolean"
+_ALERTS = """
+    window_start timestamp, window_end timestamp, ad_id bigint, clicks bigint, impressions bigint
+"""
+
 
 def start_click_rate_by_minute(
     impressions: DataFrame,
@@ -56,13 +69,44 @@ def start_click_burst_alerts(
     trigger: Trigger = EVERY_25_SECONDS,
     watermark: timedelta | None = None,
     min_clicks: int = 5,
+    section: timedelta = 10 * MINUTE,
 ) -> Job:
     """Keep one row per ad and window with at least ``min_clicks``, and more than impressions.
 
     That suggests click fraud. An alert is stored as soon as the counts show it, and withdrawn if
     impressions that explain the clicks arrive, unless a ``watermark`` has closed the window.
+
+    Most events are alone in their ad's windows, so counting in the stream would take several rows
+    of state for each. The distinct events are kept in a table instead, and a batch counts anew
+    around each ``section`` of time that it touches. A restart keeps the first start's ``section``.
     """
-    events = drop_repeats(ad_events(impressions, clicks), "event_time", watermark)
+    if section < BURST_WINDOWS.size:
+        raise ValueError("a section must be at least as long as a window")
+    spark = impressions.sparkSession
+    section = as_first_started(spark, folder, "section", micros(section)) * MICROSECOND
+    events, window_section = ad_events(impressions, clicks), slot_number("window_start", section)
+    seen = SectionedTable(spark, f"{folder}/events", _EVENTS, slot_number("event_time", section))
+    alerts = SectionedTable(spark, f"{folder}/data", _ALERTS, window_section)
+
+    def each_once(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return drop_repeats(stored.unionByName(arrived), "event_time", None)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen.merge(batch, batch_id, each_once)
+        # The last windows of a section reach into the next one.
+        touched = {number - back for number in seen.written_by(batch_id) for back in (0, 1)}
+        if touched:
+            nearby = seen.read(touched | {number + 1 for number in touched})
+            bursts = _click_bursts(nearby, min_clicks).where(window_section.isin(touched))
+            alerts.replace(bursts, batch_id, touched.intersection(alerts.sections))
+
+    if watermark is not None:
+        events = drop_repeats(events, "event_time", watermark)
+    query = for_each_batch(events, store, folder, trigger.without_closing_batch())
+    return Job([query], alerts.read)
+
+
+def _click_bursts(events: DataFrame, min_clicks: int) -> DataFrame:
     counts = aggregate_windows(
         events,
         "event_time",
@@ -71,15 +115,4 @@ def start_click_burst_alerts(
         clicks=F.count_if("is_click"),
         impressions=F.count_if(~F.col("is_click")),
     )
-    replace_changed = upsert(["window_start", "ad_id"])
-
-    def suspicious(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return replace_changed(stored, changes).where(F.col("clicks") > F.col("impressions"))
-
-    return to_merged_table(
-        counts.where(F.col("clicks") >= min_clicks),
-        folder,
-        trigger,
-        combine=suspicious,
-        section=slot_number("window_start", HOUR),
-    )
+    return counts.where((F.col("clicks") >= min_clicks) & (F.col("clicks") > F.col("impressions")))

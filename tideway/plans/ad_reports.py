@@ -29,7 +29,8 @@ FROM labelled GROUP BY ALL
 def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely click fraud: windows in which an ad has many clicks, and more than impressions."""
     streams, folder = ad_streams(spark, data_dir), new_run_folder(spark, "click-bursts")
-    return live_rates.start_click_burst_alerts(*streams, folder, UNTIL_CAUGHT_UP).wait()
+    job = live_rates.start_click_burst_alerts(*streams, folder, UNTIL_CAUGHT_UP, section=HOUR)
+    return job.wait()
 
 
 CLICK_BURSTS_SQL = f"""

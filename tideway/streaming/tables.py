@@ -145,6 +145,10 @@ class SectionedTable:
         section = F.lit(0) if self._section is None else self._section
         return {row[0] for row in rows.groupBy(section.alias("_")).count().collect()}
 
+    def written_by(self, batch_id: int) -> set[int]:
+        """The sections whose current copy comes from that batch."""
+        return {section for section, batch in self._batch_of.items() if batch == batch_id}
+
     def holds(self, batch_id: int) -> bool:
         return batch_id <= self._last_batch
 
